@@ -1,0 +1,51 @@
+"""Encoding changes as messages that `rowrelay.operators.envelope` reads back without loss."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowrelay.datasets import Dataset
+from rowrelay.operators.ordered import number_order, with_rank
+
+DEFAULT_PARTITIONS = 8
+
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
+
+
+def encode(
+    changes: DataFrame,
+    dataset: Dataset,
+    sent_at: datetime,
+    partitions: int = DEFAULT_PARTITIONS,
+    next_offsets: Mapping[int, int] | None = None,
+) -> DataFrame:
+    """Make one message of each ``id, op, before, after``. Ids must be unique.
+
+    The partition depends on the id alone, so all changes of a row stay in order. Each partition's offsets
+    continue without gaps from ``next_offsets``, or from 0. The JSON is made after the shuffle that numbers them.
+    """
+    placed = changes.withColumn("msg_partition", F.expr(f"CAST(pmod(xxhash64(id), {partitions}) AS INT)"))
+    placed = with_rank(placed, number_order("id", "msg_partition"), "rank")
+    firsts = ", ".join(f"{(next_offsets or {}).get(partition, 0)}L" for partition in range(partitions))
+    sent = F.lit(sent_at)
+    source = F.struct(F.lit(dataset.name).alias("table"), F.unix_millis(sent).alias("ts_ms")).alias("source")
+    images = [F.expr(_declared_image(image, dataset)) for image in ("before", "after")]
+    envelope = F.struct(*images, source, "op", F.unix_millis(sent).alias("ts_ms"))
+    return placed.select(
+        F.expr(f"""CAST(concat('{{"{dataset.key_field.name}":', id, '}}') AS BINARY) AS msg_key"""),
+        F.to_json(envelope, _JSON_OPTIONS).cast("binary").alias("msg_value"),
+        F.lit(dataset.topic).alias("topic"),
+        "msg_partition",
+        F.expr(f"array({firsts})[msg_partition] + rank AS msg_offset"),
+        sent.alias("msg_timestamp"),
+        F.lit(0).alias("timestamp_type"),
+    )
+
+
+def _declared_image(image: str, dataset: Dataset) -> str:
+    members = ", ".join(f"'{field.name}', {image}.`{field.column}`" for field in dataset.fields)
+    return f"IF({image} IS NULL, NULL, named_struct({members})) AS {image}"

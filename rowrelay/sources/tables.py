@@ -1,0 +1,76 @@
+"""The folder of Parquet tables that the ready-made plans read."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowrelay.datasets import Dataset, declared_datasets, schema_text
+from rowrelay.operators import envelope
+from rowrelay.sources.checkpoint_logs import LOG_FILE_COLUMNS
+from rowrelay.sources.messages import FolderSource
+from rowrelay.sources.parquet import spread
+from rowrelay.taxi import DATASETS, FILE_COLUMNS
+
+_DECLARATION_COLUMNS = {
+    "dataset": "string",
+    "topic": "string",
+    "field_no": "int",
+    "field_name": "string",
+    "type_name": "string",
+    "max_length": "int",
+}
+
+
+@dataclass(frozen=True)
+class Tables:
+    """Each table is a file or folder ``<name>.parquet``. Schemas are stated, so opening one runs no job."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}/{name}.parquet"
+
+    def _read(self, name: str, columns: dict[str, str]) -> DataFrame:
+        return self.spark.read.schema(schema_text(columns)).parquet(self.path(name))
+
+    def source(self, dataset: Dataset) -> DataFrame:
+        """The export of the dataset's table in the source database."""
+        return self._read(f"source_{dataset.name}", dataset.columns)
+
+    def target(self, dataset: Dataset) -> DataFrame:
+        """The export of the dataset's replica."""
+        return self._read(f"target_{dataset.name}", dataset.columns)
+
+    def trip_files(self) -> DataFrame:
+        return self._read("trip_files", FILE_COLUMNS)
+
+    def checkpoint_files(self) -> DataFrame:
+        return self._read("checkpoint_files", LOG_FILE_COLUMNS)
+
+    def declared(self) -> dict[str, Dataset]:
+        return declared_datasets(self._read("dataset_columns", _DECLARATION_COLUMNS))
+
+    def message_source(self) -> FolderSource:
+        return FolderSource(self.path("change_messages"))
+
+    def messages(self) -> DataFrame:
+        return self.message_source().read(self.spark)
+
+    def decoded(self, dataset: Dataset) -> DataFrame:
+        """One dataset's messages with typed images, valid or not."""
+        return envelope.decode(spread(self.messages()), dataset)
+
+    def changes(self, dataset: Dataset) -> DataFrame:
+        """One dataset's valid changes with typed images."""
+        return envelope.valid(self.decoded(dataset))
+
+    def headers(self) -> DataFrame:
+        """The users and trips messages without images, valid or not."""
+        return envelope.decode_headers(spread(self.messages()), DATASETS)
+
+    def change_headers(self) -> DataFrame:
+        """The valid users and trips changes without images."""
+        return envelope.valid(self.headers())

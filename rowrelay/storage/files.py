@@ -1,0 +1,72 @@
+"""Small-file operations on whichever Hadoop file system holds a path."""
+
+from __future__ import annotations
+
+import threading
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+_PUBLISH_LOCK = threading.Lock()
+
+
+class Files:
+    def __init__(self, spark: SparkSession, any_path: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(any_path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish(self, path: str, text: str) -> bool:
+        """Make a new file appear with its whole text at once. Returns False if the path is taken.
+
+        HDFS refuses to rename onto an existing file, which settles races between processes. Local disks and
+        most object stores don't, so there the check only settles races within this process.
+        """
+        target = self._path(path)
+        draft = self._path(target.getParent(), f".{uuid4().hex}.tmp")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        with _PUBLISH_LOCK:
+            if not self._fs.exists(target) and self._fs.rename(draft, target):
+                return True
+        self._fs.delete(draft, False)
+        if not self._fs.exists(target):
+            raise OSError(f"could not create {path}")
+        return False
+
+    def new_folder(self, parent: str, label: str) -> OwnFolder:
+        return OwnFolder(self, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
+
+
+class OwnFolder:
+    """A folder under a fresh random name. Only folders named in this way can be removed by the library."""
+
+    def __init__(self, files: Files, path: str):
+        self.path = path
+        self._fs, self._location = files._fs, files._path(path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)

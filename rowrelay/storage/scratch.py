@@ -1,0 +1,59 @@
+"""Intermediate results that outlive a lost executor: tables under ``spark.checkpoint.dir``, or a cache."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from rowrelay.storage.files import Files
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that all executors can reach. It is removed when the application ends."""
+    root = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rowrelay-"))
+        root = spark.sparkContext.getCheckpointDir()
+    folder = Files(spark, root).new_folder(root, label)
+    folder.remove_at_exit()
+    return folder.path
+
+
+def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
+    """Write a new Parquet folder and return its number of ``rows`` and the measures, without a second pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
+    rows.observe(observation, *named).write.parquet(path)
+    return observation.get
+
+
+class Staged(NamedTuple):
+    frame: DataFrame
+    rows: int
+    measures: dict[str, Any]
+
+
+def stage(rows: DataFrame, label: str, **measures: Column) -> Staged:
+    """Compute the rows once into scratch space, which cuts their lineage and tells how many there are."""
+    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    measured = write_measured(rows, path, **measures)
+    return Staged(rows.sparkSession.read.schema(rows.schema).parquet(path), measured["rows"], measured)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows for several actions. Their lineage stays, so lost blocks are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
