@@ -1,0 +1,8 @@
+-- uses: log, changes, user_changes
+WITH storable AS (
+    SELECT * FROM user_changes WHERE op = 'd' OR greatest(length(new_row.name), length(new_row.email), 0) <= 255
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_partition DESC, msg_offset DESC) = 1
+)
+SELECT new_row.* FROM storable WHERE op <> 'd'
+UNION ALL BY NAME
+SELECT * FROM target_users WHERE id NOT IN (SELECT id FROM storable)
