@@ -16,9 +16,23 @@ _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_INSTANT = _ISO_DATE + r"T\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)"
 
 
+def let(result: str, **values: str) -> str:
+    """Compute each named value once, in order, and then the result, which may use them any number of times.
+
+    Spark SQL has no such binding, but a ``reduce`` over nothing hands its start value to its last function.
+    """
+    for name, value in reversed(values.items()):
+        result = f"reduce(array(), {value}, (kept, unused) -> kept, {name} -> {result})"
+    return result
+
+
 def utf8_text(binary: str) -> str:
-    """The bytes as text; null unless they are valid UTF-8."""
-    return f"try_validate_utf8(CAST({binary} AS STRING))"
+    """The bytes as text; null unless they are valid UTF-8.
+
+    Only valid UTF-8 survives a trip through a Java string, which is several times faster than ``is_valid_utf8``.
+    """
+    text = f"CAST({binary} AS STRING)"
+    return f"IF(format_string('%s', {text}) = {text}, {text}, NULL)"
 
 
 def framed(text: str) -> str:
@@ -43,45 +57,54 @@ def framed_value(parsed: str, condition: str) -> str:
 
 def parse_object(text: str, value_type: str) -> str:
     """The text as a struct or map; null unless it is one JSON object whose members fit ``value_type``."""
-    value = framed_value("parsed", "parsed._error IS NULL")
-    return f"transform(array({parse_framed(text, value_type)}), parsed -> {value})[0]"
+    return let(framed_value("_parsed", "_parsed._error IS NULL"), _parsed=parse_framed(text, value_type))
 
 
-def has_mistyped_member(text: str, path: str, members: str) -> str:
-    """Whether the object at ``path`` has a member that can't be read as ``members`` declares it."""
-    return f"from_json(get_json_object({text}, '{path}'), '{members}, _error string', {_OPTIONS})._error IS NOT NULL"
+def is_json(text: str) -> str:
+    """Whether the text starts with a JSON value of any type. Tells a syntax error from a mistyped member."""
+    return f"try_parse_json({text}) IS NOT NULL"
 
 
-def is_integer_at(variant: str, path: str) -> str:
-    """Whether the parsed document holds a 64-bit integer at ``path``, as opposed to the same digits quoted."""
-    return f"schema_of_variant(try_variant_get({variant}, '{path}')) = 'BIGINT'"
+def has_mistyped_member(document: str, path: str, members: str) -> str:
+    """Whether the object at a path of the document has a member that can't be read as ``members`` declares it."""
+    parsed = f"from_json(get_json_object({document}, {path}), '{members}, _error string', {_OPTIONS})"
+    return f"{parsed}._error IS NOT NULL"
 
 
 def finite(number: str) -> str:
-    return f"CASE WHEN abs({number}) < double('infinity') THEN {number} END"
+    return f"IF(abs({number}) < double('infinity'), {number}, NULL)"
 
 
-def instant(text: str, is_integer: str) -> str:
-    """A real ISO-8601 time with a zone, or epoch milliseconds, in the years 1 to 9999; else null."""
-    millis = f"try_cast({text} AS BIGINT)"
+def instant(text: str, document: str, path: str) -> str:
+    """The member read as ``text``, if it is a real ISO-8601 time with a zone or epoch milliseconds; else null."""
+    in_range = f"try_cast({text} AS BIGINT) >= {MIN_MILLIS} AND try_cast({text} AS BIGINT) <= {MAX_MILLIS}"
     return (
         rf"CASE WHEN {text} RLIKE r'^{_ISO_INSTANT}\z' THEN try_cast({text} AS TIMESTAMP) "
-        f"WHEN {is_integer} AND {millis} >= {MIN_MILLIS} AND {millis} <= {MAX_MILLIS} "
-        f"THEN timestamp_millis({millis}) END"
+        f"WHEN ({in_range}) IS TRUE AND {_is_unquoted(text, document, path)} THEN timestamp_millis(bigint({text})) END"
     )
 
 
-def calendar_date(text: str, is_integer: str) -> str:
-    """A real ISO-8601 date, or days since the epoch; else null."""
+def calendar_date(text: str, document: str, path: str) -> str:
+    """The member read as ``text``, if it is a real ISO-8601 date or days since the epoch; else null."""
     return (
         rf"CASE WHEN {text} RLIKE r'^{_ISO_DATE}\z' THEN try_cast({text} AS DATE) "
-        f"WHEN {is_integer} THEN date_from_unix_date(try_cast({text} AS INT)) END"
+        f"WHEN try_cast({text} AS INT) IS NOT NULL AND {_is_unquoted(text, document, path)} "
+        f"THEN date_from_unix_date(int({text})) END"
     )
 
 
-def whole_number(text: str, is_integer: str) -> str:
-    """A JSON integer or a string of digits, as a bigint; else null."""
-    return rf"CASE WHEN {text} RLIKE r'^\d+\z' OR {is_integer} THEN try_cast({text} AS BIGINT) END"
+def digits_at(document: str, path: str) -> str:
+    """The member at a path as a bigint, if it consists of digits, quoted or not; else null."""
+    return rf"try_cast(regexp_extract(get_json_object({document}, {path}), r'^\d+\z', 0) AS BIGINT)"
+
+
+def _is_unquoted(digits: str, document: str, path: str) -> str:
+    """Whether a member that was read as these digits is an integer rather than a string.
+
+    A search settles that without another parse if the document has neither the digits in quotes nor escapes.
+    """
+    nowhere_quoted = rf"""NOT contains({document}, concat('"', {digits})) AND NOT contains({document}, '\\')"""
+    return f"({nowhere_quoted} OR schema_of_variant(try_variant_get(try_parse_json({document}), {path})) = 'BIGINT')"
 
 
 def members_of(object_text: str) -> str:

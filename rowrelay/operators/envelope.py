@@ -27,7 +27,6 @@ WRITE_OPS = ("r", "c", "u")
 POSITION = ("msg_partition", "msg_offset")
 REASONS = ("null_value", "bad_json", "unknown_op", "missing_image", "null_key", "bad_field")
 
-_IMAGES = ("before", "after")
 _HEADER_NUMBERS = {"source_ms": "source.ts_ms", "capture_ms": "ts_ms", "tx": "source.tx", "seq": "source.seq"}
 _READ_AS_TEXT = {"timestamp": strict_json.instant, "date": strict_json.calendar_date}
 
@@ -91,104 +90,65 @@ def key_id(datasets: Sequence[Dataset]) -> Column:
 
 
 def _decode(messages: DataFrame, datasets: Sequence[Dataset], with_images: bool) -> DataFrame:
-    readers = [_EnvelopeSql(dataset) for dataset in datasets]
-    rows = messages.selectExpr("*", f"{strict_json.utf8_text('msg_value')} AS _text")
-    for step in zip(*(reader.steps() for reader in readers)):
-        rows = rows.selectExpr("*", *(column for columns in step for column in columns))
-    cases = " ".join(f"WHEN '{reader.dataset.topic}' THEN {reader.result(with_images)}" for reader in readers)
-    rows = rows.selectExpr(*messages.columns, f"CASE topic {cases} END AS _change")
-    # Catalyst pushes filters through projections by copying their expressions, which would repeat the parse
-    # for every column a filter names. It doesn't push them through a generator.
-    return rows.selectExpr(*messages.columns, "inline(array(_change))")
-
-
-class _EnvelopeSql:
-    """The SQL that decodes one dataset's messages from the column ``_text``."""
-
-    def __init__(self, dataset: Dataset):
-        self.dataset = dataset
-        self.parsed, self.tree, self.raw = (f"_{step}_{dataset.name}" for step in ("parsed", "tree", "raw"))
-        self.typed = {image: f"_{image}_{dataset.name}" for image in _IMAGES}
-
-    def steps(self) -> list[list[str]]:
-        """Working columns, in groups that each build on the one before."""
-        row = f"struct<{_members(self.dataset.fields)}>"
-        source = "struct<ts_ms string, tx string, seq string>"
-        envelope = f"struct<op string, ts_ms string, source {source}, before {row}, after {row}>"
-        parse = strict_json.parse_framed("_text", envelope)
-        well_formed = f"{self.parsed}._error IS NULL OR {self.tree} IS NOT NULL"
-        return [
-            [f"CASE WHEN topic = '{self.dataset.topic}' THEN {parse} END AS {self.parsed}"],
-            [f"CASE WHEN {self._in_doubt()} THEN try_parse_json({strict_json.framed('_text')}) END AS {self.tree}"],
-            [f"{strict_json.framed_value(self.parsed, well_formed)} AS {self.raw}"],
-            [f"{self._typed_image(image)} AS {self.typed[image]}" for image in _IMAGES],
-        ]
-
-    def result(self, with_images: bool) -> str:
-        key, before, after = f"`{self.dataset.key}`", self.typed["before"], self.typed["after"]
-        is_delete = f"{self.raw}.op = 'd'"
-        row_id = f"CAST(IF({is_delete}, {before}.{key}, {after}.{key}) AS BIGINT)"
-        faults = (
-            "msg_value IS NULL",
-            f"{self.raw} IS NULL",
-            f"{self.raw}.op IS NULL OR {self.raw}.op NOT IN ('r', 'c', 'u', 'd')",
-            f"IF({is_delete}, {before} IS NULL, {after} IS NULL)",
-            f"{row_id} IS NULL",
-            " OR ".join(self._has_misfit(image) for image in _IMAGES),
-        )
-        columns = {
-            "dataset": f"'{self.dataset.name}'",
-            "reason": f"CASE {' '.join(f'WHEN {test} THEN {name!r}' for test, name in zip(faults, REASONS))} END",
-            "op": f"{self.raw}.op",
-            "id": row_id,
-        }
-        for name, path in _HEADER_NUMBERS.items():
-            columns[name] = strict_json.whole_number(f"{self.raw}.{path}", self._is_integer(path))
-        if with_images:
-            columns.update(self.typed)
-        return _named_struct(columns)
-
-    def _in_doubt(self) -> str:
-        """Whether the typed parse leaves a question open.
-
-        It reports syntax errors and mistyped members alike, and it drops the quotes that tell epoch
-        milliseconds, or a negative integer, from a string with the same digits.
-        """
-        value = f"get({self.parsed}.items, 0)"
-        doubts = [f"{self.parsed}._error IS NOT NULL"]
-        doubts += [f"startswith({value}.{path}, '-')" for path in _HEADER_NUMBERS.values()]
-        doubts += [
-            f"substr({value}.{image}.`{field.name}`, 5, 1) <> '-'"
-            for image in _IMAGES
-            for field in self.dataset.fields
-            if field.type in _READ_AS_TEXT
-        ]
-        return _any(doubts)
-
-    def _is_integer(self, path: str) -> str:
-        return strict_json.is_integer_at(self.tree, f"$.items[0].{path}")
-
-    def _typed_image(self, image: str) -> str:
-        values = {}
-        for field in self.dataset.fields:
-            value = f"{self.raw}.{image}.`{field.name}`"
-            if field.type in _READ_AS_TEXT:
-                value = _READ_AS_TEXT[field.type](value, self._is_integer(f"{image}.{field.name}"))
-            elif field.is_floating:
-                value = strict_json.finite(value)
+    cases = " ".join(f"WHEN '{dataset.topic}' THEN {_change(dataset, with_images)}" for dataset in datasets)
+    texts = messages.selectExpr("*", f"{strict_json.utf8_text('msg_value')} AS _text")
+    # Catalyst pushes a filter through a projection by copying its expressions, which would repeat the parse for
+    # every column that the filter names. It doesn't push filters through a generator.
+    return texts.selectExpr(*messages.columns, f"inline(array(CASE topic {cases} END))")
+
+
+def _change(dataset: Dataset, with_images: bool) -> str:
+    """SQL for the decoded columns, as a struct, of the message in ``_text``."""
+    row = f"struct<{_members(dataset.fields)}>"
+    source = "struct<ts_ms bigint, tx bigint, seq bigint>"
+    envelope = f"struct<op string, ts_ms bigint, source {source}, before {row}, after {row}>"
+    image = "_images[IF(_sent.op = 'd', 0, 1)].row"
+    faults = (
+        "msg_value IS NULL",
+        "_sent IS NULL",
+        "_sent.op IS NULL OR _sent.op NOT IN ('r', 'c', 'u', 'd')",
+        f"{image} IS NULL",
+        f"{image}.`{dataset.key}` IS NULL",
+        "_images[0].has_misfit OR _images[1].has_misfit",
+    )
+    columns = {
+        "dataset": f"'{dataset.name}'",
+        "reason": f"CASE {' '.join(f'WHEN {test} THEN {name!r}' for test, name in zip(faults, REASONS))} END",
+        "op": "_sent.op",
+        "id": f"CAST({image}.`{dataset.key}` AS BIGINT)",
+    }
+    for name, path in _HEADER_NUMBERS.items():
+        quoted = strict_json.digits_at("_text", f"'$.{path}'")
+        columns[name] = f"coalesce(_sent.{path}, IF(_parsed._error IS NULL OR _sent IS NULL, NULL, {quoted}))"
+    if with_images:
+        columns.update(before="_images[0].row", after="_images[1].row")
+    return strict_json.let(
+        _named_struct(columns),
+        _parsed=strict_json.parse_framed("_text", envelope),
+        _sent=strict_json.framed_value("_parsed", f"_parsed._error IS NULL OR {strict_json.is_json('_text')}"),
+        _images=f"transform(array(_sent.before, _sent.after), (_raw, _side) -> {_typed_image(dataset, with_images)})",
+    )
+
+
+def _typed_image(dataset: Dataset, all_fields: bool) -> str:
+    """SQL that finishes typing the image ``_raw``, and tells whether one of its fields doesn't fit."""
+    path = "IF(_side = 0, '$.before', '$.after')"
+    mistyped = strict_json.has_mistyped_member("_text", path, _members([f for f in dataset.fields if not f.lenient]))
+    values, misfits = {}, [f"_parsed._error IS NOT NULL AND {mistyped}"]
+    for field in dataset.fields:
+        value = raw = f"_raw.`{field.name}`"
+        misfit = None
+        if field.type in _READ_AS_TEXT:
+            value = _READ_AS_TEXT[field.type](raw, "_text", f"concat({path}, '.{field.name}')")
+            misfit = f"_row.`{field.column}` IS NULL AND {raw} IS NOT NULL"
+        elif field.is_floating:
+            value, misfit = strict_json.finite(raw), f"abs({raw}) = double('infinity')"
+        if all_fields or field.type in _READ_AS_TEXT or field.column == dataset.key:
             values[field.column] = value
-        return f"CASE WHEN {self.raw}.{image} IS NOT NULL THEN {_named_struct(values)} END"
-
-    def _has_misfit(self, image: str) -> str:
-        strict = [field for field in self.dataset.fields if not field.lenient]
-        mistyped = strict_json.has_mistyped_member("_text", f"$.{image}", _members(strict))
-        tests = [f"{self.parsed}._error IS NOT NULL AND {mistyped}"]
-        tests += [
-            f"{self.typed[image]}.`{field.column}` IS NULL AND {self.raw}.{image}.`{field.name}` IS NOT NULL"
-            for field in strict
-            if field.is_floating or field.type in _READ_AS_TEXT
-        ]
-        return f"({self.raw}.{image} IS NOT NULL AND {_any(tests)})"
+        if misfit and not field.lenient:
+            misfits.append(misfit)
+    checked = _named_struct({"row": "_row", "has_misfit": " OR ".join(misfits)})
+    return f"IF(_raw IS NULL, NULL, {strict_json.let(checked, _row=_named_struct(values))})"
 
 
 def _members(fields: Sequence[Field]) -> str:
@@ -197,7 +157,3 @@ def _members(fields: Sequence[Field]) -> str:
 
 def _named_struct(values: dict[str, str]) -> str:
     return f"named_struct({', '.join(f'{name!r}, {value}' for name, value in values.items())})"
-
-
-def _any(tests: Sequence[str]) -> str:
-    return f"({' OR '.join(tests)})"
