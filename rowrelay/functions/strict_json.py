@@ -8,24 +8,11 @@ from __future__ import annotations
 
 from rowrelay.functions.clock import MAX_MILLIS, MIN_MILLIS
 
-_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', '_error')"
-)
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error')"
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_INSTANT = _ISO_DATE + r"T\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)"
 
 
-def let(result: str, **values: str) -> str:
-    """Compute each named value once, in order, and then the result, which may use them any number of times.
-
-    Spark SQL has no such binding, but a ``reduce`` over nothing hands its start value to its last function.
-    """
-    for name, value in reversed(values.items()):
-        result = f"reduce(array(), {value}, (kept, unused) -> kept, {name} -> {result})"
-    return result
-
-
 def utf8_text(binary: str) -> str:
     """The bytes as text; null unless they are valid UTF-8.
 
@@ -35,18 +22,15 @@ def utf8_text(binary: str) -> str:
     return f"IF(format_string('%s', {text}) = {text}, {text}, NULL)"
 
 
-def framed(text: str) -> str:
-    """Embed the text in an outer document.
+def parse_framed(text: str, value_type: str) -> str:
+    """Parse the text inside an outer document; take the result apart with `framed_value`.
 
-    Spark stops reading after the first JSON value, so it would accept ``{"a":1} junk``. The members of the
-    frame that follow the text are only reached when the text is one whole value.
+    Spark stops reading after the first JSON value, so it would accept ``{"a":1} junk``. The members of the frame
+    that follow the text are only reached when the text is one whole value. ``_error`` of the result is set on a
+    syntax error or a mistyped member, which then reads as null.
     """
-    return f"""concat('{{"items":[', {text}, ',null],"closed":true}}')"""
-
-
-def parse_framed(text: str, value_type: str) -> str:
-    """Parse the framed text. ``_error`` of the result is set on a syntax error or a mistyped member."""
-    return f"from_json({framed(text)}, 'items array<{value_type}>, closed boolean, _error string', {_OPTIONS})"
+    frame = f"""concat('{{"items":[', {text}, ',null],"closed":true}}')"""
+    return f"from_json({frame}, 'items array<{value_type}>, closed boolean, _error string', {_OPTIONS})"
 
 
 def framed_value(parsed: str, condition: str) -> str:
@@ -57,7 +41,8 @@ def framed_value(parsed: str, condition: str) -> str:
 
 def parse_object(text: str, value_type: str) -> str:
     """The text as a struct or map; null unless it is one JSON object whose members fit ``value_type``."""
-    return let(framed_value("_parsed", "_parsed._error IS NULL"), _parsed=parse_framed(text, value_type))
+    checked = framed_value("parsed", "parsed._error IS NULL")
+    return f"transform(array({parse_framed(text, value_type)}), parsed -> {checked})[0]"
 
 
 def is_json(text: str) -> str:
@@ -65,37 +50,33 @@ def is_json(text: str) -> str:
     return f"try_parse_json({text}) IS NOT NULL"
 
 
-def has_mistyped_member(document: str, path: str, members: str) -> str:
-    """Whether the object at a path of the document has a member that can't be read as ``members`` declares it."""
-    parsed = f"from_json(get_json_object({document}, {path}), '{members}, _error string', {_OPTIONS})"
-    return f"{parsed}._error IS NOT NULL"
-
-
-def finite(number: str) -> str:
-    return f"IF(abs({number}) < double('infinity'), {number}, NULL)"
+def is_mistyped(document: str, member: str, member_type: str) -> str:
+    """Whether a member of a JSON object, or anything within that member, can't be read as the given type."""
+    return f"from_json({document}, '{member} {member_type}, _error string', {_OPTIONS})._error IS NOT NULL"
 
 
 def instant(text: str, document: str, path: str) -> str:
     """The member read as ``text``, if it is a real ISO-8601 time with a zone or epoch milliseconds; else null."""
-    in_range = f"try_cast({text} AS BIGINT) >= {MIN_MILLIS} AND try_cast({text} AS BIGINT) <= {MAX_MILLIS}"
+    millis = f"try_cast({text} AS BIGINT)"
+    is_millis = f"({millis} >= {MIN_MILLIS} AND {millis} <= {MAX_MILLIS}) IS TRUE"
     return (
         rf"CASE WHEN {text} RLIKE r'^{_ISO_INSTANT}\z' THEN try_cast({text} AS TIMESTAMP) "
-        f"WHEN ({in_range}) IS TRUE AND {_is_unquoted(text, document, path)} THEN timestamp_millis(bigint({text})) END"
+        f"WHEN {is_millis} AND {_is_unquoted(text, document, path)} THEN timestamp_millis({millis}) END"
     )
 
 
 def calendar_date(text: str, document: str, path: str) -> str:
     """The member read as ``text``, if it is a real ISO-8601 date or days since the epoch; else null."""
+    days = f"try_cast({text} AS INT)"
     return (
         rf"CASE WHEN {text} RLIKE r'^{_ISO_DATE}\z' THEN try_cast({text} AS DATE) "
-        f"WHEN try_cast({text} AS INT) IS NOT NULL AND {_is_unquoted(text, document, path)} "
-        f"THEN date_from_unix_date(int({text})) END"
+        f"WHEN {days} IS NOT NULL AND {_is_unquoted(text, document, path)} THEN date_from_unix_date({days}) END"
     )
 
 
 def digits_at(document: str, path: str) -> str:
     """The member at a path as a bigint, if it consists of digits, quoted or not; else null."""
-    return rf"try_cast(regexp_extract(get_json_object({document}, {path}), r'^\d+\z', 0) AS BIGINT)"
+    return rf"try_cast(regexp_extract(get_json_object({document}, '$.{path}'), r'^\d+\z', 0) AS BIGINT)"
 
 
 def _is_unquoted(digits: str, document: str, path: str) -> str:
@@ -104,7 +85,8 @@ def _is_unquoted(digits: str, document: str, path: str) -> str:
     A search settles that without another parse if the document has neither the digits in quotes nor escapes.
     """
     nowhere_quoted = rf"""NOT contains({document}, concat('"', {digits})) AND NOT contains({document}, '\\')"""
-    return f"({nowhere_quoted} OR schema_of_variant(try_variant_get(try_parse_json({document}), {path})) = 'BIGINT')"
+    is_integer = f"schema_of_variant(try_variant_get(try_parse_json({document}), '$.{path}')) = 'BIGINT'"
+    return f"({nowhere_quoted} OR {is_integer})"
 
 
 def members_of(object_text: str) -> str:

@@ -7,7 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.functions.strict_json import finite
+
+def finite(number: str) -> str:
+    """SQL for a number, with null in place of NaN and the infinities."""
+    return f"IF(abs({number}) < double('infinity'), {number}, NULL)"
 
 
 def cents(amount: str) -> Column:

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.functions.strict_json import finite
+from rowrelay.functions.values import finite
 from rowrelay.sources.parquet import literal_rows
 from rowrelay.storage.store import Store, Table
 from rowrelay.taxi import DROPOFF, PICKUP

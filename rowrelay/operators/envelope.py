@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from rowrelay.datasets import Dataset, Field
 from rowrelay.functions import strict_json
+from rowrelay.functions.values import finite
 
 WRITE_OPS = ("r", "c", "u")
 POSITION = ("msg_partition", "msg_offset")
 REASONS = ("null_value", "bad_json", "unknown_op", "missing_image", "null_key", "bad_field")
 
+_IMAGES = ("before", "after")
 _HEADER_NUMBERS = {"source_ms": "source.ts_ms", "capture_ms": "ts_ms", "tx": "source.tx", "seq": "source.seq"}
 _READ_AS_TEXT = {"timestamp": strict_json.instant, "date": strict_json.calendar_date}
 
@@ -90,70 +92,83 @@ def key_id(datasets: Sequence[Dataset]) -> Column:
 
 
 def _decode(messages: DataFrame, datasets: Sequence[Dataset], with_images: bool) -> DataFrame:
-    cases = " ".join(f"WHEN '{dataset.topic}' THEN {_change(dataset, with_images)}" for dataset in datasets)
-    texts = messages.selectExpr("*", f"{strict_json.utf8_text('msg_value')} AS _text")
+    rows = messages.selectExpr("*", f"{strict_json.utf8_text('msg_value')} AS _text")
+    for dataset in datasets:
+        change = _change(dataset, with_images)
+        rows = _typed(_parsed(rows, dataset), dataset, with_images).selectExpr(*rows.columns, change)
+    changes = ", ".join(f"_change_{dataset.name}" for dataset in datasets)
     # Catalyst pushes a filter through a projection by copying its expressions, which would repeat the parse for
     # every column that the filter names. It doesn't push filters through a generator.
-    return texts.selectExpr(*messages.columns, f"inline(array(CASE topic {cases} END))")
+    return rows.selectExpr(*messages.columns, f"inline(array(coalesce({changes})))")
 
 
-def _change(dataset: Dataset, with_images: bool) -> str:
-    """SQL for the decoded columns, as a struct, of the message in ``_text``."""
-    row = f"struct<{_members(dataset.fields)}>"
+def _parsed(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Add the envelope ``_sent``, null unless the text is one JSON object, and whether it ``_had_error``."""
+    row = _sent_type(dataset.fields)
     source = "struct<ts_ms bigint, tx bigint, seq bigint>"
     envelope = f"struct<op string, ts_ms bigint, source {source}, before {row}, after {row}>"
-    image = "_images[IF(_sent.op = 'd', 0, 1)].row"
-    faults = (
-        "msg_value IS NULL",
-        "_sent IS NULL",
-        "_sent.op IS NULL OR _sent.op NOT IN ('r', 'c', 'u', 'd')",
-        f"{image} IS NULL",
-        f"{image}.`{dataset.key}` IS NULL",
-        "_images[0].has_misfit OR _images[1].has_misfit",
+    parsed = strict_json.parse_framed(f"IF(topic = '{dataset.topic}', _text, NULL)", envelope)
+    sent = strict_json.framed_value("_parsed", f"_parsed._error IS NULL OR {strict_json.is_json('_text')}")
+    return rows.selectExpr("*", f"{parsed} AS _parsed").selectExpr(
+        *rows.columns, f"{sent} AS _sent", "_parsed._error IS NOT NULL AS _had_error"
     )
-    columns = {
-        "dataset": f"'{dataset.name}'",
-        "reason": f"CASE {' '.join(f'WHEN {test} THEN {name!r}' for test, name in zip(faults, REASONS))} END",
-        "op": "_sent.op",
-        "id": f"CAST({image}.`{dataset.key}` AS BIGINT)",
-    }
+
+
+def _typed(rows: DataFrame, dataset: Dataset, all_fields: bool) -> DataFrame:
+    """Add the typed images ``_before`` and ``_after``, the header's numbers, and whether a field was ``_mistyped``.
+
+    All wide expressions belong in this step. Its second parse keeps it out of whole-stage code generation, which
+    would put them in one Java method too long for the JIT compiler.
+    """
+    wanted = [f for f in dataset.fields if all_fields or f.type in _READ_AS_TEXT or f.column == dataset.key]
+    strict = [field for field in dataset.fields if not field.lenient]
+    columns, mistyped = [], []
+    for image in _IMAGES:
+        values = ", ".join(f"{_value(image, field)} AS `{field.column}`" for field in wanted)
+        columns.append(f"IF(_sent.{image} IS NULL, NULL, struct({values})) AS _{image}")
+        tests = [f"_had_error AND {strict_json.is_mistyped('_text', image, _sent_type(strict))}"]
+        tests += [f"abs(_sent.{image}.`{field.name}`) = double('infinity')" for field in strict if field.is_floating]
+        mistyped.append(f"_sent.{image} IS NOT NULL AND ({' OR '.join(tests)})")
     for name, path in _HEADER_NUMBERS.items():
-        quoted = strict_json.digits_at("_text", f"'$.{path}'")
-        columns[name] = f"coalesce(_sent.{path}, IF(_parsed._error IS NULL OR _sent IS NULL, NULL, {quoted}))"
-    if with_images:
-        columns.update(before="_images[0].row", after="_images[1].row")
-    return strict_json.let(
-        _named_struct(columns),
-        _parsed=strict_json.parse_framed("_text", envelope),
-        _sent=strict_json.framed_value("_parsed", f"_parsed._error IS NULL OR {strict_json.is_json('_text')}"),
-        _images=f"transform(array(_sent.before, _sent.after), (_raw, _side) -> {_typed_image(dataset, with_images)})",
-    )
+        quoted = f"IF(_had_error AND _sent IS NOT NULL, {strict_json.digits_at('_text', path)}, NULL)"
+        columns.append(f"coalesce(_sent.{path}, {quoted}) AS _{name}")
+    return rows.selectExpr("*", *columns, f"{' OR '.join(mistyped)} AS _mistyped")
 
 
-def _typed_image(dataset: Dataset, all_fields: bool) -> str:
-    """SQL that finishes typing the image ``_raw``, and tells whether one of its fields doesn't fit."""
-    path = "IF(_side = 0, '$.before', '$.after')"
-    mistyped = strict_json.has_mistyped_member("_text", path, _members([f for f in dataset.fields if not f.lenient]))
-    values, misfits = {}, [f"_parsed._error IS NOT NULL AND {mistyped}"]
-    for field in dataset.fields:
-        value = raw = f"_raw.`{field.name}`"
-        misfit = None
-        if field.type in _READ_AS_TEXT:
-            value = _READ_AS_TEXT[field.type](raw, "_text", f"concat({path}, '.{field.name}')")
-            misfit = f"_row.`{field.column}` IS NULL AND {raw} IS NOT NULL"
-        elif field.is_floating:
-            value, misfit = strict_json.finite(raw), f"abs({raw}) = double('infinity')"
-        if all_fields or field.type in _READ_AS_TEXT or field.column == dataset.key:
-            values[field.column] = value
-        if misfit and not field.lenient:
-            misfits.append(misfit)
-    checked = _named_struct({"row": "_row", "has_misfit": " OR ".join(misfits)})
-    return f"IF(_raw IS NULL, NULL, {strict_json.let(checked, _row=_named_struct(values))})"
-
-
-def _members(fields: Sequence[Field]) -> str:
-    return ", ".join(f"`{field.name}` {'string' if field.type in _READ_AS_TEXT else field.type}" for field in fields)
-
-
-def _named_struct(values: dict[str, str]) -> str:
-    return f"named_struct({', '.join(f'{name!r}, {value}' for name, value in values.items())})"
+def _change(dataset: Dataset, with_images: bool) -> str:
+    """SQL for the struct of decoded columns; it is null on other topics."""
+    key = f"IF(_sent.op = 'd', _before.`{dataset.key}`, _after.`{dataset.key}`)"
+    unreadable = [
+        f"_sent.{image}.`{field.name}` IS NOT NULL AND _{image}.`{field.column}` IS NULL"
+        for image in _IMAGES
+        for field in dataset.fields
+        if field.type in _READ_AS_TEXT and not field.lenient
+    ]
+    faults = {
+        "null_value": "msg_value IS NULL",
+        "bad_json": "_sent IS NULL",
+        "unknown_op": "_sent.op IS NULL OR _sent.op NOT IN ('r', 'c', 'u', 'd')",
+        "missing_image": "IF(_sent.op = 'd', _before, _after) IS NULL",
+        "null_key": f"{key} IS NULL",
+        "bad_field": " OR ".join(["_mistyped", *unreadable]),
+    }
+    columns = [
+        f"'{dataset.name}' AS dataset",
+        f"CASE {' '.join(f'WHEN {test} THEN {reason!r}' for reason, test in faults.items())} END AS reason",
+        "_sent.op AS op",
+        f"CAST({key} AS BIGINT) AS id",
+        *(f"_{name} AS {name}" for name in (*_HEADER_NUMBERS, *(_IMAGES if with_images else ()))),
+    ]
+    return f"IF(topic = '{dataset.topic}', struct({', '.join(columns)}), NULL) AS _change_{dataset.name}"
+
+
+def _sent_type(fields: Sequence[Field]) -> str:
+    members = (f"`{field.name}` {'string' if field.type in _READ_AS_TEXT else field.type}" for field in fields)
+    return f"struct<{', '.join(members)}>"
+
+
+def _value(image: str, field: Field) -> str:
+    sent = f"_sent.{image}.`{field.name}`"
+    if field.type in _READ_AS_TEXT:
+        return _READ_AS_TEXT[field.type](sent, "_text", f"{image}.{field.name}")
+    return finite(sent) if field.is_floating else sent
