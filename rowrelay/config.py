@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rowrelay.datasets import Dataset, Field, sql_type
 from rowrelay.jobs.database_sync import DatabaseReplica
 from rowrelay.jobs.replica import Replica
+from rowrelay.jobs.source_tables import DatabaseSource, SourceTable, StoredSource
+from rowrelay.operators.frames import union_all
 from rowrelay.sources.database import Database
 from rowrelay.sources.messages import BrokerSource, FolderSource, MessageSource
 from rowrelay.storage.keyed import KeyedTable
+from rowrelay.storage.store import Store
 
 _SOURCES = {"broker": BrokerSource, "folder": FolderSource}
 _SIDES = ("source", "target")
@@ -29,38 +32,52 @@ class Config:
     datasets: Mapping[str, Dataset]
     checkpoints: str
     replicas: str
-    source_tables: str | None = None
+    source_tables: str
     trigger_seconds: float = 3
     databases: Mapping[str, Database] = field(default_factory=dict)
     database_tables: Mapping[tuple[str, str], str] = field(default_factory=dict)
     spark: Mapping[str, Any] = field(default_factory=dict)
 
-    def session(self) -> SparkSession:
-        """A session with the configured Spark settings. The master comes from them or from spark-submit."""
-        defaults = {"spark.app.name": "rowrelay", "spark.sql.session.timeZone": "UTC", "spark.ui.enabled": False}
-        return SparkSession.builder.config(map={**defaults, **self.spark}).getOrCreate()
+    @property
+    def topics(self) -> list[str]:
+        return [dataset.topic for dataset in self.datasets.values()]
 
     def dataset(self, name: str) -> Dataset:
         if name not in self.datasets:
             raise ValueError(f"unknown dataset {name!r}; the configuration has {', '.join(self.datasets)}")
         return self.datasets[name]
 
+    def source(self, spark: SparkSession, name: str) -> SourceTable:
+        """A dataset's source table. One in a database keeps only its load notes under ``source_tables``."""
+        dataset, path = self.dataset(name), f"{self.source_tables}/{name}"
+        if table := self.database_tables.get(("source", name)):
+            return DatabaseSource(self.databases["source"], table, dataset, Store(spark, path))
+        return StoredSource(KeyedTable(spark, path, dataset), self.messages)
+
     def replica(self, spark: SparkSession, name: str) -> Replica | DatabaseReplica:
-        """A dataset's target. A database target keeps only its quarantine under ``replicas``."""
+        """A dataset's target. One in a database is created if need be, and keeps its quarantine under ``replicas``."""
         dataset, path = self.dataset(name), f"{self.replicas}/{name}"
         if table := self.database_tables.get(("target", name)):
-            return DatabaseReplica(spark, self.databases["target"], table, dataset, path)
+            return DatabaseReplica(spark, self.databases["target"], table, dataset, path).create()
         return Replica(spark, path, dataset)
 
-    def stored_source(self, spark: SparkSession, name: str) -> KeyedTable:
-        if not self.source_tables or ("source", name) in self.database_tables:
-            raise ValueError(f"the source of {name} is not a stored table under source_tables")
-        return KeyedTable(spark, f"{self.source_tables}/{name}", self.dataset(name))
+    def stored_replica(self, spark: SparkSession, name: str) -> Replica:
+        if ("target", name) in self.database_tables:
+            raise ValueError(f"the replica of {name} is in a database, and this job needs a stored one")
+        return self.replica(spark, name)
 
-    def source_rows(self, spark: SparkSession, name: str) -> DataFrame:
-        if table := self.database_tables.get(("source", name)):
-            return self.databases["source"].read_as(spark, table, self.dataset(name))
-        return self.stored_source(spark, name).read()
+    def committed_positions(self, spark: SparkSession) -> DataFrame:
+        """``topic, msg_partition, committed_offset``: how far the streams of all datasets have got."""
+        return union_all(
+            self.messages.committed_positions(spark, [dataset.topic], f"{self.checkpoints}/{name}")
+            for name, dataset in self.datasets.items()
+        )
+
+
+def new_session(settings: Mapping[str, Any]) -> SparkSession:
+    """A session with the given Spark settings. The master comes from them or from spark-submit."""
+    defaults = {"spark.app.name": "rowrelay", "spark.sql.session.timeZone": "UTC", "spark.ui.enabled": False}
+    return SparkSession.builder.config(map={**defaults, **settings}).getOrCreate()
 
 
 def load_config(path: str | Path) -> Config:

@@ -61,6 +61,10 @@ class Field:
     def is_floating(self) -> bool:
         return self.type in ("float", "double")
 
+    @property
+    def is_time(self) -> bool:
+        return self.type in ("timestamp", "date")
+
     @property
     def is_numeric(self) -> bool:
         return self.is_integer or self.is_floating or self.type.startswith("decimal")

@@ -12,7 +12,8 @@ COLOURS = ("yellow", "green")
 FILE_NAME = "{colour}_tripdata_{ym}.parquet"
 
 _MONTH = r"[0-9]{4}-(?:0[1-9]|1[0-2])"
-_FILE_PATTERN = rf"^({'|'.join(COLOURS)})_tripdata_({_MONTH})\.parquet\z"
+_NAME_PARTS = rf"({'|'.join(COLOURS)})_tripdata_({_MONTH})\.parquet"
+_FILE_PATTERN = rf"^{_NAME_PARTS}\z"
 
 
 def _month_no(ym: str) -> int:
@@ -29,6 +30,12 @@ def months_between(first: str, last: str) -> list[str]:
     return [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in numbers]
 
 
+def parse_months(text: str) -> list[str]:
+    """The months in a list of single months and ranges, such as ``2023-10..2023-12,2024-02``."""
+    ranges = [entry.strip().partition("..") for entry in text.split(",")]
+    return sorted({ym for first, dots, last in ranges for ym in months_between(first, last if dots else first)})
+
+
 def file_name(colour: str, ym: str) -> str:
     if colour not in COLOURS:
         raise ValueError(f"unknown colour {colour!r}; use {' or '.join(COLOURS)}")
@@ -36,6 +43,13 @@ def file_name(colour: str, ym: str) -> str:
     return FILE_NAME.format(colour=colour, ym=ym)
 
 
+def colour_and_month(name: str) -> tuple[str, str]:
+    """The reverse of `file_name`."""
+    if not (parts := re.fullmatch(_NAME_PARTS, name)):
+        raise ValueError(f"{name!r} is not the name of a month file")
+    return parts[1], parts[2]
+
+
 def is_month_file(name: str = "file_name") -> Column:
     return F.col(name).rlike(_FILE_PATTERN)
 

@@ -1,0 +1,24 @@
+"""Sets of offsets as bitmaps: one 64-bit word stands for 64 neighbouring messages.
+
+Offsets are nearly dense, so grouping by `word_no` with ``bit_or`` drops repeated rows while shuffling and storing
+a small fraction of what one row per message would take.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def word_no() -> Column:
+    return F.shiftright("msg_offset", 6).alias("word_no")
+
+
+def own_bit() -> Column:
+    """A word in which only the bit of the row's ``msg_offset`` is set."""
+    return F.expr("shiftleft(1L, CAST(msg_offset & 63 AS INT))")
+
+
+def distinct_offsets(where: Column | None = None) -> Column:
+    """Counts the messages of a group that is no wider than one `word_no`."""
+    return F.bit_count(F.bit_or(own_bit() if where is None else F.when(where, own_bit()).otherwise(0)))

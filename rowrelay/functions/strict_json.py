@@ -9,45 +9,60 @@ from __future__ import annotations
 from rowrelay.functions.clock import MAX_MILLIS, MIN_MILLIS
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error')"
-_ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_ISO_INSTANT = _ISO_DATE + r"T\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)"
+
+# ISO-8601 dates and times that exist. Matching costs a fraction of converting, and many jobs only need to check.
+_MONTH_AND_DAY = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+_DATE = rf"(?!0000)(?:\d{{4}}-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29)"
+_TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_ZONE = r"(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00)"
+_DAY_MILLIS = 86_400_000
+
+# For each type: its text form, the function that makes it from an epoch number, and the range of that number.
+_TIME_FORMS = {
+    "timestamp": (f"{_DATE}T{_TIME_OF_DAY}{_ZONE}", "timestamp_millis", (MIN_MILLIS, MAX_MILLIS)),
+    "date": (_DATE, "date_from_unix_date", (MIN_MILLIS // _DAY_MILLIS, MAX_MILLIS // _DAY_MILLIS)),
+}
 
 
 def utf8_text(binary: str) -> str:
     """The bytes as text; null unless they are valid UTF-8.
 
-    Only valid UTF-8 survives a trip through a Java string, which is several times faster than ``is_valid_utf8``.
+    Only valid UTF-8 survives a trip through a Java string, which is faster than ``is_valid_utf8``.
     """
     text = f"CAST({binary} AS STRING)"
     return f"IF(format_string('%s', {text}) = {text}, {text}, NULL)"
 
 
-def parse_framed(text: str, value_type: str) -> str:
-    """Parse the text inside an outer document; take the result apart with `framed_value`.
+def parse_object(text: str, value_type: str) -> str:
+    """The text as a struct or map; null unless it is one JSON object whose members fit ``value_type``."""
+    return _parse(text, value_type, condition="frame._error IS NULL", result="frame.items[0]")
 
-    Spark stops reading after the first JSON value, so it would accept ``{"a":1} junk``. The members of the frame
-    that follow the text are only reached when the text is one whole value. ``_error`` of the result is set on a
-    syntax error or a mistyped member, which then reads as null.
-    """
-    frame = f"""concat('{{"items":[', {text}, ',null],"closed":true}}')"""
-    return f"from_json({frame}, 'items array<{value_type}>, closed boolean, _error string', {_OPTIONS})"
 
+def parse_object_loosely(text: str, value_type: str) -> str:
+    """``struct(value, mistyped)``; null unless the text is one JSON object.
 
-def framed_value(parsed: str, condition: str) -> str:
-    """The value inside a result of `parse_framed`, if the frame is intact and the condition holds."""
-    intact = f"{parsed}.closed AND size({parsed}.items) = 2 AND get({parsed}.items, 1) IS NULL"
-    return f"CASE WHEN {intact} AND ({condition}) THEN get({parsed}.items, 0) END"
+    Members that don't fit ``value_type`` are null in ``value``, and ``mistyped`` tells that there were some.
+    """
+    return _parse(
+        text,
+        value_type,
+        condition=f"frame._error IS NULL OR try_parse_json({text}) IS NOT NULL",
+        result="struct(frame.items[0] AS value, frame._error IS NOT NULL AS mistyped)",
+    )
 
 
-def parse_object(text: str, value_type: str) -> str:
-    """The text as a struct or map; null unless it is one JSON object whose members fit ``value_type``."""
-    checked = framed_value("parsed", "parsed._error IS NULL")
-    return f"transform(array({parse_framed(text, value_type)}), parsed -> {checked})[0]"
+def _parse(text: str, value_type: str, condition: str, result: str) -> str:
+    """Parse the text inside an outer document, the ``frame``.
 
-
-def is_json(text: str) -> str:
-    """Whether the text starts with a JSON value of any type. Tells a syntax error from a mistyped member."""
-    return f"try_parse_json({text}) IS NOT NULL"
+    Spark stops reading after the first JSON value, so it would accept ``{"a":1} junk``. The members of the frame
+    that follow the text are only reached when the text is one whole value. ``_error`` is set on a syntax error
+    and on a mistyped member alike.
+    """
+    framed = f"""concat('{{"items":[', {text}, ',null],"closed":true}}')"""
+    parsed = f"from_json({framed}, 'items array<{value_type}>, closed boolean, _error string', {_OPTIONS})"
+    intact = "frame.closed AND size(frame.items) = 2 AND frame.items[0] IS NOT NULL AND frame.items[1] IS NULL"
+    return f"transform(array({parsed}), frame -> IF({intact} AND ({condition}), {result}, NULL))[0]"
 
 
 def is_mistyped(document: str, member: str, member_type: str) -> str:
@@ -55,23 +70,21 @@ def is_mistyped(document: str, member: str, member_type: str) -> str:
     return f"from_json({document}, '{member} {member_type}, _error string', {_OPTIONS})._error IS NOT NULL"
 
 
-def instant(text: str, document: str, path: str) -> str:
-    """The member read as ``text``, if it is a real ISO-8601 time with a zone or epoch milliseconds; else null."""
-    millis = f"try_cast({text} AS BIGINT)"
-    is_millis = f"({millis} >= {MIN_MILLIS} AND {millis} <= {MAX_MILLIS}) IS TRUE"
-    return (
-        rf"CASE WHEN {text} RLIKE r'^{_ISO_INSTANT}\z' THEN try_cast({text} AS TIMESTAMP) "
-        f"WHEN {is_millis} AND {_is_unquoted(text, document, path)} THEN timestamp_millis({millis}) END"
-    )
+def is_time(text: str, kind: str, document: str, path: str) -> str:
+    """Whether the member at a path, read as ``text``, is a ``timestamp`` or ``date``; null if the text is.
 
+    It must be ISO-8601 text, with a zone for timestamps, or an unquoted count of milliseconds or days.
+    """
+    pattern, _, (least, greatest) = _TIME_FORMS[kind]
+    in_range = f"(try_cast({text} AS BIGINT) >= {least} AND try_cast({text} AS BIGINT) <= {greatest}) IS TRUE"
+    is_epoch_number = f"{in_range} AND {_is_unquoted(text, document, path)}"
+    return rf"IF({text} IS NULL, NULL, {text} RLIKE r'^{pattern}\z' OR {is_epoch_number})"
 
-def calendar_date(text: str, document: str, path: str) -> str:
-    """The member read as ``text``, if it is a real ISO-8601 date or days since the epoch; else null."""
-    days = f"try_cast({text} AS INT)"
-    return (
-        rf"CASE WHEN {text} RLIKE r'^{_ISO_DATE}\z' THEN try_cast({text} AS DATE) "
-        f"WHEN {days} IS NOT NULL AND {_is_unquoted(text, document, path)} THEN date_from_unix_date({days}) END"
-    )
+
+def to_time(text: str, kind: str) -> str:
+    """The ``timestamp`` or ``date`` of a text that `is_time` accepts."""
+    _, from_number, _ = _TIME_FORMS[kind]
+    return f"IF(locate('-', {text}) > 1, CAST({text} AS {kind}), {from_number}(CAST({text} AS BIGINT)))"
 
 
 def digits_at(document: str, path: str) -> str:
@@ -84,7 +97,7 @@ def _is_unquoted(digits: str, document: str, path: str) -> str:
 
     A search settles that without another parse if the document has neither the digits in quotes nor escapes.
     """
-    nowhere_quoted = rf"""NOT contains({document}, concat('"', {digits})) AND NOT contains({document}, '\\')"""
+    nowhere_quoted = rf"""NOT contains({document}, concat({digits}, '"')) AND NOT contains({document}, '\\')"""
     is_integer = f"schema_of_variant(try_variant_get(try_parse_json({document}), '$.{path}')) = 'BIGINT'"
     return f"({nowhere_quoted} OR {is_integer})"
 

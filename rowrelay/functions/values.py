@@ -21,6 +21,11 @@ def cents(amount: str) -> Column:
     return F.expr(f"coalesce(try_cast(round({amount} * 100) AS BIGINT), 0)")
 
 
+def totals(*columns: str) -> list[Column]:
+    """The sum of each column under its own name; 0 where there is nothing to sum."""
+    return [F.expr(f"coalesce(sum({column}), 0) AS {column}") for column in columns]
+
+
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Replace NaN and infinities, which SQL databases can't store, by null."""
     floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]

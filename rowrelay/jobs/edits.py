@@ -9,12 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.jobs.message_folders import publish
+from rowrelay.jobs.publishing import publish
 from rowrelay.operators import reconcile
 from rowrelay.operators.changes import earliest
 from rowrelay.operators.diff import rows_as_changes
 from rowrelay.operators.progress import with_committed_offset
 from rowrelay.operators.rides import surplus_copies
+from rowrelay.sources.messages import MessageSource
 from rowrelay.storage.keyed import KeyedTable
 from rowrelay.storage.scratch import stage
 from rowrelay.storage.store import Snapshot
@@ -35,7 +36,7 @@ def delete_keys(table: KeyedTable, keys: DataFrame) -> int:
     return deleted
 
 
-def delete_range(table: KeyedTable, start: int, end: int, message_folder: str, deleted_at: datetime) -> int:
+def delete_range(table: KeyedTable, start: int, end: int, messages: MessageSource, deleted_at: datetime) -> int:
     """Delete the rows with ``start <= key < end``, publish a delete for each, and return their number.
 
     The messages are written before the commit. A stop between the two sends them again on the next run, which
@@ -45,7 +46,7 @@ def delete_range(table: KeyedTable, start: int, end: int, message_folder: str, d
         doomed = table.read(at=work).where((F.col(table.key) >= start) & (F.col(table.key) < end))
         deleted = table.delete(work, doomed)
         if deleted:
-            publish(rows_as_changes(doomed, table.dataset, "d"), table.dataset, message_folder, deleted_at)
+            publish(rows_as_changes(doomed, table.dataset, "d"), table.dataset, messages, deleted_at)
     log.info("%s: deleted %d rows from %d up to %d", table.dataset.name, deleted, start, end)
     return deleted
 
@@ -79,13 +80,13 @@ def verify(table: KeyedTable, source: DataFrame, at: Snapshot | None = None) ->
         raise VerificationError(f"{table.store.path} differs from its source: {counts.asDict()}")
 
 
-def roll_back(table: KeyedTable, changes: DataFrame, log_files: DataFrame, since: datetime) -> int:
+def roll_back(table: KeyedTable, changes: DataFrame, positions: DataFrame, since: datetime) -> int:
     """Undo the committed changes sent since an instant, and return the number of keys touched.
 
     Each key's first such change tells what was there before: nothing for an insert, else its before image.
     """
     undoable = changes.where((F.col("msg_timestamp") >= since) & F.expr("op = 'c' OR op <> 'r' AND before IS NOT NULL"))
-    committed = with_committed_offset(undoable, log_files).where("msg_offset < committed_offset")
+    committed = with_committed_offset(undoable, positions).where("msg_offset < committed_offset")
     values = [f"before.`{field.column}`" for field in table.dataset.value_fields]
     rows = earliest(committed, "op", "before").selectExpr(f"id AS `{table.key}`", *values, "op = 'c' AS _gone")
     with table.transaction() as work:

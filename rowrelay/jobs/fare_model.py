@@ -8,13 +8,15 @@ pass over the trips reduces them to a few sums per tariff; only those sums leave
 from __future__ import annotations
 
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowrelay.functions.clock import MINUTE
 from rowrelay.functions.values import finite
-from rowrelay.sources.parquet import literal_rows
+from rowrelay.operators.frames import literal_rows
 from rowrelay.storage.store import Store, Table
 from rowrelay.taxi import DROPOFF, PICKUP
 
@@ -27,35 +29,39 @@ _FENCE = 5
 # Residuals beyond this share of the expected fare lose weight, as under a Huber loss.
 _TOLERANCE = 0.1
 _TERMS = ("1D", "miles", "minutes", "fare_amount")
+_TERM_PAIRS = list(combinations_with_replacement(range(len(_TERMS)), 2))
 # The terms of each fit, by which features a ride has: none, miles, minutes, both.
 _FITS = ([0], [0, 1], [0, 2], [0, 1, 2])
 
-MODEL = Table(
-    "fare_model",
-    {"tariff": "int", "rates": "array<array<double>>", "max_miles": "double", "max_minutes": "double", "min_fare": "double"},
-)
+
+class _Limits(NamedTuple):
+    """What counts as a believable ride."""
+
+    max_miles: float
+    max_minutes: float
+    min_fare: float
+    usual_fare: float
+    max_fare: float
+
+
+MODEL = Table("model", {"tariff": "int", "rates": "array<array<double>>", **dict.fromkeys(_Limits._fields, "double")})
 
 
 def fit(trips: DataFrame, store: Store) -> None:
     """Learn from the trips with a positive fare and store the model, replacing an earlier one."""
     rides = _features(trips).where("fare_amount > 0")
-    miles, minutes, fares = rides.agg(*(F.percentile_approx(name, [0.01, 0.5, 0.95], 1000) for name in _TERMS[1:])).first()
-    min_fare, usual_fare, high_fare = fares or (1.0, 1.0, 1.0)
-    limits = (*(_FENCE * found[2] if found else 0.0 for found in (miles, minutes)), min_fare)
+    limits = _limits(rides)
     rides = rides.where(
-        (F.col("miles") <= limits[0]) & (F.col("minutes") <= limits[1]) & (F.col("fare_amount") <= _FENCE * high_fare)
+        (F.col("miles") <= limits.max_miles)
+        & (F.col("minutes") <= limits.max_minutes)
+        & (F.col("fare_amount") <= limits.max_fare)
     )
-
-    def model_from(weighted: DataFrame) -> DataFrame:
-        rates = _solve(weighted, usual_fare)
-        return literal_rows(trips.sparkSession, [(tariff, rates[tariff], *limits) for tariff in _TARIFFS], MODEL.columns)
-
-    model = model_from(rides.withColumn("weight", F.lit(1.0)))
+    model = _least_squares(rides.withColumn("weight", F.lit(1.0)), limits)
     weight = F.expr(f"1 / greatest(1, abs(fare_amount - expected_fare) / ({_TOLERANCE}D * expected_fare))")
     for _ in range(_REWEIGHTINGS):
-        model = model_from(_with_expected_fare(rides, model).withColumn("weight", weight))
+        model = _least_squares(_with_expected_fare(rides, model).withColumn("weight", weight), limits)
     with store.transaction() as work:
-        work.overwrite(MODEL, model)
+        work.overwrite(MODEL, model.coalesce(1))
 
 
 def score(files: DataFrame, store: Store) -> DataFrame:
@@ -72,7 +78,7 @@ def score(files: DataFrame, store: Store) -> DataFrame:
 
 
 def _features(rides: DataFrame, *kept: str) -> DataFrame:
-    minutes = f"(double(unix_micros({DROPOFF})) - unix_micros({PICKUP})) / 6e7"
+    minutes = f"(double(unix_micros({DROPOFF})) - unix_micros({PICKUP})) / {MINUTE}"
     return rides.selectExpr(
         *kept,
         f"{finite('fare_amount')} AS fare_amount",
@@ -82,6 +88,12 @@ def _features(rides: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def _limits(rides: DataFrame) -> _Limits:
+    quantiles = [F.percentile_approx(name, [0.01, 0.5, 0.95], 1000) for name in ("miles", "minutes", "fare_amount")]
+    miles, minutes, fares = (found or [1.0, 1.0, 1.0] for found in rides.agg(*quantiles).first())
+    return _Limits(_FENCE * miles[-1], _FENCE * minutes[-1], fares[0], fares[1], _FENCE * fares[-1])
+
+
 def _with_expected_fare(rides: DataFrame, model: DataFrame) -> DataFrame:
     has_miles, has_minutes = "miles <= max_miles", "minutes <= max_minutes"
     rates = f"rates[IF({has_miles}, 1, 0) + IF({has_minutes}, 2, 0)]"
@@ -89,22 +101,25 @@ def _with_expected_fare(rides: DataFrame, model: DataFrame) -> DataFrame:
     return rides.join(F.broadcast(model), "tariff").withColumn("expected_fare", F.expr(f"greatest({fare}, min_fare)"))
 
 
-def _solve(weighted: DataFrame, usual_fare: float) -> dict[int, list[list[float]]]:
-    """Weighted least squares per tariff. Tariffs with too few rides get the fit over all rides."""
-    pairs = list(combinations_with_replacement(range(len(_TERMS)), 2))
-    sums = F.expr(f"array({', '.join(f'sum(weight * {_TERMS[i]} * {_TERMS[j]})' for i, j in pairs)})")
+def _least_squares(weighted: DataFrame, limits: _Limits) -> DataFrame:
+    """The model that fits the weighted rides best. Tariffs with too few rides get the fit over all rides."""
+    sums = F.array(*(F.expr(f"sum(weight * {_TERMS[i]} * {_TERMS[j]})") for i, j in _TERM_PAIRS))
     tariffs = weighted.groupBy("tariff").agg(F.count("*").alias("rides"), sums.alias("sums")).collect()
-
-    def rates(totals: np.ndarray) -> list[list[float]]:
-        moments = np.zeros((len(_TERMS), len(_TERMS)))
-        for (i, j), total in zip(pairs, totals):
-            moments[i, j] = moments[j, i] = total
-        fits = np.zeros((len(_FITS), len(_TERMS) - 1))
-        for row, terms in zip(fits, _FITS):
-            row[terms] = np.linalg.lstsq(moments[np.ix_(terms, terms)], moments[terms, -1], rcond=1e-10)[0]
-        # Sums of doubles vary in their last digits with task order; the stored rates should not.
-        return fits.round(6).tolist()
-
-    overall = rates(np.sum([row.sums for row in tariffs], axis=0)) if tariffs else [[usual_fare, 0.0, 0.0]] * len(_FITS)
-    own = {row.tariff: rates(row.sums) for row in tariffs if row.rides >= _MIN_RIDES}
-    return {tariff: own.get(tariff, overall) for tariff in _TARIFFS}
+    overall = [[limits.usual_fare, 0.0, 0.0]] * len(_FITS)
+    if tariffs:
+        overall = _rates(np.sum([row.sums for row in tariffs], axis=0))
+    own = {row.tariff: _rates(row.sums) for row in tariffs if row.rides >= _MIN_RIDES}
+    rows = [(tariff, own.get(tariff, overall), *limits) for tariff in _TARIFFS]
+    return literal_rows(weighted.sparkSession, rows, MODEL.columns)
+
+
+def _rates(sums: np.ndarray) -> list[list[float]]:
+    """Solve the normal equations of each of `_FITS`, given the weighted sums over `_TERM_PAIRS`."""
+    moments = np.zeros((len(_TERMS), len(_TERMS)))
+    for (i, j), total in zip(_TERM_PAIRS, sums):
+        moments[i, j] = moments[j, i] = total
+    fits = np.zeros((len(_FITS), len(_TERMS) - 1))
+    for rates, terms in zip(fits, _FITS):
+        rates[terms] = np.linalg.lstsq(moments[np.ix_(terms, terms)], moments[terms, -1], rcond=1e-10)[0]
+    # Sums of doubles vary in their last digits with task order; the stored rates should not.
+    return fits.round(6).tolist()

@@ -9,14 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.functions import month_files
-from rowrelay.operators.changes import union_all
-from rowrelay.storage.files import Files
 from rowrelay.storage.store import Segment, Snapshot, Store, Table
-from rowrelay.taxi import FILE_COLUMNS, RIDE_COLUMNS
+from rowrelay.taxi import FILE_COLUMNS
 
 _MONTHS = Table("months", FILE_COLUMNS)
-# The green fleet's files have other names for the two times.
-_GREEN_NAMES = {"lpep_pickup_datetime": "tpep_pickup_datetime", "lpep_dropoff_datetime": "tpep_dropoff_datetime"}
 
 
 class Landed(NamedTuple):
@@ -55,23 +51,25 @@ class LandingFolder:
         """The rows of the named landed files, or of all."""
         at = self.store.snapshot()
         landed = self._landed(at)
+        if absent := [name for name in names or () if name not in landed]:
+            raise ValueError(f"not landed: {', '.join(absent)}")
         return at.scan(_MONTHS, [landed[name] for name in (landed if names is None else names)])
 
     def _land(self, files: DataFrame, force: bool) -> dict[str, str]:
-        """Only proper names reach this point, so the lists made here hold two entries per calendar month at most."""
+        """Only proper names reach this point, so what is collected here is two counts per calendar month at most."""
         with self.store.transaction() as work:
             landed = self._landed(work)
-            offered = [row.file_name for row in files.select("file_name").distinct().collect()]
+            offered = dict(files.groupBy("file_name").count().collect())
             wanted = [name for name in offered if force or name not in landed]
             if wanted:
                 folder = work.new_folder(_MONTHS).path
                 rows = files.where(F.col("file_name").isin(wanted)).select(*FILE_COLUMNS)
                 rows = rows.withColumns({"colour": month_files.file_colour(), "ym": month_files.file_month()})
                 rows.write.partitionBy("colour", "ym").parquet(folder)
-                written = self.store.spark.read.schema("row_no bigint, colour string, ym string").parquet(folder)
                 work.retire([landed[name] for name in wanted if name in landed])
-                for colour, ym, count in written.groupBy("colour", "ym").count().collect():
-                    work.attach(_MONTHS, f"{folder}/colour={colour}/ym={ym}", rows=count)
+                for name in wanted:
+                    colour, ym = month_files.colour_and_month(name)
+                    work.attach(_MONTHS, f"{folder}/colour={colour}/ym={ym}", rows=offered[name])
         return {name: "written" if name in wanted else "skipped" for name in offered}
 
     @staticmethod
@@ -80,23 +78,3 @@ class LandingFolder:
             return month_files.file_name(**dict(part.split("=") for part in segment.path.split("/")[-2:]))
 
         return {name(segment): segment for segment in at.segments_of(_MONTHS)}
-
-
-def read_published_files(spark: SparkSession, folder: str, colour: str, months: Sequence[str]) -> DataFrame:
-    """The rows of those month files that a publisher's folder has, with ``file_name`` and a rising ``row_no``.
-
-    Publishers change column types and spelling between months, so each file is read with its own schema and
-    matched to the ride columns by name. Columns that a file lacks are null.
-    """
-    files = Files(spark, folder)
-    frames = [spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in FILE_COLUMNS.items()))]
-    for ym in dict.fromkeys(months):
-        name = month_files.file_name(colour, ym)
-        if not files.exists(path := f"{folder.rstrip('/')}/{name}"):
-            continue
-        rows = spark.read.parquet(path)
-        present = {_GREEN_NAMES.get(column.lower(), column.lower()): f"`{column}`" for column in rows.columns}
-        file_no = int(ym.replace("-", "")) * len(month_files.COLOURS) + month_files.COLOURS.index(colour)
-        rides = [f"CAST({present.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in RIDE_COLUMNS.items()]
-        frames.append(rows.selectExpr(f"{file_no << 40}L + _metadata.row_index AS row_no", f"'{name}' AS file_name", *rides))
-    return union_all(frames)

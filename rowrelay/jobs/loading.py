@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowrelay.datasets import Dataset
 from rowrelay.functions.values import null_non_finite
 from rowrelay.operators.message_checks import is_too_long
 from rowrelay.operators.ordered import number_order, with_rank
 from rowrelay.storage.keyed import KeyedTable
-from rowrelay.storage.store import Snapshot, Table
+from rowrelay.storage.store import Table, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -28,57 +30,74 @@ class LoadCounts(NamedTuple):
     rejected: int
 
 
-def rejects_table(table: KeyedTable) -> Table:
-    """Where `load_files` sets rows aside, in the table's own store."""
-    columns = {field.column: field.type for field in table.dataset.value_fields if field.column != "created_at"}
+def rejects_table(dataset: Dataset) -> Table:
+    """Where a load sets rows aside. It has the columns that a file for this dataset must have."""
+    columns = {field.column: field.type for field in dataset.value_fields if field.column != "created_at"}
     return Table("rejects", {"row_no": "bigint", "file_name": "string", **columns})
 
 
 def load_files(
     table: KeyedTable, files: DataFrame, names: Sequence[str], loaded_at: datetime, again: bool = False
 ) -> LoadCounts:
-    """Append the rows of the named files, with consecutive new keys in ``row_no`` order.
+    """Append the rows of the named files with consecutive new keys in ``row_no`` order, as `load_once` describes."""
+    with table.transaction() as work:
+
+        def insert(accepted: DataFrame) -> int:
+            filled = {table.key: F.col("_rank") + (table.greatest_key(work) + 1), "created_at": F.lit(loaded_at)}
+            return table.edit(work, with_rank(accepted, number_order("row_no"), "_rank").withColumns(filled))
+
+        return load_once(work, table.dataset, files, names, insert, again)
+
 
-    NaN and infinities become null, and rows whose text is too long for the table are set aside. The table
+def load_once(
+    work: Transaction,
+    dataset: Dataset,
+    files: DataFrame,
+    names: Sequence[str],
+    insert: Callable[[DataFrame], int],
+    again: bool = False,
+) -> LoadCounts:
+    """Check and clean the rows of the named files, and hand those that fit to ``insert``.
+
+    NaN and infinities become null, and rows whose text is too long for the table are set aside. The store
     remembers the files it has loaded and passes over them unless told to load ``again``.
     """
-    rejects = rejects_table(table)
+    rejects = rejects_table(dataset)
     _check_columns(files, rejects.columns)
-    with table.transaction() as work:
-        done = work.marks.get("loaded_files", [])
-        names = [name for name in names if again or name not in done]
-        if not names:
-            return LoadCounts(0, 0)
-        rows = files.where(F.col("file_name").isin(names)).select(*rejects.columns)
-        too_long = is_too_long(table.dataset.fields)
-        accepted = with_rank(null_non_finite(rows.where(~too_long)), number_order("row_no"), "_rank")
-        filled = {table.key: F.col("_rank") + (greatest_key(table, work) + 1), "created_at": F.lit(loaded_at)}
-        counts = LoadCounts(table.edit(work, accepted.withColumns(filled)), work.add(rejects, rows.where(too_long)))
-        if any(counts):
-            work.marks["loaded_files"] = sorted({*done, *names})
-    log.info("%s: loaded %d rows and rejected %d", table.dataset.name, *counts)
+    done = work.marks.get("loaded_files", [])
+    names = [name for name in names if again or name not in done]
+    if not names:
+        return LoadCounts(0, 0)
+    rows = files.where(F.col("file_name").isin(names)).select(*rejects.columns)
+    too_long = is_too_long(dataset.fields)
+    rejected = work.add(rejects, rows.where(too_long))
+    counts = LoadCounts(insert(null_non_finite(rows.where(~too_long))), rejected)
+    if any(counts):
+        work.marks["loaded_files"] = sorted({*done, *names})
+    log.info("%s: loaded %d rows and rejected %d", dataset.name, *counts)
     return counts
 
 
+def numbered_users(spark: SparkSession, count: int, batch_size: int, email: str = USER_EMAIL) -> DataFrame:
+    """``user_no, name, email`` of the users 1 to ``count``, in one task per batch but no more tasks than cores."""
+    if count < 0 or batch_size < 1:
+        raise ValueError("the count can't be negative and the batch size must be positive")
+    tasks = min(max(1, math.ceil(count / batch_size)), spark.sparkContext.defaultParallelism)
+    return spark.range(1, count + 1, numPartitions=tasks).select(
+        F.col("id").alias("user_no"),
+        F.format_string(USER_NAME, "id").alias("name"),
+        F.format_string(email, "id").alias("email"),
+    )
+
+
 def insert_numbered_users(
     table: KeyedTable, count: int, loaded_at: datetime, batch_size: int = 1000, email: str = USER_EMAIL
 ) -> int:
     """Append users 1 to ``count``. They are written in parallel batches and committed together."""
-    if count < 0 or batch_size < 1:
-        raise ValueError("the count can't be negative and the batch size must be positive")
-    numbers = table.store.spark.range(1, count + 1, numPartitions=max(1, -(-count // batch_size)))
+    users = numbered_users(table.store.spark, count, batch_size, email)
     with table.transaction() as work:
-        users = numbers.select(
-            (F.col("id") + greatest_key(table, work)).alias(table.key),
-            F.format_string(USER_NAME, "id").alias("name"),
-            F.format_string(email, "id").alias("email"),
-            F.lit(loaded_at).alias("created_at"),
-        )
-        return table.edit(work, users)
-
-
-def greatest_key(table: KeyedTable, at: Snapshot | None = None) -> int:
-    return table.read(at=at).agg(F.max(table.key)).first()[0] or 0
+        filled = {table.key: F.col("user_no") + table.greatest_key(work), "created_at": F.lit(loaded_at)}
+        return table.edit(work, users.withColumns(filled))
 
 
 def _check_columns(files: DataFrame, expected: dict[str, str]) -> None:

@@ -1,30 +1,17 @@
-"""Jobs that write message logs as Parquet folders: publishing, splitting by topic and compacting."""
+"""Jobs that rewrite a message log into Parquet folders: splitting by topic and compacting."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.datasets import Dataset, schema_text
-from rowrelay.operators.changes import union_all
+from rowrelay.functions.offset_bits import distinct_offsets, word_no
+from rowrelay.functions.values import totals
 from rowrelay.operators.envelope import POSITION
-from rowrelay.operators.publish import DEFAULT_PARTITIONS, encode
+from rowrelay.operators.frames import union_all
 from rowrelay.sources.messages import MESSAGE_COLUMNS, FolderSource
-from rowrelay.storage.files import Files
-
-
-def publish(
-    changes: DataFrame, dataset: Dataset, folder: str, sent_at: datetime, partitions: int = DEFAULT_PARTITIONS
-) -> None:
-    """Append ``id, op, before, after`` to a message folder, continuing the offsets of the dataset's topic."""
-    spark = changes.sparkSession
-    next_offsets = {}
-    if Files(spark, folder).exists(folder):
-        ends = FolderSource(folder).read(spark, [dataset.topic]).groupBy("msg_partition").agg(F.max("msg_offset") + 1)
-        next_offsets = dict(ends.where(F.col("msg_partition").between(0, partitions - 1)).collect())
-    encode(changes, dataset, sent_at, partitions, next_offsets).write.mode("append").parquet(folder)
 
 
 def included_topics(include_list: str, prefix: str) -> dict[str, str]:
@@ -42,14 +29,15 @@ def split_by_table(messages: DataFrame, tables: dict[str, str], folder: str) ->
     routed = messages.where(F.col("topic").isin(*tables)).select(*MESSAGE_COLUMNS).distinct()
     routed.withColumn("included_table", table).write.partitionBy("included_table").parquet(folder)
 
-    written = FolderSource(folder).read(messages.sparkSession).groupBy("topic").agg(F.count("*").alias("routed_messages"))
-    delivered = messages.groupBy("topic", "msg_partition", F.expr("shiftright(msg_offset, 6)")).agg(
-        F.expr("count(*) AS delivered_rows"), F.expr("bit_count(bit_or(shiftleft(1L, int(msg_offset & 63)))) AS messages")
+    held = FolderSource(folder).read(messages.sparkSession)
+    written = held.groupBy("topic").agg(F.count("*").alias("routed_messages"))
+    delivered = messages.groupBy("topic", "msg_partition", word_no()).agg(
+        F.count("*").alias("delivered_rows"), distinct_offsets().alias("messages")
     )
     return (
         union_all([delivered, written])
         .groupBy("topic", table.alias("included_table"))
-        .agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("delivered_rows", "messages", "routed_messages")))
+        .agg(*totals("delivered_rows", "messages", "routed_messages"))
     )
 
 
@@ -74,6 +62,6 @@ def compact_log(messages: DataFrame, folder: str, tombstone_retention: timedelta
         .agg(F.max("msg_offset").alias("msg_offset"), (F.count("*") - 1).alias("superseded"))
         .select("topic", *POSITION, "superseded")
     )
-    written = messages.sparkSession.read.schema(schema_text(MESSAGE_COLUMNS)).parquet(folder)
+    written = FolderSource(folder).read(messages.sparkSession)
     sizes = written.selectExpr("topic", *POSITION, "msg_timestamp", "CAST(length(msg_value) AS BIGINT) AS value_bytes")
     return sizes.join(replaced, ["topic", *POSITION])

@@ -43,3 +43,8 @@ def recover(store: Store, datasets: Sequence[Dataset]) -> int:
             rest = held.join(work.scan(REPAIRED), [*QUARANTINE.key], "left_anti")
             work.overwrite(QUARANTINE, rest, already_folded=True)
     return recovered
+
+
+def repaired_messages(store: Store) -> DataFrame:
+    """Everything that `recover` has mended, as messages that a replica can apply."""
+    return store.snapshot().read(REPAIRED).select(*MESSAGE_COLUMNS)

@@ -3,59 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.datasets import Dataset
-from rowrelay.operators.envelope import decode, each_once, invalid, valid
-from rowrelay.storage.keyed import QUARANTINE, KeyedTable
+from rowrelay.operators.batches import BatchCounts, condense, counting, decode_batch
+from rowrelay.operators.envelope import each_once, invalid, on_topics, valid
+from rowrelay.sources.messages import Offsets, next_offsets
+from rowrelay.storage.keyed import QUARANTINE, RANK, KeyedTable
 from rowrelay.storage.scratch import cached, stage
 from rowrelay.storage.store import Transaction
 from rowrelay.storage.upkeep import tidy
 
-
-@dataclass(frozen=True)
-class BatchCounts:
-    """What a batch held, counted as delivered. ``next_offsets`` is the first unread offset of each partition."""
-
-    records: int
-    upserts: int
-    deletes: int
-    quarantined: int
-    next_offsets: dict[int, int] = field(repr=False)
+_MERGE_ACTION = (
+    "CASE WHEN new IS NULL THEN IF(old IS NULL, 'ignored', 'deleted') WHEN old IS NULL THEN 'inserted' "
+    "WHEN old <=> new THEN 'unchanged' ELSE 'updated' END AS action"
+)
 
 
 class Replica(KeyedTable):
     """A keyed table that follows a dataset's topic.
 
-    The changes of a batch, its invalid messages and the offsets reached are committed together. Applying the
-    same messages again, in any order or grouping, changes nothing.
+    The changes of a batch and its invalid messages are committed together. Applying the same messages again, in
+    any order or grouping, changes nothing.
     """
 
     @property
     def topics(self) -> list[str]:
         return [self.dataset.topic]
 
-    def next_offsets(self) -> dict[str, dict[int, int]]:
-        """Where a stream continues after the messages applied so far."""
-        reached = self.store.snapshot().marks.get("next_offsets", {})
-        return {self.dataset.topic: {int(partition): offset for partition, offset in reached.items()}}
-
     def apply(self, messages: DataFrame) -> BatchCounts:
-        with cached(decode_for_apply(messages, self.dataset)) as batch, self.transaction() as work:
-            counts = self._apply(work, batch)
+        with cached(condense(decode_batch(messages, self.dataset))) as batch, self.transaction() as work:
+            counts = self._write(work, batch)
         tidy(self.store, [self.rows, QUARANTINE])
         return counts
 
     def backfill(self, snapshot: DataFrame, messages: DataFrame) -> BatchCounts:
-        """Start from a table snapshot plus the log, for a log that no longer holds every row. Changes win."""
-        with cached(decode_for_apply(messages, self.dataset)) as batch, self.transaction() as work:
-            if not work.marks.get("backfilled"):
+        """Start from a table snapshot plus the log, for a log that no longer holds every row. Changes win.
+
+        The log's end is noted before the log is read, so a stream that continues from `start_offsets` may repeat
+        messages but never skips one.
+        """
+        ends = next_offsets(on_topics(messages, [self.dataset]))
+        with cached(condense(decode_batch(messages, self.dataset))) as batch, self.transaction() as work:
+            if "start_offsets" not in work.marks:
                 self.add_snapshot(work, snapshot)
-                work.marks["backfilled"] = True
-            return self._apply(work, batch)
+            work.marks["start_offsets"] = {str(partition): offset for partition, offset in ends.items()}
+            return self._write(work, batch)
+
+    def start_offsets(self) -> Offsets:
+        """Where a new stream takes over from `backfill`. Without a backfill no partition is listed."""
+        ends = self.store.snapshot().marks.get("start_offsets", {})
+        return {self.dataset.topic: {int(partition): offset for partition, offset in ends.items()}}
 
     def merge(self, messages: DataFrame, watched: Sequence[str] = ()) -> DataFrame:
         """Apply the messages and report ``id, action, changes`` plus ``old_`` and ``new_`` of the watched columns.
@@ -63,63 +62,30 @@ class Replica(KeyedTable):
         The action is ``inserted``, ``updated``, ``unchanged``, ``deleted``, or ``ignored`` if the id was absent
         and stays so.
         """
-        with cached(decode_for_apply(messages, self.dataset)) as batch, self.transaction() as work:
-            report = stage(self._effects(work, valid(batch), watched), "merge-report").frame
-            self._apply(work, batch)
-        return report
-
-    def _apply(self, work: Transaction, batch: DataFrame) -> BatchCounts:
-        counts = count_batch(batch)
-        if counts.upserts or counts.deletes:
-            self.add_changes(work, valid(batch))
+        with (
+            cached(decode_batch(messages, self.dataset)) as decoded,
+            cached(condense(decoded)) as batch,
+            self.transaction() as work,
+        ):
+            changes = each_once(valid(decoded), "id").groupBy("id").agg(F.count("*").alias("changes"))
+            values = [f"{age}.`{column}` AS `{age}_{column}`" for column in watched for age in ("old", "new")]
+            effects = self._old_and_new(work, valid(batch)).join(changes, "id")
+            report = stage(effects.selectExpr("id", _MERGE_ACTION, "changes", *values), "merge-report")
+            self._write(work, batch)
+        return report.frame
+
+    def _write(self, work: Transaction, batch: DataFrame) -> BatchCounts:
+        counts = counting(batch, lambda rows: self.add_last_changes(work, valid(rows)))
         if counts.quarantined:
-            work.add(QUARANTINE, invalid(batch))
-        reached = work.marks.get("next_offsets", {})
-        ahead = {str(part): end for part, end in counts.next_offsets.items() if end > reached.get(str(part), 0)}
-        if ahead:
-            work.marks["next_offsets"] = reached | ahead
+            work.add(QUARANTINE, invalid(batch), already_folded=True)
         return counts
 
-    def _effects(self, work: Transaction, changes: DataFrame, watched: Sequence[str]) -> DataFrame:
-        def side(rows: DataFrame, name: str) -> DataFrame:
+    def _old_and_new(self, work: Transaction, last_changes: DataFrame) -> DataFrame:
+        """``id, old, new``: each changed key's row as it is stored, and as it will be. An absent row is null."""
+
+        def packed(rows: DataFrame, name: str) -> DataFrame:
             row = F.when(F.expr("_deleted IS NOT TRUE"), F.struct(*self.dataset.columns))
-            rank = F.struct("_partition", "_offset", "_revision")
-            return rows.select(F.col(self.key).alias("id"), row.alias(name), rank.alias(f"{name}_rank"))
-
-        action = (
-            "CASE WHEN new IS NULL THEN IF(old IS NULL, 'ignored', 'deleted') WHEN old IS NULL THEN 'inserted' "
-            "WHEN old <=> new THEN 'unchanged' ELSE 'updated' END AS action"
-        )
-        return (
-            side(self.rows.folded(self.rows_of_changes(changes)), "sent")
-            .join(each_once(changes, "id").groupBy("id").agg(F.count("*").alias("changes")), "id")
-            .join(side(self.ranked(work), "old"), "id", "left")
-            .withColumn("new", F.expr("IF(old_rank > sent_rank, old, sent)"))
-            .selectExpr("id", action, "changes", *(f"{age}.`{c}` AS `{age}_{c}`" for c in watched for age in ("old", "new")))
-        )
-
-
-def decode_for_apply(messages: DataFrame, dataset: Dataset, further_reason: Column | None = None) -> DataFrame:
-    """Decode and keep only what applying needs: ``after`` for valid changes, the raw bytes for the others.
-
-    ``further_reason`` lets a target refuse valid changes that it can't store.
-    """
-    decoded = decode(messages, dataset)
-    if further_reason is not None:
-        decoded = decoded.withColumn("reason", F.coalesce("reason", further_reason))
-    raw = ("msg_key", "msg_value")
-    return decoded.selectExpr(
-        *(name for name in QUARANTINE.columns if name not in raw),
-        *(f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in raw),
-        "op",
-        "id",
-        "after",
-    )
-
-
-def count_batch(decoded: DataFrame) -> BatchCounts:
-    tests = ("true", "reason IS NULL AND op <> 'd'", "reason IS NULL AND op = 'd'", "reason IS NOT NULL")
-    counts = F.array(*(F.expr(f"count_if({test})") for test in tests)).alias("counts")
-    partitions = decoded.groupBy("msg_partition").agg(counts, F.max("msg_offset").alias("last")).collect()
-    totals = [sum(row.counts[index] for row in partitions) for index in range(len(tests))]
-    return BatchCounts(*totals, {row.msg_partition: row.last + 1 for row in partitions})
+            return rows.select(F.col(self.key).alias("id"), row.alias(name), F.struct(*RANK).alias(f"{name}_rank"))
+
+        both = packed(self.rows_of_changes(last_changes), "sent").join(packed(self.ranked(work), "old"), "id", "left")
+        return both.selectExpr("id", "old", "IF(old_rank > sent_rank, old, sent) AS new")

@@ -5,14 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowrelay.jobs.edits import verify
 from rowrelay.jobs.landing import LandingFolder
-from rowrelay.jobs.loading import greatest_key, load_files
-from rowrelay.jobs.message_folders import publish
+from rowrelay.jobs.loading import load_files
+from rowrelay.jobs.publishing import publish_new_rows
 from rowrelay.jobs.replica import Replica
-from rowrelay.operators.diff import rows_as_changes
 from rowrelay.sources.messages import FolderSource
 from rowrelay.storage.keyed import KeyedTable
 from rowrelay.streaming.runner import catch_up
@@ -27,22 +25,12 @@ def files_to_replica(files: DataFrame, root: str, loaded_at: datetime) -> Replic
     spark = files.sparkSession
     landing = LandingFolder(spark, f"{root}/landing")
     source = KeyedTable(spark, f"{root}/source", TRIPS)
+    messages = FolderSource(f"{root}/messages")
     target = Replica(spark, f"{root}/target", TRIPS)
 
     landing.land_all(files)
     load_files(source, landing.read(), landing.file_names(), loaded_at)
-    if publish_new_rows(source, f"{root}/messages", loaded_at):
-        catch_up(spark, FolderSource(f"{root}/messages"), target, f"{root}/checkpoint")
+    publish_new_rows(source, messages, loaded_at)
+    catch_up(spark, messages, target, f"{root}/checkpoint")
     verify(target, source.read())
     return target
-
-
-def publish_new_rows(table: KeyedTable, folder: str, sent_at: datetime) -> int:
-    """Publish an insert for each row appended since the last call. Returns the greatest key published so far."""
-    with table.transaction() as work:
-        published, stored = work.marks.get("published_up_to", 0), greatest_key(table, work)
-        if stored > published:
-            new = table.read(at=work).where(F.col(table.key) > published)
-            publish(rows_as_changes(new, table.dataset, "c"), table.dataset, folder, sent_at)
-            work.marks["published_up_to"] = stored
-    return max(stored, published)

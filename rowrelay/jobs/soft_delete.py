@@ -30,8 +30,8 @@ class SoftDeleteReplica:
 
     def read(self) -> DataFrame:
         values = [f"row.`{field.column}`" for field in self.dataset.value_fields]
-        rows = self.store.snapshot().read(self.rows)
-        return rows.selectExpr(f"id AS `{self.dataset.key}`", *values, "deleted_at IS NOT NULL AS is_deleted", "deleted_at")
+        marks = ("deleted_at IS NOT NULL AS is_deleted", "deleted_at")
+        return self.store.snapshot().read(self.rows).selectExpr(f"id AS `{self.dataset.key}`", *values, *marks)
 
     def add_changes(self, changes: DataFrame) -> None:
         """Apply valid changes, in any order and any number of times."""

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import instant_of_millis
 from rowrelay.operators.envelope import POSITION, each_once, log_position
-from rowrelay.operators.skew import shared, with_group_totals
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Union by column name; columns that a frame lacks are null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+from rowrelay.operators.frames import shared, union_all
+from rowrelay.operators.skew import with_group_totals
 
 
 def latest(changes: DataFrame, *columns: Column | str) -> DataFrame:
@@ -25,12 +20,12 @@ def latest(changes: DataFrame, *columns: Column | str) -> DataFrame:
     An aggregate rather than a window, so each task sends on one row per id however often the id changed.
     Repeated rows need no dropping first.
     """
-    return changes.groupBy("id").agg(F.max_by(F.struct(*columns), log_position()).alias("last")).select("id", "last.*")
+    return changes.groupBy("id").agg(F.max_by(F.struct(*columns), log_position()).alias("kept")).select("id", "kept.*")
 
 
 def earliest(changes: DataFrame, *columns: Column | str) -> DataFrame:
     """``id`` and the columns of each id's first change in log order."""
-    return changes.groupBy("id").agg(F.min_by(F.struct(*columns), log_position()).alias("first")).select("id", "first.*")
+    return changes.groupBy("id").agg(F.min_by(F.struct(*columns), log_position()).alias("kept")).select("id", "kept.*")
 
 
 def live_rows(changes: DataFrame, *columns: str) -> DataFrame:

@@ -8,14 +8,15 @@ the message's own columns and adds these:
 ``op``, ``id``                operation code, and the key of the image (``before`` for a delete, else ``after``)
 ``source_ms``, ``capture_ms`` when the source made the change and when it was captured
 ``tx``, ``seq``               source transaction and the row's number within it
-``before``, ``after``         typed rows under lower-case names; a field that doesn't fit is null
+``before``, ``after``         typed rows under lower-case names; the functions for headers leave them out
 
-An ordinary message is parsed once. Only the few on which that typed parse is inconclusive are parsed again.
+An ordinary message is parsed once, and a column is computed only if it is used. The few messages on which that
+typed parse is inconclusive are parsed again. Repeated rows stay repeated; see `each_once`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,39 +25,53 @@ from rowrelay.datasets import Dataset, Field
 from rowrelay.functions import strict_json
 from rowrelay.functions.values import finite
 
-WRITE_OPS = ("r", "c", "u")
+# Snapshot read, insert, update and delete.
+OPS = "rcud"
 POSITION = ("msg_partition", "msg_offset")
-REASONS = ("null_value", "bad_json", "unknown_op", "missing_image", "null_key", "bad_field")
 
+_FAULTS = {
+    "null_value": "msg_value IS NULL",
+    "other_topic": "dataset IS NULL",
+    "bad_json": "NOT _is_object",
+    "unknown_op": f"op IS NULL OR op NOT IN {tuple(OPS)}",
+    "missing_image": "NOT _has_image",
+    "null_key": "id IS NULL",
+    "bad_field": "_has_misfit",
+}
+REASONS = tuple(_FAULTS)
+
+_TEXT = "CAST(msg_value AS STRING)"
 _IMAGES = ("before", "after")
 _HEADER_NUMBERS = {"source_ms": "source.ts_ms", "capture_ms": "ts_ms", "tx": "source.tx", "seq": "source.seq"}
-_READ_AS_TEXT = {"timestamp": strict_json.instant, "date": strict_json.calendar_date}
+_HEADER = ("dataset", "reason", "op", "id", *_HEADER_NUMBERS)
 
 
 def decode(messages: DataFrame, dataset: Dataset) -> DataFrame:
-    """Decode the messages on one dataset's topic, valid or not. Repeated rows stay repeated."""
-    return _decode(on_topics(messages, [dataset]), [dataset], with_images=True)
+    """Every message on one dataset's topic, valid or not. A field that doesn't fit its type is null."""
+    images = [_typed_image(dataset, image, checked=dataset.fields) for image in _IMAGES]
+    return _with_header(on_topics(messages, [dataset]), [dataset]).selectExpr(*messages.columns, *_HEADER, *images)
 
 
-def decode_headers(messages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    """Decode the topics of several datasets in one scan, without ``before`` and ``after``."""
-    return _decode(on_topics(messages, datasets), datasets, with_images=False)
+def decode_changes(messages: DataFrame, dataset: Dataset, ops: str = OPS) -> DataFrame:
+    """The valid changes on one dataset's topic that have one of the given ops."""
+    lenient = [field for field in dataset.fields if field.lenient]
+    images = [_typed_image(dataset, image, checked=lenient) for image in _IMAGES]
+    return _valid_with_header(messages, [dataset], ops).selectExpr(*messages.columns, *_HEADER, *images)
 
 
-def decode_log(messages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    """Like `decode_headers`, but keep other topics too. Their values have the reason ``other_topic``."""
-    reason = "CASE WHEN dataset IS NOT NULL THEN reason WHEN msg_value IS NULL THEN 'null_value' ELSE 'other_topic' END"
-    return _decode(messages, datasets, with_images=False).withColumn("reason", F.expr(reason))
+def decode_headers(messages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Every message on the topics of several datasets, in one scan."""
+    return decode_log(on_topics(messages, datasets), datasets)
 
 
-def on_topics(messages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    return messages.where(F.col("topic").isin([dataset.topic for dataset in datasets]))
+def decode_change_headers(messages: DataFrame, datasets: Sequence[Dataset], ops: str = OPS) -> DataFrame:
+    """The valid changes of several datasets that have one of the given ops, in one scan."""
+    return _valid_with_header(messages, datasets, ops).select(*messages.columns, *_HEADER)
 
 
-def dataset_name(datasets: Sequence[Dataset]) -> Column:
-    """The name of the dataset that owns a row's topic."""
-    cases = " ".join(f"WHEN '{dataset.topic}' THEN '{dataset.name}'" for dataset in datasets)
-    return F.expr(f"CASE topic {cases} END AS dataset")
+def decode_log(messages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Like `decode_headers`, but keep other topics too. Their values have the reason ``other_topic``."""
+    return _with_header(messages, datasets).select(*messages.columns, *_HEADER)
 
 
 def valid(decoded: DataFrame) -> DataFrame:
@@ -76,6 +91,21 @@ def each_once(decoded: DataFrame, *columns: Column | str) -> DataFrame:
     return decoded.select("dataset", *POSITION, *columns).distinct()
 
 
+def on_topics(messages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    return messages.where(F.col("topic").isin([dataset.topic for dataset in datasets]))
+
+
+def by_topic(datasets: Sequence[Dataset], sql: Callable[[Dataset], str]) -> str:
+    """SQL that evaluates to ``sql(dataset)`` for the dataset that owns a row's topic."""
+    cases = " ".join(f"WHEN '{dataset.topic}' THEN {sql(dataset)}" for dataset in datasets)
+    return f"CASE topic {cases} END"
+
+
+def dataset_name(datasets: Sequence[Dataset]) -> Column:
+    """The name of the dataset that owns a row's topic."""
+    return F.expr(by_topic(datasets, lambda dataset: f"'{dataset.name}'")).alias("dataset")
+
+
 def log_position() -> Column:
     """Orders the changes of a key: by partition, then offset. Clocks and arrival order are not trusted."""
     return F.struct(*POSITION)
@@ -83,92 +113,113 @@ def log_position() -> Column:
 
 def key_id(datasets: Sequence[Dataset]) -> Column:
     """The integer key that ``msg_key`` names as a JSON object, else null."""
-    text = strict_json.utf8_text("msg_key")
-    cases = []
-    for dataset in datasets:
+
+    def named_key(dataset: Dataset) -> str:
         member = f"`{dataset.key_field.name}`"
-        cases.append(f"WHEN '{dataset.topic}' THEN {strict_json.parse_object(text, f'struct<{member} bigint>')}.{member}")
-    return F.expr(f"CASE topic {' '.join(cases)} END")
+        return strict_json.parse_object(strict_json.utf8_text("msg_key"), f"struct<{member} bigint>") + f".{member}"
 
+    return F.expr(by_topic(datasets, named_key))
 
-def _decode(messages: DataFrame, datasets: Sequence[Dataset], with_images: bool) -> DataFrame:
-    rows = messages.selectExpr("*", f"{strict_json.utf8_text('msg_value')} AS _text")
-    for dataset in datasets:
-        change = _change(dataset, with_images)
-        rows = _typed(_parsed(rows, dataset), dataset, with_images).selectExpr(*rows.columns, change)
-    changes = ", ".join(f"_change_{dataset.name}" for dataset in datasets)
+
+def may_have_op(ops: str) -> Column:
+    """A test on the raw bytes that holds for all messages with one of the ops, and spares most others the parse.
+
+    JSON can spell a one-letter string in only two ways: plainly, or with an escape.
+    """
+    spellings = [f'"{op}"' for op in ops] + [rf"\\u{ord(op):04x}" for op in ops]
+    return F.expr(" OR ".join(f"contains({_TEXT}, '{spelling}')" for spelling in spellings))
+
+
+def _valid_with_header(messages: DataFrame, datasets: Sequence[Dataset], ops: str) -> DataFrame:
+    messages = on_topics(messages, datasets)
+    if set(ops) == set(OPS):
+        return valid(_with_header(messages, datasets))
+    return valid(_with_header(messages.where(may_have_op(ops)), datasets).where(F.col("op").isin(*ops)))
+
+
+def _with_header(messages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Add the header columns, and for each dataset the parsed envelope that `_sent` refers to."""
+    envelopes = ", ".join(f"{_parse(dataset)} AS {_parsed(dataset)}" for dataset in datasets)
     # Catalyst pushes a filter through a projection by copying its expressions, which would repeat the parse for
-    # every column that the filter names. It doesn't push filters through a generator.
-    return rows.selectExpr(*messages.columns, f"inline(array(coalesce({changes})))")
+    # every field that the filter names. It doesn't push filters through a generator.
+    parsed = messages.selectExpr("*", f"inline(array(struct({envelopes})))")
+
+    def member(path: str) -> str:
+        return f"coalesce({', '.join(_sent(dataset, path) for dataset in datasets)})"
+
+    mistyped = f"coalesce({', '.join(f'{_parsed(dataset)}.mistyped' for dataset in datasets)})"
+    key = by_topic(datasets, lambda dataset: f"{_keyed_image(dataset)}.`{dataset.key_field.name}`")
+    facts = {
+        "op": member("op"),
+        "id": f"CAST({key} AS BIGINT)",
+        "_is_object": f"{mistyped} IS NOT NULL",
+        "_has_image": by_topic(datasets, lambda dataset: f"{_keyed_image(dataset)} IS NOT NULL"),
+        "_has_misfit": by_topic(datasets, _has_misfit),
+    }
+    for name, path in _HEADER_NUMBERS.items():
+        facts[name] = f"coalesce({member(path)}, IF({mistyped}, {strict_json.digits_at(_TEXT, path)}, NULL))"
+    faults = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in _FAULTS.items())
+    header = parsed.select("*", dataset_name(datasets), *(F.expr(f"{sql} AS {name}") for name, sql in facts.items()))
+    return header.selectExpr("*", f"CASE {faults} END AS reason")
 
 
-def _parsed(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Add the envelope ``_sent``, null unless the text is one JSON object, and whether it ``_had_error``."""
+def _parse(dataset: Dataset) -> str:
     row = _sent_type(dataset.fields)
     source = "struct<ts_ms bigint, tx bigint, seq bigint>"
     envelope = f"struct<op string, ts_ms bigint, source {source}, before {row}, after {row}>"
-    parsed = strict_json.parse_framed(f"IF(topic = '{dataset.topic}', _text, NULL)", envelope)
-    sent = strict_json.framed_value("_parsed", f"_parsed._error IS NULL OR {strict_json.is_json('_text')}")
-    return rows.selectExpr("*", f"{parsed} AS _parsed").selectExpr(
-        *rows.columns, f"{sent} AS _sent", "_parsed._error IS NOT NULL AS _had_error"
-    )
+    parsed = strict_json.parse_object_loosely(strict_json.utf8_text("msg_value"), envelope)
+    return f"IF(topic = '{dataset.topic}', {parsed}, NULL)"
 
 
-def _typed(rows: DataFrame, dataset: Dataset, all_fields: bool) -> DataFrame:
-    """Add the typed images ``_before`` and ``_after``, the header's numbers, and whether a field was ``_mistyped``.
+def _parsed(dataset: Dataset) -> str:
+    return f"_parsed_{dataset.name}"
 
-    All wide expressions belong in this step. Its second parse keeps it out of whole-stage code generation, which
-    would put them in one Java method too long for the JIT compiler.
-    """
-    wanted = [f for f in dataset.fields if all_fields or f.type in _READ_AS_TEXT or f.column == dataset.key]
-    strict = [field for field in dataset.fields if not field.lenient]
-    columns, mistyped = [], []
-    for image in _IMAGES:
-        values = ", ".join(f"{_value(image, field)} AS `{field.column}`" for field in wanted)
-        columns.append(f"IF(_sent.{image} IS NULL, NULL, struct({values})) AS _{image}")
-        tests = [f"_had_error AND {strict_json.is_mistyped('_text', image, _sent_type(strict))}"]
-        tests += [f"abs(_sent.{image}.`{field.name}`) = double('infinity')" for field in strict if field.is_floating]
-        mistyped.append(f"_sent.{image} IS NOT NULL AND ({' OR '.join(tests)})")
-    for name, path in _HEADER_NUMBERS.items():
-        quoted = f"IF(_had_error AND _sent IS NOT NULL, {strict_json.digits_at('_text', path)}, NULL)"
-        columns.append(f"coalesce(_sent.{path}, {quoted}) AS _{name}")
-    return rows.selectExpr("*", *columns, f"{' OR '.join(mistyped)} AS _mistyped")
-
-
-def _change(dataset: Dataset, with_images: bool) -> str:
-    """SQL for the struct of decoded columns; it is null on other topics."""
-    key = f"IF(_sent.op = 'd', _before.`{dataset.key}`, _after.`{dataset.key}`)"
-    unreadable = [
-        f"_sent.{image}.`{field.name}` IS NOT NULL AND _{image}.`{field.column}` IS NULL"
-        for image in _IMAGES
-        for field in dataset.fields
-        if field.type in _READ_AS_TEXT and not field.lenient
-    ]
-    faults = {
-        "null_value": "msg_value IS NULL",
-        "bad_json": "_sent IS NULL",
-        "unknown_op": "_sent.op IS NULL OR _sent.op NOT IN ('r', 'c', 'u', 'd')",
-        "missing_image": "IF(_sent.op = 'd', _before, _after) IS NULL",
-        "null_key": f"{key} IS NULL",
-        "bad_field": " OR ".join(["_mistyped", *unreadable]),
-    }
-    columns = [
-        f"'{dataset.name}' AS dataset",
-        f"CASE {' '.join(f'WHEN {test} THEN {reason!r}' for reason, test in faults.items())} END AS reason",
-        "_sent.op AS op",
-        f"CAST({key} AS BIGINT) AS id",
-        *(f"_{name} AS {name}" for name in (*_HEADER_NUMBERS, *(_IMAGES if with_images else ()))),
-    ]
-    return f"IF(topic = '{dataset.topic}', struct({', '.join(columns)}), NULL) AS _change_{dataset.name}"
+
+def _sent(dataset: Dataset, path: str) -> str:
+    """SQL for a member of the envelope as it was parsed. Times are still text."""
+    return f"{_parsed(dataset)}.value.{path}"
 
 
 def _sent_type(fields: Sequence[Field]) -> str:
-    members = (f"`{field.name}` {'string' if field.type in _READ_AS_TEXT else field.type}" for field in fields)
+    members = (f"`{field.name}` {'string' if field.is_time else field.type}" for field in fields)
     return f"struct<{', '.join(members)}>"
 
 
-def _value(image: str, field: Field) -> str:
-    sent = f"_sent.{image}.`{field.name}`"
-    if field.type in _READ_AS_TEXT:
-        return _READ_AS_TEXT[field.type](sent, "_text", f"{image}.{field.name}")
-    return finite(sent) if field.is_floating else sent
+def _keyed_image(dataset: Dataset) -> str:
+    return f"IF({_sent(dataset, 'op')} = 'd', {_sent(dataset, 'before')}, {_sent(dataset, 'after')})"
+
+
+def _has_misfit(dataset: Dataset) -> str:
+    """SQL for whether a field of either image doesn't fit its type.
+
+    Its second parse also keeps this wide test out of whole-stage code generation, which would put it in one Java
+    method too long for the JIT compiler.
+    """
+    strict = [field for field in dataset.fields if not field.lenient]
+    images = []
+    for image in _IMAGES:
+        tests = [f"{_parsed(dataset)}.mistyped AND {strict_json.is_mistyped(_TEXT, image, _sent_type(strict))}"]
+        tests += [f"NOT {_is_time(dataset, image, field)}" for field in strict if field.is_time]
+        if sizes := [f"abs({_sent(dataset, image)}.`{field.name}`)" for field in strict if field.is_floating]:
+            tests.append(f"greatest(0D, {', '.join(sizes)}) = double('infinity')")
+        images.append(f"{_sent(dataset, image)} IS NOT NULL AND ({' OR '.join(tests)})")
+    return " OR ".join(images)
+
+
+def _is_time(dataset: Dataset, image: str, field: Field) -> str:
+    return strict_json.is_time(f"{_sent(dataset, image)}.`{field.name}`", field.type, _TEXT, f"{image}.{field.name}")
+
+
+def _typed_image(dataset: Dataset, image: str, checked: Sequence[Field]) -> str:
+    """SQL for a typed row. The ``checked`` fields become null if they don't fit; the others must be known to."""
+    values = []
+    for field in dataset.fields:
+        value = f"{_sent(dataset, image)}.`{field.name}`"
+        if field.is_time:
+            value = strict_json.to_time(value, field.type)
+        if field in checked and field.is_time:
+            value = f"IF({_is_time(dataset, image, field)}, {value}, NULL)"
+        elif field in checked and field.is_floating:
+            value = finite(value)
+        values.append(f"{value} AS `{field.column}`")
+    return f"IF({_sent(dataset, image)} IS NULL, NULL, struct({', '.join(values)})) AS {image}"

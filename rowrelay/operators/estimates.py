@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import DAY, date_of_day, floor_div, period_no
 from rowrelay.operators.envelope import each_once
-from rowrelay.operators.skew import shared
+from rowrelay.operators.frames import shared
 
 # 2**15 registers give a standard error of about 0.6 %.
 _SKETCH_BITS = 15
@@ -44,7 +44,9 @@ def capture_lag(changes: DataFrame) -> DataFrame:
             F.percentile_approx("lag", [0.5, 0.9, 0.99], _RANK_ACCURACY).alias("at"),
             F.max("lag").alias("max_ms"),
         )
-        .selectExpr("dataset", "change_date", "changes", "at[0] AS p50_ms", "at[1] AS p90_ms", "at[2] AS p99_ms", "max_ms")
+        .selectExpr(
+            "dataset", "change_date", "changes", "at[0] AS p50_ms", "at[1] AS p90_ms", "at[2] AS p99_ms", "max_ms"
+        )
     )
 
 

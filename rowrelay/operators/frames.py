@@ -1,0 +1,37 @@
+"""Small building blocks for DataFrames of any content."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from rowrelay.datasets import schema_text
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union by column name; columns that a frame lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def shared(rows: DataFrame) -> DataFrame:
+    """Let several branches of a plan reuse the last shuffle behind these rows instead of computing them again.
+
+    Spark reuses a shuffle only if it is the same in each branch, and it stops being the same once a branch's own
+    filters and column pruning are pushed into it. Neither is pushed through a generator.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: dict[str, str]) -> DataFrame:
+    """Rows from settings as a local relation: Catalyst knows its size and no Python worker is started."""
+    values = {name: [row[index] for row in rows] for index, name in enumerate(columns)}
+    return spark.createDataFrame(pa.table(values), schema_text(columns))
+
+
+def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
+    """An empty frame that Catalyst knows to be empty, so that joins and unions with it fall out of the plan."""
+    nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
+    return spark.range(0).where("false").selectExpr(*nulls)

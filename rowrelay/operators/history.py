@@ -11,8 +11,8 @@ from rowrelay.datasets import Dataset, Field
 from rowrelay.functions.clock import DAY, date_of_day, period_no
 from rowrelay.operators.diff import as_changes
 from rowrelay.operators.envelope import POSITION, each_once, log_position
+from rowrelay.operators.frames import shared
 from rowrelay.operators.ordered import log_order, running_balance, with_preceding, with_previous
-from rowrelay.operators.skew import shared
 
 _ROW_AFTER = "IF(op = 'd', NULL, after)"
 _AUDIT_SLOTS = {"number": "double", "time": "timestamp", "text": "string"}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.operators.changes import union_all
+from rowrelay.operators.frames import union_all
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def column_profile(table: DataFrame) -> DataFrame:
         .groupBy("column_no", "measure", "whole", "text")
         .agg(F.count("*").alias("cells"))
     )
-    even_if_empty = table.sparkSession.range(len(table.columns), numPartitions=1).selectExpr("id AS column_no", "0L AS cells")
+    column_numbers = table.sparkSession.range(len(table.columns), numPartitions=1)
+    even_if_empty = column_numbers.selectExpr("id AS column_no", "0L AS cells")
     return (
         union_all([values, even_if_empty])
         .groupBy("column_no")

@@ -14,35 +14,35 @@ from rowrelay.operators.ordered import number_order, with_rank
 DEFAULT_PARTITIONS = 8
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
+_SENDERS_CLOCK = 0
 
 
-def encode(
-    changes: DataFrame,
-    dataset: Dataset,
-    sent_at: datetime,
-    partitions: int = DEFAULT_PARTITIONS,
-    next_offsets: Mapping[int, int] | None = None,
-) -> DataFrame:
-    """Make one message of each ``id, op, before, after``. Ids must be unique.
+def with_positions(changes: DataFrame, first_offsets: Mapping[int, int], partitions: int) -> DataFrame:
+    """Give changes with unique ids the ``msg_partition`` and ``msg_offset`` that a broker would.
 
     The partition depends on the id alone, so all changes of a row stay in order. Each partition's offsets
-    continue without gaps from ``next_offsets``, or from 0. The JSON is made after the shuffle that numbers them.
+    continue without gaps from ``first_offsets``, or from 0.
     """
     placed = changes.withColumn("msg_partition", F.expr(f"CAST(pmod(xxhash64(id), {partitions}) AS INT)"))
-    placed = with_rank(placed, number_order("id", "msg_partition"), "rank")
-    firsts = ", ".join(f"{(next_offsets or {}).get(partition, 0)}L" for partition in range(partitions))
+    firsts = ", ".join(f"{first_offsets.get(partition, 0)}L" for partition in range(partitions))
+    ranked = with_rank(placed, number_order("id", "msg_partition"), "msg_offset")
+    return ranked.withColumn("msg_offset", F.expr(f"array({firsts})[msg_partition] + msg_offset"))
+
+
+def with_message(changes: DataFrame, dataset: Dataset, sent_at: datetime) -> DataFrame:
+    """Add the key, value, topic and send time of the message for each ``id, op, before, after``."""
     sent = F.lit(sent_at)
     source = F.struct(F.lit(dataset.name).alias("table"), F.unix_millis(sent).alias("ts_ms")).alias("source")
     images = [F.expr(_declared_image(image, dataset)) for image in ("before", "after")]
     envelope = F.struct(*images, source, "op", F.unix_millis(sent).alias("ts_ms"))
-    return placed.select(
-        F.expr(f"""CAST(concat('{{"{dataset.key_field.name}":', id, '}}') AS BINARY) AS msg_key"""),
-        F.to_json(envelope, _JSON_OPTIONS).cast("binary").alias("msg_value"),
-        F.lit(dataset.topic).alias("topic"),
-        "msg_partition",
-        F.expr(f"array({firsts})[msg_partition] + rank AS msg_offset"),
-        sent.alias("msg_timestamp"),
-        F.lit(0).alias("timestamp_type"),
+    return changes.withColumns(
+        {
+            "msg_key": F.expr(f"""CAST(concat('{{"{dataset.key_field.name}":', id, '}}') AS BINARY)"""),
+            "msg_value": F.to_json(envelope, _JSON_OPTIONS).cast("binary"),
+            "topic": F.lit(dataset.topic),
+            "msg_timestamp": sent,
+            "timestamp_type": F.lit(_SENDERS_CLOCK),
+        }
     )
 
 

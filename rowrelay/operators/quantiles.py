@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowrelay.operators.frames import shared
 from rowrelay.operators.ordered import BLOCK_BITS
-from rowrelay.operators.skew import shared
 
 
 def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, **percents: int) -> DataFrame:
-    """Per group, the counts of ``values`` and ``nulls``, and the integer value at each rank ``ceil(n * percent / 100)``.
+    """Per group, the counts of ``values`` and ``nulls``, and the integer at each rank ``ceil(n * percent / 100)``.
 
     A histogram over blocks of values tells which block holds each rank, and only those blocks are sorted. Spark's
     own ``percentile`` would keep every distinct value of a group in one buffer. Group columns must not be null.
@@ -22,7 +22,10 @@ def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, **perce
     whole = Window.partitionBy(*group)
     histogram = (
         counts.groupBy(*group, "_block")
-        .agg(F.expr("sum(IF(_value IS NULL, 0, _count)) AS _size"), F.expr("sum(IF(_value IS NULL, _count, 0)) AS nulls"))
+        .agg(
+            F.expr("sum(IF(_value IS NULL, 0, _count)) AS _size"),
+            F.expr("sum(IF(_value IS NULL, _count, 0)) AS nulls"),
+        )
         .withColumns(
             {
                 "_below": F.sum("_size").over(whole.orderBy("_block")) - F.col("_size"),

@@ -1,20 +1,25 @@
-"""Rewriting invalid messages whose faults are known and harmless."""
+"""Rewriting invalid messages whose faults are known and harmless.
+
+The envelope and its two images are opened into maps from member name to JSON text, edited, and put together
+again, so that all members which no repair touches are carried over.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.datasets import Dataset
 from rowrelay.functions.strict_json import members_of, object_of
-from rowrelay.operators.envelope import decode_headers, key_id, valid
-from rowrelay.operators.skew import shared
+from rowrelay.operators.envelope import by_topic, decode_change_headers, key_id
+from rowrelay.operators.frames import shared
 from rowrelay.sources.messages import MESSAGE_COLUMNS
 
 REPAIRS = ("unwrapped", "unquoted", "id_from_key")
 
+_IMAGES = ("before", "after")
 _QUOTED_NUMBER = r'^"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"\z'
 
 
@@ -24,41 +29,56 @@ def repair(rejected: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     ``unwrapped``    the envelope was inside ``payload``, as converters that embed a schema send it
     ``unquoted``     a numeric field held a number as a string
     ``id_from_key``  the image had no key, but the message key names one
-
-    All other members are carried over.
     """
+    rows = rejected.where("reason NOT IN ('null_value', 'bad_json')").select(*MESSAGE_COLUMNS)
+    rows = _fill_in_key(_unquote_numbers(_open_images(_unwrap(rows)), datasets), datasets)
+    mended = rows.withColumn("msg_value", _closed_envelope()).select(*MESSAGE_COLUMNS, *REPAIRS)
+    return decode_change_headers(shared(mended).where(" OR ".join(REPAIRS)), datasets)
 
-    def per_dataset(sql: Callable[[Dataset], str]) -> str:
-        return f"CASE topic {' '.join(f'WHEN {dataset.topic!r} THEN {sql(dataset)}' for dataset in datasets)} END"
-
-    numeric = per_dataset(lambda d: f"array({', '.join(repr(field.name) for field in d.fields if field.is_numeric)})")
-    key = per_dataset(lambda d: repr(d.key_field.name))
-    is_quoted = f"array_contains({numeric}, name) AND text RLIKE r'{_QUOTED_NUMBER}'"
-
-    def mended(image: str) -> str:
-        unquoted = f"transform_values({image}, (name, text) -> IF({is_quoted}, btrim(text, '\"'), text))"
-        added = f"map({key}, IF(id_from_key AND image = '{image}', CAST(key_id AS STRING), NULL))"
-        merged = f"map_zip_with({unquoted}, {added}, (name, own, given) -> coalesce(given, own))"
-        return f"WHEN '{image}' THEN {object_of(f'map_filter({merged}, (name, text) -> text IS NOT NULL)')}"
-
-    value = f"transform_values(envelope, (member, json) -> coalesce(CASE member {mended('before')} {mended('after')} END, json))"
-    objects = rejected.where("reason NOT IN ('null_value', 'bad_json')")
-    rows = (
-        objects.select(*MESSAGE_COLUMNS, key_id(datasets).alias("key_id"))
-        .selectExpr("*", f"{members_of('CAST(msg_value AS STRING)')} AS sent")
-        .selectExpr("*", "(coalesce(sent['op'], 'null') = 'null' AND startswith(sent['payload'], '{')) IS TRUE AS unwrapped")
-        .selectExpr("*", f"IF(unwrapped, {members_of('sent.payload')}, sent) AS envelope")
-        .selectExpr(
-            "*",
-            *(f"IF(startswith(envelope.{i}, '{{'), {members_of(f'envelope.{i}')}, NULL) AS {i}" for i in ("before", "after")),
-            """IF(envelope['op'] = '"d"', 'before', 'after') AS image""",
-        )
-        .selectExpr(
-            "*",
-            " OR ".join(f"(size(map_filter({i}, (name, text) -> {is_quoted})) > 0) IS TRUE" for i in ("before", "after"))
-            + " AS unquoted",
-            f"key_id IS NOT NULL AND coalesce(IF(image = 'before', before, after)[{key}], 'null') = 'null' AS id_from_key",
-        )
-        .withColumn("msg_value", F.expr(f"CAST({object_of(value)} AS BINARY)"))
+
+def _unwrap(rows: DataFrame) -> DataFrame:
+    is_wrapped = "(coalesce(sent.op, 'null') = 'null' AND startswith(sent.payload, '{')) IS TRUE"
+    return (
+        rows.withColumn("sent", F.expr(members_of("CAST(msg_value AS STRING)")))
+        .withColumn("unwrapped", F.expr(is_wrapped))
+        .withColumn("envelope", F.expr(f"IF(unwrapped, {members_of('sent.payload')}, sent)"))
     )
-    return valid(decode_headers(shared(rows.select(*MESSAGE_COLUMNS, *REPAIRS)), datasets))
+
+
+def _open_images(rows: DataFrame) -> DataFrame:
+    def members(image: str) -> Column:
+        return F.when(F.col("envelope")[image].startswith("{"), F.expr(members_of(f"envelope.{image}")))
+
+    return rows.withColumns({image: members(image) for image in _IMAGES})
+
+
+def _unquote_numbers(rows: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    numeric = by_topic(datasets, lambda d: f"array({', '.join(repr(f.name) for f in d.fields if f.is_numeric)})")
+    is_quoted = f"array_contains({numeric}, name) AND json RLIKE r'{_QUOTED_NUMBER}'"
+    found = " OR ".join(f"(size(map_filter({image}, (name, json) -> {is_quoted})) > 0) IS TRUE" for image in _IMAGES)
+    unquote = f"""(name, json) -> IF({is_quoted}, btrim(json, '"'), json)"""
+    images = {image: F.expr(f"transform_values({image}, {unquote})") for image in _IMAGES}
+    return rows.withColumns({"unquoted": F.expr(found), **images})
+
+
+def _fill_in_key(rows: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    member = by_topic(datasets, lambda dataset: repr(dataset.key_field.name))
+    is_delete = """envelope.op <=> '"d"'"""
+    lacks_key = f"coalesce(IF({is_delete}, before, after)[{member}], 'null') = 'null'"
+
+    def filled(image: str, is_keyed: str) -> Column:
+        given = f"map({member}, CAST(key_id AS STRING))"
+        merged = f"map_zip_with({image}, {given}, (name, own, given) -> coalesce(given, own))"
+        return F.expr(f"IF(id_from_key AND {is_keyed}, {merged}, {image})")
+
+    return (
+        rows.withColumn("key_id", key_id(datasets))
+        .withColumn("id_from_key", F.expr(f"key_id IS NOT NULL AND {lacks_key}"))
+        .withColumns({"before": filled("before", is_delete), "after": filled("after", f"NOT {is_delete}")})
+    )
+
+
+def _closed_envelope() -> Column:
+    images = " ".join(f"WHEN '{image}' THEN {object_of(image)}" for image in _IMAGES)
+    members = f"transform_values(envelope, (member, json) -> coalesce(CASE member {images} END, json))"
+    return F.expr(object_of(members)).cast("binary")

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from rowrelay.functions import month_files
 from rowrelay.functions.clock import utc_date, utc_month
 from rowrelay.functions.values import fingerprint, null_non_finite
-from rowrelay.operators.changes import union_all
+from rowrelay.operators.frames import literal_rows, union_all
 from rowrelay.operators.message_checks import is_too_long
 from rowrelay.operators.skew import with_group_totals
-from rowrelay.sources.parquet import literal_rows
 from rowrelay.taxi import PICKUP, RIDE_COLUMNS, RIDE_FIELDS
 
 

@@ -1,29 +1,29 @@
 """Each source table's columns over time, from the statements on the schema-change topic.
 
-Statements that create, copy, alter, rename or drop tables are recognised by pattern; others don't change
-columns and are passed over. Each recognised statement makes a version of a table out of an earlier version
-plus a list of column edits, so the columns of all versions follow from resolving those chains.
+A statement makes a version of a table out of an earlier version plus a list of column edits. Copies and renames
+link versions across tables, so the columns of all versions follow from resolving those chains.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.datasets import Dataset
 from rowrelay.functions.clock import instant_of_millis
+from rowrelay.functions.ddl import EDITS_TYPE, table_changes
 from rowrelay.functions.strict_json import parse_object, utf8_text
 from rowrelay.operators.chains import follow_chains
-from rowrelay.operators.changes import union_all
 from rowrelay.operators.envelope import POSITION
+from rowrelay.operators.frames import literal_rows, union_all
 from rowrelay.operators.ordered import log_order, with_following, with_preceding
 from rowrelay.storage.scratch import stage
 
 # Source column types by the Spark type that replicas store them as. All others are replicated as text.
 _REPLICA_TYPES = {
-    "bigint": "bigint|serial|(int|integer)\\b.* unsigned",
+    "bigint": r"bigint|serial|(int|integer)\b.* unsigned",
     "int": "tinyint|smallint|mediumint|integer|int",
     "double": "float|double|real|decimal|numeric",
     "boolean": "boolean|bool",
@@ -31,17 +31,19 @@ _REPLICA_TYPES = {
     "date": "date",
 }
 
-_TABLE = r"(?:\w+\.)?(\w+)"
-_TYPE = r"(\w+(?: ?\([^)]*\))?(?: unsigned)?)"
-_NOT_A_COLUMN = r"(?:(?:add|drop) )?(?:primary|unique|key|index|constraint|foreign|fulltext|spatial|check|partition)\b"
-_NO_EDITS = "CAST(array() AS array<struct<name string, type string, was string>>)"
-
-# Later edits replace earlier ones of the same column; a renamed column takes the type it had under its old name.
-_OVERLAY = (
-    "concat(filter(further, old -> NOT array_contains(value.name, old.name)), transform(value, edit -> coalesce("
-    "get(transform(filter(further, old -> old.name = edit.was), "
-    "old -> named_struct('name', edit.name, 'type', old.type, 'was', old.was)), 0), edit)))"
-)
+# How the later edits (value) of a chain combine with the earlier ones (further): they replace those of the same
+# column, and a renamed column takes the type it had under its old name.
+_OVERLAY = """
+    concat(
+        filter(further, old -> NOT array_contains(value.name, old.name)),
+        transform(value, edit -> aggregate(
+            filter(further, old -> old.name = edit.was),
+            edit,
+            (renamed, old) -> named_struct('name', renamed.name, 'type', old.type, 'was', old.was)
+        ))
+    )
+"""
+_VERSION_BYTES = 4096
 
 
 def schema_history(messages: DataFrame, topic: str, datasets: Sequence[Dataset]) -> DataFrame:
@@ -50,23 +52,16 @@ def schema_history(messages: DataFrame, topic: str, datasets: Sequence[Dataset])
     ``is_complete`` is false where the log doesn't reach back to the table's creation. For a replicated table,
     ``target_ddl`` is what brings a target with the declared columns in step with that version.
     """
-    versions = union_all([_logged_versions(messages.where(F.col("topic") == topic)), _declared(messages, datasets)])
+    logged = _logged_versions(messages.where(F.col("topic") == topic))
+    versions = union_all([logged, _declared_versions(messages.sparkSession, datasets)])
     versions = stage(versions.withColumn("node", F.struct(*POSITION, "step", "table_name", "action")), "ddl").frame
-
-    visits = versions.selectExpr("*", "stack(2, table_name, true, based_on, false) AS (name, makes)")
-    in_order = log_order("name", ties=("step", "makes"))
-    based = with_preceding(visits.where("name IS NOT NULL"), in_order, base=("max", "IF(makes, node, NULL)"))
-    links = based.where("NOT makes OR based_on IS NULL").selectExpr(
-        "node",
-        "IF(NOT makes AND base.action <> 'drop', base, NULL) AS parent",
-        f"IF(action = 'create' AND NOT makes AND base.action <> 'drop', {_NO_EDITS}, edits) AS value",
-    )
-    resolved = follow_chains(links, _OVERLAY, row_bytes=4096).frame.selectExpr(
+    resolved = follow_chains(_links_to_bases(versions), _OVERLAY, _VERSION_BYTES).frame.selectExpr(
         "node",
         "filter(value, c -> c.type IS NOT NULL OR c.was IS NOT NULL) AS current",
         "root.action IN ('declared', 'create', 'drop') AS is_complete",
     )
     dated = with_following(versions, log_order("table_name", ties=("step",)), next=("min", "struct(node, valid_from)"))
+    migrations = " ".join(f"WHEN '{dataset.name.lower()}' THEN {_migration(dataset)}" for dataset in datasets)
     return dated.join(resolved, "node").selectExpr(
         "table_name",
         *(f"IF(action = 'declared', NULL, {column}) AS {column}" for column in POSITION),
@@ -76,85 +71,48 @@ def schema_history(messages: DataFrame, topic: str, datasets: Sequence[Dataset])
         "next.valid_from AS valid_to",
         "array_join(array_sort(transform(current, c -> concat_ws(' ', c.name, c.type))), ', ') AS columns",
         "is_complete",
-        f"CASE table_name {' '.join(_target_ddl(dataset) for dataset in datasets)} END AS target_ddl",
+        f"IF(is_complete AND action <> 'drop', CASE table_name {migrations} END, NULL) AS target_ddl",
     )
 
 
 def _logged_versions(messages: DataFrame) -> DataFrame:
-    entry = F.expr(parse_object(utf8_text("msg_value"), "struct<ddl string, ts_ms string>"))
-    entries = messages.select(*POSITION, "msg_timestamp", entry.alias("entry")).distinct()
-    text = F.regexp_replace(F.lower("entry.ddl"), r"(?s)/\*.*?\*/|'(?:[^'\\]++|\\.)*+'", " ")
-    text = F.btrim(F.regexp_replace(F.translate(text, '`"', ""), r"\s+", " "), F.lit(" ;"))
+    entry = F.expr(parse_object(utf8_text("msg_value"), "struct<ddl string, ts_ms string>")).alias("entry")
     valid_from = F.coalesce(instant_of_millis(F.col("entry.ts_ms").try_cast("bigint")), "msg_timestamp")
-
-    def version(table: str, action: str, based_on: str = "NULL", edits: str = _NO_EDITS) -> str:
-        return f"named_struct('table_name', {table}, 'action', '{action}', 'based_on', string({based_on}), 'edits', {edits})"
-
-    def rename(old: str, new: str) -> str:
-        return f"array({version(new, 'rename', old)}, {version(old, 'drop')})"
-
-    made = _first_match(
-        "ddl",
-        {
-            rf"create table (?:if not exists )?{_TABLE} \(?like {_TABLE}": f"array({version('$1', 'copy', '$2')})",
-            rf"create table (if not exists )?{_TABLE} ?\((.*)\)": (
-                f"array({version('$2', 'create', 'IF(length($1) > 0, $2, NULL)', _edits('$3', 'add '))})"
-            ),
-            rf"alter table {_TABLE} rename (?:to |as )?{_TABLE}\z": rename("$1", "$2"),
-            rf"alter table {_TABLE} (.*)": f"array({version('$1', 'alter', '$1', _edits('$2'))})",
-            r"rename table (.*)": _each("$1", {rf"{_TABLE} to {_TABLE}": rename("$1", "$2")}),
-            r"drop table (?:if exists )?(.*)": _each("$1", {_TABLE: f"array({version('$1', 'drop')})"}),
-        },
-    )
+    versions = F.posexplode(table_changes(F.col("entry.ddl"))).alias("step", "version")
     return (
-        entries.select(*POSITION, valid_from.alias("valid_from"), text.alias("ddl"))
-        .selectExpr(*POSITION, "valid_from", f"posexplode({made}) AS (step, version)")
+        messages.select(*POSITION, "msg_timestamp", entry)
+        .distinct()
+        .select(*POSITION, valid_from.alias("valid_from"), versions)
         .select(*POSITION, "step", "valid_from", "version.*")
     )
 
 
-def _edits(clauses: str, verb: str = "") -> str:
-    def edit(name: str, kind: str = "NULL", was: str = "NULL") -> str:
-        return f"named_struct('name', {name}, 'type', string({kind}), 'was', string({was}))"
-
-    patterns = {
-        _NOT_A_COLUMN: _NO_EDITS,
-        rf"(?:add|modify) (?:column )?(\w+) {_TYPE}": f"array({edit('$1', '$2')})",
-        rf"change (?:column )?(\w+) (\w+) {_TYPE}": f"array({edit('$1')}, {edit('$2', '$3')})",
-        r"rename column (\w+) to (\w+)": f"array({edit('$1')}, {edit('$2', was='$1')})",
-        r"drop (?:column )?(\w+)": f"array({edit('$1')})",
-    }
-    last_of_each = "filter(list, (e, i) -> NOT array_contains(slice(list.name, i + 2, size(list)), e.name))"
-    return f"transform(array({_each(clauses, patterns, verb)}), list -> {last_of_each})[0]"
-
-
-def _each(items: str, patterns: dict[str, str], prefix: str = "") -> str:
-    """SQL that splits a list at commas outside brackets and joins the arrays that its items give."""
-    split = rf"transform(split({items}, r',(?![^()]*\))'), item -> concat('{prefix}', trim(item)))"
-    return f"flatten(array_compact(transform({split}, item -> {_first_match('item', patterns)})))"
-
-
-def _first_match(text: str, patterns: dict[str, str]) -> str:
-    """SQL for the result of the first pattern that starts the text; ``$1`` to ``$3`` stand for its groups."""
-    cases = []
-    for pattern, result in patterns.items():
-        for group in (1, 2, 3):
-            result = result.replace(f"${group}", f"regexp_extract({text}, r'^{pattern}', {group})")
-        cases.append(f"WHEN {text} RLIKE r'^{pattern}' THEN {result}")
-    return f"CASE {' '.join(cases)} END"
+def _declared_versions(spark: SparkSession, datasets: Sequence[Dataset]) -> DataFrame:
+    """The declarations as versions that come before every message."""
+    tables = [
+        (dataset.name.lower(), [{"name": name, "type": kind, "was": None} for name, kind in dataset.columns.items()])
+        for dataset in datasets
+    ]
+    declared = literal_rows(spark, tables, {"table_name": "string", "edits": EDITS_TYPE})
+    return declared.selectExpr("*", "-1 AS msg_partition", "-1L AS msg_offset", "0 AS step", "'declared' AS action")
 
 
-def _declared(messages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    """The declarations as versions that come before every message."""
-    rows = []
-    for dataset in datasets:
-        edits = ", ".join(f"named_struct('name', '{n}', 'type', '{t}', 'was', string(NULL))" for n, t in dataset.columns.items())
-        rows.append(f"(-1, -1L, 0, '{dataset.name.lower()}', 'declared', array({edits}))")
-    columns = "msg_partition, msg_offset, step, table_name, action, edits"
-    return messages.sparkSession.sql(f"VALUES {', '.join(rows)} AS declared({columns})")
+def _links_to_bases(versions: DataFrame) -> DataFrame:
+    """``node, parent, value``: each version with the version it builds on, if that exists, and its own edits."""
+    # A version appears under the name it makes and under the name it builds on, where it finds the last maker.
+    visits = versions.selectExpr("*", "stack(2, table_name, true, based_on, false) AS (name, makes)")
+    in_order = log_order("name", ties=("step", "makes"))
+    visits = with_preceding(visits.where("name IS NOT NULL"), in_order, base=("max", "IF(makes, node, NULL)"))
+    has_base = "NOT makes AND base.action <> 'drop'"
+    return visits.where("NOT makes OR based_on IS NULL").selectExpr(
+        "node",
+        f"IF({has_base}, base, NULL) AS parent",
+        f"IF({has_base} AND action = 'create', array(), edits) AS value",
+    )
 
 
-def _target_ddl(dataset: Dataset) -> str:
+def _migration(dataset: Dataset) -> str:
+    """SQL for the statement that takes the declared columns to the ``current`` ones; null if they are the same."""
     declared = f"array({', '.join(map(repr, dataset.columns))})"
     kinds = " ".join(rf"WHEN c.type RLIKE r'^({pattern})\b' THEN '{kind}'" for kind, pattern in _REPLICA_TYPES.items())
     added = (
@@ -162,5 +120,4 @@ def _target_ddl(dataset: Dataset) -> str:
         f"c -> concat('ADD COLUMN ', c.name, ' ', CASE {kinds} ELSE 'string' END))"
     )
     dropped = f"transform(array_except({declared}, current.name), name -> concat('DROP COLUMN ', name))"
-    clauses = f"nullif(array_join(concat({added}, {dropped}), ', '), '')"
-    return f"WHEN '{dataset.name.lower()}' THEN IF(is_complete AND action <> 'drop', concat('ALTER TABLE {dataset.name} ', {clauses}), NULL)"
+    return f"concat('ALTER TABLE {dataset.name} ', nullif(array_join(concat({added}, {dropped}), ', '), ''))"

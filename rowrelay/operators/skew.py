@@ -13,15 +13,6 @@ SALTS = 4096
 _NARROW_ROW_BYTES = 64
 
 
-def shared(rows: DataFrame) -> DataFrame:
-    """Let several branches of a plan reuse the last shuffle behind these rows instead of computing them again.
-
-    Spark reuses a shuffle only if it is the same in each branch, and it stops being the same once a branch's own
-    filters and column pruning are pushed into it. Neither is pushed through a generator.
-    """
-    return rows.selectExpr("inline(array(struct(*)))")
-
-
 def broadcast_row_limit(spark: SparkSession, row_bytes: int = _NARROW_ROW_BYTES) -> int:
     """How many rows of that size the session's broadcast threshold allows; negative if broadcasts are off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.operators.chains import follow_chains
 from rowrelay.operators.envelope import each_once
+from rowrelay.operators.frames import shared
 from rowrelay.operators.ordered import BLOCK_BITS, Ordering, number_order, with_following, with_rank
-from rowrelay.operators.skew import shared
 from rowrelay.storage.scratch import stage
 
 
@@ -43,10 +43,14 @@ def deleted_id_ranges(changes: DataFrame, min_ids: int = 3) -> DataFrame:
 def key_moves(changes: DataFrame) -> DataFrame:
     """Primary-key changes, which arrive as a delete and an insert with the same transaction and row number."""
     halves = changes.where("op IN ('c', 'd') AND tx IS NOT NULL AND seq IS NOT NULL")
-    sole_id = "IF(min(IF(op = '{op}', id, NULL)) = max(IF(op = '{op}', id, NULL)), max(IF(op = '{op}', id, NULL)), NULL)"
+
+    def sole_id(op: str) -> Column:
+        ids = F.when(F.col("op") == op, F.col("id"))
+        return F.when(F.min(ids) == F.max(ids), F.max(ids))
+
     return (
         halves.groupBy("dataset", "tx", "seq")
-        .agg(F.expr(sole_id.format(op="d")).alias("old_id"), F.expr(sole_id.format(op="c")).alias("new_id"))
+        .agg(sole_id("d").alias("old_id"), sole_id("c").alias("new_id"))
         .where("old_id <> new_id")
     )
 
@@ -55,7 +59,8 @@ def key_move_lineage(changes: DataFrame) -> DataFrame:
     """Every key move with the id its row ended up with, and the number of moves that took."""
     moves = stage(key_moves(changes), "key-moves").frame
     # A move's successor is the next departure from the id at which it arrives.
-    visits = moves.selectExpr("dataset", "tx", "seq", "struct(*) AS node", "stack(2, old_id, true, new_id, false) AS (id, departs)")
+    both_ends = "stack(2, old_id, true, new_id, false) AS (id, departs)"
+    visits = moves.selectExpr("dataset", "tx", "seq", "struct(*) AS node", both_ends)
     blocks = (f"named_struct('tx', tx, 'block', shiftright(seq, {BLOCK_BITS}))", f"shiftright(tx, {BLOCK_BITS})")
     in_source_order = Ordering(("dataset", "id"), ("tx", "seq"), blocks)
     arrivals = with_following(visits, in_source_order, parent=("min", "IF(departs, node, NULL)")).where("NOT departs")

@@ -29,7 +29,9 @@ def trips_as_of_time(spark: SparkSession, folder: str, instant: datetime = WEEK_
     return changes.rows_as_of(Tables(spark, folder).changes(TRIPS), instant)
 
 
-def net_user_changes(spark: SparkSession, folder: str, start: datetime = WEEK_START, end: datetime = WEEK_END) -> DataFrame:
+def net_user_changes(
+    spark: SparkSession, folder: str, start: datetime = WEEK_START, end: datetime = WEEK_END
+) -> DataFrame:
     """The one change per user that takes a downstream copy from the start of a period to its end."""
     net = history.net_changes(Tables(spark, folder).changes(USERS), start, end)
     fields = USERS.value_fields
@@ -38,14 +40,14 @@ def net_user_changes(spark: SparkSession, folder: str, start: datetime = WEEK_ST
 
 def trip_field_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
     """Each field that an update of a trip changed, with its old and new value."""
-    return history.field_audit_trail(Tables(spark, folder).changes(TRIPS), TRIPS)
+    return history.field_audit_trail(Tables(spark, folder).changes(TRIPS, ops="u"), TRIPS)
 
 
 def roll_back_users(spark: SparkSession, folder: str, since: datetime = WEEK_END) -> DataFrame:
     """The users replica after undoing the changes it received since an instant."""
     tables = Tables(spark, folder)
     table = new_table(tables, USERS, "target_users")
-    edits.roll_back(table, tables.changes(USERS), tables.checkpoint_files(), since)
+    edits.roll_back(table, tables.changes(USERS), tables.positions(), since)
     return table.read(F.isnotnull("_revision").alias("restored"))
 
 
@@ -67,12 +69,12 @@ def transaction_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def deleted_id_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The range deletes that the feed spells out row by row."""
-    return transactions.deleted_id_ranges(Tables(spark, folder).change_headers())
+    return transactions.deleted_id_ranges(Tables(spark, folder).change_headers(ops="d"))
 
 
 def key_move_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Each primary-key change, followed to the id that its row ended up with."""
-    return transactions.key_move_lineage(Tables(spark, folder).change_headers())
+    return transactions.key_move_lineage(Tables(spark, folder).change_headers(ops="cd"))
 
 
 def linked_user_accounts(spark: SparkSession, folder: str) -> DataFrame:

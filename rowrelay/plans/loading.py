@@ -11,8 +11,9 @@ from rowrelay.jobs import edits, fare_model, loading
 from rowrelay.jobs.landing import LandingFolder
 from rowrelay.jobs.route import files_to_replica
 from rowrelay.operators import rides
+from rowrelay.operators.frames import literal_rows
 from rowrelay.plans.workspace import LOAD_TIME, new_table
-from rowrelay.sources.parquet import literal_rows
+from rowrelay.sources.messages import FolderSource
 from rowrelay.sources.tables import Tables
 from rowrelay.storage.scratch import scratch_folder
 from rowrelay.storage.store import Store
@@ -49,7 +50,9 @@ def land_month_files(
     return literal_rows(spark, report, _LANDING_REPORT)
 
 
-def bulk_load_trip_month(spark: SparkSession, folder: str, file_name: str = "yellow_tripdata_2024-02.parquet") -> DataFrame:
+def bulk_load_trip_month(
+    spark: SparkSession, folder: str, file_name: str = "yellow_tripdata_2024-02.parquet"
+) -> DataFrame:
     """The source's trips table after appending one month file under new ids."""
     tables = Tables(spark, folder)
     table = new_table(tables, TRIPS, "source_trips")
@@ -67,7 +70,7 @@ def bulk_insert_users(spark: SparkSession, folder: str, count: int = 10_000, bat
 def delete_user_range(spark: SparkSession, folder: str, start: int = 1, end: int = 100_000) -> DataFrame:
     """The source's users table after deleting ``start <= id < end`` and publishing those deletes."""
     table = new_table(Tables(spark, folder), USERS, "source_users")
-    edits.delete_range(table, start, end, f"{scratch_folder(spark, 'deletes')}/messages", LOAD_TIME)
+    edits.delete_range(table, start, end, FolderSource(scratch_folder(spark, "deletes")), LOAD_TIME)
     return table.read()
 
 

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import instant_of_millis
-from rowrelay.jobs import message_folders, quarantine
+from rowrelay.jobs import message_folders, publishing, quarantine
 from rowrelay.operators import changes, diff, envelope, message_checks, message_log
 from rowrelay.operators.envelope import POSITION
 from rowrelay.operators.repair import REPAIRS
 from rowrelay.operators.schema_history import schema_history
 from rowrelay.plans.workspace import LOAD_TIME
-from rowrelay.sources.messages import FolderSource
-from rowrelay.sources.parquet import spread
+from rowrelay.sources.messages import FolderSource, spread
 from rowrelay.sources.tables import Tables
 from rowrelay.storage.keyed import QUARANTINE
 from rowrelay.storage.scratch import scratch_folder, stage
@@ -53,8 +52,7 @@ def route_topics(
 ) -> DataFrame:
     """Split the log into one folder per captured table, and count what each topic delivered and what was routed."""
     included = message_folders.included_topics(include_list, prefix)
-    destination = f"{scratch_folder(spark, 'routed')}/messages"
-    return message_folders.split_by_table(Tables(spark, folder).messages(), included, destination)
+    return message_folders.split_by_table(Tables(spark, folder).messages(), included, scratch_folder(spark, "routed"))
 
 
 def route_trip_upserts(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,17 +72,16 @@ def peek_topics(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
 
 def compact_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Shrink the log to the newest message per key, and list what is left."""
-    return message_folders.compact_log(Tables(spark, folder).messages(), f"{scratch_folder(spark, 'compacted')}/messages")
+    return message_folders.compact_log(Tables(spark, folder).messages(), scratch_folder(spark, "compacted"))
 
 
 def snapshot_as_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every source table as an initial snapshot, and return the messages written."""
     tables = Tables(spark, folder)
-    destination = f"{scratch_folder(spark, 'snapshot')}/messages"
+    log = FolderSource(scratch_folder(spark, "snapshot"))
     for dataset in tables.declared().values():
-        message_folders.publish(diff.rows_as_changes(tables.source(dataset), dataset, "r"), dataset, destination, LOAD_TIME)
-    written = FolderSource(destination).read(spark)
-    return written.selectExpr(
+        publishing.publish_snapshot(tables.source(dataset), dataset, log, LOAD_TIME)
+    return log.read(spark).selectExpr(
         "topic",
         "CAST(regexp_extract(string(msg_key), ':(-?[0-9]+)') AS BIGINT) AS id",
         "string(msg_key) AS key_text",
@@ -97,8 +94,9 @@ def snapshot_diff_users(spark: SparkSession, folder: str) -> DataFrame:
     """Derive and publish the feed that turns the users replica into the source's current table."""
     tables = Tables(spark, folder)
     feed = stage(diff.snapshot_diff(tables.target(USERS), tables.source(USERS), USERS), "diff").frame
-    message_folders.publish(feed, USERS, f"{scratch_folder(spark, 'feed')}/messages", LOAD_TIME)
-    return feed.select("id", "op", *(c for image in ("before", "after") for c in diff.flat_image(image, USERS.value_fields)))
+    publishing.publish(feed, USERS, FolderSource(scratch_folder(spark, "feed")), LOAD_TIME)
+    fields = USERS.value_fields
+    return feed.select("id", "op", *diff.flat_image("before", fields), *diff.flat_image("after", fields))
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowrelay.operators import envelope, estimates, message_log, progress
-from rowrelay.sources.parquet import spread
+from rowrelay.sources.messages import spread
 from rowrelay.sources.tables import Tables
 from rowrelay.taxi import DATASETS
 
@@ -15,7 +15,7 @@ def replication_health_check(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     sources = {dataset.name: tables.source(dataset) for dataset in DATASETS}
     targets = {dataset.name: tables.target(dataset) for dataset in DATASETS}
-    return progress.health_report(tables.headers(), tables.checkpoint_files(), sources, targets)
+    return progress.health_report(tables.headers(), tables.positions(), sources, targets)
 
 
 def batch_progress_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +23,9 @@ def batch_progress_report(spark: SparkSession, folder: str) -> DataFrame:
     return progress.batch_progress(Tables(spark, folder).checkpoint_files())
 
 
-def batch_duration_model(spark: SparkSession, folder: str, cap_records: int = 2000, trigger_ms: int = 3000) -> DataFrame:
+def batch_duration_model(
+    spark: SparkSession, folder: str, cap_records: int = 2000, trigger_ms: int = 3000
+) -> DataFrame:
     """Each stream's fixed and per-record batch cost, and whether a batch at the record cap fits the trigger."""
     return progress.batch_cost(Tables(spark, folder).checkpoint_files(), cap_records, trigger_ms)
 
@@ -42,7 +44,7 @@ def batch_op_counts(spark: SparkSession, folder: str) -> DataFrame:
 def consumer_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """How far replication is behind on each topic partition."""
     tables = Tables(spark, folder)
-    return progress.consumer_backlog(tables.messages(), tables.checkpoint_files(), DATASETS)
+    return progress.consumer_backlog(tables.messages(), tables.positions(), DATASETS)
 
 
 def hourly_backlog_history(spark: SparkSession, folder: str) -> DataFrame:

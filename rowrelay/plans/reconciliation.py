@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowrelay.jobs import edits
 from rowrelay.operators import reconcile
-from rowrelay.operators.changes import union_all
+from rowrelay.operators.frames import union_all
 from rowrelay.operators.profiles import column_profile
 from rowrelay.plans.workspace import new_table
 from rowrelay.sources.tables import Tables
@@ -47,7 +47,7 @@ def explain_user_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """Why each wrong row of the users replica is wrong."""
     tables = Tables(spark, folder)
     return reconcile.explain_divergence(
-        tables.source(USERS), tables.target(USERS), tables.changes(USERS), tables.checkpoint_files(), USERS
+        tables.source(USERS), tables.target(USERS), tables.changes(USERS), tables.positions(), USERS
     )
 
 

@@ -16,7 +16,7 @@ from rowrelay.operators import changes
 from rowrelay.operators.profiles import column_profile
 from rowrelay.plans.workspace import new_table, stream_into
 from rowrelay.sources.checkpoint_logs import restart_offsets
-from rowrelay.sources.parquet import spread
+from rowrelay.sources.messages import spread
 from rowrelay.sources.tables import Tables
 from rowrelay.storage.scratch import scratch_folder
 from rowrelay.streaming.runner import follow_all
@@ -110,7 +110,7 @@ def delete_trips_by_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The trips replica after removing every id that any delete in the feed names."""
     tables = Tables(spark, folder)
     table = new_table(tables, TRIPS, "target_trips")
-    edits.delete_keys(table, tables.changes(TRIPS).where("op = 'd'"))
+    edits.delete_keys(table, tables.changes(TRIPS, ops="d"))
     return table.read()
 
 

@@ -14,7 +14,7 @@ from rowrelay.streaming.op_counts import HourlyOpCounts, InvalidRateAlerts
 from rowrelay.streaming.tombstones import DeleteTombstones
 from rowrelay.streaming.view import View
 from rowrelay.streaming.zone_revenue import ZoneRevenue
-from rowrelay.taxi import DATASETS
+from rowrelay.taxi import DATASETS, TRIPS
 
 
 def stream_op_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_delete_tombstones(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Live trips and their revenue per pickup zone and month."""
-    return _caught_up(ZoneRevenue(spark, scratch_folder(spark, "zone-revenue")), folder)
+    return _caught_up(ZoneRevenue(spark, scratch_folder(spark, "zone-revenue"), [TRIPS]), folder)
 
 
 def stream_month_file_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.functions.strict_json import parse_object
+from rowrelay.operators.frames import no_rows
+from rowrelay.storage.files import Files
 
 LOG_FILE_COLUMNS = {"file_path": "string", "file_text": "string", "modified_at": "timestamp"}
 BATCH = ("stream_name", "batch_id")
@@ -17,9 +19,12 @@ BATCH = ("stream_name", "batch_id")
 _LOG_PATH = r"^([^/]+)/(offsets|commits)/(0|[1-9][0-9]*)\z"
 
 
-def read_log_files(spark: SparkSession, root: str) -> DataFrame:
-    """The log files of all checkpoints directly under ``root``, one row each."""
-    files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/{{offsets,commits}}")
+def read_log_files(spark: SparkSession, checkpoints: str) -> DataFrame:
+    """The log files of a checkpoint, or of all that a pattern such as ``root/*`` matches, one row each."""
+    pattern = f"{checkpoints.rstrip('/')}/{{offsets,commits}}"
+    if not Files(spark, checkpoints).matches_any(pattern):
+        return no_rows(spark, LOG_FILE_COLUMNS)
+    files = spark.read.format("binaryFile").load(pattern)
     return files.select(
         F.substring_index("path", "/", -3).alias("file_path"),
         F.col("content").cast("string").alias("file_text"),
@@ -117,6 +122,15 @@ def committed_positions(files: DataFrame) -> DataFrame:
     return committed_ends(files).groupBy("topic", "msg_partition").agg(F.max("end_offset").alias("committed_offset"))
 
 
+def committed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The ``file_name`` of every input file that a stream over a folder has read in a committed batch."""
+    last = logged_batches(read_log_files(spark, checkpoint)).where("has_commit").agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return no_rows(spark, {"file_name": "string"})
+    listed = spark.read.schema("path string, batchId bigint").json(f"{checkpoint}/sources/0")
+    return listed.where(F.col("batchId") <= last).select(F.substring_index("path", "/", -1).alias("file_name"))
+
+
 def restart_offsets(files: DataFrame, topic: str) -> dict[str, dict[int, int]]:
     """A topic's committed positions as a stream's starting offsets: one number per broker partition."""
     positions = committed_positions(files).where(F.col("topic") == topic).collect()

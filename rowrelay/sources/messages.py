@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.datasets import schema_text
-from rowrelay.sources.parquet import DEFAULT_BATCH_BYTES, literal_rows, stream_parquet
+from rowrelay.operators.frames import literal_rows
+from rowrelay.sources import checkpoint_logs
+from rowrelay.sources.parquet import DEFAULT_BATCH_BYTES, stream_parquet
 
 MESSAGE_COLUMNS = {
     "msg_key": "binary",
@@ -53,6 +55,16 @@ class FolderSource:
             .select(*MESSAGE_COLUMNS)
         )
 
+    def append(self, messages: DataFrame) -> None:
+        messages.select(*MESSAGE_COLUMNS).write.mode("append").parquet(self.path)
+
+    def committed_positions(self, spark: SparkSession, topics: Sequence[str], checkpoint: str) -> DataFrame:
+        """``topic, msg_partition, committed_offset`` of the stream with that checkpoint, which lists files."""
+        messages = self.read(spark, topics).withColumn("file_name", F.col("_metadata.file_name"))
+        ends = messages.groupBy("file_name", "topic", "msg_partition").agg(F.max("msg_offset").alias("last_offset"))
+        read = ends.join(checkpoint_logs.committed_files(spark, checkpoint), "file_name", "left_semi")
+        return read.groupBy("topic", "msg_partition").agg(F.expr("max(last_offset) + 1 AS committed_offset"))
+
 
 @dataclass(frozen=True)
 class BrokerSource:
@@ -76,8 +88,18 @@ class BrokerSource:
         options = self.stream_options(topics, start)
         return from_broker_records(spark.readStream.format("kafka").options(**options).load())
 
+    def append(self, messages: DataFrame) -> None:
+        """Send the messages at least once. The broker chooses each one's partition from its key."""
+        records = messages.selectExpr("msg_key AS key", "msg_value AS value", "topic")
+        records.write.format("kafka").options(**self._connection()).save()
+
+    def committed_positions(self, spark: SparkSession, topics: Sequence[str], checkpoint: str) -> DataFrame:
+        """``topic, msg_partition, committed_offset`` of the stream with that checkpoint."""
+        logs = checkpoint_logs.read_log_files(spark, checkpoint)
+        return checkpoint_logs.committed_positions(logs).where(F.col("topic").isin(*topics))
+
     def read_options(self, topics: Sequence[str] | None) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
+        options = self._connection()
         options.update({"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)})
         if self.min_partitions:
             options["minPartitions"] = str(self.min_partitions)
@@ -90,9 +112,27 @@ class BrokerSource:
             options["maxOffsetsPerTrigger"] = str(self.max_offsets)
         return options
 
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
+
 
 MessageSource = FolderSource | BrokerSource
 
 
 def from_broker_records(records: DataFrame) -> DataFrame:
     return records.select(*_BROKER_COLUMNS).toDF(*MESSAGE_COLUMNS)
+
+
+def next_offsets(messages: DataFrame) -> dict[int, int]:
+    """The offset after the last message of one topic: one number per broker partition."""
+    return dict(messages.groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    """Deal freshly read messages out to all cores if the read has too few splits to keep half of them busy.
+
+    Parsing a message costs much more than moving it, so this pays for a few large row groups or a topic with
+    one partition. A large input has splits enough and is returned as it is.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores, "msg_offset") if 2 * messages.rdd.getNumPartitions() <= cores else messages

@@ -1,10 +1,7 @@
-"""Helpers for reading Parquet as a batch or a stream, and for turning settings into rows."""
+"""Reading Parquet files as a stream."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rowrelay.datasets import schema_text
@@ -27,19 +24,3 @@ def stream_parquet(
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
     return spark.readStream.schema(schema_text(columns)).options(**cap).parquet(path)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a scan out to all cores if it has too few splits to keep half of them busy.
-
-    Parsing a message costs much more than moving it, so this pays for a few large row groups or a topic with
-    one partition. A large input has splits enough and is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: dict[str, str]) -> DataFrame:
-    """Rows from settings as a local relation: Catalyst knows its size and no Python worker is started."""
-    values = {name: [row[index] for row in rows] for index, name in enumerate(columns)}
-    return spark.createDataFrame(pa.table(values), schema_text(columns))

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowrelay.datasets import Dataset, declared_datasets, schema_text
 from rowrelay.operators import envelope
-from rowrelay.sources.checkpoint_logs import LOG_FILE_COLUMNS
-from rowrelay.sources.messages import FolderSource
-from rowrelay.sources.parquet import spread
+from rowrelay.sources.checkpoint_logs import LOG_FILE_COLUMNS, committed_positions
+from rowrelay.sources.messages import FolderSource, spread
 from rowrelay.taxi import DATASETS, FILE_COLUMNS
 
 _DECLARATION_COLUMNS = {
@@ -50,6 +49,10 @@ class Tables:
     def checkpoint_files(self) -> DataFrame:
         return self._read("checkpoint_files", LOG_FILE_COLUMNS)
 
+    def positions(self) -> DataFrame:
+        """The committed position of each topic partition."""
+        return committed_positions(self.checkpoint_files())
+
     def declared(self) -> dict[str, Dataset]:
         return declared_datasets(self._read("dataset_columns", _DECLARATION_COLUMNS))
 
@@ -63,14 +66,14 @@ class Tables:
         """One dataset's messages with typed images, valid or not."""
         return envelope.decode(spread(self.messages()), dataset)
 
-    def changes(self, dataset: Dataset) -> DataFrame:
+    def changes(self, dataset: Dataset, ops: str = envelope.OPS) -> DataFrame:
         """One dataset's valid changes with typed images."""
-        return envelope.valid(self.decoded(dataset))
+        return envelope.decode_changes(spread(self.messages()), dataset, ops)
 
     def headers(self) -> DataFrame:
         """The users and trips messages without images, valid or not."""
         return envelope.decode_headers(spread(self.messages()), DATASETS)
 
-    def change_headers(self) -> DataFrame:
+    def change_headers(self, ops: str = envelope.OPS) -> DataFrame:
         """The valid users and trips changes without images."""
-        return envelope.valid(self.headers())
+        return envelope.decode_change_headers(spread(self.messages()), DATASETS, ops)

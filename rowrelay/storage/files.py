@@ -18,6 +18,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def matches_any(self, pattern: str) -> bool:
+        return bool(self._fs.globStatus(self._path(pattern)))
+
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 

@@ -30,6 +30,7 @@ QUARANTINE = Table(
     fold=folds.any_row,
 )
 
+RANK = ("_partition", "_offset", "_revision")
 _BOOKKEEPING = {
     "_partition": "int",
     "_offset": "bigint",
@@ -48,7 +49,7 @@ class KeyedTable:
             "rows",
             {**dataset.columns, **_BOOKKEEPING},
             key=(dataset.key,),
-            fold=folds.highest("_partition", "_offset", "_revision"),
+            fold=folds.highest(*RANK),
         )
 
     def transaction(self) -> AbstractContextManager[Transaction]:
@@ -62,6 +63,10 @@ class KeyedTable:
         """
         return self.ranked(at).where("_deleted IS NOT TRUE").select(*self.dataset.columns, *provenance)
 
+    def greatest_key(self, at: Snapshot | None = None) -> int:
+        """The greatest key of a live row, or 0 in an empty table."""
+        return self.read(at=at).agg(F.max(self.key)).first()[0] or 0
+
     def quarantined(self) -> DataFrame:
         return self.store.snapshot().read(QUARANTINE)
 
@@ -108,9 +113,9 @@ class KeyedTable:
         """Store rows with unique keys as the state before all log changes, even those applied already."""
         return work.add(self.rows, self._with_bookkeeping(rows), already_folded=True)
 
-    def add_changes(self, work: Transaction, changes: DataFrame) -> int:
-        """Store the last of each key's valid changes. Nothing stored is read, so the cost is the batch's alone."""
-        return work.add(self.rows, self.rows_of_changes(changes))
+    def add_last_changes(self, work: Transaction, changes: DataFrame) -> int:
+        """Store one valid change per key. Nothing stored is read, so the cost is the batch's alone."""
+        return work.add(self.rows, self.rows_of_changes(changes), already_folded=True)
 
     def rows_of_changes(self, changes: DataFrame) -> DataFrame:
         values = [f"IF(op = 'd', NULL, after.`{f.column}`) AS `{f.column}`" for f in self.dataset.value_fields]

@@ -16,7 +16,7 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that all executors can reach. It is removed when the application ends."""
+    """An unused path that all executors can reach. What is written there is removed when the application ends."""
     root = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
@@ -25,7 +25,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         root = spark.sparkContext.getCheckpointDir()
     folder = Files(spark, root).new_folder(root, label)
     folder.remove_at_exit()
-    return folder.path
+    return f"{folder.path}/data"
 
 
 def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
@@ -44,7 +44,7 @@ class Staged(NamedTuple):
 
 def stage(rows: DataFrame, label: str, **measures: Column) -> Staged:
     """Compute the rows once into scratch space, which cuts their lineage and tells how many there are."""
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    path = scratch_folder(rows.sparkSession, label)
     measured = write_measured(rows, path, **measures)
     return Staged(rows.sparkSession.read.schema(rows.schema).parquet(path), measured["rows"], measured)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import MINUTE, period_no
-from rowrelay.operators.envelope import decode_headers, each_once, valid
+from rowrelay.operators.envelope import decode_change_headers, each_once
 from rowrelay.storage.store import Table, Transaction
 from rowrelay.streaming.view import SEEN, Batch, View, first_sightings, hour_no
 
@@ -41,7 +41,14 @@ def merge_bursts(bursts: DataFrame, key: Sequence[str]) -> DataFrame:
 
 _BURSTS = Table(
     "bursts",
-    {"id": "bigint", "dataset": "string", "first_at": "timestamp", "last_at": "timestamp", "changes": "bigint", "deletes": "bigint"},
+    {
+        "id": "bigint",
+        "dataset": "string",
+        "first_at": "timestamp",
+        "last_at": "timestamp",
+        "changes": "bigint",
+        "deletes": "bigint",
+    },
     key=("id", "dataset"),
     fold=merge_bursts,
 )
@@ -57,7 +64,7 @@ class EditBursts(View):
         return bursts.select("dataset", "id", "first_at", "last_at", "changes", "deletes")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        edits = valid(decode_headers(messages, self.datasets)).where("op <> 'r'")
+        edits = decode_change_headers(messages, self.datasets).where("op <> 'r'")
         return each_once(edits, hour_no(), "id", "msg_timestamp", F.expr("IF(op = 'd', 1L, 0L) AS deletes"))
 
     def update(self, work: Transaction, batch: Batch) -> None:

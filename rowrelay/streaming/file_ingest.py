@@ -35,12 +35,11 @@ class RideIngest:
             "accepted": accepted.writeStream.partitionBy("pickup_date"),
             "rejected": rows.where("outcome <> 'accepted'").writeStream,
         }
-        wait_for(
-            {
-                name: paced(writer, f"{self.root}/checkpoints/{name}", trigger_seconds).start(f"{self.root}/{name}", "parquet")
-                for name, writer in writers.items()
-            }
-        )
+        queries = {}
+        for name, writer in writers.items():
+            writer = paced(writer, f"{self.root}/checkpoints/{name}", trigger_seconds)
+            queries[name] = writer.start(f"{self.root}/{name}", "parquet")
+        wait_for(queries)
 
     def accepted(self) -> DataFrame:
         return self._read("accepted", pickup_date="date")
@@ -54,7 +53,11 @@ class RideIngest:
         return (
             rows.unionByName(self.rejected().select(*rows.columns))
             .groupBy("file_name", "outcome")
-            .agg(F.count("*").alias("row_count"), F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.min("row_no").alias("first_row_no"),
+                F.max("row_no").alias("last_row_no"),
+            )
         )
 
     def _read(self, name: str, **added: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rowrelay.operators.envelope import decode_headers, each_once, valid
+from rowrelay.operators.envelope import decode_change_headers, each_once
 from rowrelay.storage import folds
 from rowrelay.storage.store import Table, Transaction
 from rowrelay.streaming.view import SEEN, Batch, View, first_sightings, hour_no
@@ -30,10 +30,11 @@ class ChangeJournal(View):
     tables = (SEEN, _JOURNAL)
 
     def read(self) -> DataFrame:
-        return self.store.snapshot().read(_JOURNAL).select("dataset", "first_at.*", "tx", "seq", "op", "id", "times_sent")
+        entries = self.store.snapshot().read(_JOURNAL)
+        return entries.select("dataset", "first_at.*", "tx", "seq", "op", "id", "times_sent")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return each_once(valid(decode_headers(messages, self.datasets)), hour_no(), "tx", "seq", "op", "id")
+        return each_once(decode_change_headers(messages, self.datasets), hour_no(), "tx", "seq", "op", "id")
 
     def update(self, work: Transaction, batch: Batch) -> None:
         entries = first_sightings(work, batch).selectExpr(

@@ -26,7 +26,9 @@ _COUNTS = Table(
     key=("hour_no", "dataset"),
     fold=folds.aggregated(**dict.fromkeys(_KINDS, "sum")),
 )
-_ALERTS = Table("alerts", {"hour_no": "bigint", "dataset": "string", "messages": "bigint", "invalid_messages": "bigint"})
+_ALERTS = Table(
+    "alerts", {"hour_no": "bigint", "dataset": "string", "messages": "bigint", "invalid_messages": "bigint"}
+)
 
 
 class HourlyOpCounts(View):

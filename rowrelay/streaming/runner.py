@@ -11,8 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rowrelay.sources.messages import MessageSource, Offsets
-from rowrelay.sources.parquet import spread
+from rowrelay.sources.messages import MessageSource, Offsets, spread
 
 log = logging.getLogger(__name__)
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import MINUTE, floor_div
-from rowrelay.operators.changes import union_all
-from rowrelay.operators.envelope import POSITION, decode_headers, each_once
+from rowrelay.operators.envelope import POSITION, decode_headers, each_once, may_have_op
+from rowrelay.operators.frames import union_all
 from rowrelay.operators.ordered import log_order, with_following
 from rowrelay.storage import folds
 from rowrelay.storage.scratch import cached
@@ -45,7 +45,7 @@ class DeleteTombstones(View):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         wanted = "reason IS NULL AND op = 'd' OR reason = 'null_value' AND msg_key IS NOT NULL"
-        rows = decode_headers(messages, self.datasets).where(wanted)
+        rows = decode_headers(messages.where(F.isnull("msg_value") | may_have_op("d")), self.datasets).where(wanted)
         return each_once(rows, hour_no(), "msg_key", F.unix_micros("msg_timestamp").alias("sent"), "id")
 
     def update(self, work: Transaction, batch: Batch) -> None:

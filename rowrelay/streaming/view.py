@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rowrelay.datasets import Dataset
 from rowrelay.functions.clock import HOUR, period_no
+from rowrelay.functions.offset_bits import own_bit, word_no
 from rowrelay.storage import folds
 from rowrelay.storage.scratch import cached
 from rowrelay.storage.store import Store, Table, Transaction
@@ -74,7 +75,7 @@ def hour_no() -> Column:
 
 def first_sightings(work: Transaction, batch: Batch) -> DataFrame:
     """The messages of a batch that no earlier batch held. All of them count as seen from this commit on."""
-    rows = batch.rows.selectExpr("*", "shiftright(msg_offset, 6) AS word_no", "shiftleft(1L, int(msg_offset & 63)) AS bits")
+    rows = batch.rows.select("*", word_no(), own_bit().alias("bits"))
     seen = work.scan_range(SEEN, batch.low, batch.high)
     work.add(SEEN, rows)
     same_bit = [rows[column] == seen[column] for column in SEEN.key] + [rows.bits.bitwiseAND(seen.bits) != 0]

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.datasets import Dataset
 from rowrelay.functions.clock import month_label, utc_month
 from rowrelay.functions.values import cents
-from rowrelay.operators.envelope import POSITION, decode, valid
+from rowrelay.operators.envelope import POSITION, decode_changes
 from rowrelay.storage import folds
 from rowrelay.storage.store import Table, Transaction
 from rowrelay.streaming.view import Batch, View
-from rowrelay.taxi import PICKUP, TRIPS
+from rowrelay.taxi import PICKUP
 
 _GROUP = {"pulocationid": "int", "month": "date"}
 _MEASURES = {"trips": "bigint", "total_cents": "bigint", "tip_cents": "bigint"}
@@ -43,15 +42,13 @@ class ZoneRevenue(View):
     tables = (_SUMMARY, _SHARES)
     span_column = "id"
 
-    def __init__(self, spark: SparkSession, path: str, trips: Dataset = TRIPS):
-        super().__init__(spark, path, [trips])
-
     def read(self) -> DataFrame:
         ym = F.coalesce(month_label("month"), F.lit("unknown")).alias("ym")
         return self.store.snapshot().read(_SUMMARY).select("pulocationid", ym, *_MEASURES)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        changes = valid(decode(messages, self.datasets[0])).withColumn("trip", F.expr("IF(op = 'd', NULL, after)"))
+        [trips] = self.datasets
+        changes = decode_changes(messages, trips).withColumn("trip", F.expr("IF(op = 'd', NULL, after)"))
         shares = changes.select(
             "id",
             *POSITION,
@@ -68,7 +65,8 @@ class ZoneRevenue(View):
             return rows.select("id", F.struct(*POSITION).alias(f"{name}_at"), F.struct(*_GROUP, *_MEASURES).alias(name))
 
         stored = _SHARES.folded(work.scan_range(_SHARES, batch.low, batch.high).join(batch.rows, "id", "left_semi"))
-        moves = packed(batch.rows, "new").join(packed(stored, "old"), "id", "left").where("old IS NULL OR new_at > old_at")
+        both = packed(batch.rows, "new").join(packed(stored, "old"), "id", "left")
+        moves = both.where("old IS NULL OR new_at > old_at")
         signed = moves.selectExpr("stack(2, 1, new, -1, old) AS (sign, share)").where("share IS NOT NULL")
         deltas = [f"sign * share.{measure} AS {measure}" for measure in _MEASURES]
         work.add(_SUMMARY, signed.selectExpr(*(f"share.{column}" for column in _GROUP), *deltas))

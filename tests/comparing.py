@@ -60,4 +60,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
     found, wanted = (Counter(tuple(map(plain, row.values())) for row in records(table)) for table in tables)
     extra, missing = found - wanted, wanted - found
-    assert not extra and not missing, f"{extra.total()} extra: {[*extra][:3]}; {missing.total()} missing: {[*missing][:3]}"
+    if extra or missing:
+        raise AssertionError(f"{extra.total()} extra: {[*extra][:3]}; {missing.total()} missing: {[*missing][:3]}")
