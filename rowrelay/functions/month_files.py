@@ -13,7 +13,6 @@ FILE_NAME = "{colour}_tripdata_{ym}.parquet"
 
 _MONTH = r"[0-9]{4}-(?:0[1-9]|1[0-2])"
 _NAME_PARTS = rf"({'|'.join(COLOURS)})_tripdata_({_MONTH})\.parquet"
-_FILE_PATTERN = rf"^{_NAME_PARTS}\z"
 
 
 def _month_no(ym: str) -> int:
@@ -51,12 +50,14 @@ def colour_and_month(name: str) -> tuple[str, str]:
 
 
 def is_month_file(name: str = "file_name") -> Column:
-    return F.col(name).rlike(_FILE_PATTERN)
+    return F.col(name).rlike(rf"^{_NAME_PARTS}\z")
 
 
 def file_colour(name: str = "file_name") -> Column:
-    return F.regexp_extract(name, _FILE_PATTERN, 1)
+    """The colour in a name that `is_month_file` accepts."""
+    return F.substring_index(name, "_", 1)
 
 
 def file_month(name: str = "file_name") -> Column:
-    return F.regexp_extract(name, _FILE_PATTERN, 2)
+    """The ``yyyy-MM`` in a name that `is_month_file` accepts."""
+    return F.substring_index(F.substring_index(name, "_", -1), ".", 1)

@@ -82,9 +82,15 @@ def is_time(text: str, kind: str, document: str, path: str) -> str:
 
 
 def to_time(text: str, kind: str) -> str:
-    """The ``timestamp`` or ``date`` of a text that `is_time` accepts."""
-    _, from_number, _ = _TIME_FORMS[kind]
-    return f"IF(locate('-', {text}) > 1, CAST({text} AS {kind}), {from_number}(CAST({text} AS BIGINT)))"
+    """The ``timestamp`` or ``date`` of a text that `is_time` accepts.
+
+    Other text gives some value but no error, because Spark may evaluate this ahead of the filter that guards it.
+    """
+    _, from_number, (_, greatest) = _TIME_FORMS[kind]
+    return (
+        f"CASE WHEN locate('-', {text}) > 1 THEN try_cast({text} AS {kind}) "
+        f"WHEN length({text}) <= {len(str(greatest))} THEN {from_number}(try_cast({text} AS BIGINT)) END"
+    )
 
 
 def digits_at(document: str, path: str) -> str:

@@ -48,14 +48,16 @@ _HEADER = ("dataset", "reason", "op", "id", *_HEADER_NUMBERS)
 
 def decode(messages: DataFrame, dataset: Dataset) -> DataFrame:
     """Every message on one dataset's topic, valid or not. A field that doesn't fit its type is null."""
-    images = [_typed_image(dataset, image, checked=dataset.fields) for image in _IMAGES]
+    images = [
+        f"IF(reason IS NULL, {_valid_image(dataset, image)}, {_salvaged_image(dataset, image)}) AS {image}"
+        for image in _IMAGES
+    ]
     return _with_header(on_topics(messages, [dataset]), [dataset]).selectExpr(*messages.columns, *_HEADER, *images)
 
 
 def decode_changes(messages: DataFrame, dataset: Dataset, ops: str = OPS) -> DataFrame:
     """The valid changes on one dataset's topic that have one of the given ops."""
-    lenient = [field for field in dataset.fields if field.lenient]
-    images = [_typed_image(dataset, image, checked=lenient) for image in _IMAGES]
+    images = [f"{_valid_image(dataset, image)} AS {image}" for image in _IMAGES]
     return _valid_with_header(messages, [dataset], ops).selectExpr(*messages.columns, *_HEADER, *images)
 
 
@@ -111,6 +113,11 @@ def log_position() -> Column:
     return F.struct(*POSITION)
 
 
+def plain_key(dataset: Dataset) -> str:
+    """SQL for the text of the message key that names ``id``, as in ``{"id":7}``."""
+    return f"""concat('{{"{dataset.key_field.name}":', id, '}}')"""
+
+
 def key_id(datasets: Sequence[Dataset]) -> Column:
     """The integer key that ``msg_key`` names as a JSON object, else null."""
 
@@ -210,16 +217,31 @@ def _is_time(dataset: Dataset, image: str, field: Field) -> str:
     return strict_json.is_time(f"{_sent(dataset, image)}.`{field.name}`", field.type, _TEXT, f"{image}.{field.name}")
 
 
-def _typed_image(dataset: Dataset, image: str, checked: Sequence[Field]) -> str:
-    """SQL for a typed row. The ``checked`` fields become null if they don't fit; the others must be known to."""
-    values = []
-    for field in dataset.fields:
-        value = f"{_sent(dataset, image)}.`{field.name}`"
-        if field.is_time:
-            value = strict_json.to_time(value, field.type)
-        if field in checked and field.is_time:
-            value = f"IF({_is_time(dataset, image, field)}, {value}, NULL)"
-        elif field in checked and field.is_floating:
-            value = finite(value)
-        values.append(f"{value} AS `{field.column}`")
-    return f"IF({_sent(dataset, image)} IS NULL, NULL, struct({', '.join(values)})) AS {image}"
+def _valid_image(dataset: Dataset, image: str) -> str:
+    """SQL for a typed row of a valid change. Only lenient fields can still fail to fit."""
+    values = [(_checked if field.lenient else _typed)(dataset, image, field) for field in dataset.fields]
+    return f"IF({_sent(dataset, image)} IS NULL, NULL, {_row(dataset, values)})"
+
+
+def _salvaged_image(dataset: Dataset, image: str) -> str:
+    """SQL for a typed row of any message. The lambda keeps these wide, rarely needed tests out of generated code."""
+    values = [_checked(dataset, image, field) for field in dataset.fields]
+    return f"transform(array({_sent(dataset, image)}), sent -> IF(sent IS NULL, NULL, {_row(dataset, values)}))[0]"
+
+
+def _row(dataset: Dataset, values: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{value} AS `{column}`' for column, value in zip(dataset.columns, values))})"
+
+
+def _typed(dataset: Dataset, image: str, field: Field) -> str:
+    """SQL for the value of a field that is known to fit."""
+    sent = f"{_sent(dataset, image)}.`{field.name}`"
+    return strict_json.to_time(sent, field.type) if field.is_time else sent
+
+
+def _checked(dataset: Dataset, image: str, field: Field) -> str:
+    """SQL for the value of a field, or null if it doesn't fit."""
+    value = _typed(dataset, image, field)
+    if field.is_time:
+        return f"IF({_is_time(dataset, image, field)}, {value}, NULL)"
+    return finite(value) if field.is_floating else value

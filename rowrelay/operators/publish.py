@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.datasets import Dataset
+from rowrelay.operators.envelope import plain_key
 from rowrelay.operators.ordered import number_order, with_rank
 
 DEFAULT_PARTITIONS = 8
@@ -37,7 +38,7 @@ def with_message(changes: DataFrame, dataset: Dataset, sent_at: datetime) -> Dat
     envelope = F.struct(*images, source, "op", F.unix_millis(sent).alias("ts_ms"))
     return changes.withColumns(
         {
-            "msg_key": F.expr(f"""CAST(concat('{{"{dataset.key_field.name}":', id, '}}') AS BINARY)"""),
+            "msg_key": F.expr(plain_key(dataset)).cast("binary"),
             "msg_value": F.to_json(envelope, _JSON_OPTIONS).cast("binary"),
             "topic": F.lit(dataset.topic),
             "msg_timestamp": sent,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowrelay.jobs import edits
 from rowrelay.operators import accounts, changes, history, transactions
 from rowrelay.operators.diff import flat_image
+from rowrelay.operators.frames import union_all
 from rowrelay.plans.workspace import new_table
 from rowrelay.sources.tables import Tables
 from rowrelay.storage.scratch import stage
@@ -59,7 +60,7 @@ def daily_live_rows(spark: SparkSession, folder: str) -> DataFrame:
 def before_image_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Updates that don't continue their row's previous state."""
     tables = Tables(spark, folder)
-    return changes.union_all(history.before_image_breaks(tables.changes(dataset)) for dataset in DATASETS)
+    return union_all(history.before_image_breaks(tables.changes(dataset), dataset) for dataset in DATASETS)
 
 
 def transaction_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from rowrelay.functions.clock import instant_of_millis
 from rowrelay.jobs import message_folders, publishing, quarantine
 from rowrelay.operators import changes, diff, envelope, message_checks, message_log
 from rowrelay.operators.envelope import POSITION
+from rowrelay.operators.frames import union_all
 from rowrelay.operators.repair import REPAIRS
 from rowrelay.operators.schema_history import schema_history
 from rowrelay.plans.workspace import LOAD_TIME
@@ -102,7 +103,7 @@ def snapshot_diff_users(spark: SparkSession, folder: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fields that messages carry but the configuration lacks, and declared fields that are absent or mistyped."""
     tables = Tables(spark, folder)
-    return changes.union_all(
+    return union_all(
         message_checks.schema_drift(tables.decoded(dataset), dataset) for dataset in tables.declared().values()
     )
 
@@ -110,7 +111,7 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 def field_length_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Written text that is longer than the configuration allows for its column."""
     tables = Tables(spark, folder)
-    return changes.union_all(
+    return union_all(
         message_checks.length_violations(tables.changes(dataset), dataset) for dataset in tables.declared().values()
     )
 

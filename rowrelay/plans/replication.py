@@ -13,6 +13,7 @@ from rowrelay.jobs.maintenance import maintain
 from rowrelay.jobs.replica import Replica
 from rowrelay.jobs.soft_delete import SoftDeleteReplica
 from rowrelay.operators import changes
+from rowrelay.operators.frames import union_all
 from rowrelay.operators.profiles import column_profile
 from rowrelay.plans.workspace import new_table, stream_into
 from rowrelay.sources.checkpoint_logs import restart_offsets
@@ -52,7 +53,7 @@ def replicate_declared_datasets(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     replicas = {name: new_table(tables, dataset) for name, dataset in tables.declared().items()}
     follow_all(spark, tables.message_source(), replicas, scratch_folder(spark, "checkpoints"))
-    return changes.union_all(
+    return union_all(
         column_profile(replica.read().toDF(*(field.name for field in replica.dataset.fields))).selectExpr(
             f"'{name}' AS dataset",
             "column_name AS field_name",

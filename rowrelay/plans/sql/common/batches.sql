@@ -22,7 +22,7 @@ spans AS (
 ),
 batches AS (
     SELECT p.stream_name, p.batch_id, p.started_ms, p.started_ms - b.started_ms AS gap_ms,
-        epoch_ms(p.committed_at) - p.started_ms AS duration_ms,
+        epoch_us(p.committed_at) // 1000 - p.started_ms AS duration_ms,
         CASE WHEN b.batch_id IS NOT NULL THEN (
             SELECT coalesce(sum(end_offset - start_offset), 0)::BIGINT FROM spans s
             WHERE s.stream_name = p.stream_name AND s.batch_id = p.batch_id

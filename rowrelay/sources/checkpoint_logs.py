@@ -6,11 +6,13 @@ temporary and other files are tolerated, since the logs are read most often afte
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.functions.strict_json import parse_object
-from rowrelay.operators.frames import no_rows
+from rowrelay.operators.frames import literal_rows, no_rows
 from rowrelay.storage.files import Files
 
 LOG_FILE_COLUMNS = {"file_path": "string", "file_text": "string", "modified_at": "timestamp"}
@@ -25,11 +27,14 @@ def read_log_files(spark: SparkSession, checkpoints: str) -> DataFrame:
     if not Files(spark, checkpoints).matches_any(pattern):
         return no_rows(spark, LOG_FILE_COLUMNS)
     files = spark.read.format("binaryFile").load(pattern)
-    return files.select(
+    filled = files.select(
         F.substring_index("path", "/", -3).alias("file_path"),
         F.col("content").cast("string").alias("file_text"),
         F.col("modificationTime").alias("modified_at"),
     )
+    # A scan passes over empty files, but the listing that it was planned from has them.
+    paths = [("/".join(unquote(uri).split("/")[-3:]),) for uri in files.inputFiles()]
+    return literal_rows(spark, paths, {"file_path": "string"}).join(filled, "file_path", "left").fillna("")
 
 
 def logged_batches(files: DataFrame) -> DataFrame:

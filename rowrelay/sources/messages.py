@@ -135,4 +135,7 @@ def spread(messages: DataFrame) -> DataFrame:
     one partition. A large input has splits enough and is returned as it is.
     """
     cores = messages.sparkSession.sparkContext.defaultParallelism
-    return messages.repartition(cores, "msg_offset") if 2 * messages.rdd.getNumPartitions() <= cores else messages
+    if 2 * messages.rdd.getNumPartitions() > cores:
+        return messages
+    # By the plain offset, Spark would drop the shuffle after the parse, which the branches of a plan share.
+    return messages.repartition(cores, F.xxhash64("msg_offset"))

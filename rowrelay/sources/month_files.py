@@ -30,10 +30,15 @@ def _read_file(spark: SparkSession, path: str, colour: str, ym: str) -> DataFram
     Its columns are matched to the ride columns by name, and those it lacks are null.
     """
     rows = spark.read.parquet(path)
-    present = {_GREEN_NAMES.get(column.lower(), column.lower()): f"`{column}`" for column in rows.columns}
+    present = {_GREEN_NAMES.get(name.lower(), name.lower()): _in_utc(name, kind) for name, kind in rows.dtypes}
     file_no = int(ym.replace("-", "")) * len(month_files.COLOURS) + month_files.COLOURS.index(colour)
     return rows.selectExpr(
         f"{file_no * _ROW_NUMBERS_PER_FILE}L + _metadata.row_index AS row_no",
         f"'{month_files.file_name(colour, ym)}' AS file_name",
         *(f"CAST({present.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in RIDE_COLUMNS.items()),
     )
+
+
+def _in_utc(column: str, kind: str) -> str:
+    """SQL for a column. A time without a zone is taken as UTC, where a cast would use the session's zone."""
+    return f"concat(CAST(`{column}` AS STRING), 'Z')" if kind == "timestamp_ntz" else f"`{column}`"

@@ -12,7 +12,7 @@ from rowrelay.sources.checkpoint_logs import LOG_FILE_COLUMNS, committed_positio
 from rowrelay.sources.messages import FolderSource, spread
 from rowrelay.taxi import DATASETS, FILE_COLUMNS
 
-_DECLARATION_COLUMNS = {
+DECLARATION_COLUMNS = {
     "dataset": "string",
     "topic": "string",
     "field_no": "int",
@@ -54,7 +54,7 @@ class Tables:
         return committed_positions(self.checkpoint_files())
 
     def declared(self) -> dict[str, Dataset]:
-        return declared_datasets(self._read("dataset_columns", _DECLARATION_COLUMNS))
+        return declared_datasets(self._read("dataset_columns", DECLARATION_COLUMNS))
 
     def message_source(self) -> FolderSource:
         return FolderSource(self.path("change_messages"))
