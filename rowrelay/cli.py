@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from rowrelay import commands
 from rowrelay.config import load_config, new_session
@@ -62,6 +62,8 @@ def _parser() -> ArgumentParser:
     load.add_argument("files", nargs="*", help="names of landed files; default: all")
     load.add_argument("--again", action="store_true", help="also load files that were loaded before")
 
+    add(commands.ingest, "inbox", "path").add_argument("--once", action="store_true", help="end when the inbox is read")
+
     insert_users = add(commands.insert_users, "dataset")
     insert_users.add_argument("--count", type=int, default=10_000)
     insert_users.add_argument("--batch-size", type=int, default=1000)
@@ -72,8 +74,9 @@ def _parser() -> ArgumentParser:
     delete_range.add_argument("--end", type=int, default=100_000)
 
     maintain = add(commands.maintain, "dataset")
-    maintain.add_argument("--forget-deletes-before", type=datetime.fromisoformat, metavar="TIME")
+    maintain.add_argument("--forget-deletes-before", type=_instant, metavar="TIME")
 
+    add(commands.roll_back, "dataset").add_argument("since", type=_instant)
     add(commands.peek).add_argument("--limit", type=int, default=50)
     add(commands.plan, "name", "folder").add_argument("--output", help="write the result to this new Parquet folder")
     for command in (commands.snapshot, commands.backfill, commands.resync, commands.repair, commands.show):
@@ -81,3 +84,9 @@ def _parser() -> ArgumentParser:
     for command in (commands.health, commands.reconcile, commands.progress):
         add(command)
     return parser
+
+
+def _instant(text: str) -> datetime:
+    """An ISO-8601 date or time, in UTC unless it names a zone."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from rowrelay.config import Config
 from rowrelay.functions.month_files import parse_months
 from rowrelay.jobs import edits, maintenance, quarantine
+from rowrelay.jobs.database_sync import DatabaseReplica
 from rowrelay.jobs.landing import LandingFolder
 from rowrelay.jobs.publishing import publish_snapshot
 from rowrelay.jobs.replica import Replica
 from rowrelay.operators import message_log
-from rowrelay.operators.envelope import decode_headers
+from rowrelay.operators.envelope import decode_changes, decode_headers
 from rowrelay.operators.frames import union_all
 from rowrelay.operators.progress import batch_progress, checkpoint_faults, health_report
 from rowrelay.operators.reconcile import status_counts
@@ -24,6 +25,7 @@ from rowrelay.sources.checkpoint_logs import read_log_files, restart_offsets
 from rowrelay.sources.month_files import read_published_files
 from rowrelay.storage.scratch import cached
 from rowrelay.streaming.bursts import EditBursts
+from rowrelay.streaming.file_ingest import RideIngest
 from rowrelay.streaming.journal import ChangeJournal
 from rowrelay.streaming.op_counts import HourlyOpCounts, InvalidRateAlerts
 from rowrelay.streaming.runner import follow_all
@@ -43,6 +45,9 @@ VIEWS = {
 def replicate(spark: SparkSession, config: Config, datasets: Sequence[str], once: bool, take_over: str | None) -> None:
     """Keep the replicas up to date from their topics."""
     replicas = {name: config.replica(spark, name) for name in datasets or config.datasets}
+    for replica in replicas.values():
+        if isinstance(replica, DatabaseReplica):
+            replica.create()
     if take_over:
         logs = read_log_files(spark, f"{take_over}/*")
         starts = {name: restart_offsets(logs, replica.dataset.topic) for name, replica in replicas.items()}
@@ -87,6 +92,13 @@ def load(spark: SparkSession, config: Config, dataset: str, landing: str, files:
     print(config.source(spark, dataset).load_files(folder.read(names), names, again))
 
 
+def ingest(spark: SparkSession, config: Config, inbox: str, path: str, once: bool) -> None:
+    """Ingest the rows of month files as they arrive, split by pickup date."""
+    rides = RideIngest(spark, path)
+    rides.run(inbox, trigger_seconds=None if once else config.trigger_seconds)
+    rides.summary().show(truncate=False)
+
+
 def insert_users(spark: SparkSession, config: Config, dataset: str, count: int, batch_size: int, email: str) -> None:
     """Insert a run of numbered users into a source table."""
     print(f"inserted {config.source(spark, dataset).insert_numbered_users(count, batch_size, email)} rows")
@@ -147,6 +159,13 @@ def repair(spark: SparkSession, config: Config, dataset: str) -> None:
     replica.apply(quarantine.repaired_messages(replica.store))
 
 
+def roll_back(spark: SparkSession, config: Config, dataset: str, since: datetime) -> None:
+    """Undo the changes that a stored replica has received since an instant."""
+    replica = config.stored_replica(spark, dataset)
+    changes = decode_changes(config.messages.read(spark, replica.topics), replica.dataset)
+    print(f"rolled back {edits.roll_back(replica, changes, config.committed_positions(spark), since)} keys")
+
+
 def maintain(spark: SparkSession, config: Config, dataset: str, forget_deletes_before: datetime | None) -> None:
     """Merge the files of a stored replica and drop superseded row versions."""
     maintenance.maintain(config.stored_replica(spark, dataset), forget_deletes_before=forget_deletes_before).show()

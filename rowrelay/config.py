@@ -24,6 +24,13 @@ from rowrelay.storage.store import Store
 
 _SOURCES = {"broker": BrokerSource, "folder": FolderSource}
 _SIDES = ("source", "target")
+_SPARK_DEFAULTS = {
+    "spark.app.name": "rowrelay",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": False,
+    # The JIT compiler skips longer methods, and a dataset with many fields can lead to one.
+    "spark.sql.codegen.hugeMethodLimit": 8000,
+}
 
 
 @dataclass(frozen=True)
@@ -55,10 +62,10 @@ class Config:
         return StoredSource(KeyedTable(spark, path, dataset), self.messages)
 
     def replica(self, spark: SparkSession, name: str) -> Replica | DatabaseReplica:
-        """A dataset's target. One in a database is created if need be, and keeps its quarantine under ``replicas``."""
+        """A dataset's target. One in a database keeps only its quarantine under ``replicas``."""
         dataset, path = self.dataset(name), f"{self.replicas}/{name}"
         if table := self.database_tables.get(("target", name)):
-            return DatabaseReplica(spark, self.databases["target"], table, dataset, path).create()
+            return DatabaseReplica(spark, self.databases["target"], table, dataset, path)
         return Replica(spark, path, dataset)
 
     def stored_replica(self, spark: SparkSession, name: str) -> Replica:
@@ -76,8 +83,7 @@ class Config:
 
 def new_session(settings: Mapping[str, Any]) -> SparkSession:
     """A session with the given Spark settings. The master comes from them or from spark-submit."""
-    defaults = {"spark.app.name": "rowrelay", "spark.sql.session.timeZone": "UTC", "spark.ui.enabled": False}
-    return SparkSession.builder.config(map={**defaults, **settings}).getOrCreate()
+    return SparkSession.builder.config(map={**_SPARK_DEFAULTS, **settings}).getOrCreate()
 
 
 def load_config(path: str | Path) -> Config:

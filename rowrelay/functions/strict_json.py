@@ -10,17 +10,13 @@ from rowrelay.functions.clock import MAX_MILLIS, MIN_MILLIS
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error')"
 
-# ISO-8601 dates and times that exist. Matching costs a fraction of converting, and many jobs only need to check.
-_MONTH_AND_DAY = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
-_LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
-_DATE = rf"(?!0000)(?:\d{{4}}-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29)"
-_TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
-_ZONE = r"(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00)"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME_AND_ZONE = r"\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)"
 _DAY_MILLIS = 86_400_000
 
-# For each type: its text form, the function that makes it from an epoch number, and the range of that number.
+# For each type: its ISO-8601 form, the function that makes it from an epoch number, and the range of that number.
 _TIME_FORMS = {
-    "timestamp": (f"{_DATE}T{_TIME_OF_DAY}{_ZONE}", "timestamp_millis", (MIN_MILLIS, MAX_MILLIS)),
+    "timestamp": (f"{_DATE}T{_TIME_AND_ZONE}", "timestamp_millis", (MIN_MILLIS, MAX_MILLIS)),
     "date": (_DATE, "date_from_unix_date", (MIN_MILLIS // _DAY_MILLIS, MAX_MILLIS // _DAY_MILLIS)),
 }
 
@@ -73,12 +69,13 @@ def is_mistyped(document: str, member: str, member_type: str) -> str:
 def is_time(text: str, kind: str, document: str, path: str) -> str:
     """Whether the member at a path, read as ``text``, is a ``timestamp`` or ``date``; null if the text is.
 
-    It must be ISO-8601 text, with a zone for timestamps, or an unquoted count of milliseconds or days.
+    It must be a real time in ISO-8601, with a zone for timestamps, or an unquoted count of milliseconds or days.
     """
     pattern, _, (least, greatest) = _TIME_FORMS[kind]
     in_range = f"(try_cast({text} AS BIGINT) >= {least} AND try_cast({text} AS BIGINT) <= {greatest}) IS TRUE"
     is_epoch_number = f"{in_range} AND {_is_unquoted(text, document, path)}"
-    return rf"IF({text} IS NULL, NULL, {text} RLIKE r'^{pattern}\z' OR {is_epoch_number})"
+    exists = f"try_cast({text} AS {kind}) IS NOT NULL"
+    return rf"CASE WHEN {text} RLIKE r'^{pattern}\z' THEN {exists} WHEN {text} IS NOT NULL THEN {is_epoch_number} END"
 
 
 def to_time(text: str, kind: str) -> str:

@@ -32,7 +32,7 @@ POSITION = ("msg_partition", "msg_offset")
 _FAULTS = {
     "null_value": "msg_value IS NULL",
     "other_topic": "dataset IS NULL",
-    "bad_json": "NOT _is_object",
+    "bad_json": "_mistyped IS NULL",
     "unknown_op": f"op IS NULL OR op NOT IN {tuple(OPS)}",
     "missing_image": "NOT _has_image",
     "null_key": "id IS NULL",
@@ -145,29 +145,40 @@ def _valid_with_header(messages: DataFrame, datasets: Sequence[Dataset], ops: st
 
 
 def _with_header(messages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    """Add the header columns, and for each dataset the parsed envelope that `_sent` refers to."""
-    envelopes = ", ".join(f"{_parse(dataset)} AS {_parsed(dataset)}" for dataset in datasets)
-    # Catalyst pushes a filter through a projection by copying its expressions, which would repeat the parse for
-    # every field that the filter names. It doesn't push filters through a generator.
-    parsed = messages.selectExpr("*", f"inline(array(struct({envelopes})))")
-
-    def member(path: str) -> str:
-        return f"coalesce({', '.join(_sent(dataset, path) for dataset in datasets)})"
-
-    mistyped = f"coalesce({', '.join(f'{_parsed(dataset)}.mistyped' for dataset in datasets)})"
+    """Add the header columns, and the images that `_sent` refers to."""
     key = by_topic(datasets, lambda dataset: f"{_keyed_image(dataset)}.`{dataset.key_field.name}`")
     facts = {
-        "op": member("op"),
         "id": f"CAST({key} AS BIGINT)",
-        "_is_object": f"{mistyped} IS NOT NULL",
         "_has_image": by_topic(datasets, lambda dataset: f"{_keyed_image(dataset)} IS NOT NULL"),
         "_has_misfit": by_topic(datasets, _has_misfit),
     }
     for name, path in _HEADER_NUMBERS.items():
-        facts[name] = f"coalesce({member(path)}, IF({mistyped}, {strict_json.digits_at(_TEXT, path)}, NULL))"
+        facts[name] = f"coalesce(_{name}, IF(_mistyped, {strict_json.digits_at(_TEXT, path)}, NULL))"
     faults = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in _FAULTS.items())
-    header = parsed.select("*", dataset_name(datasets), *(F.expr(f"{sql} AS {name}") for name, sql in facts.items()))
-    return header.selectExpr("*", f"CASE {faults} END AS reason")
+    return (
+        _with_parsed(messages, datasets)
+        .select("*", dataset_name(datasets), *(F.expr(f"{sql} AS {name}") for name, sql in facts.items()))
+        .selectExpr("*", f"CASE {faults} END AS reason")
+    )
+
+
+def _with_parsed(messages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Add the members of the envelope, and whether any was ``_mistyped``; that is null if there is no envelope."""
+
+    def from_any(path: str) -> str:
+        return f"coalesce({', '.join(f'parsed.`{dataset.name}`.{path}' for dataset in datasets)})"
+
+    members = [
+        f"{from_any('mistyped')} AS _mistyped",
+        f"{from_any('value.op')} AS op",
+        *(f"{from_any(f'value.{path}')} AS _{name}" for name, path in _HEADER_NUMBERS.items()),
+        *(f"parsed.`{d.name}`.value.{image} AS {_sent(d, image)}" for d in datasets for image in _IMAGES),
+    ]
+    envelopes = ", ".join(f"{_parse(dataset)} AS `{dataset.name}`" for dataset in datasets)
+    one_row = f"transform(array(struct({envelopes})), parsed -> struct({', '.join(members)}))"
+    # Catalyst pushes a filter through a projection by copying its expressions, which would repeat the parse for
+    # every field that the filter names. It doesn't push filters through a generator.
+    return messages.selectExpr("*", f"inline({one_row})")
 
 
 def _parse(dataset: Dataset) -> str:
@@ -178,13 +189,9 @@ def _parse(dataset: Dataset) -> str:
     return f"IF(topic = '{dataset.topic}', {parsed}, NULL)"
 
 
-def _parsed(dataset: Dataset) -> str:
-    return f"_parsed_{dataset.name}"
-
-
-def _sent(dataset: Dataset, path: str) -> str:
-    """SQL for a member of the envelope as it was parsed. Times are still text."""
-    return f"{_parsed(dataset)}.value.{path}"
+def _sent(dataset: Dataset, image: str) -> str:
+    """The column with an image as it was parsed. Its times are still text."""
+    return f"_{image}_of_{dataset.name}"
 
 
 def _sent_type(fields: Sequence[Field]) -> str:
@@ -193,7 +200,7 @@ def _sent_type(fields: Sequence[Field]) -> str:
 
 
 def _keyed_image(dataset: Dataset) -> str:
-    return f"IF({_sent(dataset, 'op')} = 'd', {_sent(dataset, 'before')}, {_sent(dataset, 'after')})"
+    return f"IF(op = 'd', {_sent(dataset, 'before')}, {_sent(dataset, 'after')})"
 
 
 def _has_misfit(dataset: Dataset) -> str:
@@ -205,7 +212,7 @@ def _has_misfit(dataset: Dataset) -> str:
     strict = [field for field in dataset.fields if not field.lenient]
     images = []
     for image in _IMAGES:
-        tests = [f"{_parsed(dataset)}.mistyped AND {strict_json.is_mistyped(_TEXT, image, _sent_type(strict))}"]
+        tests = [f"_mistyped AND {strict_json.is_mistyped(_TEXT, image, _sent_type(strict))}"]
         tests += [f"NOT {_is_time(dataset, image, field)}" for field in strict if field.is_time]
         if sizes := [f"abs({_sent(dataset, image)}.`{field.name}`)" for field in strict if field.is_floating]:
             tests.append(f"greatest(0D, {', '.join(sizes)}) = double('infinity')")

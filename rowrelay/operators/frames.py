@@ -6,7 +6,8 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowrelay.datasets import schema_text
 
@@ -25,6 +26,15 @@ def shared(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
+def unfused(name: str) -> Column:
+    """A column as it is, in a form that takes its projection out of whole-stage code generation.
+
+    For projections so wide that they would become one Java method too long for the JIT compiler. Spark generates
+    a projection with a lambda separately, and then splits it into small methods.
+    """
+    return F.expr(f"transform(array({name}), same -> same)[0] AS {name}")
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: dict[str, str]) -> DataFrame:
     """Rows from settings as a local relation: Catalyst knows its size and no Python worker is started."""
     values = {name: [row[index] for row in rows] for index, name in enumerate(columns)}

@@ -12,7 +12,7 @@ from rowrelay.functions.clock import DAY, date_of_day, period_no
 from rowrelay.functions.values import fingerprint
 from rowrelay.operators.diff import as_changes
 from rowrelay.operators.envelope import POSITION, each_once, log_position
-from rowrelay.operators.frames import shared
+from rowrelay.operators.frames import shared, unfused
 from rowrelay.operators.ordered import log_order, running_balance, with_preceding, with_previous
 
 _ROW_AFTER = "IF(op = 'd', NULL, after)"
@@ -92,7 +92,7 @@ def before_image_breaks(changes: DataFrame, dataset: Dataset) -> DataFrame:
     """Updates whose before image isn't what the id's previous change left: a sign of lost or re-sent changes."""
     before, after = (fingerprint(f"{image}.`{name}`" for name in dataset.columns) for image in ("before", "after"))
     claimed = F.when(F.expr("op = 'u' AND before IS NOT NULL"), before).alias("claimed")
-    steps = each_once(changes, "id", claimed, F.when(F.col("op") != "d", after).alias("row"))
+    steps = each_once(changes, unfused("id"), claimed, F.when(F.col("op") != "d", after).alias("row"))
     return (
         with_previous(steps, log_order("dataset", "id"), *POSITION, "row")
         .where("claimed IS NOT NULL AND previous IS NOT NULL AND NOT claimed <=> previous.row")

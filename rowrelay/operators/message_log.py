@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowrelay.functions.clock import floor_div, period_no
 from rowrelay.functions.strict_json import utf8_text
 from rowrelay.operators.envelope import POSITION, each_once
 from rowrelay.operators.frames import shared
@@ -107,3 +110,19 @@ def lateness_report(changes: DataFrame) -> DataFrame:
             F.expr("max(lateness) AS max_lateness_ms"),
         )
     )
+
+
+def silences(messages: DataFrame, longer_than: timedelta) -> DataFrame:
+    """The periods between two messages in which a topic got none on any partition.
+
+    Time is cut into slots of the least length. No silence fits inside one, so a slot's first and last send time
+    are all that is kept, and the window grows with the time span and not with the messages.
+    """
+    micros = longer_than // timedelta(microseconds=1)
+    slots = messages.groupBy("topic", period_no("msg_timestamp", micros)).agg(
+        F.min("msg_timestamp").alias("silent_until"), F.max("msg_timestamp").alias("last_sent")
+    )
+    silent_from = F.lag("last_sent").over(Window.partitionBy("topic").orderBy("silent_until")).alias("silent_from")
+    length = F.unix_micros("silent_until") - F.unix_micros("silent_from")
+    pauses = slots.select("topic", silent_from, "silent_until")
+    return pauses.where(length > micros).withColumn("silent_ms", floor_div(length, 1000))

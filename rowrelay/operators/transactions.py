@@ -9,6 +9,7 @@ from rowrelay.operators.chains import follow_chains
 from rowrelay.operators.envelope import each_once
 from rowrelay.operators.frames import shared
 from rowrelay.operators.ordered import BLOCK_BITS, Ordering, number_order, with_following, with_rank
+from rowrelay.operators.progress import with_applied_time
 from rowrelay.storage.scratch import stage
 
 
@@ -66,3 +67,21 @@ def key_move_lineage(changes: DataFrame) -> DataFrame:
     arrivals = with_following(visits, in_source_order, parent=("min", "IF(departs, node, NULL)")).where("NOT departs")
     chains = follow_chains(arrivals.selectExpr("node", "parent", "1L AS value"), "value + further")
     return chains.frame.selectExpr("node.*", "root.new_id AS final_id", "value AS hops")
+
+
+def torn_transactions(changes: DataFrame, log_files: DataFrame) -> DataFrame:
+    """The source transactions of which the replica showed only a part, from ``torn_at`` until ``whole_at``.
+
+    Micro-batches are cut by offset and not by transaction. ``whole_at`` is null while changes are ``waiting``.
+    """
+    parts = with_applied_time(shared(each_once(changes.where("tx IS NOT NULL"), "topic", "tx")), log_files)
+    return (
+        parts.groupBy("dataset", "tx")
+        .agg(
+            F.expr("count(*) AS changes"),
+            F.expr("count_if(applied_at IS NULL) AS waiting"),
+            F.expr("min(applied_at) AS torn_at"),
+            F.expr("IF(bool_and(applied_at IS NOT NULL), max(applied_at), NULL) AS whole_at"),
+        )
+        .where("NOT torn_at <=> whole_at")
+    )

@@ -116,6 +116,12 @@ def field_length_violations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def narrow_type_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """What a target with 32-bit integers and floats would lose of the written values, to tell what to widen."""
+    tables = Tables(spark, folder)
+    return union_all(message_checks.narrow_type_losses(tables.changes(dataset), dataset) for dataset in DATASETS)
+
+
 def key_image_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Changes whose message key is absent, unreadable or names another row."""
     return message_checks.key_mismatches(Tables(spark, folder).change_headers(), DATASETS)

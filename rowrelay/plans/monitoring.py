@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rowrelay.operators import envelope, estimates, message_log, progress
+from rowrelay.operators import envelope, estimates, message_log, progress, transactions
 from rowrelay.sources.messages import spread
 from rowrelay.sources.tables import Tables
 from rowrelay.taxi import DATASETS
@@ -92,3 +94,14 @@ def approx_capture_lag(spark: SparkSession, folder: str) -> DataFrame:
 def approx_hot_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that take a large share of their dataset's changes and would skew a merge."""
     return estimates.hot_ids(Tables(spark, folder).change_headers())
+
+
+def topic_silences(spark: SparkSession, folder: str, longer_than: timedelta = timedelta(hours=1)) -> DataFrame:
+    """When each topic fell silent for long. A silent heartbeat topic tells a stalled capture from a quiet source."""
+    return message_log.silences(Tables(spark, folder).messages(), longer_than)
+
+
+def torn_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The source transactions that readers of a replica could see half applied, and for how long."""
+    tables = Tables(spark, folder)
+    return transactions.torn_transactions(tables.change_headers(), tables.checkpoint_files())

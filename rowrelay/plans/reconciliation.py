@@ -65,3 +65,9 @@ def column_profiles(spark: SparkSession, folder: str) -> DataFrame:
         for dataset in DATASETS
         for side, read in (("source", tables.source), ("target", tables.target))
     )
+
+
+def writes_lost_to_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows deleted and written again within one recorded batch, which an append-then-delete sink has lost."""
+    tables = Tables(spark, folder)
+    return reconcile.writes_lost_to_deletes(tables.change_headers(), tables.checkpoint_files())

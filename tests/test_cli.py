@@ -8,8 +8,8 @@ import pytest
 
 from rowrelay.cli import main
 from rowrelay.sources.database import embedded_database
-from rowrelay.taxi import RIDE_FIELDS, TRIPS, USERS
-from tests.making import TYPE_NAMES, add_file, message
+from rowrelay.taxi import FILE_COLUMNS, RIDE_FIELDS, TRIPS, USERS
+from tests.making import TYPE_NAMES, add_file, message, ride
 
 
 @pytest.fixture
@@ -51,7 +51,8 @@ def test_users_from_insert_to_healthy_replica(deploy):
     run("reconcile")
     assert run("show users").count("email29@example.com") == 2
     assert run("peek --limit 3").count(USERS.topic) == 3
-    run("progress")
+    assert "batch_id" in run("progress")
+    assert "rolled back 30 keys" in run("roll-back users 2000-01-01")
 
 
 def test_trips_from_published_file_to_backfilled_replica(deploy, tmp_path):
@@ -65,6 +66,7 @@ def test_trips_from_published_file_to_backfilled_replica(deploy, tmp_path):
     run("snapshot trips")
     assert "records=2" in run("backfill trips")
     assert "unknown" in run(f"watch zone-revenue {tmp_path}/revenue --once")
+    assert "accepted" in run(f"ingest {add_file(tmp_path / 'inbox', [ride(1)], FILE_COLUMNS)} {tmp_path}/rides --once")
 
 
 def test_repaired_message_reaches_a_database_target(spark, deploy, tmp_path):

@@ -19,7 +19,7 @@ def executed(rows: DataFrame) -> str:
 
 def assert_parses_once_in_the_jvm(rows: DataFrame) -> None:
     plan = executed(rows)
-    assert plan.count("Generate inline(array(struct(_parsed_") == 1
+    assert len(re.findall("Generate inline.*from_json", plan)) == 1
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
@@ -60,3 +60,13 @@ def test_topic_filter_reaches_the_scan_and_changes_combine_before_the_shuffle(sp
     plan = executed(catalogue.find("current_trips")(spark, odd_folder))
     assert "EqualTo(topic,src.source_db.trips)" in plan
     assert "partial_max_by" in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["route_trip_upserts", "trip_field_audit_trail", "before_image_breaks", "reconcile_replicas"]
+)
+def test_generated_methods_are_short_enough_for_the_jit_compiler(spark, odd_folder, name):
+    rows = catalogue.find(name)(spark, odd_folder)
+    rows.collect()
+    code = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+    assert max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)) < 8000

@@ -7,6 +7,8 @@ from tests.comparing import assert_same_rows, duck
 
 # Least squares sums doubles in no fixed order.
 _DIGITS = {"batch_duration_model": 3}
+# The sizes of two tables before and after upkeep, and the declared version of each dataset.
+_ROWS_WITHOUT_DATA = {"maintain_replica_storage": 4, "replay_schema_history": 2}
 
 
 def assert_matches_sql(spark, name: str, folder: str) -> None:
@@ -30,8 +32,7 @@ def test_plan_on_empty_tables(spark, empty_folder, name):
     if name in cross_checks.names():
         assert_matches_sql(spark, name, empty_folder)
     else:
-        rows = catalogue.find(name)(spark, empty_folder).collect()
-        assert all(row.stored_rows == 0 for row in rows) if name == "maintain_replica_storage" else not rows
+        assert catalogue.find(name)(spark, empty_folder).count() == _ROWS_WITHOUT_DATA.get(name, 0)
 
 
 def test_every_plan_says_what_it_does():
