@@ -46,26 +46,29 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     Each node is hooked to its least neighbour, the trees that form are contracted to their roots, and the same
     is done with the edges that are left. Every two contractions at least halve the nodes that still have an edge.
     """
-    spark = edges.sparkSession
-
-    def relabel(rows: DataFrame, column: str, other: str, roots: Staged) -> DataFrame:
-        table = roots.frame.selectExpr(f"node AS {column}", "root AS _root")
-        found = lookup(rows, table, [column], other, fits_broadcast(spark, roots.rows))
-        return found.selectExpr(f"coalesce(_root, {column}) AS {column}", other)
-
-    def remaining(pairs: DataFrame) -> Staged:
-        return stage(pairs.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct(), "edges")
-
     contractions = []
-    left = remaining(edges)
+    left = _distinct_edges(edges)
     while left.rows:
         ends = left.frame.selectExpr("stack(2, a, b, b, NULL) AS (node, lower)")
         roots = follow_chains(ends.groupBy("node").agg(F.min("lower").alias("parent"), F.lit(0).alias("value")))
         contractions.append(roots)
-        left = remaining(relabel(relabel(left.frame, "a", "b", roots), "b", "a", roots))
+        # Both ends of all edges in a large tree become the same root, so only the edge itself can spread them.
+        labelled = left.frame.withColumn("edge", F.xxhash64("a", "b"))
+        left = _distinct_edges(_to_roots(_to_roots(labelled, "a", roots, "edge"), "b", roots, "edge"))
     if not contractions:
         return left.frame.selectExpr("a AS node", "b AS group_id")
     final = contractions.pop()
     for earlier in reversed(contractions):
-        final = earlier._replace(frame=relabel(earlier.frame, "root", "node", final))
+        final = stage(_to_roots(earlier.frame, "root", final, "node"), "groups")
     return final.frame.selectExpr("node", "root AS group_id")
+
+
+def _distinct_edges(edges: DataFrame) -> Staged:
+    return stage(edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct(), "edges")
+
+
+def _to_roots(rows: DataFrame, column: str, roots: Staged, spread_by: str) -> DataFrame:
+    """Replace the nodes in a column by their roots; those that have none stay."""
+    table = roots.frame.selectExpr(f"node AS {column}", "root AS _root")
+    found = lookup(rows, table, [column], spread_by, fits_broadcast(rows.sparkSession, roots.rows))
+    return found.withColumn(column, F.coalesce("_root", column)).drop("_root")

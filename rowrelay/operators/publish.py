@@ -33,9 +33,8 @@ def with_positions(changes: DataFrame, first_offsets: Mapping[int, int], partiti
 def with_message(changes: DataFrame, dataset: Dataset, sent_at: datetime) -> DataFrame:
     """Add the key, value, topic and send time of the message for each ``id, op, before, after``."""
     sent = F.lit(sent_at)
-    source = F.struct(F.lit(dataset.name).alias("table"), F.unix_millis(sent).alias("ts_ms")).alias("source")
     images = [F.expr(_declared_image(image, dataset)) for image in ("before", "after")]
-    envelope = F.struct(*images, source, "op", F.unix_millis(sent).alias("ts_ms"))
+    envelope = F.struct(*images, "op", F.unix_millis(sent).alias("ts_ms"))
     return changes.withColumns(
         {
             "msg_key": F.expr(plain_key(dataset)).cast("binary"),

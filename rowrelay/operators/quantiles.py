@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowrelay.operators.frames import shared
 from rowrelay.operators.ordered import BLOCK_BITS
+from rowrelay.storage.scratch import stage
 
 
 def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, **percents: int) -> DataFrame:
@@ -18,7 +18,7 @@ def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, **perce
     own ``percentile`` would keep every distinct value of a group in one buffer. Group columns must not be null.
     """
     counts = rows.groupBy(*group, F.col(value).alias("_value")).agg(F.count("*").alias("_count"))
-    counts = shared(counts).withColumn("_block", F.shiftright("_value", BLOCK_BITS))
+    counts = stage(counts, "value-counts").frame.withColumn("_block", F.shiftright("_value", BLOCK_BITS))
     whole = Window.partitionBy(*group)
     histogram = (
         counts.groupBy(*group, "_block")

@@ -31,6 +31,7 @@ QUARANTINE = Table(
 )
 
 RANK = ("_partition", "_offset", "_revision")
+_KEY_ROW_BYTES = 16
 _BOOKKEEPING = {
     "_partition": "int",
     "_offset": "bigint",
@@ -83,7 +84,7 @@ class KeyedTable:
         base, recent = at.scan(self.rows, segments[:1]), at.scan(self.rows, segments[1:])
         in_range = F.col(self.key).between(min(s.low for s in segments[1:]), max(s.high for s in segments[1:]))
         untouched, contested = base.where(~in_range), base.where(in_range)
-        if fits_broadcast(self.store.spark, recent_rows):
+        if fits_broadcast(self.store.spark, recent_rows, _KEY_ROW_BYTES):
             keys = F.broadcast(recent.select(self.key))
             untouched, contested = base.join(keys, self.key, "left_anti"), contested.join(keys, self.key, "left_semi")
         return untouched.unionByName(self.rows.folded(contested.unionByName(recent)))

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from rowrelay.storage.files import Files
 
-_SETTING = "spark.checkpoint.dir"
+_SHARED_FOLDER = "spark.checkpoint.dir"
+_FIT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach. What is written there is removed when the application ends."""
-    root = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
+            raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rowrelay-"))
         root = spark.sparkContext.getCheckpointDir()
     folder = Files(spark, root).new_folder(root, label)
@@ -51,8 +52,18 @@ def stage(rows: DataFrame, label: str, **measures: Column) -> Staged:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for several actions. Their lineage stays, so lost blocks are computed again."""
-    rows.persist()
+    """Keep the rows for several actions. Their lineage stays, so lost blocks are computed again.
+
+    Spark is allowed to fit the number of partitions to the rows. Otherwise even the smallest micro-batch would be
+    written as one file for each shuffle partition.
+    """
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_FIT_CACHED_PARTITIONS)
+    settings.set(_FIT_CACHED_PARTITIONS, "true")
+    try:
+        rows.persist()
+    finally:
+        settings.set(_FIT_CACHED_PARTITIONS, earlier)
     try:
         yield rows
     finally:

@@ -9,6 +9,7 @@ from rowrelay.functions.clock import MINUTE, floor_div
 from rowrelay.operators.envelope import POSITION, decode_headers, each_once, may_have_op
 from rowrelay.operators.frames import union_all
 from rowrelay.operators.ordered import log_order, with_following
+from rowrelay.operators.skew import fits_broadcast, lookup
 from rowrelay.storage import folds
 from rowrelay.storage.scratch import cached
 from rowrelay.storage.store import Table, Transaction
@@ -49,21 +50,29 @@ class DeleteTombstones(View):
         return each_once(rows, hour_no(), "msg_key", F.unix_micros("msg_timestamp").alias("sent"), "id")
 
     def update(self, work: Transaction, batch: Batch) -> None:
-        keys = batch.rows.select(*_SAME_KEY).distinct()
+        def stored(table: Table) -> DataFrame:
+            return _near(work.scan_range(table, batch.low - 1, batch.high + 1), batch.rows, batch.size)
 
-        def nearby(table: Table) -> DataFrame:
-            return work.scan_range(table, batch.low - 1, batch.high + 1).join(keys, [*_SAME_KEY], "left_semi")
-
-        deletes = union_all([batch.rows.where("id IS NOT NULL"), nearby(_DELETES).drop("tombstone_offset")])
         new_tombstones = batch.rows.where("id IS NULL").drop("id")
-        tombstones = union_all([new_tombstones, nearby(_TOMBSTONES)])
+        tombstones = union_all([new_tombstones, stored(_TOMBSTONES)])
+        deletes = union_all([batch.rows.where("id IS NOT NULL"), stored(_DELETES).drop("tombstone_offset")])
         with cached(_first_guess(deletes, tombstones)) as guesses:
+            paired = [guesses]
             doubtful = guesses.where("doubtful").select(*deletes.columns)
-            paired = guesses if doubtful.isEmpty() else union_all([guesses, _exact_search(doubtful, tombstones)])
-            work.add(_DELETES, paired)
+            if count := doubtful.count():
+                paired.append(_exact_search(doubtful, _near(tombstones, doubtful, count)))
+            work.add(_DELETES, union_all(paired))
         work.add(_TOMBSTONES, new_tombstones, already_folded=True)
 
 
+def _near(messages: DataFrame, others: DataFrame, other_count: int) -> DataFrame:
+    """The messages that share their key with one of the others, in the same or a neighbouring hour."""
+    hours = F.expr("explode(sequence(hour_no - 1, hour_no + 1)) AS hour_no")
+    wanted = others.select(*_SAME_KEY, hours, F.lit(True).alias("wanted")).distinct()
+    is_small = fits_broadcast(messages.sparkSession, 3 * other_count)
+    return lookup(messages, wanted, [*_SAME_KEY, "hour_no"], "msg_offset", is_small).where("wanted").drop("wanted")
+
+
 def _first_guess(deletes: DataFrame, tombstones: DataFrame) -> DataFrame:
     """Take each delete's next tombstone among all those near its slot of time.
 

@@ -32,9 +32,10 @@ SEEN = Table(
 
 
 class Batch(NamedTuple):
-    """The prepared rows of a micro-batch, with the least and greatest value of the view's ``span_column``."""
+    """The prepared rows of a micro-batch, their number, and the least and greatest value of the ``span_column``."""
 
     rows: DataFrame
+    size: int
     low: int
     high: int
 
@@ -64,7 +65,7 @@ class View(ABC):
         with cached(self.prepare(messages)) as rows, self.store.transaction() as work:
             count, low, high = rows.agg(F.count("*"), F.min(self.span_column), F.max(self.span_column)).first()
             if count:
-                self.update(work, Batch(rows, low, high))
+                self.update(work, Batch(rows, count, low, high))
         tidy(self.store, self.tables)
         return {"rows": count}
 

@@ -1,5 +1,7 @@
 """Decoding. The damaged messages here are made up for the test."""
 
+import json
+from copy import deepcopy
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from random import Random
@@ -123,6 +125,23 @@ def test_randomly_damaged_messages(spark, odd_folder, dataset):
     assert_decodes_like_plain_python(spark, messages, dataset)
 
 
+@pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
+def test_members_replaced_by_values_of_any_type(spark, odd_folder, dataset):
+    random = Random(7)
+    sound = [sent["msg_value"] for sent in plain.valid_changes(stored_rows(odd_folder, "change_messages"), dataset)]
+    strangers = (None, True, 7, -7, 2**63, 1.5, "", "7", "d", [], ["7"], [{"id": 1, "tx": 2}], {}, {"id": {"id": 1}})
+
+    def altered(value: bytes) -> dict:
+        sent = json.loads(value)
+        for _ in range(random.randint(1, 3)):
+            owner = random.choice([sent, *(member for member in sent.values() if isinstance(member, dict) and member)])
+            owner[random.choice([*owner])] = deepcopy(random.choice(strangers))
+        return sent
+
+    messages = [message(offset, altered(random.choice(sound)), topic=dataset.topic) for offset in range(4000)]
+    assert_decodes_like_plain_python(spark, messages, dataset)
+
+
 def test_choosing_ops_sees_through_escapes_and_decoys(spark):
     messages = [
         change(0, "d", 1),

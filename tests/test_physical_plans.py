@@ -38,7 +38,7 @@ def plan_as_for_large_tables(set_conf):
         "deleted_id_ranges",
         "batch_op_counts",
         "late_change_report",
-        "replication_latency",
+        "torn_transactions",
         "replication_health_check",
         "approx_hot_ids",
     ],

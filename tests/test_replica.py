@@ -75,6 +75,12 @@ def test_batch_is_counted_and_invalid_messages_are_kept_once(replica):
     assert names(replica) == [(1, None)]
 
 
+def test_small_batch_makes_one_file_however_many_shuffle_partitions_there_are(replica, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "200")
+    apply(replica, *(change(key, "c", key) for key in range(500)))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+
+
 def test_few_changes_over_a_large_base(replica, tmp_path, either_join):
     replica.start_from(add_file(tmp_path / "start", [(key, "start") for key in range(50)], USERS.columns))
     apply(replica, change(0, "u", 20, name="new"), change(1, "d", 25), change(0, "u", 20, partition=1, name="newer"))
