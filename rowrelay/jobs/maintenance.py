@@ -19,8 +19,9 @@ def maintain(
 ) -> DataFrame:
     """Merge all segments, drop superseded row versions, and report each table's size before and after.
 
-    Delete markers are kept unless they date from before ``forget_deletes_before``, which must lie further back
-    than any message that could still be replayed. Replaced files are removed as `Store.release` describes.
+    Delete markers are kept unless they date from before ``forget_deletes_before``. That must lie further back
+    than any message that could still be replayed, and needs the stream to pause. Replaced files are removed as
+    `Store.release` describes.
     """
     keep = None
     if forget_deletes_before:

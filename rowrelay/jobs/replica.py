@@ -12,7 +12,7 @@ from rowrelay.operators.envelope import each_once, invalid, on_topics, valid
 from rowrelay.sources.messages import Offsets, next_offsets
 from rowrelay.storage.keyed import QUARANTINE, RANK, KeyedTable
 from rowrelay.storage.scratch import cached, stage
-from rowrelay.storage.store import Transaction
+from rowrelay.storage.store import Transaction, Writes
 from rowrelay.storage.upkeep import tidy
 
 _MERGE_ACTION = (
@@ -25,7 +25,7 @@ class Replica(KeyedTable):
     """A keyed table that follows a dataset's topic.
 
     The changes of a batch and its invalid messages are committed together. Applying the same messages again, in
-    any order or grouping, changes nothing.
+    any order or grouping, changes nothing, so several jobs may apply messages at the same time.
     """
 
     @property
@@ -33,7 +33,7 @@ class Replica(KeyedTable):
         return [self.dataset.topic]
 
     def apply(self, messages: DataFrame) -> BatchCounts:
-        with cached(condense(decode_batch(messages, self.dataset))) as batch, self.transaction() as work:
+        with cached(condense(decode_batch(messages, self.dataset))) as batch, self.transaction(Writes.BLIND) as work:
             counts = self._write(work, batch)
         tidy(self.store, [self.rows, QUARANTINE])
         return counts

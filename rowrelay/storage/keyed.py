@@ -21,13 +21,14 @@ from rowrelay.datasets import Dataset
 from rowrelay.operators.skew import fits_broadcast
 from rowrelay.sources.messages import MESSAGE_COLUMNS
 from rowrelay.storage import folds
-from rowrelay.storage.store import Snapshot, Store, Table, Transaction
+from rowrelay.storage.store import Snapshot, Store, Table, Transaction, Writes
 
 QUARANTINE = Table(
     "quarantine",
     {"dataset": "string", "reason": "string", **MESSAGE_COLUMNS},
     key=("msg_offset", "msg_partition", "topic"),
     fold=folds.any_row,
+    ignores_repeats=True,
 )
 
 RANK = ("_partition", "_offset", "_revision")
@@ -51,10 +52,11 @@ class KeyedTable:
             {**dataset.columns, **_BOOKKEEPING},
             key=(dataset.key,),
             fold=folds.highest(*RANK),
+            ignores_repeats=True,
         )
 
-    def transaction(self) -> AbstractContextManager[Transaction]:
-        return self.store.transaction()
+    def transaction(self, writes: Writes = Writes.DERIVED) -> AbstractContextManager[Transaction]:
+        return self.store.transaction(writes)
 
     def read(self, *provenance: Column | str, at: Snapshot | None = None) -> DataFrame:
         """The live rows, now or at a snapshot.

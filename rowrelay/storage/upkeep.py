@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 
-from rowrelay.storage.store import ConflictError, Segment, Store, Table, Transaction
+from rowrelay.storage.store import ConflictError, Segment, Store, Table, Transaction, Writes
 
 log = logging.getLogger(__name__)
 
@@ -16,8 +16,11 @@ GRACE_SECONDS = 6 * 3600
 
 
 def compact(store: Store, table: Table, keep: Column | None = None) -> None:
-    """Rewrite the whole table as one segment, clustered by range. ``keep`` filters the folded rows."""
-    with store.transaction(changes_data=keep is not None) as work:
+    """Rewrite the whole table as one segment, clustered by range.
+
+    ``keep`` filters the folded rows. That changes data, so it needs the other writers to pause.
+    """
+    with store.transaction(Writes.FILES_ONLY if keep is None else Writes.DERIVED) as work:
         _merge(work, table, work.segments_of(table), keep)
 
 
@@ -26,7 +29,7 @@ def tidy(
 ) -> None:
     """Routine upkeep after a micro-batch: merge small segments where many piled up, and free old ones."""
     try:
-        with store.transaction(changes_data=False) as work:
+        with store.transaction(Writes.FILES_ONLY) as work:
             for table in tables:
                 if len(work.segments_of(table)) > max_segments:
                     _merge(work, table, smallest_tier(work.segments_of(table)))
@@ -56,5 +59,6 @@ def _merge(work: Transaction, table: Table, segments: Sequence[Segment], keep: C
     rows = work.scan(table, segments)
     # Segments are folded already, so no key is frequent and the ranges are even. The fold reuses this shuffle.
     rows = table.folded(rows.repartitionByRange(*table.key) if table.key else rows.hint("rebalance"))
-    work.retire(segments)
+    # A long merge would always lose to a stream's quick ones, so both may go ahead where that does no harm.
+    work.retire(segments, exclusively=keep is not None or not table.ignores_repeats)
     work.add(table, rows if keep is None else rows.where(keep), already_folded=True)

@@ -12,6 +12,8 @@ from rowrelay.jobs.soft_delete import SoftDeleteReplica
 from rowrelay.operators.batches import BatchCounts
 from rowrelay.operators.changes import append_then_delete
 from rowrelay.operators.envelope import decode_changes
+from rowrelay.storage.store import Transaction
+from rowrelay.storage.upkeep import tidy
 from rowrelay.taxi import USERS
 from tests import plain
 from tests.comparing import records, tuples
@@ -131,6 +133,36 @@ def test_maintenance_keeps_rows_and_recent_deletes(replica):
     assert names(replica) == [(1, "new")]
 
 
+def test_long_maintenance_overlaps_the_merges_and_batches_of_a_stream(replica, spark, monkeypatch):
+    apply(replica, change(0, "c", 1, name="old"), change(1, "c", 2))
+    apply(replica, change(2, "d", 2))
+    stream, add = Replica(spark, replica.store.path, USERS), Transaction.add
+
+    def add_while_the_stream_goes_on(*arguments, **options):
+        monkeypatch.undo()
+        apply(stream, change(3, "u", 1, name="new"))
+        tidy(stream.store, [stream.rows], max_segments=1)
+        return add(*arguments, **options)
+
+    monkeypatch.setattr(Transaction, "add", add_while_the_stream_goes_on)
+    maintain(replica)
+    assert names(stream) == [(1, "new")]
+
+
+def test_batch_survives_an_edit_that_commits_first(replica, spark, monkeypatch):
+    apply(replica, change(0, "c", 1), change(1, "c", 2))
+    add = Transaction.add
+
+    def add_while_keys_are_deleted(*arguments, **options):
+        monkeypatch.undo()
+        edits.delete_keys(Replica(spark, replica.store.path, USERS), spark.range(3))
+        return add(*arguments, **options)
+
+    monkeypatch.setattr(Transaction, "add", add_while_keys_are_deleted)
+    apply(replica, change(2, "u", 2, name="new"))
+    assert names(replica) == [(2, "new")]
+
+
 def test_resync_touches_only_wrong_rows(replica, spark):
     apply(replica, *(change(key, "c", key, name="same") for key in (1, 2, 3)))
     source = frame(spark, [(1, "same"), (2, "Same", ""), (4, None)], USERS.columns)

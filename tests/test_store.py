@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowrelay.storage import folds
 from rowrelay.storage.scratch import scratch_folder, stage
-from rowrelay.storage.store import ConflictError, Segment, Store, Table
+from rowrelay.storage.store import ConflictError, Segment, Store, Table, Writes
 from rowrelay.storage.upkeep import compact, smallest_tier, tidy
 from tests.comparing import tuples
 from tests.making import frame
@@ -64,6 +64,15 @@ def test_compaction_runs_beside_a_writer_and_a_reader(store):
     assert len(store.snapshot().segments) == 2
 
 
+def test_two_merges_of_the_same_sums_conflict(store):
+    add(store, (1, 1))
+    add(store, (1, 2))
+    with pytest.raises(ConflictError), store.transaction(Writes.FILES_ONLY) as work:
+        work.overwrite(SUMS, work.read(SUMS))
+        compact(Store(store.spark, store.path), SUMS)
+    assert tuples(store.snapshot().read(SUMS)) == [(1, 3)]
+
+
 def test_only_own_superseded_segments_are_removed_and_only_after_the_grace_time(store, tmp_path):
     add(Store(store.spark, store.path), (1, 1))
     add(store, (1, 2))
