@@ -17,13 +17,11 @@ from rowrelay.jobs.publishing import publish_snapshot
 from rowrelay.jobs.replica import Replica
 from rowrelay.operators import message_log
 from rowrelay.operators.envelope import decode_changes, decode_headers
-from rowrelay.operators.frames import union_all
 from rowrelay.operators.progress import batch_progress, checkpoint_faults, health_report
 from rowrelay.operators.reconcile import status_counts
 from rowrelay.plans import catalogue
 from rowrelay.sources.checkpoint_logs import read_log_files, restart_offsets
 from rowrelay.sources.month_files import read_published_files
-from rowrelay.storage.scratch import cached
 from rowrelay.streaming.bursts import EditBursts
 from rowrelay.streaming.file_ingest import RideIngest
 from rowrelay.streaming.journal import ChangeJournal
@@ -31,6 +29,8 @@ from rowrelay.streaming.op_counts import HourlyOpCounts, InvalidRateAlerts
 from rowrelay.streaming.runner import follow_all
 from rowrelay.streaming.tombstones import DeleteTombstones
 from rowrelay.streaming.zone_revenue import ZoneRevenue
+from rowrelay.support.frames import union_all
+from rowrelay.support.scratch import cached
 
 VIEWS = {
     "op-counts": HourlyOpCounts,

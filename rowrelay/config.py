@@ -16,17 +16,18 @@ from rowrelay.datasets import Dataset, Field, sql_type
 from rowrelay.jobs.database_sync import DatabaseReplica
 from rowrelay.jobs.replica import Replica
 from rowrelay.jobs.source_tables import DatabaseSource, SourceTable, StoredSource
-from rowrelay.operators.frames import union_all
 from rowrelay.sources.database import Database
 from rowrelay.sources.messages import BrokerSource, FolderSource, MessageSource
 from rowrelay.storage.keyed import KeyedTable
 from rowrelay.storage.store import Store
+from rowrelay.support.frames import union_all
 
 _SOURCES = {"broker": BrokerSource, "folder": FolderSource}
 _SIDES = ("source", "target")
 _SPARK_DEFAULTS = {
     "spark.app.name": "rowrelay",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": False,
     # The JIT compiler skips longer methods, and a dataset with many fields can lead to one.
     "spark.sql.codegen.hugeMethodLimit": 8000,

@@ -17,8 +17,8 @@ from rowrelay.operators.progress import with_committed_offset
 from rowrelay.operators.rides import surplus_copies
 from rowrelay.sources.messages import MessageSource
 from rowrelay.storage.keyed import KeyedTable
-from rowrelay.storage.scratch import stage
 from rowrelay.storage.store import Snapshot
+from rowrelay.support.scratch import stage
 
 log = logging.getLogger(__name__)
 

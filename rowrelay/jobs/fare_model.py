@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import MINUTE
 from rowrelay.functions.values import finite
-from rowrelay.operators.frames import literal_rows
 from rowrelay.storage.store import Store, Table
+from rowrelay.support.frames import literal_rows
 from rowrelay.taxi import DROPOFF, PICKUP
 
 # Tariff codes have two digits; -1 stands for any other value. That bounds the model to 101 rows.

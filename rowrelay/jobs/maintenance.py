@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.operators.frames import union_all
 from rowrelay.storage.keyed import QUARANTINE, KeyedTable
-from rowrelay.storage.scratch import stage
 from rowrelay.storage.store import Snapshot, Table
 from rowrelay.storage.upkeep import GRACE_SECONDS, compact
+from rowrelay.support.frames import union_all
+from rowrelay.support.scratch import stage
 
 
 def maintain(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from rowrelay.functions.offset_bits import distinct_offsets, word_no
 from rowrelay.functions.values import totals
-from rowrelay.operators.envelope import POSITION
-from rowrelay.operators.frames import union_all
-from rowrelay.sources.messages import MESSAGE_COLUMNS, FolderSource
+from rowrelay.operators.envelope import MESSAGE_COLUMNS, POSITION
+from rowrelay.sources.messages import FolderSource
+from rowrelay.support.frames import union_all
 
 
 def included_topics(include_list: str, prefix: str) -> dict[str, str]:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from rowrelay.datasets import Dataset
 from rowrelay.operators.diff import rows_as_changes
-from rowrelay.operators.publish import DEFAULT_PARTITIONS, with_message, with_positions
+from rowrelay.operators.encoding import DEFAULT_PARTITIONS, with_message, with_positions
 from rowrelay.sources.messages import FolderSource, MessageSource, next_offsets
-from rowrelay.storage.files import Files
 from rowrelay.storage.keyed import KeyedTable
+from rowrelay.support.files import Files
 
 
 def publish(

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rowrelay.datasets import Dataset
-from rowrelay.operators.envelope import invalid
+from rowrelay.operators.envelope import MESSAGE_COLUMNS, invalid
 from rowrelay.operators.repair import REPAIRS, repair
-from rowrelay.sources.messages import MESSAGE_COLUMNS
 from rowrelay.storage import folds
 from rowrelay.storage.keyed import QUARANTINE
 from rowrelay.storage.store import Store, Table

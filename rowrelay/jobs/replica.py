@@ -11,9 +11,9 @@ from rowrelay.operators.batches import BatchCounts, condense, counting, decode_b
 from rowrelay.operators.envelope import each_once, invalid, on_topics, valid
 from rowrelay.sources.messages import Offsets, next_offsets
 from rowrelay.storage.keyed import QUARANTINE, RANK, KeyedTable
-from rowrelay.storage.scratch import cached, stage
 from rowrelay.storage.store import Transaction, Writes
 from rowrelay.storage.upkeep import tidy
+from rowrelay.support.scratch import cached, stage
 
 _MERGE_ACTION = (
     "CASE WHEN new IS NULL THEN IF(old IS NULL, 'ignored', 'deleted') WHEN old IS NULL THEN 'inserted' "

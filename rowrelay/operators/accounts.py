@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.operators.chains import connected_groups
-from rowrelay.operators.frames import shared
 from rowrelay.operators.skew import with_group_totals
+from rowrelay.support.frames import shared
 
 
 def linked_accounts(users: DataFrame, changes: DataFrame) -> DataFrame:

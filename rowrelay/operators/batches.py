@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowrelay.datasets import Dataset
-from rowrelay.operators.envelope import decode, log_position
-from rowrelay.sources.messages import MESSAGE_COLUMNS
+from rowrelay.operators.envelope import MESSAGE_COLUMNS, decode, log_position
 
 _RAW_BYTES = ("msg_key", "msg_value")
 _COUNTS = {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.operators.skew import fits_broadcast, lookup
-from rowrelay.storage.scratch import Staged, stage
+from rowrelay.support.scratch import Staged, stage
 
 _MAX_PASSES = 64
 _HOPS_PER_BROADCAST = 7

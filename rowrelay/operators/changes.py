@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import instant_of_millis
 from rowrelay.operators.envelope import POSITION, each_once, log_position
-from rowrelay.operators.frames import shared, union_all
 from rowrelay.operators.skew import with_group_totals
+from rowrelay.support.frames import shared, union_all
 
 
 def latest(changes: DataFrame, *columns: Column | str) -> DataFrame:

@@ -25,9 +25,18 @@ from rowrelay.datasets import Dataset, Field
 from rowrelay.functions import strict_json
 from rowrelay.functions.values import finite
 
+MESSAGE_COLUMNS = {
+    "msg_key": "binary",
+    "msg_value": "binary",
+    "topic": "string",
+    "msg_partition": "int",
+    "msg_offset": "bigint",
+    "msg_timestamp": "timestamp",
+    "timestamp_type": "int",
+}
+POSITION = ("msg_partition", "msg_offset")
 # Snapshot read, insert, update and delete.
 OPS = "rcud"
-POSITION = ("msg_partition", "msg_offset")
 
 _FAULTS = {
     "null_value": "msg_value IS NULL",

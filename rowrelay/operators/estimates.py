@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import DAY, date_of_day, floor_div, period_no
 from rowrelay.operators.envelope import each_once
-from rowrelay.operators.frames import shared
+from rowrelay.support.frames import shared
 
 # 2**15 registers give a standard error of about 0.6 %.
 _SKETCH_BITS = 15

@@ -12,8 +12,8 @@ from rowrelay.functions.clock import DAY, date_of_day, period_no
 from rowrelay.functions.values import fingerprint
 from rowrelay.operators.diff import as_changes
 from rowrelay.operators.envelope import POSITION, each_once, log_position
-from rowrelay.operators.frames import shared, unfused
 from rowrelay.operators.ordered import log_order, running_balance, with_preceding, with_previous
+from rowrelay.support.frames import shared, unfused
 
 _ROW_AFTER = "IF(op = 'd', NULL, after)"
 _AUDIT_SLOTS = {"number": "double", "time": "timestamp", "text": "string"}

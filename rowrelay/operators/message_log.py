@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from rowrelay.functions.clock import floor_div, period_no
 from rowrelay.functions.strict_json import utf8_text
 from rowrelay.operators.envelope import POSITION, each_once
-from rowrelay.operators.frames import shared
 from rowrelay.operators.ordered import log_order, with_preceding, with_previous
 from rowrelay.operators.skew import fits_broadcast, lookup
-from rowrelay.storage.scratch import stage
+from rowrelay.support.frames import shared
+from rowrelay.support.scratch import stage
 
 PARTITION = ("topic", "msg_partition")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.operators.frames import union_all
+from rowrelay.support.frames import union_all
 
 
 def column_profile(table: DataFrame) -> DataFrame:

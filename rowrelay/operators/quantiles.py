@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowrelay.operators.ordered import BLOCK_BITS
-from rowrelay.storage.scratch import stage
+from rowrelay.support.scratch import stage
 
 
 def exact_percentiles(rows: DataFrame, group: Sequence[str], value: str, **percents: int) -> DataFrame:

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from rowrelay.datasets import Dataset
 from rowrelay.functions.strict_json import members_of, object_of
-from rowrelay.operators.envelope import by_topic, decode_change_headers, key_id
-from rowrelay.operators.frames import shared
-from rowrelay.sources.messages import MESSAGE_COLUMNS
+from rowrelay.operators.envelope import MESSAGE_COLUMNS, by_topic, decode_change_headers, key_id
+from rowrelay.support.frames import shared
 
 REPAIRS = ("unwrapped", "unquoted", "id_from_key")
 

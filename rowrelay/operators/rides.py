@@ -1,4 +1,4 @@
-"""Checks on the rows of month files, which have no key, and on how they were loaded."""
+"""Checks on taxi rides: the month files, which have no key, how they were loaded, and their money."""
 
 from __future__ import annotations
 
@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowrelay.functions import month_files
-from rowrelay.functions.clock import utc_date, utc_month
-from rowrelay.functions.values import fingerprint, null_non_finite
-from rowrelay.operators.frames import literal_rows, union_all
+from rowrelay.functions.clock import month_label, utc_date, utc_month
+from rowrelay.functions.values import cents, fingerprint, null_non_finite, totals
 from rowrelay.operators.message_checks import is_too_long
 from rowrelay.operators.skew import with_group_totals
+from rowrelay.support.frames import literal_rows, union_all
 from rowrelay.taxi import PICKUP, RIDE_COLUMNS, RIDE_FIELDS
 
 
@@ -71,3 +71,22 @@ def surplus_copies(table: DataFrame, compared: Sequence[str], key: str = "id") -
     rows = table.select(F.col(key).alias("id"), F.struct(*compared).alias("content"))
     rows = with_group_totals(rows, ["content"], "id", kept_id=("min", "id"), copies=("sum", "1L"))
     return rows.where("copies > 1 AND id <> kept_id").select("id", "kept_id", "copies")
+
+
+def revenue_totals(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Trips and cents on both sides by pickup month and vendor, with subtotals per month and overall as ``all``."""
+    measures = ("source_rows", "target_rows", "source_cents", "target_cents")
+    details = union_all(
+        trips.groupBy(utc_month(PICKUP).alias("month"), "vendorid").agg(
+            F.count("*").alias(f"{side}_rows"), F.sum(cents("total_amount")).alias(f"{side}_cents")
+        )
+        for side, trips in (("source", source), ("target", target))
+    ).select(F.coalesce(month_label("month"), F.lit("unknown")).alias("month"), "vendorid", *measures)
+    levels = "stack(3, month, coalesce(string(vendorid), 'unknown'), month, 'all', 'all', 'all') AS (ym, vendor)"
+    overall_even_if_empty = source.sparkSession.sql("SELECT 'all' AS ym, 'all' AS vendor")
+    return (
+        union_all([details.selectExpr(levels, *measures), overall_even_if_empty])
+        .groupBy("ym", "vendor")
+        .agg(*totals(*measures))
+        .withColumn("gap_cents", F.col("source_cents") - F.col("target_cents"))
+    )

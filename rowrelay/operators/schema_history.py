@@ -17,9 +17,9 @@ from rowrelay.functions.ddl import EDITS_TYPE, table_changes
 from rowrelay.functions.strict_json import parse_object, utf8_text
 from rowrelay.operators.chains import follow_chains
 from rowrelay.operators.envelope import POSITION
-from rowrelay.operators.frames import literal_rows, union_all
 from rowrelay.operators.ordered import log_order, with_following, with_preceding
-from rowrelay.storage.scratch import stage
+from rowrelay.support.frames import literal_rows, union_all
+from rowrelay.support.scratch import stage
 
 # Source column types by the Spark type that replicas store them as. All others are replicated as text.
 _REPLICA_TYPES = {

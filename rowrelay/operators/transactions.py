@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from rowrelay.operators.chains import follow_chains
 from rowrelay.operators.envelope import each_once
-from rowrelay.operators.frames import shared
 from rowrelay.operators.ordered import BLOCK_BITS, Ordering, number_order, with_following, with_rank
 from rowrelay.operators.progress import with_applied_time
-from rowrelay.storage.scratch import stage
+from rowrelay.support.frames import shared
+from rowrelay.support.scratch import stage
 
 
 def transaction_summary(changes: DataFrame) -> DataFrame:

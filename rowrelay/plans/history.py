@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from rowrelay.jobs import edits
 from rowrelay.operators import accounts, changes, history, transactions
 from rowrelay.operators.diff import flat_image
-from rowrelay.operators.frames import union_all
+from rowrelay.plans.tables import Tables
 from rowrelay.plans.workspace import new_table
-from rowrelay.sources.tables import Tables
-from rowrelay.storage.scratch import stage
+from rowrelay.support.frames import union_all
+from rowrelay.support.scratch import stage
 from rowrelay.taxi import DATASETS, TRIPS, USERS
 
 WEEK_START = datetime(2024, 7, 8, tzinfo=UTC)

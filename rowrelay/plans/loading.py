@@ -11,12 +11,12 @@ from rowrelay.jobs import edits, fare_model, loading
 from rowrelay.jobs.landing import LandingFolder
 from rowrelay.jobs.route import files_to_replica
 from rowrelay.operators import rides
-from rowrelay.operators.frames import literal_rows
+from rowrelay.plans.tables import Tables
 from rowrelay.plans.workspace import LOAD_TIME, new_table
 from rowrelay.sources.messages import FolderSource
-from rowrelay.sources.tables import Tables
-from rowrelay.storage.scratch import scratch_folder
 from rowrelay.storage.store import Store
+from rowrelay.support.frames import literal_rows
+from rowrelay.support.scratch import scratch_folder
 from rowrelay.taxi import RIDE_COLUMNS, TRIPS, USERS
 
 # Colour, first month, last month and whether to force.

@@ -9,15 +9,15 @@ from rowrelay.functions.clock import instant_of_millis
 from rowrelay.jobs import message_folders, publishing, quarantine
 from rowrelay.operators import changes, diff, envelope, message_checks, message_log
 from rowrelay.operators.envelope import POSITION
-from rowrelay.operators.frames import union_all
 from rowrelay.operators.repair import REPAIRS
 from rowrelay.operators.schema_history import schema_history
+from rowrelay.plans.tables import Tables
 from rowrelay.plans.workspace import LOAD_TIME
 from rowrelay.sources.messages import FolderSource, spread
-from rowrelay.sources.tables import Tables
 from rowrelay.storage.keyed import QUARANTINE
-from rowrelay.storage.scratch import scratch_folder, stage
 from rowrelay.storage.store import Store
+from rowrelay.support.frames import union_all
+from rowrelay.support.scratch import scratch_folder, stage
 from rowrelay.taxi import DATASETS, TRIPS, USERS
 
 

@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from rowrelay.operators import envelope, estimates, message_log, progress, transactions
+from rowrelay.plans.tables import Tables
 from rowrelay.sources.messages import spread
-from rowrelay.sources.tables import Tables
 from rowrelay.taxi import DATASETS
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowrelay.jobs import edits
 from rowrelay.operators import reconcile
-from rowrelay.operators.frames import union_all
 from rowrelay.operators.profiles import column_profile
+from rowrelay.plans.tables import Tables
 from rowrelay.plans.workspace import new_table
-from rowrelay.sources.tables import Tables
+from rowrelay.support.frames import union_all
 from rowrelay.taxi import DATASETS, TRIPS, USERS
 
 

@@ -13,14 +13,14 @@ from rowrelay.jobs.maintenance import maintain
 from rowrelay.jobs.replica import Replica
 from rowrelay.jobs.soft_delete import SoftDeleteReplica
 from rowrelay.operators import changes
-from rowrelay.operators.frames import union_all
 from rowrelay.operators.profiles import column_profile
+from rowrelay.plans.tables import Tables
 from rowrelay.plans.workspace import new_table, stream_into
 from rowrelay.sources.checkpoint_logs import restart_offsets
 from rowrelay.sources.messages import spread
-from rowrelay.sources.tables import Tables
-from rowrelay.storage.scratch import scratch_folder
 from rowrelay.streaming.runner import follow_all
+from rowrelay.support.frames import union_all
+from rowrelay.support.scratch import scratch_folder
 from rowrelay.taxi import DATASETS, TRIPS, USERS
 
 ZONE_FEE_SINCE = datetime(2024, 7, 23, tzinfo=UTC)

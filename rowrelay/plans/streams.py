@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowrelay.plans.tables import Tables
 from rowrelay.plans.workspace import stream_into
-from rowrelay.sources.tables import Tables
-from rowrelay.storage.scratch import scratch_folder
 from rowrelay.streaming.bursts import EditBursts
 from rowrelay.streaming.file_ingest import RideIngest
 from rowrelay.streaming.journal import ChangeJournal
@@ -14,6 +13,7 @@ from rowrelay.streaming.op_counts import HourlyOpCounts, InvalidRateAlerts
 from rowrelay.streaming.tombstones import DeleteTombstones
 from rowrelay.streaming.view import View
 from rowrelay.streaming.zone_revenue import ZoneRevenue
+from rowrelay.support.scratch import scratch_folder
 from rowrelay.taxi import DATASETS, TRIPS
 
 

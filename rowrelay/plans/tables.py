@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowrelay.datasets import Dataset, declared_datasets, schema_text
 from rowrelay.operators import envelope
-from rowrelay.sources.checkpoint_logs import LOG_FILE_COLUMNS, committed_positions
+from rowrelay.operators.checkpoints import committed_positions
+from rowrelay.sources.checkpoint_logs import LOG_FILE_COLUMNS
 from rowrelay.sources.messages import FolderSource, spread
 from rowrelay.taxi import DATASETS, FILE_COLUMNS
 

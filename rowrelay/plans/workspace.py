@@ -6,10 +6,10 @@ from datetime import UTC, datetime
 
 from rowrelay.datasets import Dataset
 from rowrelay.jobs.replica import Replica
+from rowrelay.plans.tables import Tables
 from rowrelay.sources.messages import Offsets
-from rowrelay.sources.tables import Tables
-from rowrelay.storage.scratch import scratch_folder
 from rowrelay.streaming.runner import Consumer, catch_up
+from rowrelay.support.scratch import scratch_folder
 
 LOAD_TIME = datetime(2024, 8, 1, tzinfo=UTC)
 

@@ -1,8 +1,4 @@
-"""The offset and commit logs of Structured Streaming checkpoints, read as data.
-
-A batch is *planned* once its offsets file is whole, and *committed* once its commits file is too. Damaged,
-temporary and other files are tolerated, since the logs are read most often after something went wrong.
-"""
+"""Reading the checkpoint folders of Structured Streaming."""
 
 from __future__ import annotations
 
@@ -11,14 +7,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowrelay.functions.strict_json import parse_object
-from rowrelay.operators.frames import literal_rows, no_rows
-from rowrelay.storage.files import Files
+from rowrelay.operators.checkpoints import committed_positions, logged_batches
+from rowrelay.support.files import Files
+from rowrelay.support.frames import literal_rows, no_rows
 
 LOG_FILE_COLUMNS = {"file_path": "string", "file_text": "string", "modified_at": "timestamp"}
-BATCH = ("stream_name", "batch_id")
-
-_LOG_PATH = r"^([^/]+)/(offsets|commits)/(0|[1-9][0-9]*)\z"
 
 
 def read_log_files(spark: SparkSession, checkpoints: str) -> DataFrame:
@@ -37,96 +30,6 @@ def read_log_files(spark: SparkSession, checkpoints: str) -> DataFrame:
     return literal_rows(spark, paths, {"file_path": "string"}).join(filled, "file_path", "left").fillna("")
 
 
-def logged_batches(files: DataFrame) -> DataFrame:
-    """One row per batch that has an offsets or a commits file.
-
-    ``started_ms`` and ``ends`` are set if it is planned, ``committed_at`` if it is committed. ``ends`` lists
-    ``(topic, part, end_offset)``, where the end is the first offset not yet read.
-    """
-    start = f"{parse_object('lines[1]', 'struct<batchTimestampMs bigint>')}.batchTimestampMs"
-    ends = (
-        f"flatten(transform(map_entries({parse_object('lines[2]', 'map<string,map<string,bigint>>')}), t -> "
-        "transform(map_entries(t.value), p -> named_struct('topic', t.key, 'part', p.key, 'end_offset', p.value))))"
-    )
-    entries = (
-        files.where(F.col("file_path").rlike(_LOG_PATH))
-        .select(F.split("file_path", "/").alias("path"), F.split("file_text", "\n").alias("lines"), "modified_at")
-        .selectExpr(
-            "path[0] AS stream_name",
-            "try_cast(get(path, 2) AS BIGINT) AS batch_id",
-            "path[1] = 'offsets' AS is_offsets",
-            "IF(path[1] = 'commits' AND lines[0] = 'v1', modified_at, NULL) AS commit_time",
-            "IF(path[1] = 'offsets' AND lines[0] = 'v1' AND size(lines) = 3, "
-            f"named_struct('started_ms', {start}, 'ends', {ends}), NULL) AS plan",
-        )
-        .where("batch_id IS NOT NULL")
-    )
-    batches = entries.groupBy(*BATCH).agg(
-        F.expr("bool_or(is_offsets) AS has_offsets"),
-        F.expr("bool_or(NOT is_offsets) AS has_commit"),
-        F.expr("max(commit_time) AS commit_time"),
-        F.expr("max(plan) AS plan"),
-    )
-    planned = "plan.started_ms IS NOT NULL AND forall(plan.ends, e -> e.end_offset IS NOT NULL)"
-    return batches.selectExpr(
-        *BATCH,
-        "has_offsets",
-        "has_commit",
-        f"IF({planned}, plan.started_ms, NULL) AS started_ms",
-        f"IF({planned}, plan.ends, NULL) AS ends",
-        f"IF({planned}, commit_time, NULL) AS committed_at",
-    )
-
-
-def planned_batches(files: DataFrame) -> DataFrame:
-    """Planned batches, each set against the batch before it.
-
-    ``spans`` lists the offsets a batch read as ``(topic, msg_partition, start_offset, end_offset)``. It,
-    ``records`` and ``gap_ms`` are null unless the batch before is planned too.
-    """
-    planned = logged_batches(files).where("started_ms IS NOT NULL")
-    both_roles = planned.selectExpr(
-        "stream_name",
-        "struct(started_ms, ends, committed_at) AS batch",
-        "posexplode(array(batch_id, try_add(batch_id, 1))) AS (is_before, batch_id)",
-    )
-    pairs = both_roles.groupBy(*BATCH).agg(
-        F.expr("max(IF(is_before = 0, batch, NULL)) AS own"), F.expr("max(IF(is_before = 1, batch, NULL)) AS before")
-    )
-    start = "coalesce(get(filter(before.ends, b -> b.topic = e.topic AND b.part = e.part), 0).end_offset, 0)"
-    span = (
-        "named_struct('topic', e.topic, 'msg_partition', try_cast(e.part AS INT), "
-        f"'start_offset', {start}, 'end_offset', e.end_offset)"
-    )
-    return (
-        pairs.where("own IS NOT NULL")
-        .selectExpr(
-            *BATCH,
-            "own.started_ms",
-            "own.started_ms - before.started_ms AS gap_ms",
-            "unix_millis(own.committed_at) - own.started_ms AS duration_ms",
-            f"IF(before IS NOT NULL, transform(own.ends, e -> {span}), NULL) AS spans",
-        )
-        .withColumn("records", F.expr("aggregate(spans, 0L, (total, s) -> total + s.end_offset - s.start_offset)"))
-    )
-
-
-def committed_ends(files: DataFrame) -> DataFrame:
-    """``topic, msg_partition, end_offset, committed_at`` for every partition of every committed batch."""
-    return (
-        logged_batches(files)
-        .where("committed_at IS NOT NULL")
-        .selectExpr("inline(ends)", "committed_at")
-        .selectExpr("topic", "try_cast(part AS INT) AS msg_partition", "end_offset", "committed_at")
-        .where("msg_partition IS NOT NULL")
-    )
-
-
-def committed_positions(files: DataFrame) -> DataFrame:
-    """``topic, msg_partition, committed_offset``: where a restart must continue. Absent partitions start at 0."""
-    return committed_ends(files).groupBy("topic", "msg_partition").agg(F.max("end_offset").alias("committed_offset"))
-
-
 def committed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The ``file_name`` of every input file that a stream over a folder has read in a committed batch."""
     last = logged_batches(read_log_files(spark, checkpoint)).where("has_commit").agg(F.max("batch_id")).first()[0]

@@ -10,19 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.datasets import schema_text
-from rowrelay.operators.frames import literal_rows
+from rowrelay.operators import checkpoints
+from rowrelay.operators.envelope import MESSAGE_COLUMNS
 from rowrelay.sources import checkpoint_logs
 from rowrelay.sources.parquet import DEFAULT_BATCH_BYTES, stream_parquet
+from rowrelay.support.frames import literal_rows
 
-MESSAGE_COLUMNS = {
-    "msg_key": "binary",
-    "msg_value": "binary",
-    "topic": "string",
-    "msg_partition": "int",
-    "msg_offset": "bigint",
-    "msg_timestamp": "timestamp",
-    "timestamp_type": "int",
-}
 _BROKER_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 Offsets = Mapping[str, Mapping[int, int]]
@@ -96,7 +89,7 @@ class BrokerSource:
     def committed_positions(self, spark: SparkSession, topics: Sequence[str], checkpoint: str) -> DataFrame:
         """``topic, msg_partition, committed_offset`` of the stream with that checkpoint."""
         logs = checkpoint_logs.read_log_files(spark, checkpoint)
-        return checkpoint_logs.committed_positions(logs).where(F.col("topic").isin(*topics))
+        return checkpoints.committed_positions(logs).where(F.col("topic").isin(*topics))
 
     def read_options(self, topics: Sequence[str] | None) -> dict[str, str]:
         options = self._connection()

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rowrelay.functions import month_files
-from rowrelay.operators.frames import no_rows, union_all
-from rowrelay.storage.files import Files
+from rowrelay.support.files import Files
+from rowrelay.support.frames import no_rows, union_all
 from rowrelay.taxi import FILE_COLUMNS, RIDE_COLUMNS
 
 # The green fleet's files have other names for the two times.

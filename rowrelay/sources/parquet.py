@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowrelay.datasets import schema_text
-from rowrelay.storage.files import Files
+from rowrelay.support.files import Files
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
 

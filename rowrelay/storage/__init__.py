@@ -1 +1 @@
-"""Parquet tables that change wholly or not at all, and scratch space on the shared file system."""
+"""Parquet tables that change wholly or not at all."""

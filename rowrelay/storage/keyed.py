@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.datasets import Dataset
+from rowrelay.operators.envelope import MESSAGE_COLUMNS
 from rowrelay.operators.skew import fits_broadcast
-from rowrelay.sources.messages import MESSAGE_COLUMNS
 from rowrelay.storage import folds
 from rowrelay.storage.store import Snapshot, Store, Table, Transaction, Writes
 

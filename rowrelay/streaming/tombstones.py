@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import MINUTE, floor_div
 from rowrelay.operators.envelope import POSITION, decode_headers, each_once, may_have_op
-from rowrelay.operators.frames import union_all
 from rowrelay.operators.ordered import log_order, with_following
 from rowrelay.operators.skew import fits_broadcast, lookup
 from rowrelay.storage import folds
-from rowrelay.storage.scratch import cached
 from rowrelay.storage.store import Table, Transaction
 from rowrelay.streaming.view import Batch, View, hour_no
+from rowrelay.support.frames import union_all
+from rowrelay.support.scratch import cached
 
 TOLERANCE = 10 * MINUTE
 

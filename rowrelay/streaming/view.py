@@ -18,9 +18,9 @@ from rowrelay.datasets import Dataset
 from rowrelay.functions.clock import HOUR, period_no
 from rowrelay.functions.offset_bits import own_bit, word_no
 from rowrelay.storage import folds
-from rowrelay.storage.scratch import cached
 from rowrelay.storage.store import Store, Table, Transaction
 from rowrelay.storage.upkeep import tidy
+from rowrelay.support.scratch import cached
 
 # One bit per message. A repeat has the same send time, so only the hours of a batch need to be looked at.
 SEEN = Table(

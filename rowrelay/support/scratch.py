@@ -10,7 +10,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowrelay.storage.files import Files
+from rowrelay.support.files import Files
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _FIT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from rowrelay.datasets import Dataset, sql_type
-from rowrelay.sources.messages import MESSAGE_COLUMNS
+from rowrelay.operators.envelope import MESSAGE_COLUMNS
 from rowrelay.taxi import DROPOFF, PICKUP, USERS
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)

@@ -15,9 +15,9 @@ from random import Random
 import pyarrow.parquet as pq
 
 from rowrelay.datasets import Dataset, Field
+from rowrelay.operators.envelope import MESSAGE_COLUMNS
+from rowrelay.plans.tables import DECLARATION_COLUMNS
 from rowrelay.sources.checkpoint_logs import LOG_FILE_COLUMNS
-from rowrelay.sources.messages import MESSAGE_COLUMNS
-from rowrelay.sources.tables import DECLARATION_COLUMNS
 from rowrelay.taxi import DATASETS, FILE_COLUMNS, RIDE_COLUMNS, TRIPS, USERS
 from tests.making import START, TYPE_NAMES, arrow, message, millis
 

@@ -11,7 +11,7 @@ import pytest
 from rowrelay.jobs import fare_model
 from rowrelay.operators import estimates, reconcile
 from rowrelay.plans import loading, monitoring, reconciliation
-from rowrelay.sources.tables import Tables
+from rowrelay.plans.tables import Tables
 from rowrelay.storage.store import Store
 from rowrelay.taxi import DATASETS, DROPOFF, FILE_COLUMNS, PICKUP, TRIPS
 from tests import plain

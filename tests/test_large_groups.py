@@ -12,7 +12,7 @@ from rowrelay.operators.accounts import linked_accounts
 from rowrelay.operators.chains import connected_groups, follow_chains
 from rowrelay.operators.changes import latest
 from rowrelay.operators.quantiles import exact_percentiles
-from rowrelay.sources.tables import Tables
+from rowrelay.plans.tables import Tables
 from rowrelay.taxi import USERS
 from tests import plain
 from tests.comparing import assert_same_rows, tuples

@@ -15,9 +15,9 @@ from rowrelay.jobs.replica import Replica
 from rowrelay.jobs.route import files_to_replica
 from rowrelay.operators.diff import snapshot_diff
 from rowrelay.plans.messages import snapshot_as_messages
+from rowrelay.plans.tables import Tables
 from rowrelay.sources.messages import FolderSource
 from rowrelay.sources.month_files import read_published_files
-from rowrelay.sources.tables import Tables
 from rowrelay.storage.keyed import KeyedTable
 from rowrelay.taxi import DATASETS, FILE_COLUMNS, PICKUP, TRIPS, USERS
 from tests import plain

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from rowrelay.operators.history import version_history
 from rowrelay.plans import catalogue
-from rowrelay.sources.tables import Tables
+from rowrelay.plans.tables import Tables
 from rowrelay.taxi import USERS
 
 

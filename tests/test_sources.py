@@ -8,9 +8,9 @@ import pytest
 from rowrelay.config import load_config, parse_config
 from rowrelay.datasets import Dataset, Field, declared_datasets, sql_type
 from rowrelay.operators import progress
+from rowrelay.plans.tables import DECLARATION_COLUMNS, Tables
 from rowrelay.sources.checkpoint_logs import read_log_files, restart_offsets
 from rowrelay.sources.messages import BrokerSource
-from rowrelay.sources.tables import DECLARATION_COLUMNS, Tables
 from rowrelay.taxi import DATASETS
 from tests.comparing import tuples
 from tests.making import frame

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowrelay.storage import folds
-from rowrelay.storage.scratch import scratch_folder, stage
 from rowrelay.storage.store import ConflictError, Segment, Store, Table, Writes
 from rowrelay.storage.upkeep import compact, smallest_tier, tidy
+from rowrelay.support.scratch import scratch_folder, stage
 from tests.comparing import tuples
 from tests.making import frame
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from rowrelay.jobs.landing import LandingFolder
 from rowrelay.jobs.replica import Replica
 from rowrelay.operators.batches import BatchCounts
-from rowrelay.storage.scratch import stage
+from rowrelay.support.scratch import stage
 from rowrelay.taxi import FILE_COLUMNS, USERS
 from tests.comparing import tuples
 from tests.making import change, frame, message, ride
