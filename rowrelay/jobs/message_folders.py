@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.functions.offset_bits import distinct_offsets, word_no
+from rowrelay.functions.bitmaps import distinct_offsets, word_no
 from rowrelay.functions.values import totals
 from rowrelay.operators.envelope import MESSAGE_COLUMNS, POSITION
+from rowrelay.operators.sieve import sift_repeats
 from rowrelay.sources.messages import FolderSource
 from rowrelay.support.frames import union_all
 
@@ -26,7 +27,9 @@ def split_by_table(messages: DataFrame, tables: dict[str, str], folder: str) ->
     Returns one row per topic of the log, listed or not, that counts what came in and what the folder holds.
     """
     table = F.create_map(*(F.lit(text) for pair in tables.items() for text in pair))[F.col("topic")].cast("string")
-    routed = messages.where(F.col("topic").isin(*tables)).select(*MESSAGE_COLUMNS).distinct()
+    listed = messages.where(F.col("topic").isin(*tables)).select(*MESSAGE_COLUMNS)
+    maybe_repeated, single = sift_repeats(listed, ["topic", *POSITION])
+    routed = single.unionByName(maybe_repeated.distinct())
     routed.withColumn("included_table", table).write.partitionBy("included_table").parquet(folder)
 
     held = FolderSource(folder).read(messages.sparkSession)

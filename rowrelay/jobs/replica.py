@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowrelay.operators.batches import BatchCounts, condense, counting, decode_batch
 from rowrelay.operators.envelope import each_once, invalid, on_topics, valid
+from rowrelay.operators.sieve import sift_keys
 from rowrelay.sources.messages import Offsets, next_offsets
 from rowrelay.storage.keyed import QUARANTINE, RANK, KeyedTable
 from rowrelay.storage.store import Transaction, Writes
@@ -87,5 +88,7 @@ class Replica(KeyedTable):
             row = F.when(F.expr("_deleted IS NOT TRUE"), F.struct(*self.dataset.columns))
             return rows.select(F.col(self.key).alias("id"), row.alias(name), F.struct(*RANK).alias(f"{name}_rank"))
 
-        both = packed(self.rows_of_changes(last_changes), "sent").join(packed(self.ranked(work), "old"), "id", "left")
+        sent = self.rows_of_changes(last_changes)
+        stored = self.rows.folded(sift_keys(work.scan(self.rows), sent, self.key).candidates)
+        both = packed(sent, "sent").join(packed(stored, "old"), "id", "left")
         return both.selectExpr("id", "old", "IF(old_rank > sent_rank, old, sent) AS new")

@@ -11,6 +11,7 @@ from rowrelay.functions import month_files
 from rowrelay.functions.clock import month_label, utc_date, utc_month
 from rowrelay.functions.values import cents, fingerprint, null_non_finite, totals
 from rowrelay.operators.message_checks import is_too_long
+from rowrelay.operators.sieve import sift_repeats
 from rowrelay.operators.skew import with_group_totals
 from rowrelay.support.frames import literal_rows, union_all
 from rowrelay.taxi import PICKUP, RIDE_COLUMNS, RIDE_FIELDS
@@ -66,9 +67,9 @@ def load_audit(files: DataFrame, trips: DataFrame) -> DataFrame:
 def surplus_copies(table: DataFrame, compared: Sequence[str], key: str = "id") -> DataFrame:
     """``id, kept_id, copies`` for every row that equals a row with a lower key in all compared columns.
 
-    Rows get deleted on the strength of this, so it compares the values themselves and not a digest.
+    Rows get deleted on the strength of this, so hashes only narrow the search and the values themselves decide.
     """
-    rows = table.select(F.col(key).alias("id"), F.struct(*compared).alias("content"))
+    rows = sift_repeats(table, compared).candidates.select(F.col(key).alias("id"), F.struct(*compared).alias("content"))
     rows = with_group_totals(rows, ["content"], "id", kept_id=("min", "id"), copies=("sum", "1L"))
     return rows.where("copies > 1 AND id <> kept_id").select("id", "kept_id", "copies")
 

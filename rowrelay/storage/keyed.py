@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rowrelay.datasets import Dataset
 from rowrelay.operators.envelope import MESSAGE_COLUMNS
-from rowrelay.operators.skew import fits_broadcast
+from rowrelay.operators.sieve import sift_keys
 from rowrelay.storage import folds
 from rowrelay.storage.store import Snapshot, Store, Table, Transaction, Writes
 
@@ -32,7 +32,6 @@ QUARANTINE = Table(
 )
 
 RANK = ("_partition", "_offset", "_revision")
-_KEY_ROW_BYTES = 16
 _BOOKKEEPING = {
     "_partition": "int",
     "_offset": "bigint",
@@ -85,10 +84,7 @@ class KeyedTable:
             return at.read(self.rows)
         base, recent = at.scan(self.rows, segments[:1]), at.scan(self.rows, segments[1:])
         in_range = F.col(self.key).between(min(s.low for s in segments[1:]), max(s.high for s in segments[1:]))
-        untouched, contested = base.where(~in_range), base.where(in_range)
-        if fits_broadcast(self.store.spark, recent_rows, _KEY_ROW_BYTES):
-            keys = F.broadcast(recent.select(self.key))
-            untouched, contested = base.join(keys, self.key, "left_anti"), contested.join(keys, self.key, "left_semi")
+        contested, untouched = sift_keys(base, recent, self.key, in_range)
         return untouched.unionByName(self.rows.folded(contested.unionByName(recent)))
 
     def start_from(self, parquet_path: str) -> KeyedTable:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.datasets import Dataset
+from rowrelay.functions.bitmaps import own_bit, word_no
 from rowrelay.functions.clock import HOUR, period_no
-from rowrelay.functions.offset_bits import own_bit, word_no
 from rowrelay.storage import folds
 from rowrelay.storage.store import Store, Table, Transaction
 from rowrelay.storage.upkeep import tidy

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowrelay.functions.clock import month_label, utc_month
 from rowrelay.functions.values import cents
 from rowrelay.operators.envelope import POSITION, decode_changes
+from rowrelay.operators.sieve import sift_keys
 from rowrelay.storage import folds
 from rowrelay.storage.store import Table, Transaction
 from rowrelay.streaming.view import Batch, View
@@ -64,7 +65,7 @@ class ZoneRevenue(View):
         def packed(rows: DataFrame, name: str) -> DataFrame:
             return rows.select("id", F.struct(*POSITION).alias(f"{name}_at"), F.struct(*_GROUP, *_MEASURES).alias(name))
 
-        stored = _SHARES.folded(work.scan_range(_SHARES, batch.low, batch.high).join(batch.rows, "id", "left_semi"))
+        stored = _SHARES.folded(sift_keys(work.scan_range(_SHARES, batch.low, batch.high), batch.rows, "id").candidates)
         both = packed(batch.rows, "new").join(packed(stored, "old"), "id", "left")
         moves = both.where("old IS NULL OR new_at > old_at")
         signed = moves.selectExpr("stack(2, 1, new, -1, old) AS (sign, share)").where("share IS NOT NULL")

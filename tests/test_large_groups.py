@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rowrelay.operators import ordered, skew
+from rowrelay.operators import ordered, sieve, skew
 from rowrelay.operators.accounts import linked_accounts
 from rowrelay.operators.chains import connected_groups, follow_chains
 from rowrelay.operators.changes import latest
@@ -103,6 +103,16 @@ def test_one_key_is_spread_over_the_tasks(spark, set_conf, operator):
     assert max(task[1] for task in tasks) < size / 3
 
 
+@pytest.mark.parametrize(("threshold", "most"), [("10m", 5), ("48", 80), ("-1", 2000)], ids=["wide", "tiny", "off"])
+def test_sieve_keeps_every_row_and_misses_no_wanted_key(spark, set_conf, threshold, most):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
+    keys, wanted = [-(2**63), *range(-999, 999), 2**63 - 1], [-(2**63), -64, -1, 63, 63, 2**63 - 1]
+    frames = (frame(spark, zip(numbers), {"id": "bigint"}) for numbers in (keys, wanted))
+    candidates, rest = ([key for [key] in tuples(part)] for part in sieve.sift_keys(*frames, "id"))
+    assert sorted(candidates + rest) == keys
+    assert set(wanted) <= set(candidates) and len(candidates) <= most
+
+
 def test_exact_percentiles(spark):
     random = Random(4)
     groups = {

@@ -83,10 +83,12 @@ def test_small_batch_makes_one_file_however_many_shuffle_partitions_there_are(re
     assert len(list(tmp_path.rglob("*.parquet"))) == 1
 
 
-def test_few_changes_over_a_large_base(replica, tmp_path, either_join):
-    replica.start_from(add_file(tmp_path / "start", [(key, "start") for key in range(50)], USERS.columns))
+@pytest.mark.parametrize("threshold", ["10m", "24", "-1"], ids=["exact-sieve", "crowded-sieve", "no-sieve"])
+def test_few_changes_over_a_large_base(replica, tmp_path, set_conf, threshold):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
+    replica.start_from(add_file(tmp_path / "start", [(key, "start") for key in range(200)], USERS.columns))
     apply(replica, change(0, "u", 20, name="new"), change(1, "d", 25), change(0, "u", 20, partition=1, name="newer"))
-    assert names(replica) == [(key, "newer" if key == 20 else "start") for key in range(50) if key != 25]
+    assert names(replica) == [(key, "newer" if key == 20 else "start") for key in range(200) if key != 25]
 
 
 def test_direct_edit_beats_a_replay_and_yields_to_the_next_change(replica, spark):
