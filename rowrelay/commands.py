@@ -147,8 +147,9 @@ def progress(spark: SparkSession, config: Config) -> None:
 
 
 def resync(spark: SparkSession, config: Config, dataset: str) -> None:
-    """Repair the wrong rows of a stored replica from its source."""
-    repairs = edits.resync(config.stored_replica(spark, dataset), config.source(spark, dataset).read())
+    """Repair the wrong rows of a replica from its source."""
+    replica, source = config.replica(spark, dataset), config.source(spark, dataset).read()
+    repairs = replica.resync(source) if isinstance(replica, DatabaseReplica) else edits.resync(replica, source)
     repairs.groupBy("action").count().show()
 
 

@@ -9,15 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.datasets import Dataset, schema_text
-from rowrelay.storage.store import Store, Table
+from rowrelay.operators.envelope import decode_changes
+from rowrelay.storage.store import Store, Table, Writes
+from rowrelay.storage.upkeep import tidy
 
 _POSITION_TYPE = "struct<msg_partition int, msg_offset bigint>"
 
 
 class SoftDeleteReplica:
+    """Per key it keeps the last write and the last change apart, since a delete may arrive before the row it ends."""
+
     def __init__(self, spark: SparkSession, path: str, dataset: Dataset):
         self.store = Store(spark, path)
         self.dataset = dataset
+        self.topics = [dataset.topic]
         columns = {
             "id": "bigint",
             "row": f"struct<{schema_text(dataset.columns)}>",
@@ -26,16 +31,16 @@ class SoftDeleteReplica:
             "deleted_at": "timestamp",
             "newest_at": "timestamp",
         }
-        self.rows = Table("rows", columns, key=("id",), fold=_last_write_and_last_change)
+        self.rows = Table("rows", columns, key=("id",), fold=_last_write_and_last_change, ignores_repeats=True)
 
     def read(self) -> DataFrame:
         values = [f"row.`{field.column}`" for field in self.dataset.value_fields]
         marks = ("deleted_at IS NOT NULL AS is_deleted", "deleted_at")
         return self.store.snapshot().read(self.rows).selectExpr(f"id AS `{self.dataset.key}`", *values, *marks)
 
-    def add_changes(self, changes: DataFrame) -> None:
-        """Apply valid changes, in any order and any number of times."""
-        rows = changes.selectExpr(
+    def apply(self, messages: DataFrame) -> dict[str, int]:
+        """Apply the valid changes among the messages, in any order and any number of times."""
+        rows = decode_changes(messages, self.dataset).selectExpr(
             "id",
             "after AS row",
             "IF(op = 'd', NULL, struct(msg_partition, msg_offset)) AS written_by",
@@ -43,8 +48,10 @@ class SoftDeleteReplica:
             "IF(op = 'd', msg_timestamp, NULL) AS deleted_at",
             "msg_timestamp AS newest_at",
         )
-        with self.store.transaction() as work:
-            work.add(self.rows, rows)
+        with self.store.transaction(Writes.BLIND) as work:
+            keys = work.add(self.rows, rows)
+        tidy(self.store, [self.rows])
+        return {"keys": keys}
 
     def purge(self, retention: timedelta) -> None:
         """Forget rows deleted longer than the retention before the newest change.

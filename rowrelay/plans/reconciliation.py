@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowrelay.jobs import edits
-from rowrelay.operators import reconcile
+from rowrelay.operators import reconcile, rides
 from rowrelay.operators.profiles import column_profile
 from rowrelay.plans.tables import Tables
 from rowrelay.plans.workspace import new_table
@@ -54,7 +54,7 @@ def explain_user_divergence(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Trip counts and money in the source and the replica, by month and vendor with subtotals."""
     tables = Tables(spark, folder)
-    return reconcile.revenue_totals(tables.source(TRIPS), tables.target(TRIPS))
+    return rides.revenue_totals(tables.source(TRIPS), tables.target(TRIPS))
 
 
 def column_profiles(spark: SparkSession, folder: str) -> DataFrame:

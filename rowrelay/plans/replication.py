@@ -102,7 +102,7 @@ def evolve_trip_schema(spark: SparkSession, folder: str, added_at: datetime = ZO
 def soft_delete_users(spark: SparkSession, folder: str, retention: timedelta = timedelta(days=7)) -> DataFrame:
     """A users replica in which deleted rows stay, marked, until the retention has passed."""
     replica = SoftDeleteReplica(spark, scratch_folder(spark, "users"), USERS)
-    replica.add_changes(Tables(spark, folder).changes(USERS))
+    replica.apply(spread(Tables(spark, folder).messages()))
     replica.purge(retention)
     return replica.read()
 

@@ -10,10 +10,10 @@ from rowrelay.datasets import Dataset, Field, declared_datasets, sql_type
 from rowrelay.operators import progress
 from rowrelay.plans.tables import DECLARATION_COLUMNS, Tables
 from rowrelay.sources.checkpoint_logs import read_log_files, restart_offsets
-from rowrelay.sources.messages import BrokerSource
+from rowrelay.sources.messages import BrokerSource, from_broker_records
 from rowrelay.taxi import DATASETS
-from tests.comparing import tuples
-from tests.making import frame
+from tests.comparing import assert_same_rows, tuples
+from tests.making import change, frame
 
 SETTINGS = {
     "messages": {"folder": {"path": "messages"}},
@@ -77,6 +77,12 @@ def test_broker_options():
     assert json.loads(broker.stream_options(["a"], {"a": {0: 17}})["startingOffsets"]) == {"a": {"0": 17}}
 
 
+def test_broker_records_get_the_columns_of_a_message_folder(spark):
+    names = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+    messages = frame(spark, [change(7, "c", 1, partition=3)])
+    assert_same_rows(from_broker_records(messages.toDF(*names).select(*reversed(names))), messages)
+
+
 def test_checkpoint_folder_with_damaged_files(spark, tmp_path):
     def plan(end, start=1000) -> str:
         return f'v1\n{{"batchWatermarkMs":0,"batchTimestampMs":{start},"conf":{{}}}}\n{{"t":{{"0":{end}}}}}'
