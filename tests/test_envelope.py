@@ -65,6 +65,9 @@ VALUES_BY_REASON = {
     "bad_field": [
         '{"op":"u","before":{"id":"1"},"after":{"id":1}}',
         '{"op":"d","before":{"id":1},"after":{"extra":"x"}}',
+        '{"op":"d","before":{"id":1,"created_at":"x"}}',
+        '{"op":"u","before":{"created_at":"x"},"after":{"id":1,"created_at":"x"}}',
+        '{"op":"u","before":{"created_at":"1000"},"after":{"id":1,"created_at":1000}}',
         *(insert(f'"VendorID":{value}') for value in ("2147483648", "1.0", '"1"', '""', "{}")),
         *(insert(f'"extra":{value}') for value in ('"1.5"', '"NaN"', "1e999", "-1e999", "false")),
         *(insert(f'"created_at":{value}') for value in ('"1719792000000"', "1.5", "253402300800000", '"\\u0031"')),
