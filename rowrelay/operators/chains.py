@@ -36,7 +36,8 @@ def follow_chains(links: DataFrame, combine: str = "value", row_bytes: int = 256
                 "coalesce(reached, root) AS root",
                 f"IF(reached IS NULL, value, {combine}) AS value",
             )
-        state = stage(rows, "chains", **unfinished)
+        earlier, state = state, stage(rows, "chains", **unfinished)
+        earlier.discard()
     raise ValueError("the links contain a cycle")
 
 
@@ -54,7 +55,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         contractions.append(roots)
         # Both ends of all edges in a large tree become the same root, so only the edge itself can spread them.
         labelled = left.frame.withColumn("edge", F.xxhash64("a", "b"))
-        left = _distinct_edges(_to_roots(_to_roots(labelled, "a", roots, "edge"), "b", roots, "edge"))
+        earlier, left = left, _distinct_edges(_to_roots(_to_roots(labelled, "a", roots, "edge"), "b", roots, "edge"))
+        earlier.discard()
     if not contractions:
         return left.frame.selectExpr("a AS node", "b AS group_id")
     final = contractions.pop()

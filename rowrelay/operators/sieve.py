@@ -26,13 +26,14 @@ class Sifted(NamedTuple):
     rest: DataFrame
 
 
-def sift_keys(rows: DataFrame, wanted: DataFrame, key: str, within: Column | None = None) -> Sifted:
+def sift_keys(rows: DataFrame, wanted: DataFrame, key: str, within: Column | None = None, words: int = 0) -> Sifted:
     """Set apart the rows whose integer key may be among the wanted ones.
 
     ``within`` is a condition that all wanted keys are known to meet. It is pushed into the scan for candidates.
+    ``words`` fixes the bitmap's size in place of the session's threshold.
     """
     within = F.lit(True) if within is None else within
-    words = broadcast_row_limit(rows.sparkSession, _WORD_ROW_BYTES)
+    words = words or broadcast_row_limit(rows.sparkSession, _WORD_ROW_BYTES)
     if words < 1:
         return Sifted(rows.where(within), rows.where(~within))
     word = F.pmod(word_no(key), F.lit(words))

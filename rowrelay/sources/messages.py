@@ -14,7 +14,7 @@ from rowrelay.operators import checkpoints
 from rowrelay.operators.envelope import MESSAGE_COLUMNS
 from rowrelay.sources import checkpoint_logs
 from rowrelay.sources.parquet import DEFAULT_BATCH_BYTES, stream_parquet
-from rowrelay.support.frames import literal_rows
+from rowrelay.support.frames import literal_rows, over_all_cores
 
 _BROKER_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
@@ -122,13 +122,6 @@ def next_offsets(messages: DataFrame) -> dict[int, int]:
 
 
 def spread(messages: DataFrame) -> DataFrame:
-    """Deal freshly read messages out to all cores if the read has too few splits to keep half of them busy.
-
-    Parsing a message costs much more than moving it, so this pays for a few large row groups or a topic with
-    one partition. A large input has splits enough and is returned as it is.
-    """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if 2 * messages.rdd.getNumPartitions() > cores:
-        return messages
+    """Keep all cores busy parsing, also with a few large row groups or a topic with one partition."""
     # By the plain offset, Spark would drop the shuffle after the parse, which the branches of a plan share.
-    return messages.repartition(cores, F.xxhash64("msg_offset"))
+    return over_all_cores(messages, F.xxhash64("msg_offset"))

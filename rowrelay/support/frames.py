@@ -26,6 +26,15 @@ def shared(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
+def over_all_cores(rows: DataFrame, by: Column) -> DataFrame:
+    """Deal freshly read rows out to all cores if the read has too few splits to keep half of them busy.
+
+    This pays where working on a row costs much more than moving it. A large input is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, by)
+
+
 def unfused(name: str) -> Column:
     """A column as it is, in a form that takes its projection out of whole-stage code generation.
 

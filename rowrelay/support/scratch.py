@@ -10,23 +10,27 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowrelay.support.files import Files
+from rowrelay.support.files import Files, OwnFolder
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _FIT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach. What is written there is removed when the application ends."""
+    return f"{_own_folder(spark, label).path}/data"
+
+
+def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
     root = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rowrelay-"))
-        root = spark.sparkContext.getCheckpointDir()
-    folder = Files(spark, root).new_folder(root, label)
+        root = tempfile.gettempdir()
+    folder = Files(spark, root).new_folder(root, f"rowrelay-{label}")
     folder.remove_at_exit()
-    return f"{folder.path}/data"
+    return folder
 
 
 def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
@@ -41,13 +45,24 @@ class Staged(NamedTuple):
     frame: DataFrame
     rows: int
     measures: dict[str, Any]
+    folder: OwnFolder
+
+    def discard(self) -> None:
+        """Free the space now. Nothing that is built on the frame can be computed afterwards."""
+        self.folder.remove()
 
 
 def stage(rows: DataFrame, label: str, **measures: Column) -> Staged:
-    """Compute the rows once into scratch space, which cuts their lineage and tells how many there are."""
-    path = scratch_folder(rows.sparkSession, label)
-    measured = write_measured(rows, path, **measures)
-    return Staged(rows.sparkSession.read.schema(rows.schema).parquet(path), measured["rows"], measured)
+    """Compute the rows once into scratch space, which cuts their lineage and tells how many there are.
+
+    Nothing needs the shuffle files behind them after that, so they go at once and not at some garbage collection.
+    """
+    spark = rows.sparkSession
+    folder = _own_folder(spark, label)
+    path = f"{folder.path}/data"
+    with _switched_on(spark, _DROP_SHUFFLE_FILES):
+        measured = write_measured(rows, path, **measures)
+    return Staged(spark.read.schema(rows.schema).parquet(path), measured["rows"], measured, folder)
 
 
 @contextmanager
@@ -57,14 +72,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     Spark is allowed to fit the number of partitions to the rows. Otherwise even the smallest micro-batch would be
     written as one file for each shuffle partition.
     """
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_FIT_CACHED_PARTITIONS)
-    settings.set(_FIT_CACHED_PARTITIONS, "true")
-    try:
+    with _switched_on(rows.sparkSession, _FIT_CACHED_PARTITIONS):
         rows.persist()
-    finally:
-        settings.set(_FIT_CACHED_PARTITIONS, earlier)
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
