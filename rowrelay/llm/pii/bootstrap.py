@@ -19,7 +19,8 @@ from rowrelay.llm.documents import whole_text
 from rowrelay.llm.pii.patterns import RULES, Span, digits_of, pattern_spans
 from rowrelay.llm.pii.training import Example
 
-# In a form, # is a digit, H a hexadecimal digit, B a number up to 255, W a word, D a top-level domain and ? anything.
+# In a form, # is a digit, H a hexadecimal digit, B a number up to 255, W a word, D a top-level domain, ? any character
+# and R a long run of one.
 FORMS = {
     "email": (
         "W@W.D", "W.W@W.D", "W_W##@W.W.D", "W+W@W-W.D", "W.##@W#.W.D", "W[at]W.D", "W(at)W.D", "W.W[at]W[dot]D",
@@ -37,7 +38,7 @@ LOOK_ALIKES = (
     "20##-0#-##", "##/##/20##", "##.##.19##", "##:##", "##:##:##", "19##-20##", "(19##)", "[##]", "##-##", "#.#######",
     "#, ##, ###", "20##-0#-## ##:##:##", "H" * 7, "H" * 32, '"' + "H" * 40 + '"', "HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH",
     "@W", "W @ W", "W.D", "www.W.D", "https://W.D/W/####", "W_W", "W.W()", "W-W", "(W)", "[W]", "W: W", "W##", "# + #",
-    "?", "??", "????", "W???", "????????",
+    "?", "??", "????", "W???", "????????", "R", "W" * 12, "#" * 50,
 )
 
 _DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io", "co.uk")
@@ -70,11 +71,10 @@ def _example(text: str, random: Random) -> Example:
     words = re.findall("[A-Za-z]{2,14}", text) or ["user"]
     # Digits within a longer token, such as a digest, only look like a card to the pattern.
     spans = [span for span in pattern_spans(text, _BY_SHAPE) if _stands_alone(text, span)]
-    for _ in range(random.randrange(5)):
+    gaps = [0, *(gap.end() for gap in re.finditer(r"(?<=[^\d)])\s(?=[^\d(])", text))]
+    for at in sorted(random.sample(gaps, min(random.randrange(5), len(gaps))), reverse=True):
         kind = random.choice([*FORMS, *[None] * len(FORMS)])
         value = "".join(_filled(mark, words, random) for mark in random.choice(FORMS.get(kind, LOOK_ALIKES)))
-        gaps = [gap.end() for gap in re.finditer(r"(?<=\D)\s(?=\D)", text)]
-        at = random.choice([0, *(gap for gap in gaps if not any(span.start < gap < span.end for span in spans))])
         opening, closing = random.choice(_FRAMES)
         inserted = f"{opening}{value}{closing} "
         spans = [span.shifted(len(inserted)) if span.start >= at else span for span in spans]
@@ -89,6 +89,8 @@ def _stands_alone(text: str, span: Span) -> bool:
 
 
 def _filled(mark: str, words: Sequence[str], random: Random) -> str:
+    if mark == "R":
+        return random.choice(string.printable) * random.randint(3, 120)
     if mark == "W" and random.random() < 0.5:
         return "".join(random.choices(string.ascii_lowercase, k=random.randint(2, 10)))
     choices = {"#": string.digits, "H": string.hexdigits[:16], "B": range(256), "W": words, "D": _DOMAINS}

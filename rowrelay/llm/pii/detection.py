@@ -25,7 +25,8 @@ CORE_CHARS = 320
 MARGIN_CHARS = 40
 
 _WINDOWS_AT_ONCE = 1024
-_MIN_SPAN_CHARS = 7
+# From the shortest IP address to the longest legal e-mail address.
+_SPAN_CHARS = range(7, 255)
 # The logarithm of how much likelier a span must be than no span.
 _MIN_LEAD = 3.0
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_model": pa.bool_()}))
@@ -61,7 +62,10 @@ def tagged_spans(texts: Sequence[str], tagger: Tagger) -> list[list[Span]]:
     sightings = [[] for _ in texts]
     for number, span, lead in _sightings(texts, tagger):
         sightings[number].append((span, lead))
-    return [*map(reconciled, sightings)]
+    return [
+        [span for span in reconciled(own) if _is_plausible(text[span.start : span.end])]
+        for text, own in zip(texts, sightings)
+    ]
 
 
 def reconciled(sightings: Sequence[tuple[Span, float]]) -> list[Span]:
@@ -72,8 +76,11 @@ def reconciled(sightings: Sequence[tuple[Span, float]]) -> list[Span]:
             groups.append([start, end, Counter()])
         groups[-1][1] = max(groups[-1][1], end)
         groups[-1][2][kind] += lead
-    spans = [Span(max(leads, key=leads.get), start, end) for start, end, leads in groups]
-    return [span for span in spans if span.end - span.start >= _MIN_SPAN_CHARS]
+    return [Span(max(leads, key=leads.get), start, end) for start, end, leads in groups]
+
+
+def _is_plausible(value: str) -> bool:
+    return len(value) in _SPAN_CHARS and len(set(value)) > 1
 
 
 def _sightings(texts: Sequence[str], tagger: Tagger) -> Iterator[tuple[int, Span, float]]:

@@ -13,6 +13,9 @@ import numpy as np
 # ASCII, and one symbol for all other characters.
 SYMBOLS = 129
 
+# Gates stop a little short of 1, so cells level off within a training window and can't drift in longer ones.
+_HALF_OPEN = 0.48
+
 
 class Weights(NamedTuple):
     """``gates`` and ``output`` have one matrix per direction, with the bias last. Transitions go from row to column."""
@@ -39,7 +42,7 @@ def initial_weights(tags: int, features: int, hidden: int, random: np.random.Gen
 def tag_scores(weights: Weights, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
     """Scores by place, tag and window, for symbols by place and window. ``trace`` collects what gradients need.
 
-    The sigmoid of the input, forget and output gates is written as (1 + tanh) / 2, so that one call serves all four.
+    The sigmoid of the input, forget and output gates is a shifted and scaled tanh, so that one call serves all four.
     """
     (length, windows), features, hidden = symbols.shape, len(weights.embedding), weights.gates.shape[1] // 4
     state, cell = np.zeros((2, features + hidden + 1, windows), np.float32), np.zeros((2, hidden, windows), np.float32)
@@ -52,8 +55,8 @@ def tag_scores(weights: Weights, symbols: np.ndarray, trace: list | None = None)
         for direction, place in enumerate(places):
             weights.embedding.take(symbols[place], axis=1, out=state[direction, :features], mode="wrap")
         np.tanh(np.matmul(weights.gates, state, out=gates), out=gates)
-        sigmoids *= 0.5
-        sigmoids += 0.5
+        sigmoids *= _HALF_OPEN
+        sigmoids += _HALF_OPEN
         if trace is not None:
             trace.append((state.copy(), gates.copy(), cell.copy()))
         cell *= retain
@@ -67,13 +70,13 @@ def tag_scores(weights: Weights, symbols: np.ndarray, trace: list | None = None)
 def best_tags(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The Viterbi path of each window, by place and window.
 
-    It is all zeros, without a search, where no other tag could gain anywhere even with the best transitions.
+    Scores are taken relative to staying outside. Only windows whose best path beats that need tracing back.
     """
-    change = transitions - transitions[0, 0]
-    bonus = change.max(axis=0) + np.maximum(change[:, 0], 0)
-    contested = np.zeros(scores.shape[2], bool)
-    for tag in range(1, len(transitions)):
-        contested |= (scores[:, tag] - scores[:, 0]).max(axis=0) + bonus[tag] > 0
+    moves = transitions - transitions[0, 0]
+    best = scores[0] - scores[0, 0]
+    for own in scores[1:]:
+        best = _best_arrivals(best, moves) + (own - own[0])
+    contested = best.max(axis=0) > 0
     tags = np.zeros((len(scores), scores.shape[2]), np.uint8)
     if contested.any():
         tags[:, contested] = _viterbi(np.ascontiguousarray(scores[:, :, contested]), transitions)
@@ -96,7 +99,7 @@ def gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray) -> Weight
         by_cell = by_cell + by_hidden * reveal * (1 - squashed**2)
         by_sigmoid = np.concatenate([by_cell * proposal, by_cell * earlier_cell, by_hidden * squashed], axis=1)
         sigmoids = gates[:, : by_sigmoid.shape[1]]
-        by_sigmoid *= 2 * sigmoids * (1 - sigmoids)
+        by_sigmoid *= sigmoids * (2 - sigmoids / _HALF_OPEN)
         by_sum = np.concatenate([by_sigmoid, by_cell * admit * (1 - proposal**2)], axis=1)
         result.gates[:] += by_sum @ state.mT
         by_state = weights.gates.mT @ by_sum
@@ -107,10 +110,14 @@ def gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray) -> Weight
     return result
 
 
+def _best_arrivals(best: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    return (best[:, None] + transitions[:, :, None]).max(axis=0)
+
+
 def _viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     best = scores.copy()
     for place in range(1, len(best)):
-        best[place] += (best[place - 1, :, None] + transitions[:, :, None]).max(axis=0)
+        best[place] += _best_arrivals(best[place - 1], transitions)
     tags = [best[-1].argmax(axis=0)]
     for earlier in best[-2::-1]:
         tags.append((earlier + transitions[:, tags[-1]]).argmax(axis=0))
