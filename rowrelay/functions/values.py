@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+CENTS_TYPE = "decimal(38,0)"
+
 
 def finite(number: str) -> str:
     """SQL for a number, with null in place of NaN and the infinities."""
@@ -14,11 +16,17 @@ def finite(number: str) -> str:
 
 
 def cents(amount: str) -> Column:
-    """An amount in whole cents, halves away from zero, so that sums are exact in any order.
+    """An amount in whole cents, halves away from zero, so that sums are exact in any order. Null counts as 0.
 
-    Null counts as 0, and so does an amount too large for 64 bits: one such row must not stop a stream.
+    The result is null beyond 10^26 cents, which leaves room to add up 10^12 amounts; see `whole_total`.
     """
-    return F.expr(f"coalesce(try_cast(round({amount} * 100) AS BIGINT), 0)")
+    rounded = f"round(coalesce({amount}, 0) * 100)"
+    return F.expr(f"CAST(coalesce(try_cast({rounded} AS BIGINT), try_cast({rounded} AS DECIMAL(26))) AS {CENTS_TYPE})")
+
+
+def whole_total(total: str, left_out: str) -> Column:
+    """A sum of `cents` as a bigint. It is null if it doesn't fit, or if any amounts were too large to be added."""
+    return F.expr(f"IF({left_out} = 0, try_cast({total} AS BIGINT), NULL)")
 
 
 def totals(*columns: str) -> list[Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowrelay.functions import month_files
 from rowrelay.functions.clock import month_label, utc_date, utc_month
-from rowrelay.functions.values import cents, fingerprint, null_non_finite, totals
+from rowrelay.functions.values import cents, fingerprint, null_non_finite, totals, whole_total
 from rowrelay.operators.message_checks import is_too_long
 from rowrelay.operators.sieve import sift_repeats
 from rowrelay.operators.skew import with_group_totals
@@ -75,11 +75,18 @@ def surplus_copies(table: DataFrame, compared: Sequence[str], key: str = "id") -
 
 
 def revenue_totals(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Trips and cents on both sides by pickup month and vendor, with subtotals per month and overall as ``all``."""
-    measures = ("source_rows", "target_rows", "source_cents", "target_cents")
+    """Trips and cents on both sides by pickup month and vendor, with subtotals per month and overall as ``all``.
+
+    A total that doesn't fit 64 bits is null.
+    """
+    measures = [f"{side}_{measure}" for side in ("source", "target") for measure in ("rows", "cents", "left_out")]
     details = union_all(
-        trips.groupBy(utc_month(PICKUP).alias("month"), "vendorid").agg(
-            F.count("*").alias(f"{side}_rows"), F.sum(cents("total_amount")).alias(f"{side}_cents")
+        trips.withColumn("cents", cents("total_amount"))
+        .groupBy(utc_month(PICKUP).alias("month"), "vendorid")
+        .agg(
+            F.expr(f"count(*) AS {side}_rows"),
+            F.expr(f"sum(cents) AS {side}_cents"),
+            F.expr(f"count_if(cents IS NULL) AS {side}_left_out"),
         )
         for side, trips in (("source", source), ("target", target))
     ).select(F.coalesce(month_label("month"), F.lit("unknown")).alias("month"), "vendorid", *measures)
@@ -89,5 +96,13 @@ def revenue_totals(source: DataFrame, target: DataFrame) -> DataFrame:
         union_all([details.selectExpr(levels, *measures), overall_even_if_empty])
         .groupBy("ym", "vendor")
         .agg(*totals(*measures))
-        .withColumn("gap_cents", F.col("source_cents") - F.col("target_cents"))
+        .select(
+            "ym",
+            "vendor",
+            "source_rows",
+            "target_rows",
+            whole_total("source_cents", "source_left_out").alias("source_cents"),
+            whole_total("target_cents", "target_left_out").alias("target_cents"),
+            whole_total("source_cents - target_cents", "source_left_out + target_left_out").alias("gap_cents"),
+        )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import month_label, utc_month
-from rowrelay.functions.values import cents
+from rowrelay.functions.values import CENTS_TYPE, cents, whole_total
 from rowrelay.operators.envelope import POSITION, decode_changes
 from rowrelay.operators.sieve import sift_keys
 from rowrelay.storage import folds
@@ -17,7 +17,12 @@ from rowrelay.streaming.view import Batch, View
 from rowrelay.taxi import PICKUP
 
 _GROUP = {"pulocationid": "int", "month": "date"}
-_MEASURES = {"trips": "bigint", "total_cents": "bigint", "tip_cents": "bigint"}
+_AMOUNTS = ("total", "tip")
+_MEASURES = {
+    "trips": "bigint",
+    **{f"{amount}_cents": CENTS_TYPE for amount in _AMOUNTS},
+    **{f"{amount}_left_out": "bigint" for amount in _AMOUNTS},
+}
 
 
 def _net_sums(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,7 +42,8 @@ _SHARES = Table(
 class ZoneRevenue(View):
     """Each batch takes back what its trips had added to the summary and adds what they contribute now.
 
-    What a trip had added comes from the view's own record, since before images can be missing or wrong.
+    What a trip had added comes from the view's own record, since before images can be missing or wrong. A total is
+    null for as long as it doesn't fit 64 bits.
     """
 
     tables = (_SUMMARY, _SHARES)
@@ -45,7 +51,8 @@ class ZoneRevenue(View):
 
     def read(self) -> DataFrame:
         ym = F.coalesce(month_label("month"), F.lit("unknown")).alias("ym")
-        return self.store.snapshot().read(_SUMMARY).select("pulocationid", ym, *_MEASURES)
+        sums = [whole_total(f"{amount}_cents", f"{amount}_left_out").alias(f"{amount}_cents") for amount in _AMOUNTS]
+        return self.store.snapshot().read(_SUMMARY).select("pulocationid", ym, "trips", *sums)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         [trips] = self.datasets
@@ -56,10 +63,11 @@ class ZoneRevenue(View):
             F.expr("coalesce(trip.pulocationid, -1) AS pulocationid"),
             utc_month(f"trip.{PICKUP}").alias("month"),
             F.expr("IF(op = 'd', 0L, 1L) AS trips"),
-            cents("trip.total_amount").alias("total_cents"),
-            cents("trip.tip_amount").alias("tip_cents"),
+            *(cents(f"trip.{amount}_amount").alias(amount) for amount in _AMOUNTS),
         )
-        return _SHARES.folded(shares)
+        added = [f"coalesce({amount}, 0) AS {amount}_cents" for amount in _AMOUNTS]
+        left_out = [f"IF({amount} IS NULL, 1L, 0L) AS {amount}_left_out" for amount in _AMOUNTS]
+        return _SHARES.folded(shares.selectExpr("*", *added, *left_out))
 
     def update(self, work: Transaction, batch: Batch) -> None:
         def packed(rows: DataFrame, name: str) -> DataFrame:
