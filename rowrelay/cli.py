@@ -11,6 +11,7 @@ from rowrelay import commands
 from rowrelay.config import load_config, new_session
 from rowrelay.functions.month_files import COLOURS
 from rowrelay.jobs.loading import USER_EMAIL
+from rowrelay.storage.upkeep import GRACE_SECONDS
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -76,6 +77,7 @@ def _parser() -> ArgumentParser:
     maintain = add(commands.maintain, "dataset")
     maintain.add_argument("--forget-deletes-before", type=_instant, metavar="TIME")
 
+    add(commands.leftovers, "dataset", "output").add_argument("--grace-hours", type=float, default=GRACE_SECONDS / 3600)
     add(commands.roll_back, "dataset").add_argument("since", type=_instant)
     add(commands.peek).add_argument("--limit", type=int, default=50)
     add(commands.plan, "name", "folder").add_argument("--output", help="write the result to this new Parquet folder")

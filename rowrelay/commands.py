@@ -22,6 +22,7 @@ from rowrelay.operators.reconcile import status_counts
 from rowrelay.plans import catalogue
 from rowrelay.sources.checkpoint_logs import read_log_files, restart_offsets
 from rowrelay.sources.month_files import read_published_files
+from rowrelay.storage import upkeep
 from rowrelay.streaming.bursts import EditBursts
 from rowrelay.streaming.file_ingest import RideIngest
 from rowrelay.streaming.journal import ChangeJournal
@@ -172,6 +173,12 @@ def maintain(spark: SparkSession, config: Config, dataset: str, forget_deletes_b
     maintenance.maintain(config.stored_replica(spark, dataset), forget_deletes_before=forget_deletes_before).show()
 
 
+def leftovers(spark: SparkSession, config: Config, dataset: str, output: str, grace_hours: float) -> None:
+    """List a replica's superseded segments and commit files, one path per line, for the storage's expiry to remove."""
+    found = upkeep.leftovers(config.replica(spark, dataset).store, grace_hours * 3600)
+    found.write.partitionBy("kind").text(output)
+
+
 def plan(spark: SparkSession, config: Config | None, name: str, folder: str, output: str | None) -> int:
     """Run a ready-made plan over a folder of exported tables."""
     result = catalogue.find(name)(spark, folder)

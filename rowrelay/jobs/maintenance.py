@@ -20,8 +20,8 @@ def maintain(
     """Merge all segments, drop superseded row versions, and report each table's size before and after.
 
     Delete markers are kept unless they date from before ``forget_deletes_before``. That must lie further back
-    than any message that could still be replayed, and needs the stream to pause. Replaced files are removed as
-    `Store.release` describes.
+    than any message that could still be replayed, and needs the stream to pause. A table that is compact already is
+    not rewritten. Replaced files that this run didn't write stay, and `upkeep.leftovers` lists them.
     """
     keep = None
     if forget_deletes_before:

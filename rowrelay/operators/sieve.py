@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.functions.bitmaps import own_bit, word_no
@@ -26,6 +26,11 @@ class Sifted(NamedTuple):
     rest: DataFrame
 
 
+def sieve_capacity(spark: SparkSession) -> int:
+    """For how many wanted keys the session's bitmap lets at most a sixteenth of the other rows pass."""
+    return max(broadcast_row_limit(spark, _WORD_ROW_BYTES), 0) * 64 // 16
+
+
 def sift_keys(rows: DataFrame, wanted: DataFrame, key: str, within: Column | None = None, words: int = 0) -> Sifted:
     """Set apart the rows whose integer key may be among the wanted ones.
 

@@ -133,5 +133,4 @@ def maintain_replica_storage(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     replica = new_table(tables, TRIPS, "target_trips")
     stream_into(tables, replica)
-    # Nobody else reads this scratch table, so its replaced files need no grace time.
-    return maintain(replica, grace_seconds=0)
+    return maintain(Replica(spark, replica.store.path, TRIPS))

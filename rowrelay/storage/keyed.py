@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.datasets import Dataset
+from rowrelay.functions.bitmaps import own_bit, word_no
 from rowrelay.operators.envelope import MESSAGE_COLUMNS
 from rowrelay.operators.sieve import sift_keys
 from rowrelay.storage import folds
 from rowrelay.storage.store import Snapshot, Store, Table, Transaction, Writes
+from rowrelay.support.scratch import cached
 
 QUARANTINE = Table(
     "quarantine",
@@ -52,6 +54,7 @@ class KeyedTable:
             key=(dataset.key,),
             fold=folds.highest(*RANK),
             ignores_repeats=True,
+            bucketed=True,
         )
 
     def transaction(self, writes: Writes = Writes.DERIVED) -> AbstractContextManager[Transaction]:
@@ -75,20 +78,24 @@ class KeyedTable:
     def ranked(self, at: Snapshot | None = None) -> DataFrame:
         """The winning row of every key, delete markers included.
 
-        Where one segment dwarfs the others, its rows that no other segment can touch go around the shuffle.
+        The largest segment stays out of the shuffle: by its buckets, or until upkeep has given it some, by a sieve.
         """
         at = at or self.store.snapshot()
         segments = sorted(at.segments_of(self.rows), key=lambda segment: -segment.rows)
-        recent_rows = sum(segment.rows for segment in segments[1:])
-        if len(segments) < 2 or segments[0].rows < 2 * recent_rows:
+        if len(segments) < 2:
             return at.read(self.rows)
         base, recent = at.scan(self.rows, segments[:1]), at.scan(self.rows, segments[1:])
+        if segments[0].buckets:
+            newer = self.rows.folded(self._unbeaten(recent, base, ">"))
+            return self._unbeaten(base, recent, ">=").unionByName(newer)
+        if segments[0].rows < 2 * sum(segment.rows for segment in segments[1:]):
+            return at.read(self.rows)
         in_range = F.col(self.key).between(min(s.low for s in segments[1:]), max(s.high for s in segments[1:]))
         contested, untouched = sift_keys(base, recent, self.key, in_range)
         return untouched.unionByName(self.rows.folded(contested.unionByName(recent)))
 
     def start_from(self, parquet_path: str) -> KeyedTable:
-        """Take existing Parquet with unique, non-null keys as the first snapshot, without copying it.
+        """Take existing Parquet as the first snapshot, without copying it. Null and repeated keys are refused.
 
         The files are never changed, and must stay until the table is compacted. Calling this again does nothing.
         """
@@ -99,17 +106,19 @@ class KeyedTable:
             if work.segments_of(self.rows):
                 raise ValueError(f"{self.store.path} holds rows already")
             keys = self.store.spark.read.schema(f"`{self.key}` {self.dataset.key_field.type}").parquet(path)
-            found = keys.agg(F.count("*"), F.count(self.key), F.min(self.key), F.max(self.key)).first()
-            rows, keyed_rows, low, high = found
-            if keyed_rows < rows:
-                raise ValueError(f"{parquet_path} has rows without {self.key}")
+            rows, low, high = self._checked_keys(keys, parquet_path)
             if rows:
                 work.attach(self.rows, path, rows=rows, low=low, high=high)
             work.marks["started_from"] = path
         return self
 
     def add_snapshot(self, work: Transaction, rows: DataFrame) -> int:
-        """Store rows with unique keys as the state before all log changes, even those applied already."""
+        """Store rows as the state before all log changes, even those applied already.
+
+        Null and repeated keys are refused, and so are the keys of an earlier snapshot, since neither row would win.
+        """
+        earlier = work.scan(self.rows).where("_offset IS NULL AND _revision IS NULL").select(self.key).distinct()
+        self._checked_keys(rows.select(self.key).union(earlier), "the snapshot")
         return work.add(self.rows, self._with_bookkeeping(rows), already_folded=True)
 
     def add_last_changes(self, work: Transaction, changes: DataFrame) -> int:
@@ -137,19 +146,47 @@ class KeyedTable:
                 "_changed_at": F.current_timestamp(),
             }
         )
-        from_log = [segment for segment in work.segments_of(self.rows) if not segment.external]
-        if from_log:
-            positions = work.scan(self.rows, from_log).where("_offset IS NOT NULL").groupBy(self.key)
-            positions = positions.agg(F.expr("max(struct(_partition, _offset)) AS position"))
-            edits = edits.join(positions.select(self.key, "position.*"), self.key, "left")
         work.revision += 1
-        return work.add(self.rows, self._with_bookkeeping(edits), already_folded=True)
+        from_log = [segment for segment in work.segments_of(self.rows) if not segment.external]
+        if not from_log:
+            return work.add(self.rows, self._with_bookkeeping(edits), already_folded=True)
+        with cached(edits):
+            placed = edits.join(self._log_positions(work.scan(self.rows, from_log), edits), self.key, "left")
+            return work.add(self.rows, placed, already_folded=True)
 
     def delete(self, work: Transaction, keys: DataFrame) -> int:
         """Delete unique keys, whether or not they are stored."""
         nulls = [f"NULL AS `{field.column}`" for field in self.dataset.value_fields]
         return self.edit(work, keys.selectExpr(f"`{self.key}`", *nulls), deleted=F.lit(True))
 
+    def _log_positions(self, stored: DataFrame, edits: DataFrame) -> DataFrame:
+        """The highest log position of each edited key. Other keys are left behind before anything is shuffled."""
+        low, high = edits.agg(F.min(self.key), F.max(self.key)).first()
+        near = sift_keys(stored.where("_offset IS NOT NULL"), edits, self.key, F.col(self.key).between(low, high))
+        positions = near.candidates.groupBy(self.key).agg(F.expr("max(struct(_partition, _offset)) AS position"))
+        return positions.select(self.key, "position.*")
+
+    def _unbeaten(self, rows: DataFrame, rivals: DataFrame, beats: str) -> DataFrame:
+        """The rows without a rival of the same key whose rank ``beats`` theirs. Of the rivals, only ranks are read."""
+        rank = f"struct({', '.join(RANK)})"
+        rivals = rivals.selectExpr(f"`{self.key}` AS _rival", f"{rank} AS _rank")
+        return rows.join(rivals, F.expr(f"_rival = `{self.key}` AND _rank {beats} {rank}"), "left_anti")
+
+    def _checked_keys(self, keys: DataFrame, label: str) -> tuple[int, int | None, int | None]:
+        """The number of keys, the least and the greatest. Raises unless they can be a primary key."""
+        key = f"`{self.key}`"
+        words = keys.groupBy(word_no(self.key)).agg(
+            F.expr(f"struct(count(*) AS rows, min({key}) AS low, max({key}) AS high) AS word"),
+            F.bit_count(F.bit_or(own_bit(self.key))).alias("keys"),
+        )
+        found = ("sum(word.rows)", "sum(keys)", "bool_or(word_no IS NULL)", "min(word.low)", "max(word.high)")
+        rows, distinct, has_null, low, high = words.selectExpr(*found).first()
+        if has_null:
+            raise ValueError(f"{label} has rows without {self.key}")
+        if distinct != rows:
+            raise ValueError(f"{label} has {rows - distinct} rows whose {self.key} is taken")
+        return rows or 0, low, high
+
     @staticmethod
     def _with_bookkeeping(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", *(f"NULL AS {name}" for name in _BOOKKEEPING if name not in rows.columns))

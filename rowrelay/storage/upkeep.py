@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from rowrelay.operators.sieve import sieve_capacity
+from rowrelay.storage import layouts
 from rowrelay.storage.store import ConflictError, Segment, Store, Table, Transaction, Writes
+from rowrelay.support.frames import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -16,12 +21,15 @@ GRACE_SECONDS = 6 * 3600
 
 
 def compact(store: Store, table: Table, keep: Column | None = None) -> None:
-    """Rewrite the whole table as one segment, clustered by range.
+    """Rewrite the whole table as one segment, unless it is one already.
 
     ``keep`` filters the folded rows. That changes data, so it needs the other writers to pause.
     """
     with store.transaction(Writes.FILES_ONLY if keep is None else Writes.DERIVED) as work:
-        _merge(work, table, work.segments_of(table), keep)
+        segments = work.segments_of(table)
+        is_merged = len(segments) < 2 and all(s.buckets or not table.bucketed for s in segments)
+        if not is_merged or (keep is not None and not work.scan(table).where(~keep.eqNullSafe(True)).isEmpty()):
+            _merge(work, table, segments, keep)
 
 
 def tidy(
@@ -33,11 +41,30 @@ def tidy(
             for table in tables:
                 if len(work.segments_of(table)) > max_segments:
                     _merge(work, table, smallest_tier(work.segments_of(table)))
+                if table.bucketed and _needs_buckets(store, work.segments_of(table)):
+                    _merge(work, table, work.segments_of(table))
     except ConflictError:
         log.info("%s: another job merged the same segments first", store.path)
     store.release(grace_seconds)
 
 
+def leftovers(store: Store, grace_seconds: float = GRACE_SECONDS) -> DataFrame:
+    """``kind, path`` of the segments and commit files that have been superseded for longer than the grace time.
+
+    A run removes only what it wrote itself. This list is for the storage's own expiry to act on, segments first. It
+    may name some that are gone already.
+    """
+    newest = store.snapshot().number
+    if not newest:
+        return no_rows(store.spark, {"kind": "string", "path": "string"})
+    reader = store.spark.read.schema("committed_ms bigint, retired array<string>").option("ignoreMissingFiles", True)
+    old = reader.json(f"{store.path}/_commits").where(f"committed_ms <= {(time.time() - grace_seconds) * 1000:.0f}")
+    commits = old.where(f"CAST(substring_index(_metadata.file_name, '.', 1) AS BIGINT) < {newest}")
+    folder = F.lit(f"{store.path}/_commits/")
+    commits = commits.select(F.lit("commit").alias("kind"), F.concat(folder, "_metadata.file_name").alias("path"))
+    return old.selectExpr("'segment' AS kind", "explode(retired) AS path").unionByName(commits)
+
+
 def smallest_tier(segments: Sequence[Segment]) -> list[Segment]:
     """The smallest segments, up to the first that outweighs all smaller ones together.
 
@@ -53,12 +80,23 @@ def smallest_tier(segments: Sequence[Segment]) -> list[Segment]:
     return tier
 
 
+def _needs_buckets(store: Store, segments: Sequence[Segment]) -> bool:
+    """Whether the changes have outgrown the sieve that keeps a base without buckets out of the readers' shuffle."""
+    *recent, base = sorted(segments, key=lambda segment: segment.rows) or [None]
+    return bool(recent) and not base.buckets and sum(s.rows for s in recent) > sieve_capacity(store.spark)
+
+
 def _merge(work: Transaction, table: Table, segments: Sequence[Segment], keep: Column | None = None) -> None:
-    if not segments:
-        return
-    rows = work.scan(table, segments)
-    # Segments are folded already, so no key is frequent and the ranges are even. The fold reuses this shuffle.
-    rows = table.folded(rows.repartitionByRange(*table.key) if table.key else rows.hint("rebalance"))
+    rows, size, layout = work.scan(table, segments), sum(segment.rows for segment in segments), {}
+    # Segments are folded already, so no key is frequent and the partitions are even. The fold reuses this shuffle.
+    if table.bucketed:
+        layout["buckets"] = layouts.bucket_count(size)
+        rows = rows.repartition(layout["buckets"], *table.key)
+    else:
+        rows = rows.repartitionByRange(*table.key) if table.key else rows.hint("rebalance")
+        if table.has_ranges and size > layouts.ROWS_PER_FILE:
+            layout["block_bits"] = layouts.block_bits(size, min(s.low for s in segments), max(s.high for s in segments))
+    rows = table.folded(rows)
     # A long merge would always lose to a stream's quick ones, so both may go ahead where that does no harm.
     work.retire(segments, exclusively=keep is not None or not table.ignores_repeats)
-    work.add(table, rows if keep is None else rows.where(keep), already_folded=True)
+    work.add(table, rows if keep is None else rows.where(keep), already_folded=True, **layout)

@@ -63,9 +63,10 @@ class InvalidRateAlerts(HourlyOpCounts):
     def update(self, work: Transaction, batch: Batch) -> None:
         super().update(work, batch)
         reach = self.period_hours - 1
-        touched = F.col("hour_no").between(batch.low - reach, batch.high)
+        periods = ", ".join(f"array({low}, {high})" for low, high in batch.widened(reach, 0))
+        touched = F.expr(f"exists(array({periods}), ends -> hour_no >= ends[0] AND hour_no <= ends[1])")
         alerts = (
-            _COUNTS.folded(work.scan_range(_COUNTS, batch.low - reach, batch.high + reach))
+            _COUNTS.folded(work.scan_ranges(_COUNTS, batch.widened(reach, reach)))
             .withColumn("hour_no", F.expr(f"explode(sequence(hour_no - {reach}, hour_no))"))
             .where(touched)
             .groupBy("hour_no", "dataset")

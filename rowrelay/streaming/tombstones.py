@@ -51,7 +51,7 @@ class DeleteTombstones(View):
 
     def update(self, work: Transaction, batch: Batch) -> None:
         def stored(table: Table) -> DataFrame:
-            return _near(work.scan_range(table, batch.low - 1, batch.high + 1), batch.rows, batch.size)
+            return _near(work.scan_ranges(table, batch.widened(1, 1)), batch.rows, batch.size)
 
         new_tombstones = batch.rows.where("id IS NULL").drop("id")
         tombstones = union_all([new_tombstones, stored(_TOMBSTONES)])

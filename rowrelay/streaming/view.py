@@ -18,6 +18,7 @@ from rowrelay.datasets import Dataset
 from rowrelay.functions.bitmaps import own_bit, word_no
 from rowrelay.functions.clock import HOUR, period_no
 from rowrelay.storage import folds
+from rowrelay.storage.layouts import Ranges
 from rowrelay.storage.store import Store, Table, Transaction
 from rowrelay.storage.upkeep import tidy
 from rowrelay.support.scratch import cached
@@ -29,15 +30,19 @@ SEEN = Table(
     key=("hour_no", "dataset", "msg_partition", "word_no"),
     fold=folds.aggregated(bits="bit_or"),
 )
+# A batch with more values of its span column than this is described by that many equal stretches instead.
+_MAX_RANGES = 4096
 
 
 class Batch(NamedTuple):
-    """The prepared rows of a micro-batch, their number, and the least and greatest value of the ``span_column``."""
+    """The prepared rows of a micro-batch, their number, and ranges that hold their values of the ``span_column``."""
 
     rows: DataFrame
     size: int
-    low: int
-    high: int
+    ranges: Ranges
+
+    def widened(self, below: int, above: int) -> Ranges:
+        return [(low - below, high + above) for low, high in self.ranges]
 
 
 class View(ABC):
@@ -65,10 +70,21 @@ class View(ABC):
         with cached(self.prepare(messages)) as rows, self.store.transaction() as work:
             count, low, high = rows.agg(F.count("*"), F.min(self.span_column), F.max(self.span_column)).first()
             if count:
-                self.update(work, Batch(rows, count, low, high))
+                ranges = self._ranges(rows, low, high) if work.segments else [(low, high)]
+                self.update(work, Batch(rows, count, ranges))
         tidy(self.store, self.tables)
         return {"rows": count}
 
+    def _ranges(self, rows: DataFrame, low: int, high: int) -> Ranges:
+        column = self.span_column
+        if high - low < 2:
+            return [(low, high)]
+        values = rows.select(column).distinct().limit(_MAX_RANGES + 1).collect()
+        if len(values) <= _MAX_RANGES:
+            return sorted((value, value) for (value,) in values)
+        stretches = rows.groupBy(F.expr(f"{column} div {(high - low) // _MAX_RANGES + 1}"))
+        return sorted((first, last) for _, first, last in stretches.agg(F.min(column), F.max(column)).collect())
+
 
 def hour_no() -> Column:
     return period_no("msg_timestamp", HOUR).alias("hour_no")
@@ -77,7 +93,7 @@ def hour_no() -> Column:
 def first_sightings(work: Transaction, batch: Batch) -> DataFrame:
     """The messages of a batch that no earlier batch held. All of them count as seen from this commit on."""
     rows = batch.rows.select("*", word_no(), own_bit().alias("bits"))
-    seen = work.scan_range(SEEN, batch.low, batch.high)
+    seen = work.scan_ranges(SEEN, batch.ranges)
     work.add(SEEN, rows)
     same_bit = [rows[column] == seen[column] for column in SEEN.key] + [rows.bits.bitwiseAND(seen.bits) != 0]
     return rows.join(seen, same_bit, "left_anti").drop("word_no", "bits")

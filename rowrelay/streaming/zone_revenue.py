@@ -73,7 +73,7 @@ class ZoneRevenue(View):
         def packed(rows: DataFrame, name: str) -> DataFrame:
             return rows.select("id", F.struct(*POSITION).alias(f"{name}_at"), F.struct(*_GROUP, *_MEASURES).alias(name))
 
-        stored = _SHARES.folded(sift_keys(work.scan_range(_SHARES, batch.low, batch.high), batch.rows, "id").candidates)
+        stored = _SHARES.folded(sift_keys(work.scan_ranges(_SHARES, batch.ranges), batch.rows, "id").candidates)
         both = packed(batch.rows, "new").join(packed(stored, "old"), "id", "left")
         moves = both.where("old IS NULL OR new_at > old_at")
         signed = moves.selectExpr("stack(2, 1, new, -1, old) AS (sign, share)").where("share IS NOT NULL")

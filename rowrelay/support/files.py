@@ -5,13 +5,19 @@ from __future__ import annotations
 import threading
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+SINGLE_WRITER = "spark.rowrelay.singleWriter"
+
+# Object stores, on which a rename can overwrite a file that another process has just made.
+_RACY_SCHEMES = {"s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cosn", "obs"}
 _PUBLISH_LOCK = threading.Lock()
 
 
 class Files:
     def __init__(self, spark: SparkSession, any_path: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(any_path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -35,12 +41,22 @@ class Files:
         finally:
             stream.close()
 
-    def publish(self, path: str, text: str) -> bool:
-        """Make a new file appear with its whole text at once. Returns False if the path is taken.
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name of the files that match a pattern."""
+        found = self._fs.globStatus(self._path(pattern))
+        return found[-1].getPath().getName() if found else None
+
+    def scheme(self) -> str:
+        return self._fs.getUri().getScheme()
+
+    def publish(self, path: str, text: str) -> OwnPath | None:
+        """Make a new file appear with its whole text at once. Returns None if the path is taken, by any process.
 
-        HDFS refuses to rename onto an existing file, which settles races between processes. Local disks and
-        most object stores don't, so there the check only settles races within this process.
+        Object stores can't promise that, and are refused unless the session says that only one process writes.
         """
+        scheme = self.scheme()
+        if scheme in _RACY_SCHEMES and self._spark.conf.get(SINGLE_WRITER, "false").lower() != "true":
+            raise ValueError(f"commits on {scheme} can overwrite each other; use one process and set {SINGLE_WRITER}")
         target = self._path(path)
         draft = self._path(target.getParent(), f".{uuid4().hex}.tmp")
         stream = self._fs.create(draft, False)
@@ -49,19 +65,29 @@ class Files:
         finally:
             stream.close()
         with _PUBLISH_LOCK:
-            if not self._fs.exists(target) and self._fs.rename(draft, target):
-                return True
+            won = not self._fs.exists(target) and (self._link if scheme == "file" else self._fs.rename)(draft, target)
         self._fs.delete(draft, False)
-        if not self._fs.exists(target):
+        if not won and not self._fs.exists(target):
             raise OSError(f"could not create {path}")
-        return False
+        return OwnPath(self, path) if won else None
+
+    def _link(self, draft, target) -> bool:
+        """A local rename would replace the target, where making a hard link fails."""
+        files = [getattr(self._spark._jvm, "java.io.File")(path.toUri().getPath()).toPath() for path in (target, draft)]
+        try:
+            getattr(self._spark._jvm, "java.nio.file.Files").createLink(*files)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+                raise
+            return False
+        return True
 
-    def new_folder(self, parent: str, label: str) -> OwnFolder:
-        return OwnFolder(self, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
+    def new_folder(self, parent: str, label: str) -> OwnPath:
+        return OwnPath(self, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
 
 
-class OwnFolder:
-    """A folder under a fresh random name. Only folders named in this way can be removed by the library."""
+class OwnPath:
+    """A file or folder that this run has made. The library removes nothing else."""
 
     def __init__(self, files: Files, path: str):
         self.path = path

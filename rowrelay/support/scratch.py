@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowrelay.support.files import Files, OwnFolder
+from rowrelay.support.files import Files, OwnPath
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _FIT_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -22,7 +22,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_own_folder(spark, label).path}/data"
 
 
-def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
+def _own_folder(spark: SparkSession, label: str) -> OwnPath:
     root = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
@@ -33,11 +33,11 @@ def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
     return folder
 
 
-def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
-    """Write a new Parquet folder and return its number of ``rows`` and the measures, without a second pass."""
+def write_measured(rows: DataFrame, write: Callable[[DataFrame], None], **measures: Column) -> dict[str, Any]:
+    """Have the rows written, and return their number as ``rows`` and the measures, without a second pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
-    rows.observe(observation, *named).write.parquet(path)
+    write(rows.observe(observation, *named))
     return observation.get
 
 
@@ -45,7 +45,7 @@ class Staged(NamedTuple):
     frame: DataFrame
     rows: int
     measures: dict[str, Any]
-    folder: OwnFolder
+    folder: OwnPath
 
     def discard(self) -> None:
         """Free the space now. Nothing that is built on the frame can be computed afterwards."""
@@ -61,7 +61,7 @@ def stage(rows: DataFrame, label: str, **measures: Column) -> Staged:
     folder = _own_folder(spark, label)
     path = f"{folder.path}/data"
     with _switched_on(spark, _DROP_SHUFFLE_FILES):
-        measured = write_measured(rows, path, **measures)
+        measured = write_measured(rows, lambda observed: observed.write.parquet(path), **measures)
     return Staged(spark.read.schema(rows.schema).parquet(path), measured["rows"], measured, folder)
 
 

@@ -1,14 +1,19 @@
 """Properties of the executed plans that results on small tables can't show, but that decide the cost on large ones."""
 
 import re
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame
 
+from rowrelay.jobs.replica import Replica
 from rowrelay.operators.history import version_history
 from rowrelay.plans import catalogue
 from rowrelay.plans.tables import Tables
+from rowrelay.storage import layouts
+from rowrelay.storage.store import Transaction
 from rowrelay.taxi import USERS
+from tests.making import add_file, change, frame
 
 
 def executed(rows: DataFrame) -> str:
@@ -17,6 +22,22 @@ def executed(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(rows: DataFrame) -> list[tuple[int, set[str]]]:
+    """The number of rows and the columns of each shuffle that computing the rows takes."""
+
+    def below(node) -> Iterator[tuple[int, set[str]]]:
+        if node.nodeName() == "Exchange":
+            columns = re.findall(r"(\w+)#\d+", node.output().toString())
+            yield node.metrics().apply("shuffleRecordsWritten").value(), set(columns)
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for child in range(node.children().size()):
+            yield from below(node.children().apply(child))
+
+    rows.collect()
+    return [*below(rows._jdf.queryExecution().executedPlan().executedPlan())]
+
+
 def assert_parses_once_in_the_jvm(rows: DataFrame) -> None:
     plan = executed(rows)
     assert len(re.findall("Generate inline.*from_json", plan)) == 1
@@ -70,3 +91,24 @@ def test_generated_methods_are_short_enough_for_the_jit_compiler(spark, odd_fold
     rows.collect()
     code = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
     assert max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)) < 8000
+
+
+@pytest.mark.parametrize("rows_per_file", [100, 2000, 10**6], ids=["many-buckets", "few-buckets", "one-bucket"])
+def test_reading_a_replica_never_shuffles_its_base(spark, tmp_path, monkeypatch, rows_per_file):
+    monkeypatch.setattr(layouts, "ROWS_PER_FILE", rows_per_file)
+    replica = Replica(spark, str(tmp_path / "the users' table"), USERS)
+    replica.start_from(add_file(tmp_path / "start", zip(range(3000)), USERS.columns))
+    for batch in range(3):
+        replica.apply(frame(spark, [change(10 * batch + n, "u", 333 * n, name=str(batch)) for n in range(10)]))
+    assert max(size for size, _ in shuffles(replica.read())) <= 20
+    assert dict(replica.read().groupBy("name").count().collect()) == {None: 2990, "2": 10}
+    assert spark.catalog.listTables() == []
+
+
+def test_editing_ten_keys_shuffles_only_those(spark, tmp_path, monkeypatch, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "10m")
+    replica = Replica(spark, str(tmp_path), USERS)
+    replica.apply(frame(spark, [change(key, "c", key) for key in range(3000)]))
+    monkeypatch.setattr(Transaction, "add", lambda work, table, rows, **options: shuffles(rows))
+    with replica.transaction() as work:
+        assert max(size for size, _ in replica.delete(work, spark.range(0, 3000, 333))) == 10

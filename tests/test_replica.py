@@ -12,8 +12,9 @@ from rowrelay.jobs.soft_delete import SoftDeleteReplica
 from rowrelay.operators.batches import BatchCounts
 from rowrelay.operators.changes import append_then_delete
 from rowrelay.operators.envelope import decode_changes
+from rowrelay.storage import layouts
 from rowrelay.storage.store import Transaction
-from rowrelay.storage.upkeep import tidy
+from rowrelay.storage.upkeep import leftovers, tidy
 from rowrelay.taxi import USERS
 from tests import plain
 from tests.comparing import records, tuples
@@ -179,6 +180,44 @@ def test_starting_rows_need_keys(replica, tmp_path):
         replica.start_from(add_file(tmp_path / "start", [(1,), (None,)], USERS.columns))
 
 
+def test_starting_rows_and_snapshots_with_a_repeated_key_are_refused(replica, spark, tmp_path):
+    repeated = [(key,) for key in (*range(-70, 100), 5)]
+    with pytest.raises(ValueError, match="1 rows whose id is taken"):
+        replica.start_from(add_file(tmp_path / "repeated", repeated, USERS.columns))
+    with pytest.raises(ValueError, match="id is taken"):
+        replica.backfill(frame(spark, repeated, USERS.columns), frame(spark, []))
+    replica.start_from(add_file(tmp_path / "start", [(5, "first")], USERS.columns))
+    with pytest.raises(ValueError, match="id is taken"):
+        replica.backfill(frame(spark, [(5, "second")], USERS.columns), frame(spark, []))
+    assert names(replica) == [(5, "first")]
+
+
+def test_every_history_over_a_bucketed_base(replica, monkeypatch, either_join):
+    monkeypatch.setattr(layouts, "ROWS_PER_FILE", 50)
+    apply(replica, *(sent for sent in HISTORY_MESSAGES if sent["msg_offset"] // 1000 == 1))
+    maintain(replica)
+    apply(replica, *(sent for sent in HISTORY_MESSAGES if sent["msg_offset"] % 1000 % 5 == 0))
+    last_steps = {key: len(ops) - 1 if key % 5 == 0 else 1 for key, (_, ops) in enumerate(HISTORIES)}
+    last = [(key, HISTORIES[key][1][step], step) for key, step in last_steps.items() if step < len(HISTORIES[key][1])]
+    assert [segment.buckets for segment in replica.store.snapshot().segments] == [4, None]
+    assert names(replica) == [(key, f"{op}{step}") for key, op, step in last if op != "d"]
+
+
+def test_second_maintenance_writes_nothing_and_the_leftovers_are_all_but_the_live_segment(replica, spark, tmp_path):
+    def folders() -> set[str]:
+        return {f"file:{path}" for path in tmp_path.glob("users/rows/*")}
+
+    apply(replica, change(0, "c", 1))
+    apply(replica, change(1, "u", 1))
+    maintain(Replica(spark, replica.store.path, USERS))
+    after_first, written = replica.store.snapshot(), folders()
+    maintain(Replica(spark, replica.store.path, USERS), forget_deletes_before=START)
+    assert (replica.store.snapshot().number, folders()) == (after_first.number, written)
+    listed = {path for _, path in tuples(leftovers(replica.store, grace_seconds=0))}
+    assert written - listed == {*map(replica.store.locate, after_first.segments)}
+    assert len(listed - written) == after_first.number - 1
+
+
 def test_soft_delete_keeps_last_values_whatever_arrives_first(spark, tmp_path):
     table = SoftDeleteReplica(spark, str(tmp_path), USERS)
     week_later = START + timedelta(days=7)

@@ -3,9 +3,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rowrelay.storage import folds
+from rowrelay.storage import folds, layouts
 from rowrelay.storage.store import ConflictError, Segment, Store, Table, Writes
-from rowrelay.storage.upkeep import compact, smallest_tier, tidy
+from rowrelay.storage.upkeep import compact, leftovers, smallest_tier, tidy
+from rowrelay.support.files import SINGLE_WRITER, Files
 from rowrelay.support.scratch import scratch_folder, stage
 from tests.comparing import tuples
 from tests.making import frame
@@ -80,10 +81,57 @@ def test_only_own_superseded_segments_are_removed_and_only_after_the_grace_time(
     assert segment_folders(tmp_path) == 3
     assert store.release(grace_seconds=0) == 1
     assert segment_folders(tmp_path) == 2
-    assert store.superseded().count() == 2
+    assert leftovers(store).isEmpty()
+    assert leftovers(store, grace_seconds=0).where("kind = 'segment'").count() == 2
     assert tuples(store.snapshot().read(SUMS)) == [(1, 3)]
 
 
+def test_a_long_run_trims_its_commit_files_and_others_still_find_the_newest(store, tmp_path, monkeypatch):
+    monkeypatch.setattr("rowrelay.storage.store.COMMIT_KEEP_SECONDS", 0)
+    other = Store(store.spark, store.path)
+    add(other, (1, 1))
+    for _ in range(5):
+        add(store, (1, 1))
+        store.release(grace_seconds=0)
+    assert sorted(int(path.stem) for path in tmp_path.glob("*/_commits/*.json")) == [1, 6]
+    add(other, (1, 1))
+    assert tuples(Store(store.spark, store.path).snapshot().read(SUMS)) == [(1, 7)]
+
+
+def test_a_commit_file_is_never_replaced_even_if_it_appears_after_the_check(store, monkeypatch):
+    files, path = store.files, f"{store.path}/note"
+    link = files._link
+
+    def link_after_a_rival(draft, target) -> bool:
+        Path(path.removeprefix("file:")).write_text("rival")
+        return link(draft, target)
+
+    monkeypatch.setattr(files, "_link", link_after_a_rival)
+    assert (files.publish(path, "mine"), files.read_text(path)) == (None, "rival")
+
+
+def test_object_stores_are_refused_unless_there_is_a_single_writer(store, monkeypatch):
+    monkeypatch.setattr(Files, "scheme", lambda _: "s3a")
+    with pytest.raises(ValueError, match=SINGLE_WRITER):
+        add(store, (1, 1))
+    single = Store(store.spark.newSession(), store.path)
+    single.spark.conf.set(SINGLE_WRITER, "true")
+    add(single, (1, 2))
+    assert tuples(store.snapshot().read(SUMS)) == [(1, 2)]
+
+
+def test_a_read_of_ranges_opens_only_their_blocks_and_misses_no_row(store, monkeypatch):
+    monkeypatch.setattr(layouts, "ROWS_PER_FILE", 100)
+    add(store, *((key, 1) for key in range(-2000, 2000)))
+    add(store, (0, 1))
+    compact(store, SUMS)
+    rows = store.snapshot().scan_ranges(SUMS, [(-1999, -1999), (1990, 1991), (10**15, 10**18)])
+    assert (tuples(rows, "key"), len(rows.inputFiles())) == ([(-1999,), (1990,), (1991,)], 2)
+    scattered = [(key * abs(key), key * abs(key)) for key in range(-44, 45)]
+    assert {key for key, _ in scattered} <= {key for key, _ in tuples(store.snapshot().scan_ranges(SUMS, scattered))}
+    assert store.snapshot().read(SUMS).count() == 4000
+
+
 def test_columns_can_be_added_but_not_dropped(store):
     add(store, (1, 1))
     assert tuples(store.snapshot().read(Table("sums", {**SUMS.columns, "note": "string"}))) == [(1, 1, None)]

@@ -5,10 +5,14 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrame
 
 from rowrelay.jobs.replica import Replica
 from rowrelay.plans import cross_checks
 from rowrelay.sources.messages import FolderSource
+from rowrelay.storage import layouts
+from rowrelay.storage.store import Snapshot
+from rowrelay.storage.upkeep import compact
 from rowrelay.streaming.bursts import EditBursts
 from rowrelay.streaming.file_ingest import RideIngest
 from rowrelay.streaming.journal import ChangeJournal
@@ -109,6 +113,27 @@ def test_view_is_unmoved_by_random_order_batch_cuts_and_a_replay(spark, tmp_path
     assert_same_rows(restarted.read(), expected)
 
 
+@pytest.mark.parametrize(("view", "op"), [(ZoneRevenue, "u"), (DeleteTombstones, "d"), (InvalidRateAlerts, "u")])
+def test_batch_with_a_very_old_and_a_new_row_reads_only_those_parts_of_the_state(spark, tmp_path, monkeypatch, view, op):
+    def batch(first_offset: int, keys) -> DataFrame:
+        return frame(spark, [change(first_offset + n, op, n, TRIPS, sent=START + timedelta(hours=n)) for n in keys])
+
+    monkeypatch.setattr(layouts, "ROWS_PER_FILE", 20)
+    state = view(spark, str(tmp_path), [TRIPS])
+    for half in (0, 1):
+        state.apply(batch(0, range(half, 1000, 2)))
+    for table in state.tables:
+        compact(state.store, table)
+
+    scan_ranges, scans = Snapshot.scan_ranges, []
+    monkeypatch.setattr(Snapshot, "scan_ranges", lambda *arguments: scans.append(scan_ranges(*arguments)) or scans[-1])
+    state.apply(batch(1000, [3, 999]))
+    assert len(list(tmp_path.rglob("*.parquet"))) > 30
+    assert 0 < max(len(scan.inputFiles()) for scan in scans) <= 4
+    # Alerts reach furthest: the hours 0 to 8 and 994 to 999, and the batch's own two rows.
+    assert 0 < max(scan.count() for scan in scans) <= 17
+
+
 def test_later_messages_clear_an_alert(spark, tmp_path):
     alerts = InvalidRateAlerts(spark, str(tmp_path), [USERS])
     alerts.apply(frame(spark, [message(offset, "made-up damage") for offset in (0, 1)]))
