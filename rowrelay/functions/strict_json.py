@@ -52,10 +52,13 @@ def _parse(text: str, value_type: str, condition: str, result: str) -> str:
     """Parse the text inside an outer document, the ``frame``.
 
     Spark stops reading after the first JSON value, so it would accept ``{"a":1} junk``. The members of the frame
-    that follow the text are only reached when the text is one whole value. ``_error`` is set on a syntax error
-    and on a mistyped member alike.
+    that follow the text are only reached when the text is one whole value, or closes the frame's array itself. A
+    text that might is therefore also tried as an object's member, where nothing that continues an array can follow.
+    ``_error`` is set on a syntax error and on a mistyped member alike.
     """
-    framed = f"""concat('{{"items":[', {text}, ',null],"closed":true}}')"""
+    stays_inside = f"""NOT contains(text, ']') OR json_object_keys(concat('{{"it":', text, '}}')) = array('it')"""
+    framed = f"""concat('{{"items":[', IF({stays_inside}, text, NULL), ',null],"closed":true}}')"""
+    framed = f"transform(array({text}), text -> {framed})[0]"
     parsed = f"from_json({framed}, 'items array<{value_type}>, closed boolean, _error string', {_OPTIONS})"
     intact = "frame.closed AND size(frame.items) = 2 AND frame.items[0] IS NOT NULL AND frame.items[1] IS NULL"
     return f"transform(array({parsed}), frame -> IF({intact} AND ({condition}), {result}, NULL))[0]"

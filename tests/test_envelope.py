@@ -46,6 +46,9 @@ VALUES_BY_REASON = {
         f"{SOUND} x",
         f"{SOUND}{SOUND}",
         f"{SOUND},{SOUND}",
+        f'{SOUND},null],"closed":true}} junk',
+        f'{SOUND},null],"other":[1',
+        f'{SOUND}],"items":[{SOUND}',
         f"\ufeff{SOUND}",
         SOUND.replace('"', "'"),
         insert(""),
