@@ -1,39 +1,47 @@
 """Recognising what a schema-change statement does to the columns of tables.
 
 Statements that create, copy, alter, rename or drop tables are matched by pattern. All others, such as those on
-indexes or views, don't change columns and give null.
+indexes or views, don't change columns and give null. A clause that no pattern matches is never guessed at.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import zip_longest
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An edit gives the column ``name`` a ``type``, or the type of the column it ``was`` before. With neither it drops it.
-EDITS_TYPE = "array<struct<name string, type string, was string>>"
+# The verb is add, change, drop or unknown. A change gives the column ``name`` a ``new_name``, a ``type`` or both.
+# ``place`` is null, ``first``, or ``after`` and a column. An ``optional`` edit does nothing where it doesn't apply.
+EDITS_TYPE = "array<struct<verb string, name string, new_name string, type string, place string, optional boolean>>"
 
-_TABLE = r"(?:\w+\.)?(\w+)"
-_TYPE = r"(\w+(?: ?\([^)]*\))?(?: unsigned)?)"
+_TABLE = r"((?:\w+\.)?\w+)"
+_NAME = r"(?!column\b|if (?:not )?exists\b)(\w+)"
+_DEFINITION = r"(\w+(?: ?\([^)]*\))?(?: unsigned)?)(?: .*?)??(?: (first|after \w+))?$"
 _CONSTRAINT = r"(?:add|drop) (?:primary|unique|key|index|constraint|foreign|fulltext|spatial|check|partition)\b"
-_COMMENT_OR_STRING = r"(?s)/\*.*?\*/|'(?:[^'\\]++|\\.)*+'"
-_COMMA_OUTSIDE_BRACKETS = r",(?![^()]*\))"
+_TABLE_OPTION = r"(?:engine|algorithm|lock|comment|auto_increment|row_format|rename (?:index|key))\b"
+_DEFAULT = r"alter (?:column )?\w+ (?:set|drop) default\b"
+_COMMENT_OR_STRING = r"(?s)/\*.*?\*/|(?:-- |#)[^\n]*|'(?:[^'\\]++|\\.)*+'"
+_QUOTED_PLAIN_NAME = r'([`"])(?!(?:primary|unique|key|index|constraint|foreign|check|partition)\1)(\w+)\1'
+_COMMA_OUTSIDE_BRACKETS = r",(?!(?:[^()]|\([^()]*\))*+\))"
 
 
 def table_changes(statement: Column) -> Column:
     """An array of ``table_name, action, based_on, edits``: one entry for each table version a statement makes.
 
-    The new version has the columns that the table ``based_on`` had until then, if any, changed by the edits.
+    The new version has the columns that the table ``based_on`` had until then, if any, changed by the edits in
+    order. Table names keep their qualifier if the statement gives one.
     """
     return _first_match(
         _normalised(statement),
         {
             rf"create table (?:if not exists )?{_TABLE} \(?like {_TABLE}": _copy_table,
             rf"create table (if not exists )?{_TABLE} ?\((.*)\)": _create_table,
+            rf"create table (?:if not exists )?{_TABLE}": lambda table: _version(table, "create", None, _edit("unknown")),
             rf"alter table {_TABLE} rename (?:to |as )?{_TABLE}$": _rename_table,
-            rf"alter table {_TABLE} (.*)": _alter_table,
+            rf"alter (?:online |ignore )*table (?:if exists )?{_TABLE} (.*)": _alter_table,
             r"rename table (.*)": lambda pairs: _for_each(pairs, {rf"{_TABLE} to {_TABLE}": _rename_table}),
             r"drop table (?:if exists )?(.*)": lambda tables: _for_each(tables, {_TABLE: _drop_table}),
         },
@@ -41,8 +49,8 @@ def table_changes(statement: Column) -> Column:
 
 
 def _normalised(statement: Column) -> Column:
-    """In lower case and single spaces, without comments, string literals and the quotes around names."""
-    bare = F.translate(F.regexp_replace(F.lower(statement), _COMMENT_OR_STRING, " "), '`"', "")
+    """In lower case and single spaces, without comments, string literals and the quotes around plain names."""
+    bare = F.regexp_replace(F.regexp_replace(F.lower(statement), _COMMENT_OR_STRING, " "), _QUOTED_PLAIN_NAME, "$2")
     return F.btrim(F.regexp_replace(bare, r"\s+", " "), F.lit(" ;"))
 
 
@@ -67,33 +75,44 @@ def _drop_table(table: Column) -> Column:
 
 
 def _version(table: Column, action: str, based_on: Column | None = None, edits: Column | None = None) -> Column:
-    edits = F.array().cast(EDITS_TYPE) if edits is None else edits
+    edits = _no_edits() if edits is None else edits
     members = table.alias("table_name"), _text(action, "action"), _text(based_on, "based_on"), edits.alias("edits")
     return F.array(F.struct(*members))
 
 
 def _edits(clauses: Column, verb: str = "") -> Column:
-    """The column edits in a list of clauses; of several edits to one column, only the last."""
+    def add(optional: Column, name: Column, kind: Column, place: Column) -> Column:
+        return _edit("add", name, name, kind, place, optional=optional)
+
+    def change(name: Column, new_name: Column, kind: Column | None = None, place: Column | None = None) -> Column:
+        return _edit("change", name, new_name, kind, place)
+
     cases = {
-        _CONSTRAINT: lambda: F.array().cast(EDITS_TYPE),
-        rf"(?:add|modify) (?:column )?(\w+) {_TYPE}": _edit,
-        rf"change (?:column )?(\w+) (\w+) {_TYPE}": lambda old, new, kind: F.concat(_edit(old), _edit(new, kind)),
-        r"rename column (\w+) to (\w+)": lambda old, new: F.concat(_edit(old), _edit(new, was=old)),
-        r"drop (?:column )?(\w+)": _edit,
+        f"(?:{_CONSTRAINT}|{_TABLE_OPTION}|{_DEFAULT})": _no_edits,
+        rf"add (?:column )?(if not exists )?{_NAME} {_DEFINITION}": add,
+        rf"modify (?:column )?{_NAME} {_DEFINITION}": lambda name, kind, place: change(name, name, kind, place),
+        rf"change (?:column )?{_NAME} (\w+) {_DEFINITION}": change,
+        r"rename column (\w+) to (\w+)$": change,
+        rf"drop (?:column )?(if exists )?{_NAME}$": lambda optional, name: _edit("drop", name, optional=optional),
+        "": lambda: _edit("unknown"),
     }
+    return _for_each(clauses, cases, verb)
 
-    def replacing(kept: Column, edit: Column) -> Column:
-        return F.concat(F.filter(kept, lambda earlier: earlier["name"] != edit["name"]), F.array(edit))
 
-    return F.aggregate(_for_each(clauses, cases, verb), F.array().cast(EDITS_TYPE), replacing)
+def _edit(verb: str, *texts: Column | None, optional: Column | None = None) -> Column:
+    """``texts`` are the name, new name, type and place, as far as there are any."""
+    members = [_text(text, name) for name, text in zip_longest(("name", "new_name", "type", "place"), texts)]
+    return F.array(F.struct(_text(verb, "verb"), *members, _text(optional, "optional").isNotNull().alias("optional")))
 
 
-def _edit(name: Column, kind: Column | None = None, was: Column | None = None) -> Column:
-    return F.array(F.struct(name.alias("name"), _text(kind, "type"), _text(was, "was")))
+def _no_edits() -> Column:
+    return F.array().cast(EDITS_TYPE)
 
 
 def _text(value: Column | str | None, name: str) -> Column:
-    return F.lit(value).cast("string").alias(name)
+    """A group that didn't take part in a match is empty, and counts as null."""
+    text = F.lit(value).cast("string")
+    return F.when(text != "", text).alias(name)
 
 
 def _for_each(items: Column, cases: dict[str, Callable[..., Column]], prefix: str = "") -> Column:

@@ -7,6 +7,7 @@ link versions across tables, so the columns of all versions follow from resolvin
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,47 +22,66 @@ from rowrelay.operators.ordered import log_order, with_following, with_preceding
 from rowrelay.support.frames import literal_rows, union_all
 from rowrelay.support.scratch import stage
 
-# Source column types by the Spark type that replicas store them as. All others are replicated as text.
-_REPLICA_TYPES = {
-    "bigint": r"bigint|serial|(int|integer)\b.* unsigned",
-    "int": "tinyint|smallint|mediumint|integer|int",
-    "double": "float|double|real|decimal|numeric",
+# Source column types by the standard SQL type that targets store them as. Decimals keep their precision, and all
+# other types are replicated as text.
+_TARGET_TYPES = {
+    "decimal(20)": r"serial|bigint\b.* unsigned",
+    "bigint": r"bigint|(int|integer)\b.* unsigned",
+    "integer": "tinyint|smallint|mediumint|integer|int",
+    "double precision": "float|double|real",
     "boolean": "boolean|bool",
     "timestamp": "timestamp|datetime",
     "date": "date",
 }
 
-# How the later edits (value) of a chain combine with the earlier ones (further): they replace those of the same
-# column, and a renamed column takes the type it had under its old name.
-_OVERLAY = """
-    concat(
-        filter(further, old -> NOT array_contains(value.name, old.name)),
-        transform(value, edit -> aggregate(
-            filter(further, old -> old.name = edit.was),
-            edit,
-            (renamed, old) -> named_struct('name', renamed.name, 'type', old.type, 'was', old.was)
-        ))
-    )
+# The ``columns`` after an ``edit``: its column is taken out, and unless it is dropped, put back at its new place.
+_EDITED_COLUMNS = """
+    transform(array(filter(state.columns, c -> c.name <> edit.name)), others -> IF(
+        edit.verb = 'drop',
+        others,
+        array_insert(
+            others,
+            CAST(coalesce(
+                IF(edit.place = 'first', 1, NULL),
+                nullif(array_position(others.name, substring(edit.place, length('after ') + 1)), 0) + 1,
+                nullif(array_position(state.columns.name, edit.name), 0),
+                size(others) + 1) AS INT),
+            named_struct(
+                'name', edit.new_name,
+                'type', coalesce(edit.type, get(filter(state.columns, c -> c.name = edit.name), 0).type)))))[0]
+"""
+# Replays a chain's edits. ``took_effect`` has a flag for each, and ``is_sound`` ends with the first that can't apply.
+_REPLAY = f"""
+    aggregate(
+        value,
+        CAST(struct(array(), array(), true) AS
+            struct<columns array<struct<name string, type string>>, took_effect array<boolean>, is_sound boolean>),
+        (state, edit) -> transform(
+            array(edit.verb <> 'unknown' AND array_contains(state.columns.name, edit.name) <> (edit.verb = 'add')
+                AND (edit.new_name <> edit.name AND array_contains(state.columns.name, edit.new_name)) IS NOT TRUE),
+            applies -> named_struct(
+                'columns', IF(edit.verb = 'unknown' OR edit.optional AND NOT applies, state.columns, {_EDITED_COLUMNS}),
+                'took_effect', array_append(state.took_effect, applies),
+                'is_sound', state.is_sound AND (applies OR edit.optional)))[0])
 """
 _VERSION_BYTES = 4096
 
 
 def schema_history(messages: DataFrame, topic: str, datasets: Sequence[Dataset]) -> DataFrame:
-    """One row per version of each table, starting from the declared datasets.
+    """One row per version of each ``database.table``, with its columns in order, starting from the declared datasets.
 
-    ``is_complete`` is false where the log doesn't reach back to the table's creation. For a replicated table,
-    ``target_ddl`` is what brings a target with the declared columns in step with that version.
+    ``is_complete`` is false where the log doesn't reach back to the table's creation, and from the first clause on
+    that isn't understood or doesn't fit the columns. For a complete version that alters a replicated table,
+    ``target_ddl`` takes the target there from the version before. Other changes to such a table need a person.
     """
-    logged = _logged_versions(messages.where(F.col("topic") == topic))
+    logged = _logged_versions(messages.where(F.col("topic") == topic), topic.rpartition(".")[2])
     versions = union_all([logged, _declared_versions(messages.sparkSession, datasets)])
     versions = stage(versions.withColumn("node", F.struct(*POSITION, "step", "table_name", "action")), "ddl").frame
-    resolved = follow_chains(_links_to_bases(versions), _OVERLAY, _VERSION_BYTES).frame.selectExpr(
-        "node",
-        "filter(value, c -> c.type IS NOT NULL OR c.was IS NOT NULL) AS current",
-        "root.action IN ('declared', 'create', 'drop') AS is_complete",
+    resolved = follow_chains(_links_to_bases(versions), "concat(further, value)", _VERSION_BYTES).frame.selectExpr(
+        "node", "root.action IN ('declared', 'create', 'drop') AS has_start", f"inline(array({_REPLAY}))"
     )
     dated = with_following(versions, log_order("table_name", ties=("step",)), next=("min", "struct(node, valid_from)"))
-    migrations = " ".join(f"WHEN '{dataset.name.lower()}' THEN {_migration(dataset)}" for dataset in datasets)
+    migrations = " ".join(f"WHEN '{_source_table(dataset)}' THEN {_migration(dataset)}" for dataset in datasets)
     return dated.join(resolved, "node").selectExpr(
         "table_name",
         *(f"IF(action = 'declared', NULL, {column}) AS {column}" for column in POSITION),
@@ -69,30 +89,42 @@ def schema_history(messages: DataFrame, topic: str, datasets: Sequence[Dataset])
         "action",
         "valid_from",
         "next.valid_from AS valid_to",
-        "array_join(array_sort(transform(current, c -> concat_ws(' ', c.name, c.type))), ', ') AS columns",
-        "is_complete",
-        f"IF(is_complete AND action <> 'drop', CASE table_name {migrations} END, NULL) AS target_ddl",
+        "array_join(transform(columns, c -> concat_ws(' ', c.name, c.type)), ', ') AS columns",
+        "has_start AND is_sound AS is_complete",
+        f"IF(has_start AND is_sound AND action = 'alter', CASE table_name {migrations} END, NULL) AS target_ddl",
     )
 
 
-def _logged_versions(messages: DataFrame) -> DataFrame:
-    entry = F.expr(parse_object(utf8_text("msg_value"), "struct<ddl string, ts_ms string>")).alias("entry")
+def _source_table(dataset: Dataset) -> str:
+    """Change topics are named ``server.database.table``."""
+    return ".".join(dataset.topic.lower().split(".")[-2:])
+
+
+def _logged_versions(messages: DataFrame, default_database: str) -> DataFrame:
+    def qualified(name: str) -> Column:
+        database = F.lower(F.coalesce("db", F.lit(default_database)))
+        return F.when(F.col(name).contains("."), F.col(name)).otherwise(F.concat(database, F.lit("."), name))
+
+    entry = F.expr(parse_object(utf8_text("msg_value"), "struct<db string, ddl string, ts_ms string>")).alias("entry")
     valid_from = F.coalesce(instant_of_millis(F.col("entry.ts_ms").try_cast("bigint")), "msg_timestamp")
     versions = F.posexplode(table_changes(F.col("entry.ddl"))).alias("step", "version")
     return (
         messages.select(*POSITION, "msg_timestamp", entry)
         .distinct()
-        .select(*POSITION, valid_from.alias("valid_from"), versions)
-        .select(*POSITION, "step", "valid_from", "version.*")
+        .select(*POSITION, "entry.db", valid_from.alias("valid_from"), versions)
+        .select(*POSITION, "db", "step", "valid_from", "version.*")
+        .withColumns({name: qualified(name) for name in ("table_name", "based_on")})
+        .drop("db")
     )
 
 
 def _declared_versions(spark: SparkSession, datasets: Sequence[Dataset]) -> DataFrame:
     """The declarations as versions that come before every message."""
-    tables = [
-        (dataset.name.lower(), [{"name": name, "type": kind, "was": None} for name, kind in dataset.columns.items()])
-        for dataset in datasets
-    ]
+
+    def addition(name: str, kind: str) -> dict:
+        return {"verb": "add", "name": name, "new_name": name, "type": kind, "place": None, "optional": False}
+
+    tables = [(_source_table(dataset), [*starmap(addition, dataset.columns.items())]) for dataset in datasets]
     declared = literal_rows(spark, tables, {"table_name": "string", "edits": EDITS_TYPE})
     return declared.selectExpr("*", "-1 AS msg_partition", "-1L AS msg_offset", "0 AS step", "'declared' AS action")
 
@@ -112,12 +144,16 @@ def _links_to_bases(versions: DataFrame) -> DataFrame:
 
 
 def _migration(dataset: Dataset) -> str:
-    """SQL for the statement that takes the declared columns to the ``current`` ones; null if they are the same."""
-    declared = f"array({', '.join(map(repr, dataset.columns))})"
-    kinds = " ".join(rf"WHEN c.type RLIKE r'^({pattern})\b' THEN '{kind}'" for kind, pattern in _REPLICA_TYPES.items())
-    added = (
-        f"transform(filter(current, c -> NOT array_contains({declared}, c.name)), "
-        f"c -> concat('ADD COLUMN ', c.name, ' ', CASE {kinds} ELSE 'string' END))"
+    """SQL for the statements that make a version's own edits on the target, in order; null if there are none."""
+    kinds = " ".join(rf"WHEN e.type RLIKE r'^({pattern})\b' THEN '{kind}'" for kind, pattern in _TARGET_TYPES.items())
+    kind = f"CASE WHEN e.type RLIKE '^(decimal|numeric)' THEN replace(e.type, ' unsigned') {kinds} ELSE 'text' END"
+    clauses = (
+        f"array(IF(e.verb = 'add', concat('ADD COLUMN ', e.name, ' ', {kind}), NULL), "
+        "IF(e.verb = 'drop', concat('DROP COLUMN ', e.name), NULL), "
+        "IF(e.new_name <> e.name, concat('RENAME COLUMN ', e.name, ' TO ', e.new_name), NULL), "
+        "IF(e.verb = 'change' AND e.type IS NOT NULL, "
+        f"concat('ALTER COLUMN ', e.new_name, ' SET DATA TYPE ', {kind}), NULL))"
     )
-    dropped = f"transform(array_except({declared}, current.name), name -> concat('DROP COLUMN ', name))"
-    return f"concat('ALTER TABLE {dataset.name} ', nullif(array_join(concat({added}, {dropped}), ', '), ''))"
+    effective = "filter(edits, (e, number) -> element_at(took_effect, number - size(edits)))"
+    statements = f"transform(flatten(transform({effective}, e -> {clauses})), c -> 'ALTER TABLE {dataset.name} ' || c)"
+    return f"nullif(array_join({statements}, '; '), '')"

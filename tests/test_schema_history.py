@@ -18,9 +18,9 @@ STATEMENTS = [
     "RENAME TABLE items TO old, draft TO items",
     "DROP TABLE IF EXISTS old, never_made",
     "ALTER TABLE older_than_the_log ADD note TEXT",
-    "ALTER TABLE users ADD locale VARCHAR(8), ADD visits INT UNSIGNED, DROP email",
+    "ALTER TABLE source_db.users ADD locale VARCHAR(8), ADD visits INT UNSIGNED, DROP email",
 ]
-ITEMS = "checked tinyint(1), id bigint unsigned, price decimal(8, 2)"
+ITEMS = "id bigint unsigned, price decimal(8, 2), checked tinyint(1)"
 DRAFT = "cost decimal(8, 2), seen datetime"
 
 
@@ -35,7 +35,7 @@ def versions(spark) -> dict[str, list[dict]]:
     history = schema_history(frame(spark, messages[::-1] + messages[:3] + noise), TOPIC, [USERS])
     by_table = {}
     for row in records(history.orderBy("msg_offset", "step")):
-        by_table.setdefault(row["table_name"], []).append(row)
+        by_table.setdefault(row["table_name"].removeprefix("shop."), []).append(row)
     return by_table
 
 
@@ -47,7 +47,7 @@ def test_columns_follow_edits_copies_and_renames(versions):
     assert life("items") == [created, ("alter", ITEMS), ("create", ITEMS), ("drop", ""), ("rename", DRAFT)]
     assert life("draft") == [("copy", ITEMS), ("alter", DRAFT), ("drop", "")]
     assert life("old") == [("rename", ITEMS), ("drop", "")]
-    assert set(versions) == {"items", "draft", "old", "never_made", "older_than_the_log", "users"}
+    assert set(versions) == {"items", "draft", "old", "never_made", "older_than_the_log", "source_db.users"}
 
 
 def test_versions_hold_until_the_next(versions):
@@ -60,5 +60,42 @@ def test_table_from_before_the_log_is_marked_incomplete(versions):
 
 
 def test_replicated_table_gets_its_migration(versions):
-    migration = "ALTER TABLE users ADD COLUMN locale string, ADD COLUMN visits bigint, DROP COLUMN email"
-    assert [row["target_ddl"] for row in versions["users"]] == [None, migration]
+    clauses = ["ADD COLUMN locale text", "ADD COLUMN visits bigint", "DROP COLUMN email"]
+    migration = "; ".join(f"ALTER TABLE users {clause}" for clause in clauses)
+    assert [row["target_ddl"] for row in versions["source_db.users"]] == [None, migration]
+
+
+def users_after(spark, *entries: str | dict) -> list[dict]:
+    entries = [{"db": "source_db", "ddl": entry} if isinstance(entry, str) else entry for entry in entries]
+    messages = frame(spark, [message(offset, entry, topic=TOPIC) for offset, entry in enumerate(entries)])
+    history = schema_history(messages, TOPIC, [USERS]).where("table_name = 'source_db.users' AND action <> 'declared'")
+    return records(history.orderBy("msg_offset"))
+
+
+def test_each_migration_makes_only_its_own_step_and_keeps_the_data(spark):
+    steps = {
+        "RENAME COLUMN email TO mail": ["RENAME COLUMN email TO mail"],
+        "ADD COLUMN IF NOT EXISTS fee DECIMAL(10,2) AFTER id": ["ADD COLUMN fee decimal(10,2)"],
+        "ADD COLUMN IF NOT EXISTS fee INT, DROP IF EXISTS absent, ENGINE=InnoDB": [],
+        "ADD visits INT NOT NULL DEFAULT 0 FIRST": ["ADD COLUMN visits integer"],
+        "MODIFY COLUMN visits BIGINT": ["ALTER COLUMN visits SET DATA TYPE bigint"],
+        "CHANGE `name` label TEXT AFTER mail": ["RENAME COLUMN name TO label", "ALTER COLUMN label SET DATA TYPE text"],
+    }
+    found = users_after(spark, *(f"ALTER TABLE users {step}" for step in steps))
+    expected = ["; ".join(f"ALTER TABLE users {clause}" for clause in clauses) or None for clauses in steps.values()]
+    assert [(row["target_ddl"], row["is_complete"]) for row in found] == [(ddl, True) for ddl in expected]
+    names = [column.split()[0] for column in found[-1]["columns"].split(", ")]
+    assert names == ["visits", "id", "fee", "mail", "label", "created_at"]
+
+
+def test_tables_of_other_databases_are_other_tables(spark):
+    elsewhere = {"db": "other_db", "ddl": "ALTER TABLE users DROP COLUMN name"}
+    assert users_after(spark, "ALTER TABLE other_db.users DROP COLUMN email", elsewhere) == []
+
+
+@pytest.mark.parametrize(
+    "clause", ["ADD COLUMN (a INT, b INT)", "ADD `two words` INT", "DROP absent", "RENAME COLUMN name TO email"]
+)
+def test_a_clause_that_is_not_understood_ends_the_migrations(spark, clause):
+    found = users_after(spark, f"ALTER TABLE users {clause}, ADD c INT", "ALTER TABLE users ADD d INT")
+    assert [(row["is_complete"], row["target_ddl"]) for row in found] == [(False, None)] * 2
