@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.datasets import Dataset, schema_text
-from rowrelay.operators.envelope import decode_changes
-from rowrelay.storage.store import Store, Table, Writes
+from rowrelay.operators.batches import decode_batch
+from rowrelay.operators.envelope import invalid, valid
+from rowrelay.storage.keyed import QUARANTINE
+from rowrelay.storage.store import Store, Table, Transaction, Writes
 from rowrelay.storage.upkeep import tidy
+from rowrelay.support.scratch import cached
 
 _POSITION_TYPE = "struct<msg_partition int, msg_offset bigint>"
 
@@ -38,9 +41,18 @@ class SoftDeleteReplica:
         marks = ("deleted_at IS NOT NULL AS is_deleted", "deleted_at")
         return self.store.snapshot().read(self.rows).selectExpr(f"id AS `{self.dataset.key}`", *values, *marks)
 
+    def quarantined(self) -> DataFrame:
+        return self.store.snapshot().read(QUARANTINE)
+
     def apply(self, messages: DataFrame) -> dict[str, int]:
-        """Apply the valid changes among the messages, in any order and any number of times."""
-        rows = decode_changes(messages, self.dataset).selectExpr(
+        """Apply the valid changes and quarantine the other messages, in any order and any number of times."""
+        with cached(decode_batch(messages, self.dataset)) as batch, self.store.transaction(Writes.BLIND) as work:
+            counts = {"keys": self._add(work, valid(batch)), "quarantined": work.add(QUARANTINE, invalid(batch))}
+        tidy(self.store, [self.rows, QUARANTINE])
+        return counts
+
+    def _add(self, work: Transaction, changes: DataFrame) -> int:
+        rows = changes.selectExpr(
             "id",
             "after AS row",
             "IF(op = 'd', NULL, struct(msg_partition, msg_offset)) AS written_by",
@@ -48,10 +60,7 @@ class SoftDeleteReplica:
             "IF(op = 'd', msg_timestamp, NULL) AS deleted_at",
             "msg_timestamp AS newest_at",
         )
-        with self.store.transaction(Writes.BLIND) as work:
-            keys = work.add(self.rows, rows)
-        tidy(self.store, [self.rows])
-        return {"keys": keys}
+        return work.add(self.rows, rows)
 
     def purge(self, retention: timedelta) -> None:
         """Forget rows deleted longer than the retention before the newest change.

@@ -224,6 +224,7 @@ def test_soft_delete_keeps_last_values_whatever_arrives_first(spark, tmp_path):
     deletes = [change(5, "d", 1), change(6, "d", 2, sent=START - timedelta(microseconds=1)), change(7, "d", 3)]
     writes = [change(1, "c", 1, name="kept"), change(2, "c", 2), change(8, "c", 3, sent=week_later, name="back")]
     for batch in (deletes, writes):
-        table.apply(frame(spark, batch))
+        table.apply(frame(spark, [*batch, message(9, "made-up damage")]))
+    assert tuples(table.quarantined(), "msg_offset", "reason") == [(9, "bad_json")]
     table.purge(timedelta(days=7))
     assert tuples(table.read(), "id", "name", "deleted_at") == [(1, "kept", START), (3, "back", None)]
