@@ -141,8 +141,11 @@ def reconcile(spark: SparkSession, config: Config) -> int:
 
 
 def progress(spark: SparkSession, config: Config) -> None:
-    """Show the latest micro-batches that read from a broker, and the faults in their checkpoints."""
-    logs = read_log_files(spark, f"{config.checkpoints}/*")
+    """Show the latest micro-batches, and the faults in their checkpoints."""
+    logs = union_all(
+        config.messages.progress_logs(spark, [dataset.topic], f"{config.checkpoints}/{name}")
+        for name, dataset in config.datasets.items()
+    )
     batch_progress(logs).orderBy(F.desc("started_at")).show(truncate=False)
     checkpoint_faults(logs).orderBy(F.desc("batch_id")).show(truncate=False)
 

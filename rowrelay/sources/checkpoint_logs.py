@@ -7,12 +7,16 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowrelay.functions.values import totals
 from rowrelay.operators.checkpoints import committed_positions, logged_batches
+from rowrelay.operators.ordered import number_order, with_preceding
 from rowrelay.support.files import Files
-from rowrelay.support.frames import literal_rows, no_rows
+from rowrelay.support.frames import literal_rows, no_rows, shared
 
 LOG_FILE_COLUMNS = {"file_path": "string", "file_text": "string", "modified_at": "timestamp"}
 
+_LISTING_OFFSET = r'\{"logOffset":(\d+)\}\z'
+
 
 def read_log_files(spark: SparkSession, checkpoints: str) -> DataFrame:
     """The log files of a checkpoint, or of all that a pattern such as ``root/*`` matches, one row each."""
@@ -35,8 +39,30 @@ def committed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
     last = logged_batches(read_log_files(spark, checkpoint)).where("has_commit").agg(F.max("batch_id")).first()[0]
     if last is None:
         return no_rows(spark, {"file_name": "string"})
-    listed = spark.read.schema("path string, batchId bigint").json(f"{checkpoint}/sources/0")
-    return listed.where(F.col("batchId") <= last).select(F.substring_index("path", "/", -1).alias("file_name"))
+    return _listed_files(spark, checkpoint).where(F.col("listing_no") <= last).select("file_name")
+
+
+def with_record_offsets(checkpoint: str, file_sizes: DataFrame) -> DataFrame:
+    """The log files of a stream over a folder, with the records read so far in place of each file listing's number.
+
+    ``file_sizes`` has the ``count`` of records in each ``file_name``.
+    """
+    spark = file_sizes.sparkSession
+    listings = _listed_files(spark, checkpoint).distinct().join(file_sizes, "file_name", "left").groupBy("listing_no")
+    listings = with_preceding(shared(listings.agg(*totals("count"))), number_order("listing_no"), before=("sum", "count"))
+    number = F.regexp_extract("file_text", _LISTING_OFFSET, 1).try_cast("bigint")
+    logs = read_log_files(spark, checkpoint).withColumn("listing_no", number).join(listings, "listing_no", "left")
+    ends = F.format_string('{"records":{"0":%d}}', F.expr("coalesce(before, 0) + count"))
+    return logs.withColumn("file_text", F.regexp_replace("file_text", _LISTING_OFFSET, ends)).select(*LOG_FILE_COLUMNS)
+
+
+def _listed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``listing_no, file_name`` of the input files that a stream over a folder has found."""
+    path = f"{checkpoint}/sources/0"
+    if not Files(spark, path).exists(path):
+        return no_rows(spark, {"listing_no": "bigint", "file_name": "string"})
+    listed = spark.read.schema("path string, batchId bigint").json(path)
+    return listed.selectExpr("batchId AS listing_no", "substring_index(path, '/', -1) AS file_name")
 
 
 def restart_offsets(files: DataFrame, topic: str) -> dict[str, dict[int, int]]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from rowrelay.sources.parquet import DEFAULT_BATCH_BYTES, stream_parquet
 from rowrelay.support.frames import literal_rows, over_all_cores
 
 _BROKER_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+# The connector's code for the first offset that a partition still holds.
+_EARLIEST = -2
 
 Offsets = Mapping[str, Mapping[int, int]]
 """The first offset to read, by topic and partition."""
@@ -58,6 +61,11 @@ class FolderSource:
         read = ends.join(checkpoint_logs.committed_files(spark, checkpoint), "file_name", "left_semi")
         return read.groupBy("topic", "msg_partition").agg(F.expr("max(last_offset) + 1 AS committed_offset"))
 
+    def progress_logs(self, spark: SparkSession, topics: Sequence[str], checkpoint: str) -> DataFrame:
+        """The checkpoint's log files, with offsets that count records as a broker's do."""
+        sizes = self.read(spark, topics).groupBy(F.col("_metadata.file_name").alias("file_name")).count()
+        return checkpoint_logs.with_record_offsets(checkpoint, sizes)
+
 
 @dataclass(frozen=True)
 class BrokerSource:
@@ -77,8 +85,9 @@ class BrokerSource:
         return from_broker_records(spark.read.format("kafka").options(**self.read_options(topics)).load())
 
     def stream(self, spark: SparkSession, topics: Sequence[str], start: Offsets | None = None) -> DataFrame:
-        """Stream the topics. The connector requires that ``start``, if given, lists every partition."""
-        options = self.stream_options(topics, start)
+        """Stream the topics. Once ``start`` lists any partition, the others are read from their beginning."""
+        partitions = self.partition_counts(spark, topics) if start and any(start.values()) else {}
+        options = self.stream_options(topics, start, partitions)
         return from_broker_records(spark.readStream.format("kafka").options(**options).load())
 
     def append(self, messages: DataFrame) -> None:
@@ -91,6 +100,9 @@ class BrokerSource:
         logs = checkpoint_logs.read_log_files(spark, checkpoint)
         return checkpoints.committed_positions(logs).where(F.col("topic").isin(*topics))
 
+    def progress_logs(self, spark: SparkSession, topics: Sequence[str], checkpoint: str) -> DataFrame:
+        return checkpoint_logs.read_log_files(spark, checkpoint)
+
     def read_options(self, topics: Sequence[str] | None) -> dict[str, str]:
         options = self._connection()
         options.update({"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)})
@@ -98,13 +110,28 @@ class BrokerSource:
             options["minPartitions"] = str(self.min_partitions)
         return options
 
-    def stream_options(self, topics: Sequence[str], start: Offsets | None = None) -> dict[str, str]:
-        options = self.read_options(topics)
-        options["startingOffsets"] = json.dumps(start) if start and any(start.values()) else self.starting_offsets
+    def stream_options(
+        self, topics: Sequence[str], start: Offsets | None = None, partitions: Mapping[str, int] | None = None
+    ) -> dict[str, str]:
+        """The connector needs a start for all of each topic's ``partitions`` or for none."""
+        options = self.read_options(topics) | {"startingOffsets": self.starting_offsets}
+        if start and any(start.values()):
+            unread = {topic: dict.fromkeys(range((partitions or {}).get(topic, 0)), _EARLIEST) for topic in topics}
+            options["startingOffsets"] = json.dumps({t: {**unread[t], **start.get(t, {})} for t in topics})
         if self.max_offsets:
             options["maxOffsetsPerTrigger"] = str(self.max_offsets)
         return options
 
+    def partition_counts(self, spark: SparkSession, topics: Sequence[str]) -> dict[str, int]:
+        """Ask the broker, through the client that comes with the connector. A read would miss empty partitions."""
+        settings = spark._jvm.java.util.Properties()
+        for name, value in self._connection().items():
+            if name.startswith("kafka."):
+                settings.setProperty(name.removeprefix("kafka."), value)
+        with closing(getattr(spark._jvm, "org.apache.kafka.clients.admin.AdminClient").create(settings)) as admin:
+            described = admin.describeTopics([*topics]).allTopicNames().get()
+            return {topic: described[topic].partitions().size() for topic in topics}
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 

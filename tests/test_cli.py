@@ -38,7 +38,7 @@ def deploy(spark, tmp_path, capsys):
     return configure
 
 
-def test_users_from_insert_to_healthy_replica(deploy):
+def test_users_from_insert_to_healthy_replica(deploy, tmp_path):
     run = deploy(USERS)
     assert "inserted 30 rows" in run("insert-users users --count 30")
     run("health", status=1)
@@ -51,7 +51,10 @@ def test_users_from_insert_to_healthy_replica(deploy):
     run("reconcile")
     assert run("show users").count("email29@example.com") == 2
     assert run("peek --limit 3").count(USERS.topic) == 3
-    assert "batch_id" in run("progress")
+    shown = [line.replace(" ", "").split("|") for line in run("progress").splitlines() if line.startswith("|users")]
+    assert [(cells[2], cells[4]) for cells in shown] == [("1", "28"), ("0", "NULL")]
+    run(f"leftovers users {tmp_path}/leftovers --grace-hours 0")
+    assert sum(len(path.read_text().split()) for path in tmp_path.glob("leftovers/kind=segment/part-*")) == 2
     assert "rolled back 30 keys" in run("roll-back users 2000-01-01")
 
 

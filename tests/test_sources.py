@@ -75,6 +75,8 @@ def test_broker_options():
         "maxOffsetsPerTrigger": "2000",
     }
     assert json.loads(broker.stream_options(["a"], {"a": {0: 17}})["startingOffsets"]) == {"a": {"0": 17}}
+    with_unread = broker.stream_options(["a", "b"], {"a": {1: 17}}, {"a": 3, "b": 1})
+    assert json.loads(with_unread["startingOffsets"]) == {"a": {"0": -2, "1": 17, "2": -2}, "b": {"0": -2}}
 
 
 def test_broker_records_get_the_columns_of_a_message_folder(spark):
