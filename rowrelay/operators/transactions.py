@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowrelay.operators.chains import follow_chains
 from rowrelay.operators.envelope import each_once
 from rowrelay.operators.ordered import BLOCK_BITS, Ordering, number_order, with_following, with_rank
-from rowrelay.operators.progress import with_applied_time
+from rowrelay.operators.progress import with_batch
 from rowrelay.support.frames import shared
 from rowrelay.support.scratch import stage
 
@@ -72,9 +72,12 @@ def key_move_lineage(changes: DataFrame) -> DataFrame:
 def torn_transactions(changes: DataFrame, log_files: DataFrame) -> DataFrame:
     """The source transactions of which the replica showed only a part, from ``torn_at`` until ``whole_at``.
 
-    Micro-batches are cut by offset and not by transaction. ``whole_at`` is null while changes are ``waiting``.
+    Micro-batches are cut by offset and not by transaction. The times are those of the first recorded commits that
+    held a part and the whole; ``whole_at`` is null while changes are ``waiting``. The ``status`` is ``torn``, or
+    ``unknown`` where the logs no longer tell whether one batch held all changes.
     """
-    parts = with_applied_time(shared(each_once(changes.where("tx IS NOT NULL"), "topic", "tx")), log_files)
+    parts = with_batch(shared(each_once(changes.where("tx IS NOT NULL"), "topic", "tx")), log_files)
+    status = "CASE WHEN is_split OR NOT torn_at <=> whole_at THEN 'torn' WHEN unplaced > 0 THEN 'unknown' END"
     return (
         parts.groupBy("dataset", "tx")
         .agg(
@@ -82,6 +85,10 @@ def torn_transactions(changes: DataFrame, log_files: DataFrame) -> DataFrame:
             F.expr("count_if(applied_at IS NULL) AS waiting"),
             F.expr("min(applied_at) AS torn_at"),
             F.expr("IF(bool_and(applied_at IS NOT NULL), max(applied_at), NULL) AS whole_at"),
+            F.expr("min(batch) <> max(batch) AS is_split"),
+            F.expr("count_if(batch IS NULL) AS unplaced"),
         )
-        .where("NOT torn_at <=> whole_at")
+        .withColumn("status", F.expr(status))
+        .where("changes > 1 AND torn_at IS NOT NULL AND status IS NOT NULL")
+        .drop("is_split", "unplaced")
     )

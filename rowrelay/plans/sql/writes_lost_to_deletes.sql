@@ -1,10 +1,6 @@
--- uses: log, changes, batches, applied
-WITH batched AS (FROM changes JOIN applied USING (topic, msg_partition, msg_offset))
-SELECT dataset, id, applied_at, msg_partition, msg_offset
-FROM batched w
-WHERE op <> 'd'
-    AND EXISTS (FROM batched d WHERE d.dataset = w.dataset AND d.id = w.id AND d.applied_at = w.applied_at AND d.op = 'd')
-    AND NOT EXISTS (
-        FROM batched l WHERE l.dataset = w.dataset AND l.id = w.id AND l.applied_at = w.applied_at
-            AND (l.msg_partition, l.msg_offset) > (w.msg_partition, w.msg_offset)
-    )
+-- uses: log, changes, batches, applied, batched
+SELECT dataset, id, stream_name, batch_id, max(applied_at) OVER same_batch AS applied_at, msg_partition, msg_offset
+FROM changes JOIN applied USING (topic, msg_partition, msg_offset) JOIN batched USING (topic, msg_partition, msg_offset)
+WINDOW same_batch AS (PARTITION BY dataset, id, stream_name, batch_id)
+QUALIFY op <> 'd' AND bool_or(op = 'd') OVER same_batch
+    AND row_number() OVER (same_batch ORDER BY msg_partition DESC, msg_offset DESC) = 1
