@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import instant_of_millis
 from rowrelay.operators.envelope import POSITION, each_once, log_position
-from rowrelay.operators.skew import with_group_totals
+from rowrelay.operators.sieve import FIXED_WORDS, sift_keys
 from rowrelay.support.frames import shared, union_all
 
 
@@ -47,12 +47,18 @@ def upserts(changes: DataFrame) -> DataFrame:
 
 
 def delete_keys(changes: DataFrame) -> DataFrame:
-    """Every delete, and whether a later write of the same id overrides it."""
-    last_write = ("max", "IF(is_delete, NULL, struct(msg_partition, msg_offset))")
-    rows = shared(each_once(changes, "id", "msg_timestamp", F.expr("op = 'd' AS is_delete")))
-    rows = with_group_totals(rows, ["dataset", "id"], "msg_offset", last_write=last_write)
-    overridden = F.coalesce(F.col("last_write") > log_position(), F.lit(False))
-    return rows.where("is_delete").select("dataset", *POSITION, "id", "msg_timestamp", overridden.alias("overridden"))
+    """Every delete, and whether a later write of the same id overrides it.
+
+    One aggregate drops repeated deletes and reduces the writes to the last of each id. Only the deletes are then
+    joined, and adaptive execution splits those of a hot id.
+    """
+    of_delete = [F.expr(f"IF(op = 'd', {column}, NULL) AS delete_{column}") for column in (*POSITION, "msg_timestamp")]
+    rows = shared(changes.groupBy("dataset", "id", *of_delete).agg(F.max(log_position()).alias("last")))
+    deletes = rows.where("delete_msg_offset IS NOT NULL")
+    last_writes = rows.where("delete_msg_offset IS NULL").selectExpr("dataset", "id", "last AS last_write")
+    return deletes.join(last_writes, ["dataset", "id"], "left").selectExpr(
+        "dataset", "last.*", "id", "delete_msg_timestamp AS msg_timestamp", "(last_write > last) IS TRUE AS overridden"
+    )
 
 
 def append_then_delete(table: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
@@ -62,10 +68,11 @@ def append_then_delete(table: DataFrame, changes: DataFrame, key: str = "id") ->
     updated row; `live_rows` is what a keyed replica needs.
     """
     batch = shared(each_once(changes.where("op <> 'r'"), "id", F.expr("IF(op = 'd', NULL, after) AS after")))
-    batch = batch.selectExpr("after.*", "id AS _id", "msg_offset AS _offset", "after IS NULL AS _is_delete")
-    rows = union_all([table.withColumn("_id", F.col(key)), batch])
-    rows = with_group_totals(rows, ["_id"], "_offset", _deleted=("max", "_is_delete"))
-    return rows.where("_deleted IS NOT TRUE").select(*table.columns)
+    deleted = shared(batch.where("after IS NULL").select(F.col("id").alias(key)).distinct())
+    # Stored rows that no delete can name go around the join. Adaptive execution splits the versions of a hot id.
+    doubtful, untouched = sift_keys(table, deleted, key, words=FIXED_WORDS)
+    rest = doubtful.unionByName(batch.where("after IS NOT NULL").select("after.*")).join(deleted, key, "left_anti")
+    return untouched.unionByName(rest)
 
 
 def append_conflicts(changes: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

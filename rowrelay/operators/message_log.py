@@ -7,10 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowrelay.functions.bitmaps import own_bit, word_no
 from rowrelay.functions.clock import floor_div, period_no
 from rowrelay.functions.strict_json import utf8_text
 from rowrelay.operators.envelope import POSITION, each_once
 from rowrelay.operators.ordered import log_order, with_preceding, with_previous
+from rowrelay.operators.sieve import sift_keys
 from rowrelay.operators.skew import fits_broadcast, lookup
 from rowrelay.support.frames import shared
 from rowrelay.support.scratch import stage
@@ -43,18 +45,30 @@ def peek(messages: DataFrame, limit: int = 50) -> DataFrame:
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Half-open stretches of offsets that are missing between the stored messages of a partition."""
-    stored = messages.select("topic", *POSITION, "msg_timestamp").distinct()
+    """Half-open stretches of offsets that are missing between the stored messages of a partition.
+
+    They are found in a bitmap of the offsets, and only the messages beside a gap are fetched for their send times.
+    """
+    words = messages.groupBy(*PARTITION, word_no())
+    words = words.agg(F.bit_or(own_bit()).alias("bits"), F.max("msg_offset").alias("msg_offset"))
+    words = with_previous(words, log_order(*PARTITION), "msg_offset")
+    held = "transform(filter(sequence(0, 63), bit -> getbit(bits, bit) = 1), bit -> word_no * 64 + bit)"
+    offsets = words.where("bits <> -1 OR previous.msg_offset + 1 < word_no * 64").selectExpr(
+        *PARTITION, f"array_prepend({held}, previous.msg_offset) AS held"
+    )
+    neighbours = "zip_with(held, slice(held, 2, 64), (last, next) -> struct(last, next))"
+    gaps = stage(offsets.selectExpr(*PARTITION, f"inline(filter({neighbours}, n -> n.last + 1 < n.next))"), "gaps").frame
+
+    position = F.xxhash64(*PARTITION, "msg_offset").alias("position")
+    ends = gaps.withColumn("msg_offset", F.explode(F.array("last", "next")))
+    sent = sift_keys(messages.select("topic", *POSITION, "msg_timestamp", position), ends.select(position), "position")
     return (
-        with_previous(stored, log_order(*PARTITION), "msg_offset", "msg_timestamp")
-        .where("previous.msg_offset + 1 < msg_offset")
-        .selectExpr(
-            *PARTITION,
-            "previous.msg_offset + 1 AS gap_start",
-            "msg_offset AS gap_end",
-            "msg_offset - previous.msg_offset - 1 AS missing_offsets",
-            "previous.msg_timestamp AS previous_at",
-            "msg_timestamp AS next_at",
+        ends.join(sent.candidates, ["topic", *POSITION])
+        .groupBy(*PARTITION, F.expr("last + 1 AS gap_start"), F.expr("next AS gap_end"))
+        .agg(
+            F.expr("max(next - last - 1) AS missing_offsets"),
+            F.expr("min_by(msg_timestamp, msg_offset) AS previous_at"),
+            F.expr("max_by(msg_timestamp, msg_offset) AS next_at"),
         )
     )
 
@@ -113,16 +127,18 @@ def lateness_report(changes: DataFrame) -> DataFrame:
 
 
 def silences(messages: DataFrame, longer_than: timedelta) -> DataFrame:
-    """The periods between two messages in which a topic got none on any partition.
+    """The periods after a message in which a topic got none on any partition.
 
-    Time is cut into slots of the least length. No silence fits inside one, so a slot's first and last send time
-    are all that is kept, and the window grows with the time span and not with the messages.
+    One that is still going on has no ``silent_until``, and is measured to the newest message of any topic. Time is
+    cut into slots of the least length. No silence fits inside one, so a slot's first and last send time are all that
+    is kept, and the window grows with the time span and not with the messages.
     """
     micros = longer_than // timedelta(microseconds=1)
-    slots = messages.groupBy("topic", period_no("msg_timestamp", micros)).agg(
-        F.min("msg_timestamp").alias("silent_until"), F.max("msg_timestamp").alias("last_sent")
+    slots = messages.groupBy("topic", period_no("msg_timestamp", micros).alias("slot")).agg(
+        F.min("msg_timestamp").alias("first_sent"), F.max("msg_timestamp").alias("silent_from")
     )
-    silent_from = F.lag("last_sent").over(Window.partitionBy("topic").orderBy("silent_until")).alias("silent_from")
-    length = F.unix_micros("silent_until") - F.unix_micros("silent_from")
-    pauses = slots.select("topic", silent_from, "silent_until")
+    slots = stage(slots, "send-times", log_end=F.max(F.unix_micros("silent_from")))
+    silent_until = F.lead("first_sent").over(Window.partitionBy("topic").orderBy("slot")).alias("silent_until")
+    length = F.coalesce(F.unix_micros("silent_until"), F.lit(slots.measures["log_end"])) - F.unix_micros("silent_from")
+    pauses = slots.frame.select("topic", "silent_from", silent_until)
     return pauses.where(length > micros).withColumn("silent_ms", floor_div(length, 1000))

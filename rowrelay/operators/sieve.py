@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from rowrelay.functions.bitmaps import own_bit, word_no
 from rowrelay.operators.skew import broadcast_row_limit
 
+# A size for bitmaps that must work whatever the threshold: 16 million bits, or 6 MB as a broadcast table at most.
+FIXED_WORDS = 2**18
+
 _WORD_ROW_BYTES = 24
 
 

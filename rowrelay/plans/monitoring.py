@@ -97,7 +97,7 @@ def approx_hot_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_silences(spark: SparkSession, folder: str, longer_than: timedelta = timedelta(hours=1)) -> DataFrame:
-    """When each topic fell silent for long. A silent heartbeat topic tells a stalled capture from a quiet source."""
+    """When each topic was or still is silent for long. The heartbeat's tells a stalled capture from a quiet source."""
     return message_log.silences(Tables(spark, folder).messages(), longer_than)
 
 

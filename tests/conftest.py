@@ -54,7 +54,7 @@ def either_join(request, set_conf) -> None:
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

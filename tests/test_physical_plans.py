@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import DataFrame
 
 from rowrelay.jobs.replica import Replica
+from rowrelay.operators import changes, message_log
+from rowrelay.operators.envelope import decode_change_headers, decode_changes
 from rowrelay.operators.history import version_history
 from rowrelay.plans import catalogue
 from rowrelay.plans.tables import Tables
 from rowrelay.storage import layouts
 from rowrelay.storage.store import Transaction
+from rowrelay.support.scratch import stage
 from rowrelay.taxi import USERS
-from tests.making import add_file, change, frame
+from tests.making import add_file, change, frame, message
 
 
 def executed(rows: DataFrame) -> str:
@@ -112,3 +115,33 @@ def test_editing_ten_keys_shuffles_only_those(spark, tmp_path, monkeypatch, set_
     monkeypatch.setattr(Transaction, "add", lambda work, table, rows, **options: shuffles(rows))
     with replica.transaction() as work:
         assert max(size for size, _ in replica.delete(work, spark.range(0, 3000, 333))) == 10
+
+
+def test_delete_keys_take_three_narrow_shuffles(spark, odd_folder):
+    found = shuffles(changes.delete_keys(decode_change_headers(Tables(spark, odd_folder).messages(), [USERS])))
+    assert len(found) == 3
+    assert not any("msg_value" in columns for _, columns in found)
+
+
+def test_append_rule_leaves_stored_rows_out_of_its_shuffles(spark):
+    batch = decode_changes(frame(spark, [change(0, "d", 7), change(1, "u", 8)]), USERS)
+    found = shuffles(changes.append_then_delete(frame(spark, zip(range(3000)), USERS.columns), batch))
+    assert max(size for size, _ in found) == 2
+
+
+@pytest.mark.parametrize("op", ["u", "d"])
+def test_a_hot_id_is_split_over_tasks(spark, set_conf, op):
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    messages = [change(n, op, 1, name=str(n)) for n in range(6000)] + [change(-n, "ud"[n % 2], n) for n in range(2, 50)]
+    batch, stored = decode_changes(frame(spark, messages), USERS), frame(spark, [(3,)], USERS.columns)
+    assert "skew=true" in executed(changes.delete_keys(batch) if op == "d" else changes.append_then_delete(stored, batch))
+
+
+def test_offset_gaps_shuffle_words_and_the_ends_of_gaps_only(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "10m")
+    found = []
+    monkeypatch.setattr(message_log, "stage", lambda rows, label: found.extend(shuffles(rows)) or stage(rows, label))
+    found += shuffles(message_log.offset_gaps(frame(spark, [message(n, None) for n in range(6400) if n != 700])))
+    assert max(size for size, _ in found) < 150
