@@ -49,3 +49,15 @@ def month_label(day: Column | str) -> Column:
 def instant_of_millis(millis: Column) -> Column:
     """Epoch milliseconds as a timestamp; null outside the years 1 to 9999 instead of an overflow."""
     return F.when(millis.between(MIN_MILLIS, MAX_MILLIS), F.timestamp_millis(millis))
+
+
+def utc_text(instant: str) -> str:
+    """SQL for ``yyyy-MM-dd HH:mm:ss.SSSSSS`` in UTC."""
+    micros = f"unix_micros({instant})"
+    wall_time = f"CAST(timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ'1970-01-01 00:00:00') AS STRING)"
+    return f"concat(substring_index({wall_time}, '.', 1), '.', lpad(pmod({micros}, 1000000), 6, '0'))"
+
+
+def instant_of_utc_text(text: str) -> str:
+    """SQL for the instant of a time without a zone, taken as UTC where a cast would use the session's zone."""
+    return f"CAST(concat(trim(CAST({text} AS STRING)), 'Z') AS TIMESTAMP)"
