@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.odd_tables import write_empty_tables, write_odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +65,14 @@ def odd_folder(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def run_plan(spark, tmp_path_factory):
+    """Run a plan on the given tables. Every message is stored twice and out of order, which must not matter."""
+
+    def run(plan, messages=(), **tables):
+        stored = {"change_messages": [*reversed(messages), *messages], **tables}
+        return plan(spark, write_tables(tmp_path_factory.mktemp("tables"), stored))
+
+    return run

@@ -34,6 +34,10 @@ def millis(instant: datetime) -> int:
     return (instant - EPOCH) // timedelta(milliseconds=1)
 
 
+def at(hours: int) -> datetime:
+    return START + timedelta(hours=hours)
+
+
 def message(offset: int, value, key=None, topic: str = USERS.topic, partition: int = 0, sent: datetime = START) -> dict:
     """A broker record. Key and value may be bytes, text, a dictionary to be sent as JSON, or None."""
 
@@ -52,6 +56,25 @@ def change(
     return message(offset, envelope, {"id": key}, dataset.topic, partition, sent)
 
 
+def update(offset: int, key: int, before: dict, after: dict, dataset: Dataset = USERS, sent: datetime = START) -> dict:
+    envelope = {"before": {"id": key, **before}, "after": {"id": key, **after}, "op": "u"}
+    return message(offset, envelope, {"id": key}, dataset.topic, sent=sent)
+
+
+def sourced(record: dict, **source) -> dict:
+    """The record of a change with the given members under ``source``."""
+    return record | {"msg_value": json.dumps(json.loads(record["msg_value"]) | {"source": source}).encode()}
+
+
+def logged(
+    batch_id: int, end: int, started: datetime = START, committed: datetime | None = None, dataset: Dataset = USERS
+) -> list[tuple]:
+    """The checkpoint files of a batch that read partition 0 up to an end."""
+    plan = f'v1\n{{"batchTimestampMs":{millis(started)}}}\n{json.dumps({dataset.topic: {"0": end}})}'
+    commit = [(f"{dataset.name}/commits/{batch_id}", "v1\n{}", committed)] if committed else []
+    return [(f"{dataset.name}/offsets/{batch_id}", plan, started), *commit]
+
+
 def ride(row_no: int, file_name: str = "yellow_tripdata_2024-02.parquet", **values) -> dict:
     pickup = datetime(2024, 2, 10, 12, tzinfo=UTC)
     usual = {PICKUP: pickup, DROPOFF: pickup + timedelta(minutes=9), "store_and_fwd_flag": "N", "fare_amount": 9.5}

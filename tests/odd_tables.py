@@ -61,14 +61,14 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         tables[f"target_{dataset.name}"] = random.sample(target, 17)
     tables["source_trips"] += [{**tables["source_trips"][n % 2], "id": 500 + n} for n in range(5)]
     tables["trip_files"] = _trip_files(random, tables["source_trips"])
-    return _write(folder, tables)
+    return write_tables(folder, tables)
 
 
 def write_empty_tables(folder: Path) -> str:
-    return _write(folder, {})
+    return write_tables(folder, {})
 
 
-def _write(folder: Path, tables: dict[str, list]) -> str:
+def write_tables(folder: Path, tables: dict[str, list]) -> str:
     declarations = [
         (dataset.name, dataset.topic, number, field.name, TYPE_NAMES[field.type], field.max_length)
         for dataset in DATASETS
