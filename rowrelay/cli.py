@@ -26,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         config = load_config(config_path) if config_path else None
         return command(new_session(config.spark if config else {}), config, **options) or 0
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
         parser.error(str(error))
 
 
@@ -78,6 +78,10 @@ def _parser() -> ArgumentParser:
     maintain.add_argument("--forget-deletes-before", type=_instant, metavar="TIME")
 
     add(commands.leftovers, "dataset", "output").add_argument("--grace-hours", type=float, default=GRACE_SECONDS / 3600)
+    add(commands.erase, "dataset", "folder").add_argument("copy_topics", nargs="*", help="topics that copy its rows")
+    add(commands.seed, "dataset", "rows")
+    add(commands.export, "folder")
+    add(commands.unify, "published", "output")
     add(commands.roll_back, "dataset").add_argument("since", type=_instant)
     add(commands.peek).add_argument("--limit", type=int, default=50)
     add(commands.plan, "name", "folder").add_argument("--output", help="write the result to this new Parquet folder")

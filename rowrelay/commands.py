@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from rowrelay.config import Config
 from rowrelay.functions.month_files import parse_months
-from rowrelay.jobs import edits, maintenance, quarantine
+from rowrelay.jobs import edits, erasure, maintenance, quarantine, seeding
 from rowrelay.jobs.database_sync import DatabaseReplica
+from rowrelay.jobs.export import export_load_files
 from rowrelay.jobs.landing import LandingFolder
 from rowrelay.jobs.publishing import publish_snapshot
 from rowrelay.jobs.replica import Replica
+from rowrelay.jobs.unifying import UnifiedRides
 from rowrelay.operators import message_log
 from rowrelay.operators.envelope import decode_changes, decode_headers
 from rowrelay.operators.progress import batch_progress, checkpoint_faults, health_report
@@ -71,6 +73,35 @@ def backfill(spark: SparkSession, config: Config, dataset: str) -> None:
     print(replica.backfill(config.source(spark, dataset).read(), config.messages.read(spark, replica.topics)))
 
 
+def seed(spark: SparkSession, config: Config, dataset: str, rows: str) -> int:
+    """Add Parquet rows with their own keys to a stored replica; fail and store none if they would break its key."""
+    replica = config.stored_replica(spark, dataset)
+    report = seeding.seed(replica, spark.read.parquet(rows))
+    print(report)
+    if report.status == "refused":
+        replica.store.snapshot().read(seeding.REFUSED_KEYS).where(F.col("load_no") == report.load_no).show()
+    return int(report.status == "refused")
+
+
+def export(spark: SparkSession, config: Config, folder: str) -> None:
+    """Write all topics as bulk-load files for a SQL target, setting aside text that it would refuse."""
+    changes = export_load_files(config.messages.read(spark, config.topics), [*config.datasets.values()], folder)
+    changes.groupBy("dataset", "action").count().show()
+
+
+def erase(spark: SparkSession, config: Config, dataset: str, folder: str, copy_topics: Sequence[str]) -> None:
+    """Write the message log to a new folder without the values of a dataset's deleted rows."""
+    erased = erasure.erase_deleted_rows(config.messages.read(spark), config.dataset(dataset), copy_topics, folder)
+    print(f"erased {erased.count()} rows")
+
+
+def unify(spark: SparkSession, config: Config, published: str, output: str) -> None:
+    """Bring a folder of month files into one new table, and show how their columns differ from the declared ones."""
+    unified = UnifiedRides(spark, output).build(published)
+    unified.read("differences").groupBy("column_name", "difference", "file_type").count().show(100, truncate=False)
+    print(f"unified {unified.read().count()} rows and set {unified.read('set_aside').count()} aside")
+
+
 def snapshot(spark: SparkSession, config: Config, dataset: str) -> None:
     """Publish a whole source table as snapshot reads."""
     publish_snapshot(config.source(spark, dataset).read(), config.dataset(dataset), config.messages, datetime.now(UTC))

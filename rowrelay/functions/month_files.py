@@ -49,6 +49,10 @@ def colour_and_month(name: str) -> tuple[str, str]:
     return parts[1], parts[2]
 
 
+def is_month_file_name(name: str) -> bool:
+    return re.fullmatch(_NAME_PARTS, name) is not None
+
+
 def is_month_file(name: str = "file_name") -> Column:
     return F.col(name).rlike(rf"^{_NAME_PARTS}\z")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import instant_of_millis
-from rowrelay.jobs import message_folders, publishing, quarantine
+from rowrelay.jobs import erasure, export, message_folders, publishing, quarantine
 from rowrelay.operators import changes, diff, envelope, message_checks, message_log
 from rowrelay.operators.envelope import POSITION
 from rowrelay.operators.repair import REPAIRS
@@ -131,3 +131,19 @@ def replay_schema_history(spark: SparkSession, folder: str, topic: str = "schema
     """Every version of every source table, with the statement that brings a replicated table's target in step."""
     tables = Tables(spark, folder)
     return schema_history(tables.messages(), topic, [*tables.declared().values()])
+
+
+def erase_deleted_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the log without the names and addresses of deleted users, and list the messages that it then has."""
+    cleaned = scratch_folder(spark, "cleaned-log")
+    rewritten = erasure.erase_deleted_rows(Tables(spark, folder).messages(), USERS, [f"{USERS.topic}_archive"], cleaned)
+    log = FolderSource(cleaned).read(spark)
+    sizes = log.selectExpr("topic", *POSITION, "CAST(length(msg_value) AS BIGINT) AS value_bytes")
+    return sizes.join(rewritten, ["topic", *POSITION], "left")
+
+
+def export_target_load_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write both feeds as bulk-load files for the SQL target, and list each line and each change it would refuse."""
+    tables = Tables(spark, folder)
+    datasets = [*tables.declared().values()]
+    return export.export_load_files(spread(tables.messages()), datasets, scratch_folder(spark, "export"))

@@ -11,20 +11,25 @@ from rowrelay.datasets import Field
 from rowrelay.jobs import edits
 from rowrelay.jobs.maintenance import maintain
 from rowrelay.jobs.replica import Replica
+from rowrelay.jobs.seeding import seed
 from rowrelay.jobs.soft_delete import SoftDeleteReplica
 from rowrelay.operators import changes
+from rowrelay.operators.envelope import each_once
 from rowrelay.operators.profiles import column_profile
 from rowrelay.plans.tables import Tables
 from rowrelay.plans.workspace import new_table, stream_into
 from rowrelay.sources.checkpoint_logs import restart_offsets
 from rowrelay.sources.messages import spread
 from rowrelay.streaming.runner import follow_all
-from rowrelay.support.frames import union_all
+from rowrelay.support.frames import literal_rows, union_all
 from rowrelay.support.scratch import scratch_folder
 from rowrelay.taxi import DATASETS, TRIPS, USERS
 
 ZONE_FEE_SINCE = datetime(2024, 7, 23, tzinfo=UTC)
 
+_SEED_COUNTS = ("offered_rows", "null_keys", "repeated_keys", "stored_keys", "table_rows")
+_SEED_REPORT = {"dataset": "string", "load_no": "int", "status": "string", **dict.fromkeys(_SEED_COUNTS, "bigint")}
+
 
 def current_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The trips table that the whole change topic leads to, computed in one pass without storing anything."""
@@ -134,3 +139,19 @@ def maintain_replica_storage(spark: SparkSession, folder: str) -> DataFrame:
     replica = new_table(tables, TRIPS, "target_trips")
     stream_into(tables, replica)
     return maintain(Replica(spark, replica.store.path, TRIPS))
+
+
+def seed_replicas_with_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Try to seed each replica from its feed's new rows, the old replica, the source, and what it then still lacks."""
+    tables, report = Tables(spark, folder), []
+
+    def offer(replica: Replica, rows: DataFrame) -> None:
+        report.append((replica.dataset.name, *seed(replica, rows), replica.read().count()))
+
+    for dataset in DATASETS:
+        replica, source = new_table(tables, dataset), tables.source(dataset)
+        offer(replica, each_once(tables.changes(dataset, ops="rc"), "after.*"))
+        offer(replica, tables.target(dataset))
+        offer(replica, source)
+        offer(replica, source.join(replica.read(), dataset.key, "left_anti"))
+    return literal_rows(spark, report, _SEED_REPORT)

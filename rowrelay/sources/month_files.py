@@ -6,7 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowrelay.datasets import Field
 from rowrelay.functions import month_files
+from rowrelay.functions.clock import instant_of_utc_text
+from rowrelay.functions.values import finite
 from rowrelay.support.files import Files
 from rowrelay.support.frames import no_rows, union_all
 from rowrelay.taxi import FILE_COLUMNS, RIDE_COLUMNS
@@ -16,29 +19,69 @@ _GREEN_NAMES = {"lpep_pickup_datetime": "tpep_pickup_datetime", "lpep_dropoff_da
 _ROW_NUMBERS_PER_FILE = 2**40
 
 
-def read_published_files(spark: SparkSession, folder: str, colour: str, months: Sequence[str]) -> DataFrame:
-    """The rows of those month files that the folder has, with ``file_name`` and a rising ``row_no``."""
-    files = Files(spark, folder)
-    paths = {ym: f"{folder.rstrip('/')}/{month_files.file_name(colour, ym)}" for ym in months}
-    present = [_read_file(spark, path, colour, ym) for ym, path in paths.items() if files.exists(path)]
-    return union_all([no_rows(spark, FILE_COLUMNS), *present])
+class MonthFile:
+    """Publishers change column types, order and spelling between months, so each file is read with its own schema.
 
+    Its columns are matched to the ride columns by name, and those it lacks are null.
+    """
 
-def _read_file(spark: SparkSession, path: str, colour: str, ym: str) -> DataFrame:
-    """Publishers change column types and spelling between months, so each file is read with its own schema.
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self.name, self.rows = name, spark.read.parquet(f"{folder.rstrip('/')}/{name}")
+        self.found = {_GREEN_NAMES.get(own.lower(), own.lower()): (own, kind) for own, kind in self.rows.dtypes}
+        if len(self.found) < len(self.rows.columns):
+            raise ValueError(f"{name} has a column under two spellings")
 
-    Its columns are matched to the ride columns by name, and those it lacks are null.
+    def read(self) -> DataFrame:
+        """The `FILE_COLUMNS`, and ``misfits``: the values, by column, that the declared types can't hold."""
+        colour, ym = month_files.colour_and_month(self.name)
+        file_no = int(ym.replace("-", "")) * len(month_files.COLOURS) + month_files.COLOURS.index(colour)
+        row_no = "row_no" if "row_no" in self.found else f"{file_no * _ROW_NUMBERS_PER_FILE}L + _metadata.row_index"
+        misfits = [
+            f"IF({self._misfits(column)}, struct('{column}', CAST(`{self.found[column][0]}` AS STRING)), NULL)"
+            for column in self._retyped()
+        ]
+        entries = f"CAST(array({', '.join(misfits)}) AS array<struct<name string, value string>>)"
+        return self.rows.selectExpr(
+            f"CAST({row_no} AS BIGINT) AS row_no",
+            f"'{self.name}' AS file_name",
+            *(f"{self._typed(column)} AS {column}" for column in RIDE_COLUMNS),
+            f"map_from_entries(array_compact({entries})) AS misfits",
+        )
+
+    def differences(self) -> list[tuple[str, str, str | None]]:
+        """Each column that is ``absent``, ``dropped`` or ``retyped``, with the type that it has in the file."""
+        absent = [(column, "absent", None) for column in RIDE_COLUMNS if column not in self.found]
+        dropped = [(own, "dropped", kind) for name, (own, kind) in self.found.items() if name not in FILE_COLUMNS]
+        return absent + dropped + [(column, "retyped", self.found[column][1]) for column in self._retyped()]
+
+    def _retyped(self) -> list[str]:
+        return [name for name, (_, kind) in self.found.items() if RIDE_COLUMNS.get(name, kind) != kind]
+
+    def _typed(self, column: str) -> str:
+        own, kind = self.found.get(column, (None, None))
+        value = instant_of_utc_text(f"`{own}`") if kind == "timestamp_ntz" else f"`{own}`" if own else "NULL"
+        return f"try_cast({value} AS {RIDE_COLUMNS[column]})"
+
+    def _misfits(self, column: str) -> str:
+        """SQL for whether a value fails to convert, or a number changes on the way. NaN and infinities read as null."""
+        (own, kind), typed = self.found[column], self._typed(column)
+        value = finite(f"`{own}`") if kind in ("float", "double") else f"`{own}`"
+        changes = f"NOT try_cast({typed} AS {kind}) <=> `{own}`" if Field(column, kind).is_numeric else "false"
+        return f"{value} IS NOT NULL AND ({typed} IS NULL OR {changes})"
+
+
+def month_files_in(spark: SparkSession, folder: str) -> list[MonthFile]:
+    """All properly named files of a folder, which are two for each calendar month at most."""
+    names = Files(spark, folder).names(f"{folder.rstrip('/')}/*")
+    return [MonthFile(spark, folder, name) for name in names if month_files.is_month_file_name(name)]
+
+
+def read_published_files(spark: SparkSession, folder: str, colour: str, months: Sequence[str]) -> DataFrame:
+    """The rows of those month files that the folder has, with ``file_name`` and a rising ``row_no``.
+
+    Reading a row fails if the declared types can't hold it.
     """
-    rows = spark.read.parquet(path)
-    present = {_GREEN_NAMES.get(name.lower(), name.lower()): _in_utc(name, kind) for name, kind in rows.dtypes}
-    file_no = int(ym.replace("-", "")) * len(month_files.COLOURS) + month_files.COLOURS.index(colour)
-    return rows.selectExpr(
-        f"{file_no * _ROW_NUMBERS_PER_FILE}L + _metadata.row_index AS row_no",
-        f"'{month_files.file_name(colour, ym)}' AS file_name",
-        *(f"CAST({present.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in RIDE_COLUMNS.items()),
-    )
-
-
-def _in_utc(column: str, kind: str) -> str:
-    """SQL for a column. A time without a zone is taken as UTC, where a cast would use the session's zone."""
-    return f"concat(CAST(`{column}` AS STRING), 'Z')" if kind == "timestamp_ntz" else f"`{column}`"
+    files, names = Files(spark, folder), [month_files.file_name(colour, ym) for ym in months]
+    present = [MonthFile(spark, folder, name).read() for name in names if files.exists(f"{folder}/{name}")]
+    fits = "assert_true(size(misfits) = 0, concat(file_name, ' has values that misfit: ', to_json(misfits))) IS NULL"
+    return union_all([no_rows(spark, FILE_COLUMNS), *(rows.where(fits).drop("misfits") for rows in present)])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -41,6 +43,9 @@ class Files:
         finally:
             stream.close()
 
+    def names(self, pattern: str) -> list[str]:
+        return [found.getPath().getName() for found in self._fs.globStatus(self._path(pattern)) or ()]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name of the files that match a pattern."""
         found = self._fs.globStatus(self._path(pattern))
@@ -85,6 +90,20 @@ class Files:
     def new_folder(self, parent: str, label: str) -> OwnPath:
         return OwnPath(self, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
 
+    @contextmanager
+    def whole_folder(self, path: str) -> Iterator[str]:
+        """A hidden folder to write to. It becomes the new folder ``path`` if the block succeeds, and else it goes."""
+        target = self._path(self.qualified(path))
+        if self._fs.exists(target):
+            raise FileExistsError(f"{path} exists already")
+        draft = self.new_folder(target.getParent().toString(), ".draft")
+        try:
+            yield f"{draft.path}/data"
+            if self._fs.exists(target) or not self._fs.rename(self._path(f"{draft.path}/data"), target):
+                raise OSError(f"could not create {path}")
+        finally:
+            draft.remove()
+
 
 class OwnPath:
     """A file or folder that this run has made. The library removes nothing else."""

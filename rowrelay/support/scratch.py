@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -53,14 +53,11 @@ class Staged(NamedTuple):
 
 
 def stage(rows: DataFrame, label: str, **measures: Column) -> Staged:
-    """Compute the rows once into scratch space, which cuts their lineage and tells how many there are.
-
-    Nothing needs the shuffle files behind them after that, so they go at once and not at some garbage collection.
-    """
+    """Compute the rows once into scratch space, which cuts their lineage and tells how many there are."""
     spark = rows.sparkSession
     folder = _own_folder(spark, label)
     path = f"{folder.path}/data"
-    with _switched_on(spark, _DROP_SHUFFLE_FILES):
+    with dropping_shuffle_files(spark):
         measured = write_measured(rows, lambda observed: observed.write.parquet(path), **measures)
     return Staged(spark.read.schema(rows.schema).parquet(path), measured["rows"], measured, folder)
 
@@ -80,6 +77,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def dropping_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Remove the shuffle files of each write in the block when it ends, and not at some later garbage collection."""
+    return _switched_on(spark, _DROP_SHUFFLE_FILES)
+
+
 @contextmanager
 def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
     earlier = spark.conf.get(setting)

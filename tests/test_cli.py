@@ -9,7 +9,7 @@ import pytest
 from rowrelay.cli import main
 from rowrelay.sources.database import embedded_database
 from rowrelay.taxi import FILE_COLUMNS, RIDE_FIELDS, TRIPS, USERS
-from tests.making import TYPE_NAMES, add_file, message, ride
+from tests.making import TYPE_NAMES, add_file, change, message, ride
 
 
 @pytest.fixture
@@ -84,6 +84,17 @@ def test_repaired_message_reaches_a_database_target(spark, deploy, tmp_path):
         assert [row.id for row in database.read(spark, "users").collect()] == [7]
 
 
+def test_seeding_exporting_erasing_and_unifying(deploy, tmp_path):
+    run, rows = deploy(USERS), add_file(tmp_path / "rows", [(1,), (2,)], USERS.columns)
+    assert "loaded" in run(f"seed users {rows}")
+    assert run(f"seed users {rows}", status=1).count("|stored_key|") == 2
+    add_file(tmp_path / "messages", [change(0, "u", 1), change(1, "d", 2)])
+    assert "upsert" in run(f"export {tmp_path}/export")
+    assert "erased 1 rows" in run(f"erase users {tmp_path}/erased")
+    pq.write_table(pa.table({"VendorID": [1, 2**40]}), tmp_path / "green_tripdata_2024-02.parquet")
+    assert "unified 1 rows and set 1 aside" in run(f"unify {tmp_path} {tmp_path}/unified")
+
+
 def test_plans_write_their_result_and_checks_fail(spark, deploy, odd_folder, tmp_path):
     run = deploy(USERS)
     run(f"plan month_file_coverage {odd_folder} --output {tmp_path}/coverage")

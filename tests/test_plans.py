@@ -7,8 +7,8 @@ from tests.comparing import assert_same_rows, duck
 
 # Least squares sums doubles in no fixed order.
 _DIGITS = {"batch_duration_model": 3}
-# The sizes of two tables before and after upkeep, and the declared version of each dataset.
-_ROWS_WITHOUT_DATA = {"maintain_replica_storage": 4, "replay_schema_history": 2}
+# The sizes of two tables before and after upkeep, the declared version of each dataset, and four loads of each.
+_ROWS_WITHOUT_DATA = {"maintain_replica_storage": 4, "replay_schema_history": 2, "seed_replicas_with_key_check": 8}
 
 
 def assert_matches_sql(spark, name: str, folder: str) -> None:
