@@ -2,95 +2,66 @@
 
 Each seed is matched with its earliest occurrence only, which an aggregate finds. So a passage in a million documents
 gives a million matches per seed and not all pairs, and adaptive execution splits the joins on such hot keys.
+
+Short seeds find passages in spite of edits, but their earliest holder may have too little of the passage. A second
+pass therefore seeds the shared stretches with every k-mer as long as a whole passage, which misses no exact repeat.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowrelay.llm.batches import Batches, map_batches, offsets_of, text_slices
-from rowrelay.llm.documents import SIEVE_WORDS, document_key, packed, unpacked, whole_text
+from rowrelay.llm.documents import document_key, packed, unpacked, whole_text
 from rowrelay.llm.passages.alignment import align_chain
-from rowrelay.llm.passages.chaining import Run, best_chains
-from rowrelay.llm.passages.seeds import find_seeds
+from rowrelay.llm.passages.chaining import Run
+from rowrelay.llm.passages.search import MATCHES, Search
+from rowrelay.llm.passages.seeds import SEED_COLUMNS, Kmers
 from rowrelay.llm.words import word_bounds
-from rowrelay.operators.sieve import sift_keys
+from rowrelay.operators.sieve import FIXED_WORDS, sift_keys
 from rowrelay.support.scratch import stage
 
-_SEEDS = "seed bigint, rank bigint, digest bigint, word int, char int"
-_CHAINS = (
-    "rank bigint, digest bigint, start bigint, length bigint, source_rank bigint, source_digest bigint, "
-    "source_start bigint, source_length bigint, runs array<array<bigint>>"
-)
-_PASSAGES = (
-    "doc_id bigint, start bigint, end bigint, n_words bigint, source_doc_id bigint, source_start bigint, "
-    "source_end bigint, identity double, digest bigint"
-)
-
-
-@dataclass(frozen=True)
-class Search:
-    """Passages have ``min_words`` or more, and at most ``1 - min_identity`` word edits per word.
-
-    Seeds have ``k`` words, and one of every ``window`` neighbours is used. An alignment gives up after ``patience``
-    more edits than its identity allows, and looks ``margin_chars`` beyond the outermost seeds of its chain.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    k: int = 7
-    window: int = 12
-    gap_cost: float = 0.1
-    patience: int = 5
-    margin_chars: int = 800
-
-    def __post_init__(self) -> None:
-        if min(self.k, self.window) < 1 or self.k + self.window - 1 > self.min_words:
-            raise ValueError("a window of seeds must fit into the shortest passage")
-
-    @property
-    def seeded_words(self) -> int:
-        """The seeds of a word-for-word passage stretch over at least so many words."""
-        return min(self.min_words - 2 * (self.window - 1), self.min_words // 2)
+_DOCUMENT = ["rank", "digest"]
+_LISTS = pa.list_(pa.list_(pa.int64()))
+_EXCERPTS = ("word", "start", "end", "source_rank", "source_digest", "source_start", "source_end")
+_CHAIN = pa.struct({**dict.fromkeys(_EXCERPTS, pa.int64()), "runs": _LISTS})
+_CANDIDATES = pa.schema({**dict.fromkeys(_DOCUMENT, pa.int64()), "chains": pa.list_(_CHAIN), "stretches": _LISTS})
+_PLACES = ("doc_id", "start", "end", "first_word", "n_words", "source_doc_id", "source_start", "source_end")
+_PASSAGES = pa.schema({**dict.fromkeys(_PLACES, pa.int64()), "identity": pa.float64(), "digest": pa.int64()})
 
 
 def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
     """One row for each passage that repeats one in an earlier document, its source.
 
-    Gives ``doc_id, start, end, n_words, source_doc_id, source_start, source_end, identity``, with places in code
-    points and ends exclusive, and ``digest``, which tells apart texts that share an id. Passages may overlap, but
-    none lies within another. A passage is found through a document that is the first to hold one of its seeds, so
-    one that is pieced together wholly from shorter bits of still earlier documents is missed.
+    Gives ``doc_id, start, end, first_word, n_words, source_doc_id, source_start, source_end, identity``, with places
+    in code points and ends exclusive, and ``digest``, which tells apart texts that share an id. Every run of
+    ``min_words`` words that an earlier document has too is covered; an edited copy is found if it keeps a few seeds.
+    Passages may overlap, but none lies within another.
 
     Null, empty and short texts have no passages, and repeats within one document are not reported. Rows with the
     same id and text are one document. Other columns are ignored.
     """
     texts = documents.select(document_key().alias("key"), F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     texts = texts.select("key.*", "doc_id", "text")
-    seeds = stage(map_batches(texts, partial(_seed_texts, search), _SEEDS), "seeds")
-    earliest = F.expr("min(struct(rank, digest, word, char)) AS source")
-    shared = stage(seeds.frame.groupBy("seed").agg(earliest, F.count("*").alias("n")).where("n > 1"), "shared-seeds")
-
-    matches = seeds.frame.join(shared.frame, "seed").where("digest <> source.digest OR rank <> source.rank")
-    match = F.array("source.rank", "source.digest", "word", "source.word", "char", "source.char")
-    matches = matches.groupBy("rank", "digest").agg(F.collect_set(match).alias("matches"))
-    chains = stage(map_batches(matches, partial(_chain_documents, search), _CHAINS), "seed-chains").frame
-    seeds.discard()
-    shared.discard()
-
-    wanted = chains.selectExpr("explode(array(digest, source_digest)) AS digest")
-    texts = stage(sift_keys(texts, wanted, "digest", words=SIEVE_WORDS).candidates, "chained-texts").frame
-    for side in ("", "source_"):
-        chains = chains.join(texts.toDF(*(side + name for name in texts.columns)), [f"{side}rank", f"{side}digest"])
-        chains = chains.withColumn(f"{side}text", F.expr(f"substring({side}text, {side}start + 1, {side}length)"))
-    return _outermost(map_batches(chains, partial(_align_chains, search), _PASSAGES))
+    rough = _candidates(map_batches(texts, partial(_short_seeds, search), SEED_COLUMNS), search.from_short_seeds)
+    wanted = rough.selectExpr("explode(array_append(chains.source_digest, digest)) AS digest")
+    texts = stage(sift_keys(texts, wanted, "digest", words=FIXED_WORDS).candidates, "sharing-texts").frame
+    found = stage(_aligned(rough, texts, search), "passages").frame
+
+    stretch = F.expr("array(first_word, first_word + n_words)")
+    known = found.groupBy("digest").agg(
+        F.collect_list(stretch).alias("covered"), F.collect_list(F.when(F.col("identity") == 1, stretch)).alias("exact")
+    )
+    sharing = texts.join(rough.where("size(stretches) > 0").drop("chains").join(known, "digest", "left"), _DOCUMENT)
+    rest = _candidates(map_batches(sharing, partial(_long_seeds, search), SEED_COLUMNS), search.from_long_seeds)
+    return _outermost(found.unionByName(_aligned(rest, texts, search)))
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -123,75 +94,53 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return reaching.where("reached IS NULL OR reached < end").drop("reached")
 
 
-def _seed_texts(search: Search, batches: Batches) -> Batches:
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            seeds = find_seeds(batch["text"][part], search.k, search.window)
-            keys = {name: batch[name][part].take(seeds.text) for name in ("rank", "digest")}
-            places = {"word": seeds.word.astype(np.int32), "char": seeds.char.astype(np.int32)}
-            yield pa.record_batch({"seed": seeds.seed, **keys, **places})
+def _candidates(seeds: DataFrame, choose: Callable[[np.ndarray, int], dict]) -> DataFrame:
+    """Match the open seeds that several documents hold, and ``choose`` among the matches of each document."""
+    seeds = stage(seeds, "seeds")
+    sources = seeds.frame.groupBy("seed").agg(
+        F.expr("min(struct(rank, digest, word, char, chars)) AS source"), F.expr("min(digest) < max(digest) AS shared")
+    )
+    sources = stage(sources.where("shared"), "shared-seeds")
+    source = "source.rank, source.digest, source.word, source.char, source.char + source.chars"
+    matches = seeds.frame.where("is_open").join(sources.frame, "seed").groupBy(_DOCUMENT)
+    matches = matches.agg(F.expr(f"collect_set(array(word, char, char + chars, {source})) AS matches"))
+    chosen = stage(map_batches(matches, partial(_choose_each, choose), from_arrow_schema(_CANDIDATES)), "seed-chains")
+    seeds.discard()
+    sources.discard()
+    return chosen.frame
 
 
-def _chain_documents(search: Search, batches: Batches) -> Batches:
-    for batch in batches:
-        matches = batch["matches"].flatten().flatten().to_numpy().reshape(-1, 6)
-        ends = offsets_of(batch["matches"].value_lengths().to_numpy())
-        rows = [
-            document | chain
-            for document, start, end in zip(batch.select(["rank", "digest"]).to_pylist(), ends, ends[1:])
-            for chain in _chains_worth_aligning(matches[start:end], search)
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+def _aligned(candidates: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    chains = candidates.selectExpr(*_DOCUMENT, "inline(chains)")
+    for side in ("", "source_"):
+        chains = chains.join(texts.toDF(*(side + name for name in texts.columns)), [side + name for name in _DOCUMENT])
+        excerpt = F.expr(f"substring({side}text, {side}start + 1, {side}end - {side}start)")
+        chains = chains.withColumn(f"{side}text", excerpt)
+    return map_batches(chains, partial(_align_chains, search), from_arrow_schema(_PASSAGES))
 
 
-def _chains_worth_aligning(matches: np.ndarray, search: Search) -> Iterator[dict]:
-    """One document's chains, but for those too short to be part of a passage and those within a much better one.
+def _short_seeds(search: Search, batches: Batches) -> Batches:
+    for documents in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        kmers = Kmers(documents, search.k)
+        minimizers = kmers.minimizers(search.window)
+        yield kmers.seeds(minimizers, is_open=minimizers)
 
-    A passage's other seeds may have met other sources, so a chain is as long as the stretch of matches it lies in.
-    """
-    places = np.unique(matches[:, 2])
-    if places[-1] - places[0] + search.k < search.seeded_words:
-        return
-    breaks = np.flatnonzero(np.diff(places) > search.window)
-    stretch_starts, stretch_ends = places[np.r_[0, breaks + 1]], places[np.r_[breaks, -1]]
-
-    is_settled = np.zeros(places[-1] + 1, bool)
-    for score, firsts, lasts in sorted(_chains(matches, search), key=lambda chain: -chain[0]):
-        rank, digest, low, _, char, source_char = firsts[0]
-        _, _, high, _, last_char, last_source_char = lasts[-1]
-        first, last = np.searchsorted(stretch_ends, (low, high))
-        stretch = stretch_ends[last] - stretch_starts[first] + search.k
-        if stretch < search.seeded_words or is_settled[low : high + 1].all():
-            continue
-        if score >= search.min_words:
-            for begin, end in zip(firsts, lasts):
-                is_settled[max(begin[2] - search.window, low) : min(end[2] + search.window, high) + 1] = True
-        start, source_start = max(char - search.margin_chars, 0), max(source_char - search.margin_chars, 0)
-        yield {
-            "start": start,
-            "length": last_char + search.margin_chars - start,
-            "source_rank": rank,
-            "source_digest": digest,
-            "source_start": source_start,
-            "source_length": last_source_char + search.margin_chars - source_start,
-            "runs": [[begin[4], begin[5], end[2] - begin[2]] for begin, end in zip(firsts, lasts)],
-        }
-
-
-def _chains(matches: np.ndarray, search: Search) -> Iterator[tuple[float, list, list]]:
-    """The chains with each source, as their score and the first and last matches of their runs."""
-    rank, digest, word, source_word = matches.T[:4]
-    matches = matches[np.lexsort((word, word - source_word, digest, rank))]
-    rank, digest, word, source_word = np.diff(matches[:, :4], axis=0).T
-    breaks = np.flatnonzero((rank != 0) | (digest != 0) | (word != source_word) | (word > search.window))
-    by_source = {}
-    for first, last in zip(matches[np.r_[0, breaks + 1]].tolist(), matches[np.r_[breaks, -1]].tolist()):
-        by_source.setdefault((first[0], first[1]), []).append((first, last))
-    for runs in by_source.values():
-        spans = [Run(first[2], first[3], last[2] - first[2]) for first, last in runs]
-        for score, chain in best_chains(spans, search.k, search.gap_cost):
-            yield score, *zip(*(runs[at] for at in chain))
+
+def _long_seeds(search: Search, batches: Batches) -> Batches:
+    """K-mers in a known passage need no source. Those in an exact one can't be a source either."""
+    for documents in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        kmers = Kmers(documents, search.min_words)
+        shared, covered, exact = (kmers.within(documents[name]) for name in ("stretches", "covered", "exact"))
+        yield kmers.seeds(shared & ~exact, is_open=~covered)
+
+
+def _choose_each(choose: Callable[[np.ndarray, int], dict], batches: Batches) -> Batches:
+    for batch in batches:
+        matches = batch["matches"].flatten().flatten().to_numpy().view(MATCHES)
+        ends = offsets_of(batch["matches"].value_lengths().to_numpy())
+        documents = zip(batch.select(_DOCUMENT).to_pylist(), ends, ends[1:])
+        rows = (document | choose(matches[start:end], document["digest"]) for document, start, end in documents)
+        yield pa.RecordBatch.from_pylist([row for row in rows if row["chains"] or row["stretches"]], _CANDIDATES)
 
 
 class Excerpt:
@@ -204,12 +153,9 @@ class Excerpt:
 
 
 def _align_chains(search: Search, batches: Batches) -> Batches:
-    schema = pa.schema(
-        (name, pa.float64() if kind == "double" else pa.int64()) for name, kind in map(str.split, _PASSAGES.split(","))
-    )
     for batch in batches:
         rows = [row for chain in batch.to_pylist() for row in _passages(chain, search)]
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        yield pa.RecordBatch.from_pylist(rows, _PASSAGES)
 
 
 def _passages(chain: dict, search: Search) -> Iterator[dict]:
@@ -223,6 +169,7 @@ def _passages(chain: dict, search: Search) -> Iterator[dict]:
                 "doc_id": chain["doc_id"],
                 "start": own.starts[found.start],
                 "end": own.ends[found.end - 1],
+                "first_word": chain["word"] + found.start - runs[0].word,
                 "n_words": found.end - found.start,
                 "source_doc_id": chain["source_doc_id"],
                 "source_start": source.starts[found.source_start],

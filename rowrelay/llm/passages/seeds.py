@@ -1,70 +1,68 @@
-"""Seeds: the k-mers of words that have the least hash in some window of neighbouring k-mers.
-
-Texts that share ``k + window - 1`` words in a row share such a minimizer, though only about two in ``window + 1``
-k-mers are one (Schleimer, Wilkerson and Aiken, 2003).
-"""
+"""Seeds: hashed k-mers of words, of which either a spread-out few or all within given stretches are taken."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from rowrelay.llm.batches import offsets_of, owners, places_in_runs
+from rowrelay.llm.batches import offsets_of, owners
 from rowrelay.llm.words import mixed, split_words
 
+SEED_COLUMNS = "seed bigint, rank bigint, digest bigint, word int, char int, chars int, is_open boolean"
+
 _PLACE_MASK = np.uint64(2**32 - 1)
 # The golden ratio as a 64-bit fraction: odd, and with well-spread bits.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Seeds(NamedTuple):
-    """Each seed's hash and text, and where it starts in words and in code points."""
-
-    seed: np.ndarray
-    text: np.ndarray
-    word: np.ndarray
-    char: np.ndarray
-
-
-def find_seeds(texts: pa.Array, k: int, window: int) -> Seeds:
-    words = split_words(texts)
-    text_of = owners(words.per_text)
-    kmers = np.zeros(max(len(text_of) - k + 1, 0), np.uint64)
-    for step in range(k):
-        kmers *= _BASE
-        kmers += words.hashes[step : step + len(kmers)]
-    kmers = mixed(kmers)
-
-    least = _window_minima(kmers & ~_PLACE_MASK | np.arange(len(kmers), dtype=np.uint64), window)
-    is_chosen = np.zeros(len(kmers), bool)
-    is_chosen[least[text_of[: len(least)] == text_of[len(text_of) - len(least) :]] & _PLACE_MASK] = True
-    chosen = np.flatnonzero(is_chosen)
-    seeds, places = _told_apart(kmers[chosen], chosen, text_of[chosen], window)
-
-    text = text_of[places]
-    continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
-    own, first = (at - np.searchsorted(continuations, at) for at in (words.starts[places], words.text_starts))
-    return Seeds(seeds.view(np.int64), text, places - offsets_of(words.per_text)[text], own - first[text])
-
-
-def _window_minima(values: np.ndarray, window: int) -> np.ndarray:
-    covered = 1
-    while covered < window:
-        step = min(covered, window - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _told_apart(kmers: np.ndarray, places: np.ndarray, texts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Give the n-th occurrence of a k-mer in a text its own seed, so that periodic texts match along a diagonal.
-
-    A repeat from further away also gets the plain seed, since it may be a second copy of the same passage.
-    """
-    keys = kmers + texts.astype(np.uint64)
-    order = np.argsort(keys, kind="stable")
-    kmers, places, ordinal = kmers[order], places[order], places_in_runs(keys[order])
-    distant = (ordinal > 0) & (np.diff(places, prepend=0) > window)
-    numbered = kmers + ordinal.astype(np.uint64) * _BASE
-    return np.concatenate([numbered, kmers[distant]]), np.concatenate([places, places[distant]])
+class Kmers:
+    """The k-mers of rows of ``rank, digest, text``, numbered by their first word among the words of all rows."""
+
+    def __init__(self, documents: pa.RecordBatch, k: int):
+        self.documents, self.k, self.words = documents, k, split_words(documents["text"])
+        self.text_of, self.first_words = owners(self.words.per_text), offsets_of(self.words.per_text)
+        hashes = np.zeros(max(len(self.text_of) - k + 1, 0), np.uint64)
+        for step in range(k):
+            hashes *= _BASE
+            hashes += self.words.hashes[step : step + len(hashes)]
+        self.hashes = mixed(hashes)
+
+    def minimizers(self, window: int) -> np.ndarray:
+        """Which k-mers have the least hash in some window of neighbours (Schleimer, Wilkerson and Aiken, 2003).
+
+        Texts that share ``k + window - 1`` words in a row share one, though only about two in ``window + 1`` are.
+        """
+        least, covered = self.hashes & ~_PLACE_MASK | np.arange(len(self.hashes), dtype=np.uint64), 1
+        while covered < window:
+            step = min(covered, window - covered)
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        in_one_text = self.text_of[: len(least)] == self.text_of[len(self.text_of) - len(least) :]
+        is_chosen = np.zeros(len(self.hashes), bool)
+        is_chosen[least[in_one_text] & _PLACE_MASK] = True
+        return is_chosen
+
+    def within(self, stretches: pa.ListArray) -> np.ndarray:
+        """Which k-mers lie wholly in one of their row's stretches, each a list of a first word and an end."""
+        rows = pc.list_parent_indices(stretches).to_numpy()
+        start, end = stretches.flatten().flatten().to_numpy().reshape(-1, 2).T + self.first_words[rows]
+        end = np.minimum(end, self.first_words[rows + 1]) - self.k + 1
+        opening, closing = (np.bincount(edge[start < end], minlength=len(self.hashes) + 1) for edge in (start, end))
+        return np.cumsum(opening - closing)[:-1] > 0
+
+    def seeds(self, is_chosen: np.ndarray, is_open: np.ndarray) -> pa.RecordBatch:
+        """The `SEED_COLUMNS`, with places in words and code points. Only open seeds look for a source."""
+        places = np.flatnonzero(is_chosen)
+        rows, words = self.text_of[places], self.words
+        continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
+        in_bytes = words.text_starts[rows], words.starts[places], words.ends[places + self.k - 1]
+        first, start, end = (at - np.searchsorted(continuations, at) for at in in_bytes)
+        numbers = {"word": places - self.first_words[rows], "char": start - first, "chars": end - start}
+        return pa.record_batch(
+            {
+                "seed": self.hashes[places].view(np.int64),
+                **{name: self.documents[name].take(rows) for name in ("rank", "digest")},
+                **{name: values.astype(np.int32) for name, values in numbers.items()},
+                "is_open": is_open[places],
+            }
+        )

@@ -18,10 +18,11 @@ _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 class Words(NamedTuple):
-    """The words of all texts in a row. ``starts`` and ``text_starts`` are places in ``data``, the texts' bytes."""
+    """The words of all texts in a row. All starts and ends are places in ``data``, the texts' bytes."""
 
     hashes: np.ndarray
     starts: np.ndarray
+    ends: np.ndarray
     per_text: np.ndarray
     text_starts: np.ndarray
     data: np.ndarray
@@ -33,7 +34,7 @@ def split_words(texts: pa.Array) -> Words:
     starts, ends = word_bounds(data)
     text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
     per_text = np.diff(np.searchsorted(starts, text_starts))
-    return Words(_hashes(joined, starts, ends - starts), starts, per_text, text_starts[:-1], data)
+    return Words(_hashes(joined, starts, ends - starts), starts, ends, per_text, text_starts[:-1], data)
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

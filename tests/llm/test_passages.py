@@ -78,6 +78,24 @@ def test_swapped_doubled_and_widely_shared_passages(spark):
     )
 
 
+def test_every_exact_repeat_is_covered_even_in_periodic_text_and_mosaics_of_common_pieces(spark):
+    random = Random(7)
+    whole = words(random, 120)
+    pieces = [whole[at : at + 30] for at in range(0, 100, 10)]
+    blocks = [*(words(random, random.randrange(5, 30)) for _ in range(4)), ["la"] * 40, ["a", "b", "c"] * 9]
+    versions = [*pieces, whole, whole[5:], ["la"] * 55, *(sum(random.choices(blocks, k=9), []) for _ in range(150))]
+    seen, repeated = set(), set()
+    for doc_id, own in enumerate(versions):
+        grams = [tuple(own[at : at + 50]) for at in range(len(own) - 49)]
+        repeated |= {(doc_id, at + step) for at, gram in enumerate(grams) if gram in seen for step in range(50)}
+        seen |= {*grams}
+
+    rows = find_passages(table(spark, [*enumerate(map(" ".join, versions))])).collect()
+    assert (len(pieces) + 1, 0) in repeated
+    assert repeated <= {(row.doc_id, row.first_word + step) for row in rows for step in range(row.n_words)}
+    assert all(row.source_doc_id < row.doc_id and row.identity >= 0.8 for row in rows)
+
+
 def test_odd_texts_repeated_rows_and_clashing_columns(spark):
     shared = prose(Random(6), 60)
     given = [*enumerate(AWKWARD_TEXTS), (50, AWKWARD_TEXTS[-1]), (51, shared), (51, shared), (None, f"😀 {shared}")]
