@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# 16 million bits to tell which texts a join may need, before they are shuffled. About 6 MB as a broadcast table.
-SIEVE_WORDS = 2**18
-
 _LAST_RANK = 2**63 - 1
 
 

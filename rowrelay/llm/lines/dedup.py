@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.llm.batches import Batches, map_batches, map_groups
-from rowrelay.llm.documents import SIEVE_WORDS, WORD, document_key, packed, unpacked
+from rowrelay.llm.documents import WORD, document_key, packed, unpacked
 from rowrelay.llm.lines.postings import Postings
 from rowrelay.llm.lines.prefixes import ENTRY, EPSILON, each_once, from_bytes, prefix_entries, to_bytes
 from rowrelay.llm.lines.rarity import cells_of, count_bound, token_levels
-from rowrelay.operators.sieve import sift_keys
+from rowrelay.operators.sieve import FIXED_WORDS, sift_keys
 from rowrelay.operators.skew import with_group_totals
 from rowrelay.support.frames import union_all
 from rowrelay.support.scratch import Staged, stage
@@ -70,7 +70,7 @@ def _matched_lines(texts: DataFrame, lines: DataFrame, threshold: float, bucket_
     found = _search(entries.withColumn("probing", F.lit(True)), threshold, quota)
 
     wanted = found.frame.select(F.explode(F.array_compact(F.array("line", "partner"))).alias("line")).distinct()
-    words = sift_keys(lines, wanted, "line", words=SIEVE_WORDS).candidates.groupBy("line", "check")
+    words = sift_keys(lines, wanted, "line", words=FIXED_WORDS).candidates.groupBy("line", "check")
     words = stage(words.agg(F.min("position").alias("position"), F.first("text").alias("text")), "line-texts").frame
 
     matched = []

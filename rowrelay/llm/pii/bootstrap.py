@@ -36,9 +36,9 @@ FORMS = {
 LOOK_ALIKES = (
     "#", "##", "###", "####", "#####", "########", "#.#", "#.##", "#.#.#", "v#.##.#", "##%", "$#,###.##", "#,###,###",
     "20##-0#-##", "##/##/20##", "##.##.19##", "##:##", "##:##:##", "19##-20##", "(19##)", "[##]", "##-##", "#.#######",
-    "#, ##, ###", "20##-0#-## ##:##:##", "H" * 7, "H" * 32, '"' + "H" * 40 + '"', "HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH",
+    "#, ##, ###", "20##-0#-## ##:##:##", "H" * 7, "H" * 32, '"' + "H" * 40 + '"',
     "@W", "W @ W", "W.D", "www.W.D", "https://W.D/W/####", "W_W", "W.W()", "W-W", "(W)", "[W]", "W: W", "W##", "# + #",
-    "?", "??", "????", "W???", "????????", "R", "W" * 12, "#" * 50,
+    "?", "??", "????", "W???", "????????", "R", "W" * 12, "#" * 50, "HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH",
 )
 
 _DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io", "co.uk")

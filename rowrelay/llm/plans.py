@@ -74,11 +74,13 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document, at up to three copies."""
-    documents = read_documents(spark, folder).select("doc_id", "text", "source")
-    documents = documents.withColumn("row_no", F.monotonically_increasing_id())
-    copies = mixing.mix_sources(documents, mixing.in_rotation(SOURCE_WEIGHTS), keep_unused=True)
-    counted = copies.groupBy("row_no", "doc_id", "size", "source_size", "target", "source", "rate")
-    return counted.agg(F.count("copy_no").alias("copies")).selectExpr(
+    mixed = mixing.mix_sources(read_documents(spark, folder), mixing.in_rotation(SOURCE_WEIGHTS), keep_unused=True)
+    # Repeated input rows are taken equally often, and each has one row in the mix that isn't a further copy.
+    counted = mixed.groupBy("doc_id", F.xxhash64("text"), "size", "source", "source_size", "target", "rate").agg(
+        F.expr("count(copy_no) AS emitted"), F.expr("count_if(coalesce(copy_no, 0) = 0) AS originals")
+    )
+    copies = F.expr("explode(array_repeat(emitted div originals, int(originals)))")
+    return counted.withColumn("copies", copies).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
     )
 
@@ -101,7 +103,7 @@ def token_digests(documents: DataFrame) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """The `token_digests` of all documents."""
+    """Encode every document and decode it again, and give its number of tokens and digests of both results."""
     return token_digests(read_documents(spark, folder)).drop("token_ids")
 
 
@@ -131,3 +133,16 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     fertility = ("script", "chars_per_token", "fallback_share", "token_entropy")
     return judged.select("doc_id", *counts, "base_failed", "kept", "reasons", *fertility)
+
+
+PLANS = (
+    personal_data,
+    embedding_near_duplicates,
+    simhash_near_duplicates,
+    source_mix,
+    repeated_passages,
+    bpe_round_trip,
+    line_dedup,
+    shuffled_shards,
+    quality_verdicts,
+)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from rowrelay.llm.batches import Arrays, arrow_column
 from rowrelay.llm.components import node, with_groups
-from rowrelay.llm.documents import SIEVE_WORDS, document_key, packed, unpacked
-from rowrelay.operators.sieve import sift_keys
+from rowrelay.llm.documents import document_key, packed, unpacked
+from rowrelay.operators.sieve import FIXED_WORDS, sift_keys
 from rowrelay.operators.skew import fits_broadcast, lookup
 from rowrelay.support.frames import union_all
 from rowrelay.support.scratch import stage
@@ -75,7 +75,7 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) ->
 
     rows = packed(documents, document=document_key()).withColumn("digest", F.col("document.digest"))
     going = verdicts.frame.where("repeated OR NOT stays").select("document", "document.digest")
-    doubtful, clear = sift_keys(rows, going, "digest", words=SIEVE_WORDS)
+    doubtful, clear = sift_keys(rows, going, "digest", words=FIXED_WORDS)
     kept = [clear, doubtful.join(going, "document", "left_anti")]
     if verdicts.measures["repeated"]:
         repeated = doubtful.join(verdicts.frame.where("stays AND repeated"), "document", "left_semi")

@@ -9,7 +9,7 @@ from rowrelay.llm.lines.dedup import dedup_lines
 from rowrelay.llm.lines.postings import Postings
 from rowrelay.llm.lines.prefixes import prefix_entries
 from rowrelay.llm.lines.rarity import CELL_BITS
-from tests.llm.making import AWKWARD_TEXTS, edited, in_order, table, words
+from tests.llm.making import AWKWARD_TEXTS, DOCUMENT, edited, in_order, table, words
 
 
 def plain_dedup(texts, threshold):
@@ -55,7 +55,7 @@ def test_a_group_of_near_copies_gives_few_candidates_for_each_line():
 
 def test_repeated_and_null_ids_clashing_columns_and_an_empty_table(spark):
     given = [(None, "head\nlast"), (2, "head\nbody"), (2, "head\nbody"), (1, "head")]
-    documents = table(spark, [(*row, "mine", 0) for row in given], "doc_id bigint, text string, lines string, n_lines int")
+    documents = table(spark, [(*row, "mine", 0) for row in given], f"{DOCUMENT}, lines string, n_lines int")
     assert in_order(dedup_lines(documents)) == in_order(
         [(1, "head", "mine", 1, []), *[(2, "body", "mine", 2, [0])] * 2, (None, "last", "mine", 2, [0])]
     )

@@ -17,8 +17,8 @@ def corpus(spark, documents_by_source: dict):
 
 def test_excess_is_shared_out_until_no_source_is_above_its_ceiling(spark, either_join):
     # Weights 1, 2, 3, 1. Of 10,000 words "b" can take 300; that lifts "a" over its ceiling too.
-    mixed = mix_sources(corpus(spark, {"Z": 600, "a": 100, "b": 10, None: 290}), in_rotation([1, 2, 3]), keep_unused=True)
-    rows = mixed.collect()
+    documents = corpus(spark, {"Z": 600, "a": 100, "b": 10, None: 290})
+    rows = mix_sources(documents, in_rotation([1, 2, 3]), keep_unused=True).collect()
     assert {row.source: row.target for row in rows} == {"Z": 3350, "a": 3000, "b": 300, None: 3350}
     copies = Counter(row.doc_id for row in rows if row.copy_no is not None)
     assert len({row.doc_id for row in rows}) == 1000
@@ -41,7 +41,8 @@ def test_a_budget_beyond_all_ceilings_and_own_sizes(spark):
 
 
 def test_nulls_repeats_long_texts_and_clashing_columns(spark, either_join):
-    rows = [(None, "w " * 50_000, None, "mine", "old")] * 2 + [(1, None, "blank", "mine", "old"), (2, "", "blank", "", "")]
+    rows = [(None, "w " * 50_000, None, "mine", "old")] * 2
+    rows += [(1, None, "blank", "mine", "old"), (2, "", "blank", "", "")]
     mixed = mix_sources(table(spark, rows, f"{SCHEMA}, key string, rate string"), in_rotation([1, 2, 3]))
     assert in_order(mixed.drop("text")) == [(None, None, "mine", 1.0, 50_000, 100_000, 100_000.0, 0)] * 2
     assert mix_sources(table(spark, [], SCHEMA), in_rotation([1])).collect() == []

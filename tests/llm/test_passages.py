@@ -73,7 +73,8 @@ def test_swapped_doubled_and_widely_shared_passages(spark):
     one, two, filler = (prose(random, 80) for _ in range(3))
     texts = [f"{one} {two}", f"{two} {one}", f"{one} {filler} {one}", *(f"{n} {two}" for n in range(500))]
     rows = find_passages(table(spark, [*enumerate(texts)])).collect()
-    assert in_order((row.doc_id, row.source_doc_id, texts[row.doc_id][row.start : row.end]) for row in rows) == in_order(
+    found = [(row.doc_id, row.source_doc_id, texts[row.doc_id][row.start : row.end]) for row in rows]
+    assert in_order(found) == in_order(
         [(1, 0, one), (1, 0, two), (2, 0, one), (2, 0, one), *((n, 0, two) for n in range(3, 503))]
     )
 

@@ -13,7 +13,7 @@ from rowrelay.llm.pii.bootstrap import bootstrap_examples, with_made_up_values
 from rowrelay.llm.pii.detection import CORE_CHARS, find_personal_data, mask_personal_data, reconciled, tagged_spans
 from rowrelay.llm.pii.patterns import RULES, Span, pattern_spans
 from rowrelay.llm.pii.training import sample_labelled, train_tagger
-from tests.llm.making import AWKWARD_TEXTS, in_order, prose, table
+from tests.llm.making import AWKWARD_TEXTS, DOCUMENT, in_order, prose, table
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -31,8 +31,8 @@ def tagger(spark):
 
 def path_scores(weights, symbols):
     scores = network.tag_scores(weights, symbols)[:, :, 0].astype(float)
-    paths = product(range(len(weights.transitions)), repeat=len(symbols))
-    return {path: scores[range(len(path)), path].sum() + weights.transitions[path[:-1], path[1:]].sum() for path in paths}
+    moves, paths = weights.transitions, product(range(scores.shape[1]), repeat=len(symbols))
+    return {path: scores[range(len(path)), path].sum() + moves[path[:-1], path[1:]].sum() for path in paths}
 
 
 def test_the_linear_time_patterns_match_as_the_plain_ones_do():
@@ -66,7 +66,8 @@ def test_gradients_and_decoding_equal_those_over_all_paths():
         assert tuple(decoded[:, 0]) == max(paths, key=paths.get)
         for name, slope in network.gradients(weights, symbols, tags)._asdict().items():
             step = (random.normal(size=slope.shape) / 200).astype(np.float32)
-            moved = [path_scores(weights._replace(**{name: getattr(weights, name) + s}), symbols) for s in (step, -step)]
+            nearby = [weights._replace(**{name: getattr(weights, name) + shift}) for shift in (step, -step)]
+            moved = [path_scores(each, symbols) for each in nearby]
             up, down = (np.logaddexp.reduce([*each.values()]) - each[tuple(tags[:, 0])] for each in moved)
             assert (up - down) / 2 == pytest.approx((slope * step).sum(), rel=0.02, abs=5e-6)
 
@@ -86,8 +87,9 @@ def test_a_span_is_whole_wherever_the_windows_end(tagger):
     starts = range(CORE_CHARS - 70, CORE_CHARS + 70)
     found = tagged_spans([f"{filler[: start - 2]}a {value} {filler}" for start in starts], tagger)
     assert found == [[Span("phone", start, start + len(value))] for start in starts]
-    sightings = [(Span("phone", 5, 20), 9), (Span("card", 10, 30), 20), (Span("ip", 30, 40), 1), (Span("ip", 50, 52), 9)]
-    assert reconciled(sightings) == [Span("card", 5, 30), Span("ip", 30, 40)]
+    apart = [Span("ip", 30, 40), Span("ip", 50, 52)]
+    sightings = [(Span("phone", 5, 20), 9), (Span("card", 10, 30), 20), *((span, 1) for span in apart)]
+    assert reconciled(sightings) == [Span("card", 5, 30), *apart]
 
 
 def test_the_tagger_adds_to_the_patterns_and_all_is_masked(spark, tagger):
@@ -99,7 +101,7 @@ def test_the_tagger_adds_to_the_patterns_and_all_is_masked(spark, tagger):
 
 
 def test_odd_texts_repeated_rows_clashing_columns_and_an_empty_table(spark, tagger):
-    documents = table(spark, [(None, text, "old") for text in AWKWARD_TEXTS * 2], "doc_id bigint, text string, spans string")
+    documents = table(spark, [(None, text, "old") for text in AWKWARD_TEXTS * 2], f"{DOCUMENT}, spans string")
     masked = mask_personal_data(find_personal_data(documents, tagger))
     assert in_order(masked) == in_order((None, text, []) for text in AWKWARD_TEXTS * 2)
     untrained = train_tagger(bootstrap_examples(table(spark, [])))

@@ -38,7 +38,7 @@ def test_components_equal_brute_force(spark, either_join):
 def test_no_close_pair_is_missed(spark, settings):
     random = Random(2)
     centres = [random.getrandbits(64) for _ in range(5)]
-    near = {c ^ sum(1 << bit for bit in random.sample(range(64), random.randrange(4))) for c in centres for _ in range(60)}
+    near = {c ^ sum(1 << bit for bit in random.sample(range(64), random.randrange(4))) for c in centres * 60}
     prints = [each - 2**64 * (each >> 63) for each in near]
     pairs = close_pairs(table(spark, [*enumerate(prints)], "first_id bigint, fingerprint bigint"), settings)
     assert {frozenset((row.a.key, row.b.key)) for row in pairs.collect()} == {
