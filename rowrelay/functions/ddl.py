@@ -39,7 +39,7 @@ def table_changes(statement: Column) -> Column:
         {
             rf"create table (?:if not exists )?{_TABLE} \(?like {_TABLE}": _copy_table,
             rf"create table (if not exists )?{_TABLE} ?\((.*)\)": _create_table,
-            rf"create table (?:if not exists )?{_TABLE}": lambda table: _version(table, "create", None, _edit("unknown")),
+            rf"create table (?:if not exists )?{_TABLE}": _create_from_query,
             rf"alter table {_TABLE} rename (?:to |as )?{_TABLE}$": _rename_table,
             rf"alter (?:online |ignore )*table (?:if exists )?{_TABLE} (.*)": _alter_table,
             r"rename table (.*)": lambda pairs: _for_each(pairs, {rf"{_TABLE} to {_TABLE}": _rename_table}),
@@ -58,6 +58,10 @@ def _create_table(if_not_exists: Column, table: Column, definitions: Column) ->
     return _version(table, "create", F.when(if_not_exists != "", table), _edits(definitions, verb="add "))
 
 
+def _create_from_query(table: Column) -> Column:
+    return _version(table, "create", edits=_edit("unknown"))
+
+
 def _copy_table(table: Column, original: Column) -> Column:
     return _version(table, "copy", based_on=original)
 

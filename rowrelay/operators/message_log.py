@@ -57,10 +57,10 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         *PARTITION, f"array_prepend({held}, previous.msg_offset) AS held"
     )
     neighbours = "zip_with(held, slice(held, 2, 64), (last, next) -> struct(last, next))"
-    gaps = stage(offsets.selectExpr(*PARTITION, f"inline(filter({neighbours}, n -> n.last + 1 < n.next))"), "gaps").frame
+    gaps = stage(offsets.selectExpr(*PARTITION, f"inline(filter({neighbours}, n -> n.last + 1 < n.next))"), "gaps")
 
     position = F.xxhash64(*PARTITION, "msg_offset").alias("position")
-    ends = gaps.withColumn("msg_offset", F.explode(F.array("last", "next")))
+    ends = gaps.frame.withColumn("msg_offset", F.explode(F.array("last", "next")))
     sent = sift_keys(messages.select("topic", *POSITION, "msg_timestamp", position), ends.select(position), "position")
     return (
         ends.join(sent.candidates, ["topic", *POSITION])

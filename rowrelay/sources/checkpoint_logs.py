@@ -49,7 +49,8 @@ def with_record_offsets(checkpoint: str, file_sizes: DataFrame) -> DataFrame:
     """
     spark = file_sizes.sparkSession
     listings = _listed_files(spark, checkpoint).distinct().join(file_sizes, "file_name", "left").groupBy("listing_no")
-    listings = with_preceding(shared(listings.agg(*totals("count"))), number_order("listing_no"), before=("sum", "count"))
+    listings = shared(listings.agg(*totals("count")))
+    listings = with_preceding(listings, number_order("listing_no"), before=("sum", "count"))
     number = F.regexp_extract("file_text", _LISTING_OFFSET, 1).try_cast("bigint")
     logs = read_log_files(spark, checkpoint).withColumn("listing_no", number).join(listings, "listing_no", "left")
     ends = F.format_string('{"records":{"0":%d}}', F.expr("coalesce(before, 0) + count"))

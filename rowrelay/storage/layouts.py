@@ -33,7 +33,9 @@ def write_buckets(rows: DataFrame, path: str, key: Sequence[str], buckets: int)
         rows.write.bucketBy(buckets, *key).sortBy(*key).saveAsTable(name, "parquet", path=path)
 
 
-def read_buckets(spark: SparkSession, path: str, columns: dict[str, str], key: Sequence[str], buckets: int) -> DataFrame:
+def read_buckets(
+    spark: SparkSession, path: str, columns: dict[str, str], key: Sequence[str], buckets: int
+) -> DataFrame:
     """Read so that Spark knows the buckets: a join on the key then shuffles only its other side."""
     with _passing_table(spark) as name:
         layout = f"CLUSTERED BY (`{'`, `'.join(key)}`) INTO {buckets} BUCKETS"

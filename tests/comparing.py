@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -23,10 +24,10 @@ TABLES = (
 )
 
 
-def duck(folder: str | Path, statement: str) -> pa.Table:
+def duck(folder: str | Path, statement: str, tables: Sequence[str] = TABLES) -> pa.Table:
     """Run a statement in DuckDB with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             path = Path(folder) / f"{table}.parquet"
             connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table()

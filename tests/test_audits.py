@@ -28,7 +28,7 @@ def test_peek_takes_the_first_fifty_by_partition_and_offset(run_plan):
 
 
 def test_a_field_in_another_case_is_both_undeclared_and_absent(run_plan):
-    sent = [change(n, "c", 1, sent=at(n), Name=None, email=None, created_at=created) for n, created in enumerate([0, "x"])]
+    sent = [change(n, "c", 1, sent=at(n), Name=None, email=None, created_at=time) for n, time in enumerate([0, "x"])]
     assert tuples(run_plan(messages.schema_drift_report, sent).drop("dataset")) == [
         ("Name", "undeclared", 2, START, at(1)),
         ("created_at", "misfit", 1, at(1), at(1)),
@@ -43,7 +43,8 @@ def test_lengths_count_code_points_of_written_rows(run_plan):
 
 def test_spacing_inside_a_key_is_no_mismatch(run_plan):
     keys = [b' { "id" : 1 } ', None, b'{"id":"1"}', b'{"id":2}']
-    found = run_plan(messages.key_image_mismatches, [change(n, "c", 1) | {"msg_key": key} for n, key in enumerate(keys)])
+    sent = [change(n, "c", 1) | {"msg_key": key} for n, key in enumerate(keys)]
+    found = run_plan(messages.key_image_mismatches, sent)
     assert tuples(found, "msg_offset", "key_id", "problem") == [
         (1, None, "no_key"),
         (2, None, "unreadable_key"),

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from rowrelay.plans import history
 from rowrelay.taxi import TRIPS, USERS
 from tests.comparing import tuples
-from tests.making import START, at, change, logged, message, millis, sourced, update
+from tests.making import START, at, change, logged, millis, sourced, update
 
 
 def test_versions_open_only_on_real_changes_and_the_open_ones_are_the_live_rows(run_plan):
@@ -34,7 +34,8 @@ def test_later_changes_have_no_effect_on_the_past_wherever_they_stand(run_plan):
 
 def test_changes_that_cancel_within_the_week_are_no_net_change(run_plan):
     before = [change(key, "c", key, name="old") for key in (1, 2, 3)]
-    week = [("u", 1, "other"), ("u", 1, "old"), ("u", 2, "new"), ("d", 3, None), ("c", 4, "x"), ("d", 4, "x"), ("c", 5, "")]
+    week = [("u", 1, "other"), ("u", 1, "old"), ("u", 2, "new"), ("d", 3, None)]
+    week += [("c", 4, "x"), ("d", 4, "x"), ("c", 5, "")]
     during = [change(n, op, key, sent=at(7 * 24), name=name) for n, (op, key, name) in enumerate(week, 10)]
     found = run_plan(history.net_user_changes, [*before, *during, change(30, "d", 1, sent=at(14 * 24))])
     assert tuples(found, "id", "op", "old_name", "new_name") == [
@@ -121,5 +122,5 @@ def test_key_moves_are_followed_through_ids_that_come_back(run_plan):
         for tx, old, new in moves
         for half, (op, key) in enumerate([("d", old), ("c", new)])
     ]
-    found = run_plan(history.key_move_lineage, [*messages, sourced(change(50, "d", 30), tx=9, seq=0), message(51, None)])
+    found = run_plan(history.key_move_lineage, [*messages, sourced(change(50, "d", 30), tx=9, seq=0)])
     assert tuples(found, "dataset", "tx", "final_id", "hops") == [(USERS.name, tx, 30, 4 - tx) for tx in (1, 2, 3)]

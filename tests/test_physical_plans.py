@@ -136,7 +136,8 @@ def test_a_hot_id_is_split_over_tasks(spark, set_conf, op):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     messages = [change(n, op, 1, name=str(n)) for n in range(6000)] + [change(-n, "ud"[n % 2], n) for n in range(2, 50)]
     batch, stored = decode_changes(frame(spark, messages), USERS), frame(spark, [(3,)], USERS.columns)
-    assert "skew=true" in executed(changes.delete_keys(batch) if op == "d" else changes.append_then_delete(stored, batch))
+    rows = changes.delete_keys(batch) if op == "d" else changes.append_then_delete(stored, batch)
+    assert "skew=true" in executed(rows)
 
 
 def test_offset_gaps_shuffle_words_and_the_ends_of_gaps_only(spark, set_conf, monkeypatch):

@@ -33,7 +33,8 @@ def test_each_cause_of_divergence(run_plan):
         "checkpoint_files": logged(0, 4, committed=START),
     }
     messages = [change(2, "u", 2, name="older"), change(3, "d", 3), change(4, "c", 4, name="d")]
-    assert tuples(run_plan(reconciliation.explain_user_divergence, messages, **tables), "id", "difference", "cause") == [
+    found = run_plan(reconciliation.explain_user_divergence, messages, **tables)
+    assert tuples(found, "id", "difference", "cause") == [
         (1, "missing", "never_captured"),
         (2, "different", "log_behind"),
         (3, "extra", "misapplied"),

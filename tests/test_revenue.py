@@ -48,4 +48,5 @@ def test_huge_amounts_neither_vanish_nor_stop_the_stream_and_can_be_corrected(sp
 
     huge = [(1, 1, 1e17), (2, 2, 9e16), (3, 2, 9e16), (4, 3, 1e308)]
     assert send(0, *huge) == [(1, 1, None, 100), (2, 2, None, 200), (3, 1, None, 100)]
-    assert send(9, (1, 1, 2), (3, 2, 0.01), (4, 3, 4)) == [(1, 1, 200, 100), (2, 2, 9 * 10**18 + 1, 200), (3, 1, 400, 100)]
+    corrections = [(1, 1, 2), (3, 2, 0.01), (4, 3, 4)]
+    assert send(9, *corrections) == [(1, 1, 200, 100), (2, 2, 9 * 10**18 + 1, 200), (3, 1, 400, 100)]

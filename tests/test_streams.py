@@ -114,7 +114,7 @@ def test_view_is_unmoved_by_random_order_batch_cuts_and_a_replay(spark, tmp_path
 
 
 @pytest.mark.parametrize(("view", "op"), [(ZoneRevenue, "u"), (DeleteTombstones, "d"), (InvalidRateAlerts, "u")])
-def test_batch_with_a_very_old_and_a_new_row_reads_only_those_parts_of_the_state(spark, tmp_path, monkeypatch, view, op):
+def test_a_very_old_and_a_new_row_read_only_those_parts_of_the_state(spark, tmp_path, monkeypatch, view, op):
     def batch(first_offset: int, keys) -> DataFrame:
         return frame(spark, [change(first_offset + n, op, n, TRIPS, sent=START + timedelta(hours=n)) for n in keys])
 

@@ -15,7 +15,7 @@ def test_layouts_are_learnt_from_each_file_and_misfits_are_set_aside(spark, tmp_
     pickup = datetime(2024, 9, 29, 3, 0, 0, 7)
     files = {
         "yellow_tripdata_2024-09.parquet": {"LPEP_pickup_datetime": [pickup], "trip_type": [1], "extra": [math.inf]},
-        "green_tripdata_2023-01.parquet": {"payment_type": [2.0, math.nan, 2.5, 1.0], "VendorID": ["7", None, "1", "x"]},
+        "green_tripdata_2023-01.parquet": {"payment_type": [2, math.nan, 2.5, 1], "VendorID": ["7", None, "1", "x"]},
         "green_tripdata_2023-13.parquet": {"vendorid": [1]},
     }
     for name, columns in files.items():
