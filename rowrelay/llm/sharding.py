@@ -25,6 +25,11 @@ BUCKET_BYTES = 32 * 2**20
 # Not taken from the session, because the order must not depend on the cluster.
 _MIN_BUCKETS = 256
 _COPIES_PER_BLOCK = 4096
+# Text that differs for any two different rows. Spark's own hashes refuse maps and overlook nulls in nested values.
+_CONTENT = """to_json(row, map(
+    'timeZone', 'UTC',
+    'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',
+    'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"""
 
 
 def write_shards(
@@ -38,9 +43,8 @@ def write_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    content = "to_json(row)"
-    rows = packed(records).withColumn("key", fingerprint([content]))
-    census = rows.groupBy("key").agg(F.count("*").alias("copies"), F.expr(f"sum(octet_length({content})) AS bytes"))
+    rows = packed(records).withColumn("key", fingerprint([_CONTENT]))
+    census = rows.groupBy("key").agg(F.count("*").alias("copies"), F.expr(f"sum(octet_length({_CONTENT})) AS bytes"))
     census = stage(census, "census", total_rows=F.sum("copies"), total_bytes=F.sum("bytes"))
     total_rows, total_bytes = (census.measures[name] or 0 for name in ("total_rows", "total_bytes"))
 

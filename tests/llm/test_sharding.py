@@ -46,6 +46,12 @@ def test_nulls_clashing_columns_and_more_shards_than_rows(spark, tmp_path):
     assert in_order(row[:3] for row in rows) == in_order(row[:3] for row in given)
 
 
+def test_rows_that_differ_only_slightly_are_not_taken_for_repeats(spark, tmp_path):
+    nested = "map(1, IF(id < 2, array(), array(int(NULL)))) AS m"
+    rows = spark.range(4).selectExpr("timestamp_micros(id % 2) AS at", nested)
+    assert in_order(write_shards(rows, str(tmp_path / "shards"), 2).select("at", "m")) == in_order(rows)
+
+
 def test_an_empty_table_and_a_taken_path(spark, tmp_path):
     assert write_shards(table(spark, []), str(tmp_path / "shards"), 3).select("doc_id", "shard", "slot").collect() == []
     with pytest.raises(AnalysisException, match="already exists"):
