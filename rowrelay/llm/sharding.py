@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowrelay.functions.values import fingerprint
 from rowrelay.llm.documents import packed, unpacked
@@ -58,7 +59,7 @@ def write_shards(
     scattered = _numbered_copies(rows, total_rows > census.rows).select(bucket, "key.*", "row")
     schema = rows.select("row", F.lit(0).alias("shard"), F.lit(0).cast("bigint").alias("slot")).schema
     buckets_with_starts = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket"))
-    placed = buckets_with_starts.applyInArrow(partial(_place, seed, shards, total_rows), schema)
+    placed = buckets_with_starts.applyInArrow(partial(_place, seed, shards, total_rows, to_arrow_schema(schema)), schema)
 
     placed = unpacked(placed, "shard", "slot")
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, compression="zstd")
@@ -90,7 +91,7 @@ def _numbered_copies(rows: DataFrame, any_repeats: bool) -> DataFrame:
     return rows.where("copies = 1").withColumn("copy_no", first).unionByName(repeated)
 
 
-def _place(seed: int, shards: int, total_rows: int, rows: pa.Table, bucket: pa.Table) -> pa.Table:
+def _place(seed: int, shards: int, total_rows: int, schema: pa.Schema, rows: pa.Table, bucket: pa.Table) -> pa.Table:
     """Shuffle one bucket. It is sorted first, because its rows arrive in no fixed order."""
     number, start = bucket["bucket"][0].as_py(), bucket["start"][0].as_py() or 0
     by_key = np.lexsort((rows["low"].to_numpy(), rows["high"].to_numpy()))
@@ -98,5 +99,4 @@ def _place(seed: int, shards: int, total_rows: int, rows: pa.Table, bucket: pa.T
     places = start + np.arange(len(rows))
     shard_starts = np.arange(shards) * total_rows // shards
     shard = np.searchsorted(shard_starts, places, "right") - 1
-    slot = places - shard_starts[shard]
-    return pa.table({"row": rows["row"].take(order), "shard": shard.astype(np.int32), "slot": slot})
+    return pa.table([rows["row"].take(order), shard, places - shard_starts[shard]], schema.names).cast(schema)
