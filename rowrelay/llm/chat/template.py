@@ -6,6 +6,7 @@ what is left, whoever wrote it, and all other text stays as it is.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterable
 from functools import reduce
 
@@ -46,9 +47,17 @@ def parsed_turns(formatted: Column) -> Column:
 
 
 def masked_text(formatted: Column, spans: Column) -> Column:
-    """The original text under spans of ``start, end``, with nothing between."""
-    texts = F.transform(spans, lambda span: unescaped(F.substr(formatted, span.start + 1, span.end - span.start)))
-    return F.array_join(texts, "")
+    """The original text under spans of ``start, end``, with nothing between.
+
+    They are cut from UTF-32, because finding a place in UTF-8 means reading all that comes before it.
+    """
+
+    def cut(encoded: Column, span: Column) -> Column:
+        own = F.substr(encoded, 4 * span.start + 1, 4 * (span.end - span.start))
+        return unescaped(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), own), "UTF-32"))
+
+    encoded_once = F.array(F.encode(formatted, "UTF-32"))
+    return F.array_join(F.transform(encoded_once, lambda whole: F.transform(spans, lambda s: cut(whole, s)))[0], "")
 
 
 def _replaced(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:

@@ -41,7 +41,7 @@ def test_the_best_branches_equal_those_of_walking_each_tree(spark, either_join):
 
 def test_any_roles_and_texts_can_be_read_back(spark):
     random = Random(2)
-    pieces = ["<", "|", "\\", "n", "\n", "<|im_start|>", "<|im_end|>\n", "<\\n", "assistant\n", "é"]
+    pieces = ["<", "|", "\\", "n", "\n", "<|im_start|>", "<|im_end|>\n", "<\\n", "assistant\n", "é", "\ufeff"]
     hostile = ["".join(random.choices(pieces, k=random.randrange(8))) for _ in range(200)]
     turns = [(random.choice(["assistant", None, *hostile[:5]]), text) for text in [*hostile, *AWKWARD_TEXTS]]
     given = table(spark, [(None, number, *turn) for number, turn in enumerate(turns)], TURNS)
