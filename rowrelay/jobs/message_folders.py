@@ -13,6 +13,7 @@ from rowrelay.operators.envelope import MESSAGE_COLUMNS, POSITION
 from rowrelay.operators.sieve import sift_repeats
 from rowrelay.sources.messages import FolderSource
 from rowrelay.support.frames import union_all
+from rowrelay.support.scratch import stage
 
 
 def included_topics(include_list: str, prefix: str) -> dict[str, str]:
@@ -50,21 +51,21 @@ def compact_log(messages: DataFrame, folder: str, tombstone_retention: timedelta
     Messages without a key all stay. Tombstones stay until they are older than the newest message by the
     retention. Returns the written messages' positions and sizes, and how many messages each superseded.
     """
-    newest = messages.agg(F.max(F.unix_micros("msg_timestamp"))).first()[0] or 0
-    oldest_kept = newest - tombstone_retention // timedelta(microseconds=1)
     slot = ("topic", "msg_partition", "msg_key", F.expr("IF(msg_key IS NULL, msg_offset, NULL)"))
+    replaced = (
+        messages.select("topic", *POSITION, "msg_key", F.unix_micros("msg_timestamp").alias("sent"))
+        .distinct()
+        .groupBy(*slot)
+        .agg(F.max("msg_offset").alias("msg_offset"), F.expr("count(*) - 1 AS superseded"), F.max("sent").alias("sent"))
+        .select("topic", *POSITION, "superseded", "sent")
+    )
+    replaced = stage(replaced, "superseded", newest=F.max("sent"))
+    oldest_kept = (replaced.measures["newest"] or 0) - tombstone_retention // timedelta(microseconds=1)
     content = F.struct("msg_value", "msg_offset", "msg_timestamp", "timestamp_type")
     kept = messages.groupBy(*slot).agg(F.max_by(content, "msg_offset").alias("last")).select(*slot[:3], "last.*")
     kept = kept.where(F.isnotnull("msg_value") | (F.unix_micros("msg_timestamp") >= oldest_kept))
     kept.select(*MESSAGE_COLUMNS).write.parquet(folder)
 
-    replaced = (
-        messages.select("topic", *POSITION, "msg_key")
-        .distinct()
-        .groupBy(*slot)
-        .agg(F.max("msg_offset").alias("msg_offset"), (F.count("*") - 1).alias("superseded"))
-        .select("topic", *POSITION, "superseded")
-    )
     written = FolderSource(folder).read(messages.sparkSession)
     sizes = written.selectExpr("topic", *POSITION, "msg_timestamp", "CAST(length(msg_value) AS BIGINT) AS value_bytes")
-    return sizes.join(replaced, ["topic", *POSITION])
+    return sizes.join(replaced.frame.drop("sent"), ["topic", *POSITION])
