@@ -38,6 +38,7 @@ def mix_sources(
     share: float = 1.0,
     max_rate: float = 3.0,
     seed: int = 0,
+    draws: int = 64,
     size: Column | None = None,
     keep_unused: bool = False,
 ) -> DataFrame:
@@ -46,6 +47,7 @@ def mix_sources(
     The sources divide ``share`` times the total size by weight. No target is above ``max_rate`` times its source's
     size; the excess goes to the others. A document is emitted ``floor(rate)`` times, and once more if a hash of
     the seed, its id and its text falls below the rate's fraction, so reruns agree however the rows are partitioned.
+    In a small source one such draw can miss the target widely, so each source takes the closest of ``draws``.
     ``size`` counts a document's tokens and defaults to its words. With ``keep_unused``, a document of which no
     copy is taken has one row with a null ``copy_no``.
 
@@ -53,26 +55,39 @@ def mix_sources(
     rows all count, and draw alike. An empty table gives an empty mix. The texts are not shuffled unless there
     are too many sources to broadcast their rates; the join is then salted.
     """
-    if share < 0 or max_rate <= 0:
-        raise ValueError("share must not be negative, and max_rate must be positive")
+    if share < 0 or max_rate <= 0 or draws < 1:
+        raise ValueError("share must not be negative, and max_rate and draws must be positive")
     size = word_count() if size is None else F.coalesce(size.cast("bigint"), F.lit(0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS) / 2.0**_DRAW_BITS
-    rows = packed(documents, key=F.struct("source"), size=size, draw=draw)
+    rows = packed(documents, key=F.struct("source"), size=size, lot=F.xxhash64(F.lit(seed), "doc_id", "text"))
+    lots = stage(rows.drop("row"), "document-sizes").frame
 
-    sizes = stage(rows.groupBy("key.source").agg(F.sum("size").alias("source_size")), "source-sizes")
+    sizes = stage(lots.groupBy("key.source").agg(F.sum("size").alias("source_size")), "source-sizes")
     sources = stage(
         weigh(sizes.frame), "source-weights", total=F.sum("source_size"), longest=F.max(F.octet_length("source"))
     )
-    rates = _rates(sources.frame, share * (sources.measures["total"] or 0), max_rate)
     small = fits_broadcast(documents.sparkSession, sources.rows, _RATE_ROW_BYTES + (sources.measures["longest"] or 0))
-    rows = lookup(rows, rates, ["key"], "draw", small)
+    rates = _rates(sources.frame, share * (sources.measures["total"] or 0), max_rate)
+    rates = stage(_with_closest_draw(lookup(lots, rates, ["key"], "lot", small), draws), "source-rates")
+    rows = lookup(rows, rates.frame, ["key"], "lot", small)
 
-    copies = F.expr("CAST(floor(rate) + IF(draw < rate - floor(rate), 1, 0) AS INT)")
+    copies = F.expr(_copies("draw_no"))
     numbers = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
     rows = rows.withColumn("copy_no", F.explode_outer(numbers) if keep_unused else F.explode(numbers))
     return unpacked(rows, "size", "source_size", "target", "rate", "copy_no")
 
 
+def _copies(draw_no: str | int) -> str:
+    uniform = f"shiftrightunsigned(xxhash64(lot, {draw_no}), {64 - _DRAW_BITS}) / {2**_DRAW_BITS}"
+    return f"CAST(floor(rate) + IF({uniform} < rate - floor(rate), 1, 0) AS INT)"
+
+
+def _with_closest_draw(lots: DataFrame, draws: int) -> DataFrame:
+    """Each source's rate with the ``draw_no`` under which its copies come closest to its target."""
+    misses = ", ".join(f"abs(sum(size * {_copies(draw_no)}) - target)" for draw_no in range(draws))
+    sources = lots.groupBy("key", "source_size", "target", "rate").agg(F.expr(f"array({misses}) AS misses"))
+    return sources.withColumn("draw_no", F.expr("int(array_position(misses, array_min(misses))) - 1")).drop("misses")
+
+
 def _rates(sources: DataFrame, budget: float, max_rate: float) -> DataFrame:
     """Raise the tokens per unit of weight until the sources below their ceilings take up what the others can't."""
     ceiling, weight = F.col("source_size") * float(max_rate), F.greatest(F.col("weight"), F.lit(0.0))

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,20 @@ def test_the_draw_depends_on_the_seed_and_not_on_partitions(spark):
     assert {row[2] for row in first} == {"a", "b"}
 
 
+def test_small_sources_of_uneven_documents_come_near_their_targets(spark):
+    random = Random(1)
+    rows = [(number, "w " * int(random.lognormvariate(5, 1)), f"source {number % 20}") for number in range(1000)]
+    mixed = mix_sources(table(spark, rows, SCHEMA), in_rotation([1, 2, 3]))
+    totals = mixed.groupBy("source", "target").sum("size").collect()
+    assert all(abs(taken / target - 1) < 0.04 for _, target, taken in totals)
+
+
+def test_the_extra_copy_comes_with_the_probability_of_the_fraction_whatever_the_size(spark):
+    documents = table(spark, [(number, "w " * (1 + 9 * (number % 2)), "a") for number in range(20_000)], SCHEMA)
+    copies = dict(mix_sources(documents, in_rotation([1]), share=1.3).groupBy("size").count().collect())
+    assert copies == pytest.approx({1: 13_000, 10: 13_000}, abs=150)
+
+
 def test_a_budget_beyond_all_ceilings_and_own_sizes(spark):
     mixed = mix_sources(corpus(spark, {"a": 2, "b": 1}), in_rotation([1]), share=9, max_rate=2, size=F.length("text"))
     assert in_order(mixed.select("doc_id", "size", "copy_no")) == [(n, 50, copy) for n in range(3) for copy in (0, 1)]
