@@ -3,6 +3,7 @@
 A document is a row with an integer ``doc_id`` and a ``text``. A null text is an empty one. Words are the runs of
 characters between ASCII white space. *Earlier* means a lower id; null ids come last, and different texts under one
 id are ordered by their hash. Operators that add columns pass all others through and replace those of the same name.
+Those that look across documents read their input several times, so it should be a stored table.
 """
 
 from __future__ import annotations

@@ -22,7 +22,8 @@ from rowrelay.functions.values import fingerprint
 from rowrelay.llm.batches import Arrays, Batches, arrow_column, map_batches, map_groups
 from rowrelay.llm.components import node, with_groups
 from rowrelay.operators.skew import fits_broadcast, lookup
-from rowrelay.support.scratch import Staged, stage
+from rowrelay.support.frames import union_all
+from rowrelay.support.scratch import stage
 
 TILE_ROWS = 8192
 
@@ -31,6 +32,7 @@ _BLOCK_ROWS = 384
 _ENERGY_STEPS = (0.5, 0.75, 0.9)
 # More than rounding can shift a bound. Pairs this close to the threshold are settled on the original vectors.
 _SLACK = 1e-9
+_LINKS = ("node AS a", "node AS b", "copies AS links")
 _USABLE = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity')) AND exists(vector, x -> x <> 0)"
 
 
@@ -62,11 +64,15 @@ def embedding_components(vectors: DataFrame, threshold: float = 0.9, tile_rows:
     rows = rows.withColumn("key", F.when(F.expr(_USABLE), fingerprint(["vector"])))
     classes = rows.where("key IS NOT NULL").groupBy("key", "vector")
     classes = classes.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    classes = stage(classes, "vectors", width=F.max(F.size("vector")))
+    classes = stage(classes.withColumn("width", F.size("vector")), "vectors").frame
 
-    found = stage(_compare_tiles(classes, threshold, tile_rows), "vector-links").frame
+    nodes = classes.select(node("first_id", "key").alias("node"), "copies", "vector", "width")
+    found = [nodes.where("false").selectExpr(*_LINKS)]
+    for width, count in nodes.groupBy("width").count().where("count > 1").collect():
+        found.append(_compare_tiles(nodes.where(F.col("width") == width), width, threshold, count / tile_rows))
+    found = stage(union_all(found), "vector-links").frame
     counts = found.groupBy("a.key").agg(F.sum("links").alias("links"))
-    labels = with_groups(classes.frame.drop("vector"), "key", found).join(counts, "key", "left")
+    labels = with_groups(classes.drop("vector"), "key", found).join(counts, "key", "left")
     labels = stage(labels.selectExpr("key", "group.id", "copies - 1 + coalesce(links, 0) AS links"), "vector-labels")
     small = fits_broadcast(vectors.sparkSession, labels.rows)
     return lookup(rows.drop("vector"), labels.frame, ["key"], "vec_id", small).selectExpr(
@@ -77,11 +83,10 @@ def embedding_components(vectors: DataFrame, threshold: float = 0.9, tile_rows:
     )
 
 
-def _compare_tiles(classes: Staged, threshold: float, tile_rows: int) -> DataFrame:
+def _compare_tiles(rows: DataFrame, width: int, threshold: float, min_tiles: float) -> DataFrame:
     """For each pair of tiles and each node ``a`` with ``links`` there, a node ``b`` of the same component."""
-    spark = classes.frame.sparkSession
-    rows = classes.frame.select(node("first_id", "key").alias("node"), "copies", "vector")
-    layout = _principal_layout(rows, classes.measures["width"] or 1, threshold)
+    spark = rows.sparkSession
+    layout = _principal_layout(rows, width, threshold)
 
     def place(within: Layout) -> Column:
         # The nudge parts vectors with equal positions, so that no tile can be overfull.
@@ -89,7 +94,7 @@ def _compare_tiles(classes: Staged, threshold: float, tile_rows: int) -> DataFra
         return arrow_column(spark, partial(_places, within), "position double, own int, low int, high int", values)
 
     cores = spark.sparkContext.defaultParallelism
-    tiles = max(math.ceil(classes.rows / tile_rows), math.isqrt(4 * cores))
+    tiles = max(math.ceil(min_tiles), math.isqrt(4 * cores))
     positions = rows.select(place(layout)["position"].alias("position"))
     edges = positions.approxQuantile("position", [tile / tiles for tile in range(1, tiles)], 0.1 / tiles)
     layout = replace(layout, edges=tuple(edges))
@@ -98,10 +103,9 @@ def _compare_tiles(classes: Staged, threshold: float, tile_rows: int) -> DataFra
     visits = visits.selectExpr(
         "least(place.own, to) AS low", "greatest(place.own, to) AS high", "place.own > to AS second", *rows.columns
     )
-    schema = rows.selectExpr("node AS a", "node AS b", "copies AS links").schema
     # Comparing costs far more than the bytes suggest, so Spark must not merge these partitions.
     visits = visits.repartition(min(tiles * (tiles + 1) // 2, 16 * cores), "low", "high")
-    return map_groups(visits.groupBy("low", "high"), partial(_link_tiles, layout), schema)
+    return map_groups(visits.groupBy("low", "high"), partial(_link_tiles, layout), rows.selectExpr(*_LINKS).schema)
 
 
 def _principal_layout(rows: DataFrame, width: int, threshold: float) -> Layout:
@@ -117,10 +121,9 @@ def _principal_layout(rows: DataFrame, width: int, threshold: float) -> Layout:
     return Layout(threshold, rotation, tuple(np.unique(stops).tolist()), rotation[:, variance.argmax()])
 
 
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Vectors padded with zeros, and scaled by powers of two, which is exact and keeps their squares finite."""
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors scaled by powers of two, which is exact and keeps their squares finite."""
+    matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
@@ -132,7 +135,7 @@ def _moments(width: int, batches: Batches) -> Batches:
     """A last dimension of ones makes the sums and the count part of the same matrix."""
     total = np.zeros((width + 1, width + 1))
     for batch in batches:
-        vectors = np.column_stack([_unit(_matrix(batch["vector"], width)), np.ones(len(batch))])
+        vectors = np.column_stack([_unit(_matrix(batch["vector"])), np.ones(len(batch))])
         total += vectors.T @ vectors
     yield pa.record_batch({"cell": np.flatnonzero(total), "total": total[total != 0]})
 
@@ -141,7 +144,7 @@ def _places(layout: Layout, arrays: Arrays) -> Arrays:
     """Linked unit vectors are at most ``reach`` apart, along the axis as in any other direction."""
     reach, edges = math.sqrt(2 - 2 * layout.threshold + _SLACK) + _SLACK, np.array(layout.edges)
     for rows in arrays:
-        position = _unit(_matrix(rows.field("vector"), len(layout.axis))) @ layout.axis + rows.field("nudge").to_numpy()
+        position = _unit(_matrix(rows.field("vector"))) @ layout.axis + rows.field("nudge").to_numpy()
         tiles = [np.searchsorted(edges, position + shift).astype(np.int32) for shift in (0, -reach, reach)]
         yield pa.StructArray.from_arrays([position, *tiles], ["position", "own", "low", "high"])
 
@@ -151,8 +154,7 @@ class BlockComparison:
 
     def __init__(self, vectors: pa.ListArray, layout: Layout):
         self.threshold = layout.threshold
-        self.lengths = vectors.value_lengths().to_numpy()
-        self.vectors = _matrix(vectors, len(layout.axis))
+        self.vectors = _matrix(vectors)
         self.norms = np.linalg.norm(self.vectors, axis=1)
         rotated = _unit(self.vectors) @ layout.rotation
         # One product per step adds its dimensions and their suffix norms, and takes the earlier suffix norms out.
@@ -175,9 +177,8 @@ class BlockComparison:
             open_columns = bound.max(axis=0) >= self.threshold - _SLACK
             columns, bound = columns[open_columns], bound[:, open_columns]
         cosine = self.vectors[rows] @ self.vectors[columns].T / np.outer(self.norms[rows], self.norms[columns])
-        row, column = np.nonzero((cosine >= self.threshold) & (self.lengths[rows, None] == self.lengths[columns]))
-        once = rows[row] < columns[column]
-        return rows[row[once]], columns[column[once]]
+        row, column = np.nonzero((cosine >= self.threshold) & (rows[:, None] < columns))
+        return rows[row], columns[column]
 
 
 def _link_tiles(layout: Layout, tiles: pa.Table) -> pa.Table:

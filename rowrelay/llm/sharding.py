@@ -45,7 +45,7 @@ def write_shards(
     if shards < 1:
         raise ValueError("there must be at least one shard")
     rows = packed(records).withColumn("key", fingerprint([_CONTENT]))
-    census = rows.groupBy("key").agg(F.count("*").alias("copies"), F.expr(f"sum(octet_length({_CONTENT})) AS bytes"))
+    census = rows.groupBy("key").agg(F.expr("count(*) AS copies"), F.expr(f"sum(octet_length({_CONTENT})) AS bytes"))
     census = stage(census, "census", total_rows=F.sum("copies"), total_bytes=F.sum("bytes"))
     total_rows, total_bytes = (census.measures[name] or 0 for name in ("total_rows", "total_bytes"))
 

@@ -79,7 +79,7 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) ->
     kept = [clear, doubtful.join(going, "document", "left_anti")]
     if verdicts.measures["repeated"]:
         repeated = doubtful.join(verdicts.frame.where("stays AND repeated"), "document", "left_semi")
-        kept.append(repeated.dropDuplicates(["digest"]))
+        kept.append(repeated.dropDuplicates(["document"]))
     return unpacked(union_all(kept))
 
 

@@ -30,6 +30,12 @@ def test_a_long_chain_is_one_component(spark, either_join):
     assert sorted(row.n_links for row in found) == [1, 1] + [2] * 198
 
 
+def test_each_length_is_compared_by_itself(spark):
+    vectors = [[1.0], [2.0], [-1.0], [1.0, 0.0], [1.0, 0.1], [1.0] * 200_000]
+    found = embedding_components(table(spark, [*enumerate(vectors)], SCHEMA)).orderBy("vec_id").collect()
+    assert [row.component_id for row in found] == [0, 0, 2, 3, 3, 5]
+
+
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.nan], [1.0, math.inf]]
     usable = [(10, [1e-200, 0.0]), (11, [1e200, 1.0]), (11, [1e200, 1.0]), (None, [3.0, 0.1]), (12, [1.0, 0.0, 0.0])]
