@@ -51,9 +51,11 @@ _BY_SHAPE = RULES | {"card": RULES["card"]._replace(check=lambda value: 16 <= le
 def bootstrap_examples(documents: DataFrame, max_passages: int = 12_000, seed: int = 0) -> list[Example]:
     """So many examples, from at most as many distinct passages of 160 characters, which are all that is collected.
 
-    Each text offers a passage at a hashed place, and one around its first digit or @. Without texts there are none.
+    About as many texts are chosen by hash. Each offers a passage at a hashed place, and one around its first digit
+    or @. Without texts there are no examples.
     """
-    texts = documents.select(whole_text().alias("text")).where("text <> ''")
+    is_chosen = F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5 <= max_passages / max(documents.count(), 1)
+    texts = documents.where(is_chosen).select(whole_text().alias("text")).where("text <> ''")
     anywhere = f"pmod(xxhash64({seed}, text), greatest(length(text) - {_PASSAGE_CHARS}, 1))"
     telling = f"nullif(regexp_instr(text, '[0-9@]'), 0) - {_PASSAGE_CHARS // 3}"
     starts = texts.selectExpr("text", f"explode(array({anywhere}, {telling})) AS at").where("at IS NOT NULL")

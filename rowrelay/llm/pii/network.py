@@ -72,10 +72,10 @@ def best_tags(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 
     Scores are taken relative to staying outside. Only windows whose best path beats that need tracing back.
     """
-    moves = transitions - transitions[0, 0]
+    moves = _by_destination(transitions - transitions[0, 0], scores.shape[2])
     best = scores[0] - scores[0, 0]
     for own in scores[1:]:
-        best = _best_arrivals(best, moves) + (own - own[0])
+        best = (best + moves).max(axis=1) + (own - own[0])
     contested = best.max(axis=0) > 0
     tags = np.zeros((len(scores), scores.shape[2]), np.uint8)
     if contested.any():
@@ -110,14 +110,15 @@ def gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray) -> Weight
     return result
 
 
-def _best_arrivals(best: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    return (best[:, None] + transitions[:, :, None]).max(axis=0)
+def _by_destination(transitions: np.ndarray, windows: int) -> np.ndarray:
+    """A copy for each window, which numpy adds much faster than it broadcasts."""
+    return np.repeat(transitions.T[:, :, None], windows, axis=2)
 
 
 def _viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    best = scores.copy()
+    best, moves = scores.copy(), _by_destination(transitions, scores.shape[2])
     for place in range(1, len(best)):
-        best[place] += _best_arrivals(best[place - 1], transitions)
+        best[place] += (best[place - 1] + moves).max(axis=1)
     tags = [best[-1].argmax(axis=0)]
     for earlier in best[-2::-1]:
         tags.append((earlier + transitions[:, tags[-1]]).argmax(axis=0))
