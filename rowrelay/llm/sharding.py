@@ -58,8 +58,8 @@ def write_shards(
         rows = _one_row_per_key(rows, census.frame.where("copies > 1").select("key", "copies"))
     scattered = _numbered_copies(rows, total_rows > census.rows).select(bucket, "key.*", "row")
     schema = rows.select("row", F.lit(0).alias("shard"), F.lit(0).cast("bigint").alias("slot")).schema
-    buckets_with_starts = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket"))
-    placed = buckets_with_starts.applyInArrow(partial(_place, seed, shards, total_rows, to_arrow_schema(schema)), schema)
+    place = partial(_place, seed, shards, total_rows, to_arrow_schema(schema))
+    placed = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket")).applyInArrow(place, schema)
 
     placed = unpacked(placed, "shard", "slot")
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, compression="zstd")
