@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterator
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -27,7 +28,7 @@ def arrow_column(spark: SparkSession, kernel: Callable[[Arrays], Arrays], kind:
     _keep_batches_small(spark)
 
     def compute(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return kernel(arrays)
+        return _run_and_release(kernel, arrays)
 
     # Otherwise Spark runs the kernel a second time for a filter on its result.
     return F.arrow_udf(compute, kind).asNondeterministic()(values)
@@ -35,7 +36,7 @@ def arrow_column(spark: SparkSession, kernel: Callable[[Arrays], Arrays], kind:
 
 def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     _keep_batches_small(rows.sparkSession)
-    return rows.mapInArrow(kernel, schema)
+    return rows.mapInArrow(partial(_run_and_release, kernel), schema)
 
 
 def map_groups(groups: GroupedData, kernel: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
@@ -47,6 +48,13 @@ def map_groups(groups: GroupedData, kernel: Callable[[pa.Table], pa.Table], sche
     return groups.applyInArrow(compute, schema)
 
 
+def _run_and_release(kernel: Callable[[Iterator], Iterator], inputs: Iterator) -> Iterator:
+    """Workers outlive their tasks, and would sit on all the memory that Arrow has ever cached in them."""
+    yield from kernel(inputs)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _keep_batches_small(spark: SparkSession) -> None:
     """Spark's default batch of 10,000 rows suits numbers, not documents. A limit that the user has set stays."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from rowrelay.llm.batches import Arrays, Memo, arrow_column, offsets_of, text_slices
-from rowrelay.llm.documents import whole_text
+from rowrelay.llm.documents import whole_text, with_fields
 
 SHORT_WORD_BYTES = 128
 
@@ -64,10 +64,16 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null list gives the empty text, null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
     """
-    kernel = partial(_decode_ids, vocabulary.tokens)
+    kernel = partial(map, Decoder(vocabulary.tokens))
     return rows.withColumn("decoded", arrow_column(rows.sparkSession, kernel, "string", F.col("token_ids")))
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker for each task where the two calls would take two."""
+    kernel, kind = partial(_round_trips, vocabulary), "token_ids array<int>, decoded string"
+    return with_fields(documents, arrow_column(documents.sparkSession, kernel, kind, whole_text()))
+
+
 def merge_by_scanning(parts: list[int], vocabulary: Vocabulary) -> list[int]:
     """Apply all merges to the ids of one word's bytes, lowest rank first and leftmost among equals."""
     rank_of, width, merged = vocabulary.ranks.get, len(vocabulary.tokens), vocabulary.merged
@@ -132,13 +138,21 @@ def _encode_texts(vocabulary: Vocabulary, arrays: Arrays) -> Arrays:
             yield pa.ListArray.from_arrays(offsets_of([len(row) // ids.itemsize for row in encoded]), ids)
 
 
-def _decode_ids(tokens: list[bytes], arrays: Arrays) -> Arrays:
-    table, unknown = pa.array([*tokens, b""], pa.binary()), len(tokens)
-    for lists in arrays:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        pieces = table.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+class Decoder:
+    def __init__(self, tokens: list[bytes]):
+        self.table, self.unknown = pa.array([*tokens, b""], pa.binary()), len(tokens)
+
+    def __call__(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(self.unknown).to_numpy()
+        pieces = self.table.take(np.where((ids >= 0) & (ids < self.unknown), ids, self.unknown))
         rows = pa.ListArray.from_arrays(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), pieces)
-        yield pa.array([text.decode(errors="replace") for text in pc.binary_join(rows, b"").to_pylist()], pa.string())
+        return pa.array([text.decode(errors="replace") for text in pc.binary_join(rows, b"").to_pylist()], pa.string())
+
+
+def _round_trips(vocabulary: Vocabulary, arrays: Arrays) -> Arrays:
+    decoder = Decoder(vocabulary.tokens)
+    for ids in _encode_texts(vocabulary, arrays):
+        yield pa.StructArray.from_arrays([ids, decoder(ids)], ["token_ids", "decoded"])
 
 
 def load_vocabulary(path: Path | str) -> Vocabulary:

@@ -21,7 +21,7 @@ from rowrelay.llm.lines.prefixes import ENTRY, EPSILON, each_once, from_bytes, p
 from rowrelay.llm.lines.rarity import cells_of, count_bound, token_levels
 from rowrelay.operators.sieve import FIXED_WORDS, sift_keys
 from rowrelay.operators.skew import with_group_totals
-from rowrelay.support.frames import union_all
+from rowrelay.support.frames import shared, union_all
 from rowrelay.support.scratch import Staged, stage
 
 BUCKET_ENTRIES = 250_000
@@ -173,4 +173,5 @@ def _rewritten(documents: DataFrame, staying: DataFrame) -> DataFrame:
     )
     remaining = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed_lines), number -> lines[number])")
     text = F.when(F.isnotnull("lines"), F.array_join(remaining, "\n"))
-    return unpacked(rows.withColumn("text", text), "text", "n_lines", "removed_lines")
+    # Keeps a caller's filter on these columns from computing them all over again.
+    return shared(unpacked(rows.withColumn("text", text), "text", "n_lines", "removed_lines"))

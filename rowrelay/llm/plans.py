@@ -92,8 +92,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(documents: DataFrame) -> DataFrame:
     """Encode the documents and decode them again; give the number of tokens and digests of the ids and the text."""
-    vocabulary = encoding_vocabulary()
-    return bpe.decode(bpe.encode(documents, vocabulary).select("doc_id", "token_ids"), vocabulary).selectExpr(
+    return bpe.round_trip(documents, encoding_vocabulary()).selectExpr(
         "doc_id",
         "CAST(size(token_ids) AS BIGINT) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
