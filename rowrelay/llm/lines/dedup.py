@@ -28,6 +28,7 @@ BUCKET_ENTRIES = 250_000
 
 _FIRST_QUOTA = 2
 _QUOTA_GROWTH = 64
+_MIN_PART_ENTRIES = 128
 _ENTRY_COLUMNS = "bucket bigint, is_split boolean, entries binary"
 _FOUND = pa.schema(
     {"line": pa.int64(), "partner": pa.int64(), "token": pa.int64(), "entries": pa.binary(), "is_open": pa.bool_()}
@@ -138,14 +139,17 @@ def _search_bucket(threshold: float, quota: int, bucket: pa.Table) -> pa.Table:
 
 
 def _still_open(found: Staged, matched: DataFrame, bucket_entries: int) -> DataFrame:
-    """The postings in which an unmatched line must search on. Long ones are split, and such lines visit every part."""
+    """The postings in which an unmatched line must search on, in parts that such lines all visit.
+
+    A posting has as many parts as it needs to fit into buckets, and more while the visits at most double its rows.
+    """
     entries = found.frame.where("token IS NOT NULL").join(matched, "line", "left")
     entries = entries.selectExpr("token", "line", "entries", "is_open AND check IS NULL AS probing")
-    entries = with_group_totals(entries, ["token"], "line", length=("sum", "1L"), probed=("max", "probing"))
-    shards = f"CAST(ceil(length / {bucket_entries}) AS BIGINT)"
+    entries = with_group_totals(entries, ["token"], "line", length=("sum", "1L"), probes=("sum", "int(probing)"))
+    shards = f"greatest(ceil(length / {bucket_entries}), length div greatest(probes, {_MIN_PART_ENTRIES}))"
     shard = F.expr(f"explode(IF(probing, sequence(0, {shards} - 1), array(pmod(line, {shards}))))")
     bucket = f"pmod(token + shard, {_bucket_count(entries, found.measures['entries'], bucket_entries)}) AS bucket"
-    entries = entries.where("probed").withColumn("shard", shard)
+    entries = entries.where("probes > 0").withColumn("shard", shard)
     return entries.selectExpr(bucket, "false AS is_split", "entries", "probing")
 
 
