@@ -11,7 +11,7 @@ from rowrelay.functions import month_files
 from rowrelay.functions.clock import instant_of_utc_text
 from rowrelay.functions.values import finite
 from rowrelay.support.files import Files
-from rowrelay.support.frames import no_rows, union_all
+from rowrelay.support.frames import no_rows, shared, union_all
 from rowrelay.taxi import FILE_COLUMNS, RIDE_COLUMNS
 
 # The green fleet's files have other names for the two times.
@@ -41,12 +41,14 @@ class MonthFile:
             for column in self._retyped()
         ]
         entries = f"CAST(array({', '.join(misfits)}) AS array<struct<name string, value string>>)"
-        return self.rows.selectExpr(
+        typed = self.rows.selectExpr(
             f"CAST({row_no} AS BIGINT) AS row_no",
             f"'{self.name}' AS file_name",
             *(f"{self._typed(column)} AS {column}" for column in RIDE_COLUMNS),
             f"map_from_entries(array_compact({entries})) AS misfits",
         )
+        # Pushed below this projection, a filter on the misfits makes planning exponential in the retyped columns.
+        return shared(typed)
 
     def differences(self) -> list[tuple[str, str, str | None]]:
         """Each column that is ``absent``, ``dropped`` or ``retyped``, with the type that it has in the file."""

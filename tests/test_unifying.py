@@ -7,7 +7,7 @@ import pytest
 
 from rowrelay.jobs.unifying import UnifiedRides
 from rowrelay.sources.month_files import read_published_files
-from rowrelay.taxi import PICKUP
+from rowrelay.taxi import PICKUP, RIDE_COLUMNS
 from tests.comparing import tuples
 
 
@@ -40,3 +40,9 @@ def test_layouts_are_learnt_from_each_file_and_misfits_are_set_aside(spark, tmp_
     assert (tmp_path / "unified/rides/colour=green/ym=2023-01").is_dir()
     with pytest.raises(Exception, match="values that misfit"):
         read_published_files(spark, str(tmp_path), "green", ["2023-01"]).collect()
+
+
+def test_a_file_with_every_column_retyped(spark, tmp_path):
+    as_text = pa.table(dict.fromkeys(RIDE_COLUMNS, pa.nulls(1, pa.string())))
+    pq.write_table(as_text, tmp_path / "green_tripdata_2024-01.parquet")
+    assert UnifiedRides(spark, str(tmp_path / "unified")).build(str(tmp_path)).read().count() == 1
