@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowrelay.llm.batches import Batches, map_batches, map_groups
 from rowrelay.llm.documents import WORD, document_key, packed, unpacked
@@ -26,6 +27,7 @@ from rowrelay.support.scratch import Staged, stage
 
 BUCKET_ENTRIES = 250_000
 
+_USUAL_LINE_WORDS = 20
 _FIRST_QUOTA = 2
 _QUOTA_GROWTH = 64
 _MIN_PART_ENTRIES = 128
@@ -33,7 +35,6 @@ _ENTRY_COLUMNS = "bucket bigint, is_split boolean, entries binary"
 _FOUND = pa.schema(
     {"line": pa.int64(), "partner": pa.int64(), "token": pa.int64(), "entries": pa.binary(), "is_open": pa.bool_()}
 )
-_FOUND_COLUMNS = "line bigint, partner bigint, token bigint, entries binary, is_open boolean"
 
 
 def dedup_lines(documents: DataFrame, threshold: float = 0.8, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
@@ -64,7 +65,8 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8, bucket_entries: in
 def _matched_lines(texts: DataFrame, lines: DataFrame, threshold: float, bucket_entries: int) -> DataFrame:
     """``line, check`` of the distinct lines that match a different, earlier one."""
     levels = token_levels(texts)
-    buckets = _bucket_count(texts, count_bound(levels[levels > 0]).sum() * (1.05 - threshold), bucket_entries)
+    expected_entries = count_bound(levels[levels > 0]).sum() * (1 - threshold + 1 / _USUAL_LINE_WORDS)
+    buckets = _bucket_count(texts, expected_entries, bucket_entries)
     scatter = partial(_scatter, levels, threshold, buckets, bucket_entries)
     entries = map_batches(texts.select("document.rank", "text"), scatter, _ENTRY_COLUMNS)
     quota = _FIRST_QUOTA
@@ -111,7 +113,7 @@ def _scatter(levels: np.ndarray, threshold: float, buckets: int, bucket_entries:
 
 def _search(entries: DataFrame, threshold: float, quota: int) -> Staged:
     """Candidates ``line, partner``, and with a null partner, the entries that another pass may need."""
-    found = map_groups(entries.groupBy("bucket"), partial(_search_bucket, threshold, quota), _FOUND_COLUMNS)
+    found = map_groups(entries.groupBy("bucket"), partial(_search_bucket, threshold, quota), from_arrow_schema(_FOUND))
     return stage(found, "line-candidates", open=F.count_if("is_open"), entries=F.count("token"))
 
 
