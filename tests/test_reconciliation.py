@@ -53,9 +53,13 @@ def test_profiles_measure_text_in_code_points_and_times_in_seconds(run_plan):
 
 
 def test_a_lost_write_lies_in_one_recorded_batch(run_plan):
-    # Batches before 5 are purged, and batch 6 lacks its commit.
-    logs = [*logged(5, 10, committed=at(1)), *logged(6, 20), *logged(7, 30, committed=at(3))]
+    # Batches before 5 are purged, and batches 6 and 8 lack their commits.
+    logs = [*logged(5, 10, committed=at(1)), *logged(6, 20), *logged(7, 30, committed=at(3)), *logged(8, 40)]
     delete_and_write = {1: (2, 3), 2: (9, 10), 3: (11, 12), 4: (19, 20), 5: (21, 29), 6: (23, 22), 7: (30, 31)}
     messages = [change(offset, op, key) for key, own in delete_and_write.items() for op, offset in zip("dc", own)]
     found = run_plan(reconciliation.writes_lost_to_deletes, messages, checkpoint_files=logs)
-    assert tuples(found, "id", "batch_id", "applied_at", "msg_offset") == [(3, 6, at(3), 12), (5, 7, at(3), 29)]
+    assert tuples(found, "id", "batch_id", "applied_at", "msg_offset") == [
+        (3, 6, at(3), 12),
+        (5, 7, at(3), 29),
+        (7, 8, None, 31),
+    ]
