@@ -23,6 +23,7 @@ from rowrelay.operators.envelope import MESSAGE_COLUMNS
 from rowrelay.operators.sieve import sift_keys
 from rowrelay.storage import folds
 from rowrelay.storage.store import Snapshot, Store, Table, Transaction, Writes
+from rowrelay.support.files import Files
 from rowrelay.support.scratch import cached
 
 QUARANTINE = Table(
@@ -99,7 +100,7 @@ class KeyedTable:
 
         The files are never changed, and must stay until the table is compacted. Calling this again does nothing.
         """
-        path = self.store.files.qualified(parquet_path)
+        path = Files(self.store.spark, parquet_path).qualified(parquet_path)
         with self.transaction() as work:
             if work.marks.get("started_from") == path:
                 return self

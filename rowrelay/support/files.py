@@ -59,8 +59,8 @@ class Files:
 
         Object stores can't promise that, and are refused unless the session says that only one process writes.
         """
-        scheme = self.scheme()
-        if scheme in _RACY_SCHEMES and self._spark.conf.get(SINGLE_WRITER, "false").lower() != "true":
+        scheme, is_alone = self.scheme(), self._spark.conf.get(SINGLE_WRITER, "false").lower() == "true"
+        if scheme in _RACY_SCHEMES and not is_alone:
             raise ValueError(f"commits on {scheme} can overwrite each other; use one process and set {SINGLE_WRITER}")
         target = self._path(path)
         draft = self._path(target.getParent(), f".{uuid4().hex}.tmp")
@@ -69,8 +69,9 @@ class Files:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        move = self._link if scheme == "file" and not is_alone else self._fs.rename
         with _PUBLISH_LOCK:
-            won = not self._fs.exists(target) and (self._link if scheme == "file" else self._fs.rename)(draft, target)
+            won = not self._fs.exists(target) and move(draft, target)
         self._fs.delete(draft, False)
         if not won and not self._fs.exists(target):
             raise OSError(f"could not create {path}")
