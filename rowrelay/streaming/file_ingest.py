@@ -14,12 +14,15 @@ from rowrelay.taxi import FILE_COLUMNS, PICKUP
 
 # A task writes a date's rows from at most this many bits' worth of row numbers, which splits a busy date.
 _ROWS_PER_FILE_BITS = 21
+_FOLDERS = {"outcome": "string", "pickup_date": "date"}
+_IS_ACCEPTED = "outcome = 'accepted'"
 
 
 class RideIngest:
-    """Two tables under ``root``: ``accepted``, split by pickup date, and ``rejected``, with each row's outcome.
+    """The accepted rows, split by pickup date, and the rejected ones, split by outcome, under ``<root>/rows``.
 
-    Each is fed by Spark's file sink with a checkpoint of its own, so every row is stored exactly once.
+    One stream reads each input file once and feeds both through Spark's file sink, which commits them together. So
+    every row is stored exactly once, and the two tables never disagree on how far the ingest has come.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -28,30 +31,22 @@ class RideIngest:
     def run(self, inbox: str, max_files: int | None = None, trigger_seconds: float | None = None) -> None:
         """Ingest what the inbox holds, or keep watching it if a trigger is given."""
         rows = stream_parquet(self.spark, inbox, FILE_COLUMNS, max_files).withColumn("outcome", ingest_outcome())
-        accepted = rows.where("outcome = 'accepted'").select(*FILE_COLUMNS, utc_date(PICKUP).alias("pickup_date"))
+        rows = rows.withColumn("pickup_date", F.when(F.expr(_IS_ACCEPTED), utc_date(PICKUP)))
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        accepted = accepted.repartition(tasks, "pickup_date", F.shiftright("row_no", _ROWS_PER_FILE_BITS))
-        writers = {
-            "accepted": accepted.writeStream.partitionBy("pickup_date"),
-            "rejected": rows.where("outcome <> 'accepted'").writeStream,
-        }
-        queries = {}
-        for name, writer in writers.items():
-            writer = paced(writer, f"{self.root}/checkpoints/{name}", trigger_seconds)
-            queries[name] = writer.start(f"{self.root}/{name}", "parquet")
-        wait_for(queries)
+        rows = rows.repartition(tasks, *_FOLDERS, F.shiftright("row_no", _ROWS_PER_FILE_BITS))
+        writer = paced(rows.writeStream.partitionBy(*_FOLDERS), f"{self.root}/checkpoints/rows", trigger_seconds)
+        wait_for({inbox: writer.start(f"{self.root}/rows", "parquet")})
 
     def accepted(self) -> DataFrame:
-        return self._read("accepted", pickup_date="date")
+        return self._stored().where(_IS_ACCEPTED).drop("outcome")
 
     def rejected(self) -> DataFrame:
-        return self._read("rejected", outcome="string")
+        return self._stored().where(f"NOT {_IS_ACCEPTED}").drop("pickup_date")
 
     def summary(self) -> DataFrame:
         """What the two tables hold per file and outcome."""
-        rows = self.accepted().select("file_name", "row_no", F.lit("accepted").alias("outcome"))
         return (
-            rows.unionByName(self.rejected().select(*rows.columns))
+            self._stored()
             .groupBy("file_name", "outcome")
             .agg(
                 F.count("*").alias("row_count"),
@@ -60,5 +55,5 @@ class RideIngest:
             )
         )
 
-    def _read(self, name: str, **added: str) -> DataFrame:
-        return self.spark.read.schema(schema_text(FILE_COLUMNS | added)).parquet(f"{self.root}/{name}")
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(schema_text(FILE_COLUMNS | _FOLDERS)).parquet(f"{self.root}/rows")

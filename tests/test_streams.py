@@ -167,4 +167,6 @@ def test_file_ingest_stores_each_row_once_across_runs(spark, tmp_path, odd_folde
     for part in range(2):
         ingest.run(add_file(tmp_path / "inbox", rows[part::2], FILE_COLUMNS))
     assert_same_rows(ingest.summary(), duck(odd_folder, cross_checks.statement("stream_month_file_ingest")))
-    assert (tmp_path / "rides" / "accepted" / "pickup_date=2024-01-31").is_dir()
+    assert (tmp_path / "rides" / "rows" / "outcome=accepted" / "pickup_date=2024-01-31").is_dir()
+    both = ingest.accepted().drop("pickup_date").unionByName(ingest.rejected().drop("outcome"))
+    assert_same_rows(both, spark.read.parquet(f"{odd_folder}/trip_files.parquet"))
