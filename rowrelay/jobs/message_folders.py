@@ -7,10 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.functions.bitmaps import distinct_offsets, word_no
 from rowrelay.functions.values import totals
 from rowrelay.operators.envelope import MESSAGE_COLUMNS, POSITION
-from rowrelay.operators.sieve import sift_repeats
+from rowrelay.operators.sieve import sieve_capacity, sift_keys
 from rowrelay.sources.messages import FolderSource
 from rowrelay.support.frames import union_all
 from rowrelay.support.scratch import stage
@@ -28,23 +27,38 @@ def split_by_table(messages: DataFrame, tables: dict[str, str], folder: str) ->
     Returns one row per topic of the log, listed or not, that counts what came in and what the folder holds.
     """
     table = F.create_map(*(F.lit(text) for pair in tables.items() for text in pair))[F.col("topic")].cast("string")
-    listed = messages.where(F.col("topic").isin(*tables)).select(*MESSAGE_COLUMNS)
-    maybe_repeated, single = sift_repeats(listed, ["topic", *POSITION])
-    routed = single.unionByName(maybe_repeated.distinct())
-    routed.withColumn("included_table", table).write.partitionBy("included_table").parquet(folder)
+    is_listed, digest = F.col("topic").isin(*tables), F.xxhash64("topic", *POSITION)
+    # One pass over the positions gives both the counts of each topic and the digests of the repeated messages.
+    census = (
+        messages.groupBy("topic", *POSITION)
+        .count()
+        .groupBy("topic", F.when(is_listed & (F.col("count") > 1), digest).alias("digest"))
+        .agg(F.sum("count").alias("delivered_rows"), F.count("*").alias("messages"))
+    )
+    census = stage(census, "census", repeated=F.count("digest"))
+    listed = messages.where(is_listed).select(*MESSAGE_COLUMNS, digest.alias("digest"))
+    routed = _each_once(listed, census.frame.where("digest IS NOT NULL"), census.measures["repeated"])
+    routed.select(*MESSAGE_COLUMNS, table.alias("included_table")).write.partitionBy("included_table").parquet(folder)
 
     held = FolderSource(folder).read(messages.sparkSession)
     written = held.groupBy("topic").agg(F.count("*").alias("routed_messages"))
-    delivered = messages.groupBy("topic", "msg_partition", word_no()).agg(
-        F.count("*").alias("delivered_rows"), distinct_offsets().alias("messages")
-    )
     return (
-        union_all([delivered, written])
+        union_all([census.frame, written])
         .groupBy("topic", table.alias("included_table"))
         .agg(*totals("delivered_rows", "messages", "routed_messages"))
     )
 
 
+def _each_once(rows: DataFrame, repeated: DataFrame, count: int) -> DataFrame:
+    """The distinct rows. They are read a second time only where that keeps most of them out of the shuffle."""
+    if not count:
+        return rows
+    if count > sieve_capacity(rows.sparkSession):
+        return rows.distinct()
+    maybe_repeated, single = sift_keys(rows, repeated, "digest")
+    return single.unionByName(maybe_repeated.distinct())
+
+
 def compact_log(messages: DataFrame, folder: str, tombstone_retention: timedelta = timedelta(hours=24)) -> DataFrame:
     """Write the newest message of each partition and key to a new folder, without reading the values.
 

@@ -3,6 +3,8 @@
 import json
 from datetime import timedelta
 
+import pytest
+
 from rowrelay.jobs import message_folders, quarantine
 from rowrelay.operators.envelope import decode_headers
 from rowrelay.operators.repair import REPAIRS
@@ -61,11 +63,15 @@ def test_repair_plan_against_plain_python(spark, sample_folder):
     assert tuples(repair_quarantined_changes(spark, sample_folder)) == sorted(expected)
 
 
-def test_split_writes_included_topics_unchanged(spark, tmp_path):
+@pytest.mark.parametrize("copies", [1, 2])
+def test_split_writes_included_topics_unchanged(spark, tmp_path, either_join, copies):
     users = [change(0, "c", 1), message(1, b"\xff"), message(2, None)]
-    messages = frame(spark, [*users, *users, message(0, "{}", topic=f"{USERS.topic}_archive")])
+    messages = frame(spark, [*users * copies, message(0, "{}", topic=f"{USERS.topic}_archive")])
     included = message_folders.included_topics(" source_db.users , ,source_db.trips", "src")
-    message_folders.split_by_table(messages, included, str(tmp_path / "split"))
+    assert tuples(message_folders.split_by_table(messages, included, str(tmp_path / "split"))) == [
+        (USERS.topic, "source_db.users", 3 * copies, 3, 3),
+        (f"{USERS.topic}_archive", None, 1, 1, 0),
+    ]
     assert [path.name for path in (tmp_path / "split").glob("*=*")] == ["included_table=source_db.users"]
     assert_same_rows(FolderSource(f"{tmp_path}/split/included_table=source_db.users").read(spark), frame(spark, users))
 
