@@ -67,11 +67,11 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _carried(documents: DataFrame, *needed: str) -> DataFrame:
-    """The needed columns, and all others in a struct where no column that an operator adds can replace them."""
-    others = [documents[f"`{name}`"] for name in documents.columns if name not in needed]
-    return documents.select(*needed, F.struct(*others).alias("others"))
+    """The needed columns as they are, and all others under names that no column which an operator adds can replace."""
+    names = [name if name in needed else f"carried_{place}" for place, name in enumerate(documents.columns)]
+    return documents.toDF(*names)
 
 
 def _restored(rows: DataFrame, documents: DataFrame) -> DataFrame:
-    others = rows.schema["others"].dataType.names
-    return rows.select(*(rows["others"][name].alias(name) if name in others else name for name in documents.columns))
+    """Undo `_carried`. Operators keep the order of the columns, and put those that they add last."""
+    return rows.select(rows.columns[: len(documents.columns)]).toDF(*documents.columns)
