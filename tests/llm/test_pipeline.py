@@ -11,7 +11,7 @@ from tests.llm.making import AWKWARD_TEXTS, in_order, prose, table
 pytestmark = pytest.mark.usefixtures("tokenizer_folder")
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-CLASHING = ("kept", "size", "n_lines", "others", "row", "token_ids")
+CLASHING = ("kept", "size", "n_lines", "others", "row", "token_ids", "Script", "carried_0", "`a.b c``d`")
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
@@ -48,3 +48,9 @@ def test_every_stage_takes_odd_rows_extra_columns_and_an_empty_table(spark, name
         assert result.dtypes == documents.dtypes
         assert {*map(tuple, result.collect())} <= {*rows}
     assert apply(spark, table(spark, [], SCHEMA), "").collect() == []
+
+
+def test_the_quality_stage_needs_no_columns_beyond_its_own(spark):
+    rows = [(prose(Random(3), 80), "aa"), ("too short", "aa")]
+    kept = corpus_pipeline.keep_good_documents(spark, table(spark, rows, "text string, lang string"), "")
+    assert in_order(kept) == rows[:1]
