@@ -20,6 +20,7 @@ EDITS_TYPE = "array<struct<verb string, name string, new_name string, type strin
 _TABLE = r"((?:\w+\.)?\w+)"
 _NAME = r"(?!column\b|if (?:not )?exists\b)(\w+)"
 _DEFINITION = r"(\w+(?: ?\([^)]*\))?(?: unsigned)?)(?: .*?)??(?: (first|after \w+))?$"
+_ADDITION = rf"add (?:column )?(if not exists )?{_NAME} {_DEFINITION}"
 _CONSTRAINT = r"(?:add|drop) (?:primary|unique|key|index|constraint|foreign|fulltext|spatial|check|partition)\b"
 _TABLE_OPTION = r"(?:engine|algorithm|lock|comment|auto_increment|row_format|rename (?:index|key))\b"
 _DEFAULT = r"alter (?:column )?\w+ (?:set|drop) default\b"
@@ -55,11 +56,11 @@ def _normalised(statement: Column) -> Column:
 
 
 def _create_table(if_not_exists: Column, table: Column, definitions: Column) -> Column:
-    return _version(table, "create", F.when(if_not_exists != "", table), _edits(definitions, verb="add "))
+    return _version(table, "create", F.when(if_not_exists != "", table), _additions(definitions))
 
 
 def _create_from_query(table: Column) -> Column:
-    return _version(table, "create", edits=_edit("unknown"))
+    return _version(table, "create", edits=_unknown())
 
 
 def _copy_table(table: Column, original: Column) -> Column:
@@ -84,23 +85,34 @@ def _version(table: Column, action: str, based_on: Column | None = None, edits:
     return F.array(F.struct(*members))
 
 
-def _edits(clauses: Column, verb: str = "") -> Column:
-    def add(optional: Column, name: Column, kind: Column, place: Column) -> Column:
-        return _edit("add", name, name, kind, place, optional=optional)
-
+def _edits(clauses: Column) -> Column:
     def change(name: Column, new_name: Column, kind: Column | None = None, place: Column | None = None) -> Column:
         return _edit("change", name, new_name, kind, place)
 
     cases = {
         f"(?:{_CONSTRAINT}|{_TABLE_OPTION}|{_DEFAULT})": _no_edits,
-        rf"add (?:column )?(if not exists )?{_NAME} {_DEFINITION}": add,
+        _ADDITION: _add,
+        r"add(?: column)? ?\((.*)\)$": _additions,
         rf"modify (?:column )?{_NAME} {_DEFINITION}": lambda name, kind, place: change(name, name, kind, place),
         rf"change (?:column )?{_NAME} (\w+) {_DEFINITION}": change,
         r"rename column (\w+) to (\w+)$": change,
         rf"drop (?:column )?(if exists )?{_NAME}$": lambda optional, name: _edit("drop", name, optional=optional),
-        "": lambda: _edit("unknown"),
+        "": _unknown,
     }
-    return _for_each(clauses, cases, verb)
+    return _for_each(clauses, cases)
+
+
+def _additions(definitions: Column) -> Column:
+    """The edits for a list of column definitions, which may have constraints among them."""
+    return _for_each(definitions, {_CONSTRAINT: _no_edits, _ADDITION: _add, "": _unknown}, prefix="add ")
+
+
+def _add(optional: Column, name: Column, kind: Column, place: Column) -> Column:
+    return _edit("add", name, name, kind, place, optional=optional)
+
+
+def _unknown() -> Column:
+    return _edit("unknown")
 
 
 def _edit(verb: str, *texts: Column | None, optional: Column | None = None) -> Column:

@@ -88,13 +88,21 @@ def test_each_migration_makes_only_its_own_step_and_keeps_the_data(spark):
     assert names == ["visits", "id", "fee", "mail", "label", "created_at"]
 
 
+def test_a_list_of_columns_in_brackets_adds_each(spark):
+    statements = ["ADD COLUMN (a INT, b DECIMAL(8,2), KEY (a)), DROP email", "ADD(c BIGINT)"]
+    first, second = users_after(spark, *(f"ALTER TABLE users {statement}" for statement in statements))
+    clauses = ["ADD COLUMN a integer", "ADD COLUMN b decimal(8,2)", "DROP COLUMN email"]
+    assert first["target_ddl"] == "; ".join(f"ALTER TABLE users {clause}" for clause in clauses)
+    assert (second["is_complete"], second["target_ddl"]) == (True, "ALTER TABLE users ADD COLUMN c bigint")
+
+
 def test_tables_of_other_databases_are_other_tables(spark):
     elsewhere = {"db": "other_db", "ddl": "ALTER TABLE users DROP COLUMN name"}
     assert users_after(spark, "ALTER TABLE other_db.users DROP COLUMN email", elsewhere) == []
 
 
 @pytest.mark.parametrize(
-    "clause", ["ADD COLUMN (a INT, b INT)", "ADD `two words` INT", "DROP absent", "RENAME COLUMN name TO email"]
+    "clause", ["ADD COLUMN (a INT, `b c` INT)", "ADD `two words` INT", "DROP absent", "RENAME COLUMN name TO email"]
 )
 def test_a_clause_that_is_not_understood_ends_the_migrations(spark, clause):
     found = users_after(spark, f"ALTER TABLE users {clause}, ADD c INT", "ALTER TABLE users ADD d INT")
