@@ -24,6 +24,7 @@ from rowrelay.llm.passages.alignment import align_chain
 from rowrelay.llm.passages.chaining import Run
 from rowrelay.llm.passages.search import MATCHES, Search
 from rowrelay.llm.passages.seeds import SEED_COLUMNS, Kmers
+from rowrelay.llm.splicing import spliced
 from rowrelay.llm.words import word_bounds
 from rowrelay.operators.sieve import FIXED_WORDS, sift_keys
 from rowrelay.support.scratch import stage
@@ -70,18 +71,10 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     The earliest copy of a passage stays. Rows without passages, null texts among them, are unchanged.
     """
     cuts = passages.groupBy(F.struct("doc_id", "digest").alias("document"))
-    cuts = cuts.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+    cuts = cuts.agg(F.collect_list(F.struct("start", "end", F.lit("").alias("insert"))).alias("cuts"))
     document = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), document_key()["digest"].alias("digest"))
-    rest = F.expr("""
-        aggregate(
-            cuts,
-            named_struct('text', '', 'reached', 0L),
-            (kept, cut) -> named_struct(
-                'text', kept.text || substring(row.text, kept.reached + 1, cut.start - kept.reached),
-                'reached', greatest(kept.reached, cut.end)),
-            kept -> kept.text || substring(row.text, kept.reached + 1))""")
     rows = packed(documents, document=document).join(cuts.hint("shuffle_hash"), "document", "left")
-    rows = rows.withColumn("text", F.coalesce(rest, "row.text"))
+    rows = rows.withColumn("text", spliced(documents.sparkSession, F.col("row.text"), F.col("cuts")))
     rows = rows.withColumn("removed_chars", F.expr("coalesce(length(row.text) - length(text), 0)"))
     return unpacked(rows, "text", "removed_chars")
 

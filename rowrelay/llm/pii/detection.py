@@ -19,6 +19,7 @@ from rowrelay.llm.documents import whole_text
 from rowrelay.llm.pii.network import best_tags, symbols_of, tag_scores
 from rowrelay.llm.pii.patterns import RULES, Span, pattern_spans
 from rowrelay.llm.pii.training import Tagger
+from rowrelay.llm.splicing import spliced
 
 # A window is a core, which no other window's core overlaps, with a margin of context on each side.
 CORE_CHARS = 320
@@ -45,16 +46,8 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
 
 def mask_personal_data(found: DataFrame) -> DataFrame:
     """Replace each of the ``spans`` in ``text`` by its kind, such as ``<EMAIL>``. A null text stays null."""
-    masked = F.expr("""
-        aggregate(
-            array_sort(transform(spans, span -> struct(span.start, span.end, span.kind))),
-            named_struct('done', '', 'reached', 0),
-            (kept, span) -> named_struct(
-                'done', kept.done || substring(text, kept.reached + 1, span.start - kept.reached)
-                    || IF(span.start < kept.reached, '', '<' || upper(span.kind) || '>'),
-                'reached', greatest(kept.reached, span.end)),
-            kept -> kept.done || substring(text, kept.reached + 1))""")
-    return found.withColumn("text", masked)
+    edits = F.expr("transform(spans, span -> struct(span.start, span.end, '<' || upper(span.kind) || '>' AS insert))")
+    return found.withColumn("text", spliced(found.sparkSession, F.col("text"), edits))
 
 
 def tagged_spans(texts: Sequence[str], tagger: Tagger) -> list[list[Span]]:
