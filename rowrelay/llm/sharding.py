@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from rowrelay.functions.values import fingerprint
 from rowrelay.llm.documents import packed, unpacked
 from rowrelay.operators.ordered import number_order, with_preceding
+from rowrelay.operators.sieve import FIXED_WORDS, sift_keys
 from rowrelay.support.scratch import stage
 
 BUCKET_BYTES = 32 * 2**20
@@ -55,7 +56,7 @@ def write_shards(
     starts = with_preceding(sizes.frame, number_order("bucket"), start=("sum", "count")).select("bucket", "start")
 
     if total_rows > census.rows:
-        rows = _one_row_per_key(rows, census.frame.where("copies > 1").select("key", "copies"))
+        rows = _one_row_per_key(rows, census.frame.where("copies > 1"))
     scattered = _numbered_copies(rows, total_rows > census.rows).select(bucket, "key.*", "row")
     schema = rows.select("row", F.lit(0).alias("shard"), F.lit(0).cast("bigint").alias("slot")).schema
     place = partial(_place, seed, shards, total_rows, to_arrow_schema(schema))
@@ -75,8 +76,10 @@ def fisher_yates(count: int, random: np.random.Generator) -> list[int]:
 
 
 def _one_row_per_key(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    once = rows.join(repeated, "key", "left_anti").withColumn("copies", F.lit(1))
-    return once.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]).join(repeated, "key"))
+    """Count the ``copies`` of each row. They combine where they are read, and most other rows aren't shuffled."""
+    doubtful, single = sift_keys(rows.select("*", "key.low"), repeated.select("key.low"), "low", words=FIXED_WORDS)
+    counted = doubtful.groupBy("key").agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+    return single.selectExpr("key", "row", "1L AS copies").unionByName(counted)
 
 
 def _numbered_copies(rows: DataFrame, any_repeats: bool) -> DataFrame:

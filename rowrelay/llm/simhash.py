@@ -71,16 +71,15 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) ->
     firsts = members.groupBy("group").agg(F.min("document").alias("document"))
     verdicts = union_all([members, firsts.withColumn("stays", F.lit(True))]).groupBy("document")
     verdicts = verdicts.agg(F.expr("count(stays) > 0 AS stays"), F.expr("count_if(stays IS NULL) > 1 AS repeated"))
-    verdicts = stage(verdicts, "simhash-verdicts", repeated=F.expr("count_if(stays AND repeated)"))
+    verdicts = stage(verdicts.where("repeated OR NOT stays"), "simhash-verdicts", repeated=F.count_if("repeated"))
 
     rows = packed(documents, document=document_key()).withColumn("digest", F.col("document.digest"))
-    going = verdicts.frame.where("repeated OR NOT stays").select("document", "document.digest")
-    doubtful, clear = sift_keys(rows, going, "digest", words=FIXED_WORDS)
-    kept = [clear, doubtful.join(going, "document", "left_anti")]
+    doubtful, clear = sift_keys(rows, verdicts.frame.select("document.digest"), "digest", words=FIXED_WORDS)
     if verdicts.measures["repeated"]:
-        repeated = doubtful.join(verdicts.frame.where("stays AND repeated"), "document", "left_semi")
-        kept.append(repeated.dropDuplicates(["document"]))
-    return unpacked(union_all(kept))
+        # Before the join, so that the copies of a row combine where they are read and never crowd one task.
+        doubtful = doubtful.dropDuplicates(["document"])
+    going = verdicts.frame.where("NOT stays").select("document")
+    return unpacked(clear.unionByName(doubtful.join(going, "document", "left_anti")))
 
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:
