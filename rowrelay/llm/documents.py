@@ -1,9 +1,9 @@
 """What all operators agree on about documents.
 
 A document is a row with an integer ``doc_id`` and a ``text``. A null text is an empty one. Words are the runs of
-characters between ASCII white space. *Earlier* means a lower id; null ids come last, and different texts under one
-id are ordered by their hash. Operators that add columns pass all others through and replace those of the same name.
-Those that look across documents read their input several times, so it should be a stored table.
+characters between ASCII white space. *Earlier* means a lower id. Null ids come last, level with the greatest bigint,
+and ties are ordered by a hash of the id and the text. Operators that add columns pass all others through and replace
+those of the same name. Those that look across documents read their input several times, so it should be a stored table.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ def word_count() -> Column:
 
 def document_key() -> Column:
     """``rank, digest``: sorts earlier documents first, and is equal only for rows with the same id and text."""
-    rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_RANK))
-    return F.struct(rank.alias("rank"), F.xxhash64(rank, "text").alias("digest"))
+    doc_id = F.col("doc_id").cast("bigint")
+    return F.struct(F.coalesce(doc_id, F.lit(_LAST_RANK)).alias("rank"), F.xxhash64(doc_id, "text").alias("digest"))
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
