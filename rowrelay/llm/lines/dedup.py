@@ -21,7 +21,7 @@ from rowrelay.llm.lines.postings import Postings
 from rowrelay.llm.lines.prefixes import ENTRY, EPSILON, each_once, from_bytes, prefix_entries, to_bytes
 from rowrelay.llm.lines.rarity import cells_of, count_bound, token_levels
 from rowrelay.operators.sieve import FIXED_WORDS, sift_keys
-from rowrelay.operators.skew import with_group_totals
+from rowrelay.operators.skew import fits_broadcast, lookup
 from rowrelay.support.frames import shared, union_all
 from rowrelay.support.scratch import Staged, stage
 
@@ -33,7 +33,11 @@ _QUOTA_GROWTH = 64
 _MIN_PART_ENTRIES = 128
 _ENTRY_COLUMNS = "bucket bigint, is_split boolean, entries binary"
 _FOUND = pa.schema(
-    {"line": pa.int64(), "partner": pa.int64(), "token": pa.int64(), "entries": pa.binary(), "is_open": pa.bool_()}
+    {
+        **dict.fromkeys(("line", "partner", "token"), pa.int64()),
+        "entries": pa.binary(),
+        **dict.fromkeys(("is_open", "is_late"), pa.bool_()),
+    }
 )
 
 
@@ -82,7 +86,7 @@ def _matched_lines(texts: DataFrame, lines: DataFrame, threshold: float, bucket_
         if not found.measures["open"]:
             return union_all(matched)
         quota *= _QUOTA_GROWTH
-        found = _search(_still_open(found, union_all(matched), bucket_entries), threshold, quota)
+        found = _search(_still_open(found.frame, union_all(matched), bucket_entries), threshold, quota)
 
 
 def _bucket_count(rows: DataFrame, entries: float, bucket_entries: int) -> int:
@@ -125,7 +129,8 @@ def _search_bucket(threshold: float, quota: int, bucket: pa.Table) -> pa.Table:
     probing, is_split = (
         np.bincount(became, np.repeat(bucket[flag].to_numpy(), sizes))[order] > 0 for flag in ("probing", "is_split")
     )
-    search = Postings(entries, threshold).search(np.flatnonzero(probing), quota)
+    postings = Postings(entries, threshold)
+    search = postings.search(np.flatnonzero(probing), quota)
 
     pairs = pa.table({"line": entries["line"][search.probes], "partner": entries["line"][search.partners]})
     # The entries of a split token have met only part of their posting.
@@ -135,24 +140,45 @@ def _search_bucket(threshold: float, quota: int, bucket: pa.Table) -> pa.Table:
         "token": entries["token"][needed].astype(np.int64),
         "entries": pa.array(entries.take(needed).view(f"V{ENTRY.itemsize}").tolist(), pa.binary()),
         "is_open": (search.is_open | is_split)[needed],
+        "is_late": postings.is_late[needed],
     }
     distinct = pairs.group_by(["line", "partner"], use_threads=False).aggregate([])
     return pa.concat_tables([_FOUND.empty_table(), distinct, pa.table(kept)], promote_options="default")
 
 
-def _still_open(found: Staged, matched: DataFrame, bucket_entries: int) -> DataFrame:
-    """The postings in which an unmatched line must search on, in parts that such lines all visit.
+def _still_open(found: DataFrame, matched: DataFrame, bucket_entries: int) -> DataFrame:
+    """The buckets in which the open entries of unmatched lines search on.
 
-    A posting has as many parts as it needs to fit into buckets, and more while the visits at most double its rows.
+    Each token has two postings: all its entries, for the early probes, and its early entries, for the late probes.
+    A posting is cut into ``parts`` and its probes into ``teams``, and each team meets each part in one bucket.
+    """
+    entries = found.where("token IS NOT NULL")
+    probes = entries.where("is_open").join(matched, "line", "left_anti")
+    probes = probes.selectExpr("2 * token + int(is_late) AS posting", "line", "entries", "true AS probing")
+    postings = "explode(sequence(2 * token, 2 * token + int(NOT is_late))) AS posting"
+    members = probes.unionByName(entries.selectExpr(postings, "line", "entries", "false AS probing"))
+
+    grids = stage(_grids(members, bucket_entries), "open-postings", visits=F.sum("visits"))
+    small = fits_broadcast(found.sparkSession, grids.rows)
+    members = lookup(members, grids.frame.drop("visits"), ["posting"], "line", small).where("parts > 0").distinct()
+    team = F.expr("explode(IF(probing, array(pmod(line, teams)), sequence(0, teams - 1)))")
+    part = F.expr("explode(IF(probing, sequence(0, parts - 1), array(pmod(line, parts))))")
+    buckets = _bucket_count(found, grids.measures["visits"] or 0, bucket_entries)
+    bucket = f"pmod(xxhash64(posting) % {buckets} + team * parts + part, {buckets}) AS bucket"
+    visits = members.withColumn("team", team).withColumn("part", part)
+    return visits.selectExpr(bucket, "false AS is_split", "entries", "probing")
+
+
+def _grids(members: DataFrame, bucket_entries: int) -> DataFrame:
+    """``posting, teams, parts, visits`` of the postings that have both probes and entries.
+
+    Teams and parts each fit into a bucket. There are more parts than that as long as it at most doubles the visits.
     """
-    entries = found.frame.where("token IS NOT NULL").join(matched, "line", "left")
-    entries = entries.selectExpr("token", "line", "entries", "is_open AND check IS NULL AS probing")
-    entries = with_group_totals(entries, ["token"], "line", length=("sum", "1L"), probes=("sum", "int(probing)"))
-    shards = f"greatest(ceil(length / {bucket_entries}), length div greatest(probes, {_MIN_PART_ENTRIES}))"
-    shard = F.expr(f"explode(IF(probing, sequence(0, {shards} - 1), array(pmod(line, {shards}))))")
-    bucket = f"pmod(token + shard, {_bucket_count(entries, found.measures['entries'], bucket_entries)}) AS bucket"
-    entries = entries.where("probes > 0").withColumn("shard", shard)
-    return entries.selectExpr(bucket, "false AS is_split", "entries", "probing")
+    sizes = members.drop("entries").distinct().groupBy("posting")
+    sizes = sizes.agg(F.expr("count_if(probing) AS probes"), F.expr("count_if(NOT probing) AS length"))
+    parts = f"greatest(ceil(length / {bucket_entries}), length div greatest(probes, {_MIN_PART_ENTRIES})) AS parts"
+    grids = sizes.where("probes > 0 AND length > 0").selectExpr("*", f"ceil(probes / {bucket_entries}) AS teams", parts)
+    return grids.selectExpr("posting", "teams", "parts", "probes * parts + length * teams AS visits")
 
 
 def _verified(found: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:

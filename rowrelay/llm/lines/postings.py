@@ -3,6 +3,9 @@
 A line goes as soon as one earlier line matches it, so an entry stops searching when it has its quota of candidates.
 It is then *open*, and searches on in another pass if none of them is a match. A group of near copies thus yields a
 few candidates per line and not all pairs.
+
+An entry is *late* if so few tokens follow it that it can only match shorter lines. Two late entries never match, so
+late ones search only the others. That keeps lines which share a template but not its filling from meeting at all.
 """
 
 from __future__ import annotations
@@ -38,9 +41,17 @@ class Postings:
         # A partner must be long enough, and not need more overlap than the tokens from this place on can give.
         shortest = np.ceil(threshold * self.size - EPSILON).astype(np.int64)
         longest = np.minimum(self.rest / self.overlap_share - self.size + EPSILON, 2**31 - 1).astype(np.int64)
-        posting = entries["token"].astype(np.int64) << 31
-        self.low = np.searchsorted(posting + self.size, posting + shortest, "left")
-        self.high = np.searchsorted(posting + self.size, posting + longest, "right")
+        self.is_late = longest < self.size
+        # Each entry searches ``listed`` from ``low`` to ``high``. It holds all entries, and then the early ones again.
+        early, posting = np.flatnonzero(~self.is_late), entries["token"].astype(np.int64) << 31
+        self.listed, keys = np.concatenate([np.arange(len(entries)), early]), posting + self.size
+
+        def place(size: np.ndarray, side: str) -> np.ndarray:
+            among_all, among_early = (np.searchsorted(part, posting + size, side) for part in (keys, keys[early]))
+            return np.where(self.is_late, len(entries) + among_early, among_all)
+
+        self.low = place(shortest, "left")
+        self.high = np.maximum(self.low, place(longest, "right"))
 
     def search(self, probes: np.ndarray, quota: int) -> Search:
         """Up to ``quota`` candidates for each probe, the most similar sketches first."""
@@ -50,16 +61,19 @@ class Postings:
             widths = np.minimum(self.high[pending] - reached[pending], stride)
             for part in slices(widths, _PAIRS_AT_ONCE):
                 ends = offsets_of(widths[part])
-                partners = np.arange(ends[-1]) + np.repeat(reached[pending[part]] - ends[:-1], widths[part])
-                passed = self._filter(np.repeat(pending[part], widths[part]), partners)
+                places = np.arange(ends[-1]) + np.repeat(reached[pending[part]] - ends[:-1], widths[part])
+                passed = self._filter(np.repeat(pending[part], widths[part]), self.listed[places])
                 np.add.at(found, passed[0], 1)
                 pairs.append(_closest(passed, quota))
             reached[pending] += widths
             stride *= 4
         is_open = found > quota
-        opening, closing = (np.bincount(edge[is_open], minlength=len(found) + 1) for edge in (self.low, self.high))
         probe, partner, _ = _closest(np.concatenate(pairs, axis=1), quota)
-        return Search(probe, partner, is_open, np.cumsum(opening - closing)[:-1] > 0)
+        return Search(probe, partner, is_open, self._in_reach(is_open))
+
+    def _in_reach(self, probes: np.ndarray) -> np.ndarray:
+        opening, closing = (np.bincount(edge[probes], minlength=len(self.listed) + 1) for edge in (self.low, self.high))
+        return np.bincount(self.listed[np.cumsum(opening - closing)[:-1] > 0], minlength=len(self.size)) > 0
 
     def _filter(self, probe: np.ndarray, partner: np.ndarray) -> np.ndarray:
         """The rows ``probe, partner, distance`` of the pairs that may match and whose partner may be earlier."""

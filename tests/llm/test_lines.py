@@ -4,10 +4,12 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from rowrelay.llm.lines import dedup
 from rowrelay.llm.lines.dedup import dedup_lines
 from rowrelay.llm.lines.postings import Postings
-from rowrelay.llm.lines.prefixes import prefix_entries
+from rowrelay.llm.lines.prefixes import ENTRY, prefix_entries
 from rowrelay.llm.lines.rarity import CELL_BITS
 from tests.llm.making import AWKWARD_TEXTS, DOCUMENT, edited, in_order, table, words
 
@@ -53,6 +55,38 @@ def test_a_group_of_near_copies_gives_few_candidates_for_each_line():
     assert set(entries["rank"][search.probes]) == set(range(1, 3000))
 
 
+@pytest.fixture
+def bucket_sizes(monkeypatch) -> list[int]:
+    """Fills with the number of entries that each bucket of each pass is sent."""
+    sizes, search = [], dedup._search
+
+    def counting_search(entries, *settings):
+        totals = entries.groupBy("bucket").agg(F.sum(F.length("entries"))).collect()
+        sizes.extend(total // ENTRY.itemsize for _, total in totals)
+        return search(entries, *settings)
+
+    monkeypatch.setattr(dedup, "_search", counting_search)
+    return sizes
+
+
+def test_lines_that_only_share_a_template_cost_linear_work_in_small_buckets(spark, bucket_sizes):
+    filled = [f"posted by user{number} last week" for number in range(6000)]
+    texts = [*filled[:5990], "posted by last week", *filled[5990:]]
+    found = dedup_lines(table(spark, [*enumerate(texts)]), bucket_entries=200)
+    assert in_order(found.where("text = ''").select("doc_id")) == [*zip(range(5990, 6001))]
+    assert max(bucket_sizes) <= 4 * 200
+    assert sum(bucket_sizes) <= 6 * len(texts)
+
+
+def test_buckets_stay_small_where_all_tokens_are_common(spark, either_join, bucket_sizes):
+    random = Random(3)
+    common = [f"w{number}" for number in range(18)]
+    texts = [" ".join(random.sample(common, random.choice([8, 9, 10]))) for _ in range(1200)]
+    found = dedup_lines(table(spark, [*enumerate(texts)]), bucket_entries=60)
+    assert in_order(found) == in_order(plain_dedup(texts, Fraction("0.8")))
+    assert max(bucket_sizes) <= 8 * 60
+
+
 def test_repeated_and_null_ids_clashing_columns_and_an_empty_table(spark):
     given = [(None, "head\nlast"), (2, "head\nbody"), (2, "head\nbody"), (1, "head")]
     documents = table(spark, [(*row, "mine", 0) for row in given], f"{DOCUMENT}, lines string, n_lines int")
@@ -61,3 +95,8 @@ def test_repeated_and_null_ids_clashing_columns_and_an_empty_table(spark):
     )
     assert dedup_lines(table(spark, [])).collect() == []
     assert in_order(dedup_lines(table(spark, [(1, " "), (2, " ")]))) == [(1, " ", 1, []), (2, " ", 1, [])]
+
+
+def test_a_row_without_an_id_is_not_the_row_with_the_greatest_id(spark):
+    found = dedup_lines(table(spark, [(2**63 - 1, "same line"), (None, "same line")]))
+    assert in_order(found.select("text")) == [("",), ("same line",)]
