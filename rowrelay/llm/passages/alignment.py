@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from operator import ne
 from typing import NamedTuple
 
+import numpy as np
+
 from rowrelay.llm.passages.chaining import Run
 
 
@@ -37,6 +40,82 @@ def align_chain(
         yield Alignment(piece.start - back[0], floor, piece.source_start - back[1], piece.source_end + on[1], edits)
 
 
+def possible_edits(words: list[bytes], source: list[bytes], min_words: int, min_identity: float) -> int:
+    """The most edits that a passage common to both can have, or -1 if there can be none.
+
+    An edit spoils at most ``q`` of a passage's runs of ``q`` words, and all others are shared (Ukkonen, 1992).
+    """
+    tolerance, longest = 1 - min_identity, max(len(words), len(source))
+    for q in (2, 3):
+        if q * tolerance < 1:
+            own, other = (Counter(zip(*(text[step:] for step in range(q)))) for text in (words, source))
+            shared = sum(min(own[gram], other[gram]) for gram in own.keys() & other.keys())
+            longest = min(longest, round((shared + q - 1) / (1 - q * tolerance), 9))
+        if longest < min_words:
+            return -1
+    return int(round(tolerance * longest, 9))
+
+
+def equal_runs(words: list[bytes], source: list[bytes], near: range, source_near: range, k: int) -> list[Alignment]:
+    """The whole runs of equal words that have ``k`` or more in both ranges, longest first."""
+    places, runs, reached = {}, [], {}
+    for at in range(source_near.start, source_near.stop - k + 1):
+        places.setdefault(tuple(source[at : at + k]), []).append(at)
+    for at in range(near.start, near.stop - k + 1):
+        for source_at in places.get(tuple(words[at : at + k]), ()):
+            start, end, shift = at, at + k, source_at - at
+            if at < reached.get(shift, 0):
+                continue
+            while min(start, start + shift) > 0 and words[start - 1] == source[start + shift - 1]:
+                start -= 1
+            while end < min(len(words), len(source) - shift) and words[end] == source[end + shift]:
+                end += 1
+            reached[shift] = end
+            runs.append(Alignment(start, end, start + shift, end + shift, 0))
+    return sorted(runs, key=lambda run: run.start - run.end)
+
+
+def align_through(
+    words: list[bytes], source: list[bytes], run: Alignment, min_words: int, min_identity: float, max_edits: int
+) -> Alignment | None:
+    """The best-scoring alignment through a run that is long and similar enough and has equal words at both ends.
+
+    Unlike `extend` it never gives up early, and takes in weak ends where the passage is too short without them.
+    """
+    word, source_word = run.start, run.source_start
+    back = np.array([(0, 0, 0), *_reaches(words[:word][::-1], source[:source_word][::-1], max_edits)])
+    on = np.array([*_reaches(words[word:], source[source_word:], max_edits)])
+    length, source_length, edits = back.T[:, :, None] + on.T[:, None, :]
+    fits = (length >= min_words) & (1 - edits / np.maximum(length, source_length).clip(1) >= min_identity)
+    if not fits.any():
+        return None
+    scores = np.where(fits, ((1 - min_identity) * (length + source_length) / 2 - edits).round(9), -np.inf)
+    best = np.unravel_index(np.where(scores == scores.max(), length, 0).argmax(), fits.shape)
+    before, after = back[best[0]].tolist(), on[best[1]].tolist()
+    in_source = source_word - before[1], source_word + after[1]
+    return Alignment(word - before[0], word + after[0], *in_source, before[2] + after[2])
+
+
+def _reaches(left: Sequence, right: Sequence, max_edits: int) -> Iterator[tuple[int, int, int]]:
+    """Words of each, and edits, of the furthest alignments of their beginnings that end in equal words."""
+    front, furthest = {0: 0}, {}
+    for edits in range(max_edits + 1):
+        following = {}
+        for diagonal, start in front.items():
+            at, limit = start, min(len(left), len(right) - diagonal)
+            if not furthest.get(diagonal, -1) < at <= limit:
+                continue
+            while at < limit and left[at] == right[at + diagonal]:
+                at += 1
+            if at > start:
+                yield at, at + diagonal, edits
+            furthest[diagonal] = at
+            for neighbour, reached in ((diagonal, at + 1), (diagonal - 1, at + 1), (diagonal + 1, at)):
+                if reached > following.get(neighbour, -1):
+                    following[neighbour] = reached
+        front = following
+
+
 def edit_distance(left: Sequence, right: Sequence) -> int:
     """Levenshtein distance, a whole column of the table at a time in the bits of an integer (Myers, 1999)."""
     if not left or not right:

@@ -1,16 +1,18 @@
 """The jobs that find repeated passages in a corpus and cut them out.
 
-Each seed is matched with its earliest occurrence only, which an aggregate finds. So a passage in a million documents
-gives a million matches per seed and not all pairs, and adaptive execution splits the joins on such hot keys.
+At first each seed is matched with its earliest occurrence only, which an aggregate finds. So a passage in a million
+documents gives a million matches per seed and not all pairs, and adaptive execution splits the joins on such hot keys.
 
 Short seeds find passages in spite of edits, but their earliest holder may have too little of the passage. A second
 pass therefore seeds the shared stretches with every k-mer as long as a whole passage, which misses no exact repeat.
+A third finds the edited passages among the words that are still uncovered, by their `gaps`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rowrelay.llm.batches import Batches, map_batches, offsets_of, text_slices
+from rowrelay.llm.batches import SLICE_ROWS, Batches, map_batches, offsets_of, text_slices
 from rowrelay.llm.documents import document_key, packed, unpacked, whole_text
-from rowrelay.llm.passages.alignment import align_chain
+from rowrelay.llm.passages.alignment import Alignment, align_chain, align_through, equal_runs, possible_edits
 from rowrelay.llm.passages.chaining import Run
+from rowrelay.llm.passages.gaps import earliest_holders, find_gaps, is_uncovered, pair_gaps
 from rowrelay.llm.passages.search import MATCHES, Search
 from rowrelay.llm.passages.seeds import SEED_COLUMNS, Kmers
 from rowrelay.llm.splicing import spliced
@@ -36,6 +39,9 @@ _CHAIN = pa.struct({**dict.fromkeys(_EXCERPTS, pa.int64()), "runs": _LISTS})
 _CANDIDATES = pa.schema({**dict.fromkeys(_DOCUMENT, pa.int64()), "chains": pa.list_(_CHAIN), "stretches": _LISTS})
 _PLACES = ("doc_id", "start", "end", "first_word", "n_words", "source_doc_id", "source_start", "source_end")
 _PASSAGES = pa.schema({**dict.fromkeys(_PLACES, pa.int64()), "identity": pa.float64(), "digest": pa.int64()})
+_GAP = ("word", "end", "source_word", "source_end")
+_SOURCE_PLACES = ("digest", "source_rank", "source_digest", "source_doc_id", "source_start", *_GAP)
+_SOURCES = pa.schema({**dict.fromkeys(_SOURCE_PLACES, pa.int64()), "source_text": pa.string()})
 
 
 def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
@@ -43,26 +49,16 @@ def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
 
     Gives ``doc_id, start, end, first_word, n_words, source_doc_id, source_start, source_end, identity``, with places
     in code points and ends exclusive, and ``digest``, which tells apart texts that share an id. Every run of
-    ``min_words`` words that an earlier document has too is covered; an edited copy is found if it keeps a few seeds.
-    Passages may overlap, but none lies within another.
+    ``min_words`` words that an earlier document has too is covered. An edited copy is aligned with its source if it
+    keeps two runs of `Search.sure_k` words with at most ``min_words`` between them; one shorter run with stray equal
+    words around it is no passage. Passages may overlap, but none lies within another.
 
     Null, empty and short texts have no passages, and repeats within one document are not reported. Rows with the
     same id and text are one document. Other columns are ignored.
     """
     texts = documents.select(document_key().alias("key"), F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     texts = texts.select("key.*", "doc_id", "text")
-    rough = _candidates(map_batches(texts, partial(_short_seeds, search), SEED_COLUMNS), search.from_short_seeds)
-    wanted = rough.selectExpr("explode(array_append(chains.source_digest, digest)) AS digest")
-    texts = stage(sift_keys(texts, wanted, "digest", words=FIXED_WORDS).candidates, "sharing-texts").frame
-    found = stage(_aligned(rough, texts, search), "passages").frame
-
-    stretch = F.expr("array(first_word, first_word + n_words)")
-    known = found.groupBy("digest").agg(
-        F.collect_list(stretch).alias("covered"), F.collect_list(F.when(F.col("identity") == 1, stretch)).alias("exact")
-    )
-    sharing = texts.join(rough.where("size(stretches) > 0").drop("chains").join(known, "digest", "left"), _DOCUMENT)
-    rest = _candidates(map_batches(sharing, partial(_long_seeds, search), SEED_COLUMNS), search.from_long_seeds)
-    return _outermost(found.unionByName(_aligned(rest, texts, search)))
+    return _outermost(_with_edited(_from_earliest_holders(texts, search), texts, search))
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -79,6 +75,55 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     return unpacked(rows, "text", "removed_chars")
 
 
+def _from_earliest_holders(texts: DataFrame, search: Search) -> DataFrame:
+    """All exact repeats, and most of the lightly edited ones."""
+    rough = _candidates(map_batches(texts, partial(_short_seeds, search), SEED_COLUMNS), search.from_short_seeds)
+    wanted = rough.selectExpr("explode(array_append(chains.source_digest, digest)) AS digest")
+    needed = stage(sift_keys(texts, wanted, "digest", words=FIXED_WORDS).candidates, "sharing-texts")
+    found = stage(_aligned(rough, needed.frame, search), "passages").frame
+
+    stretches = rough.where("size(stretches) > 0").drop("chains").join(_known(found), "digest", "left")
+    sharing = needed.frame.join(stretches, _DOCUMENT)
+    rest = _candidates(map_batches(sharing, partial(_long_seeds, search), SEED_COLUMNS), search.from_long_seeds)
+    found = stage(found.unionByName(_aligned(rest, needed.frame, search)), "passages").frame
+    needed.discard()
+    return found
+
+
+def _with_edited(found: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """Add the edited passages that have seeds outside the found ones."""
+    gaps = find_gaps(texts, _known(found), search)
+    wanting = gaps.frame.where("is_open")
+    sources = gaps.frame.join(wanting.select("gap").distinct(), "gap")
+    added = _aligned_gaps(pair_gaps(wanting, earliest_holders(sources), search), _known(found), texts, search)
+    found = found.unionByName(added)
+    gaps.discard()
+    return found
+
+
+def _aligned_gaps(pairs: DataFrame, known: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    pairs = stage(pairs, "gap-pairs").frame
+
+    def texts_of(digest: str) -> DataFrame:
+        return sift_keys(texts, pairs.selectExpr(f"{digest} AS digest"), "digest", words=FIXED_WORDS).candidates
+
+    wanted = pairs.groupBy("source_digest").agg(F.collect_list(F.struct("digest", *_GAP))).toDF("digest", "gaps")
+    sources = texts_of("source_digest").join(wanted, "digest")
+    sources = map_batches(sources, partial(_source_excerpts, search), from_arrow_schema(_SOURCES))
+    own = texts_of("digest").join(known.select("digest", "covered"), "digest", "left")
+    # Each document is followed by its sources, earliest first, so any number of them can stream past it.
+    rows = own.unionByName(sources, allowMissingColumns=True).repartition("digest")
+    rows = rows.sortWithinPartitions(*_SOURCE_PLACES)
+    return stage(map_batches(rows, partial(_align_gaps, search), from_arrow_schema(_PASSAGES)), "passages").frame
+
+
+def _known(found: DataFrame) -> DataFrame:
+    stretch = F.expr("array(first_word, first_word + n_words)")
+    return found.groupBy("digest").agg(
+        F.collect_list(stretch).alias("covered"), F.collect_list(F.when(F.col("identity") == 1, stretch)).alias("exact")
+    )
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """Leave out passages that lie within another. Of equal ones, that with the earliest source stays."""
     order = ("start", F.desc("end"), F.asc_nulls_last("source_doc_id"), "source_start", "source_end", "identity")
@@ -158,15 +203,70 @@ def _passages(chain: dict, search: Search) -> Iterator[dict]:
     runs = [*map(Run, words.tolist(), source_words.tolist(), spans)]
     for found in align_chain(own.words, source.words, runs, search.min_identity, search.patience):
         if found.end - found.start >= search.min_words and found.identity >= search.min_identity:
-            yield {
-                "doc_id": chain["doc_id"],
-                "start": own.starts[found.start],
-                "end": own.ends[found.end - 1],
-                "first_word": chain["word"] + found.start - runs[0].word,
-                "n_words": found.end - found.start,
-                "source_doc_id": chain["source_doc_id"],
-                "source_start": source.starts[found.source_start],
-                "source_end": source.ends[found.source_end - 1],
-                "identity": found.identity,
-                "digest": chain["digest"],
-            }
+            yield _passage(chain, own, source, found, chain["word"] + found.start - runs[0].word)
+
+
+def _around(search: Search, word: int, end: int) -> slice:
+    """The words that are aligned through a gap. A passage that goes on is continued from its later gaps."""
+    margin = 2 * search.min_words
+    return slice(max(word - margin, 0), end + margin)
+
+
+def _source_excerpts(search: Search, batches: Batches) -> Batches:
+    def excerpts(document: dict) -> Iterator[dict]:
+        whole = Excerpt(document["text"], 0)
+        source = {f"source_{name}": document[name] for name in ("rank", "digest", "doc_id")}
+        for gap in document["gaps"]:
+            part = _around(search, gap["source_word"], gap["source_end"])
+            start, end = int(whole.starts[part.start]), whole.ends[part][-1]
+            inside = {name: gap[name] - part.start for name in ("source_word", "source_end")}
+            yield gap | source | inside | {"source_start": start, "source_text": document["text"][start:end]}
+
+    rows = (row for batch in batches for document in batch.to_pylist() for row in excerpts(document))
+    while some := [*islice(rows, SLICE_ROWS)]:
+        yield pa.RecordBatch.from_pylist(some, _SOURCES)
+
+
+def _align_gaps(search: Search, batches: Batches) -> Batches:
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            if row["text"] is not None:
+                doc_id, own = row["doc_id"], Excerpt(row["text"], 0)
+                is_covered = np.zeros(len(own.words), bool)
+                for start, end in row["covered"] or ():
+                    is_covered[start:end] = True
+            else:
+                rows += _passages_at_gap(row | {"doc_id": doc_id}, own, is_covered, search)
+        yield pa.RecordBatch.from_pylist(rows, _PASSAGES)
+
+
+def _passages_at_gap(gap: dict, own: Excerpt, is_covered: np.ndarray, search: Search) -> Iterator[dict]:
+    """The passages through the shared runs beside a gap that have uncovered words. These are marked as covered."""
+    part, limits = _around(search, gap["word"], gap["end"]), (search.min_words, search.min_identity)
+    words, source_words, is_covered = own.words[part], gap["source_text"].encode().split(), is_covered[part]
+    if is_covered.all() or (max_edits := possible_edits(words, source_words, *limits)) < 0:
+        return
+    near = range(gap["word"] - part.start, gap["end"] - part.start), range(gap["source_word"], gap["source_end"])
+    for run in equal_runs(words, source_words, *near, search.sure_k):
+        if is_covered[run.start : run.end].all():
+            continue
+        if found := align_through(words, source_words, run, *limits, max_edits):
+            is_covered[found.start : found.end] = True
+            found = found._replace(start=part.start + found.start, end=part.start + found.end)
+            yield _passage(gap, own, Excerpt(gap["source_text"], gap["source_start"]), found, found.start)
+
+
+def _passage(pair: dict, own: Excerpt, source: Excerpt, found: Alignment, first_word: int) -> dict:
+    return {
+        "doc_id": pair["doc_id"],
+        "start": own.starts[found.start],
+        "end": own.ends[found.end - 1],
+        "first_word": first_word,
+        "n_words": found.end - found.start,
+        "source_doc_id": pair["source_doc_id"],
+        "source_start": source.starts[found.source_start],
+        "source_end": source.ends[found.source_end - 1],
+        "identity": found.identity,
+        "digest": pair["digest"],
+    }

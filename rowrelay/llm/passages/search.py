@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby, zip_longest
 from typing import NamedTuple
 
@@ -51,6 +52,15 @@ class Search:
         if min(self.k, self.window) < 1 or self.k + self.window - 1 > self.min_words:
             raise ValueError("a window of seeds must fit into the shortest passage")
 
+    def max_edits(self, words: int) -> int:
+        return int(round((1 - self.min_identity) * words, 9))
+
+    @cached_property
+    def sure_k(self) -> int:
+        """So many words in a row stay unchanged in every passage, however its edits are spread."""
+        lengths = range(self.min_words, 2 * self.min_words + 1)
+        return max(min(length // (self.max_edits(length) + 1) for length in lengths), 1)
+
     def from_short_seeds(self, matches: np.ndarray, own_digest: int) -> dict[str, list]:
         """The ``chains`` to align, and the ``stretches`` of words that other documents may share word for word."""
         matches = matches[np.argsort(matches["word"])]
@@ -67,7 +77,7 @@ class Search:
         chains, is_settled = [], np.zeros(lasts[-1] + 1, bool)
         for score, runs in sorted(self._chains(foreign), key=lambda chain: -chain[0]):
             low, high = runs[0][0].word, runs[-1][1].word
-            # A short chain counts if it is in a long stretch, as the passage's other seeds may have met other sources.
+            # Short chains outside long stretches are mostly stock phrases, and are left to the search by gaps.
             is_promising = 2 * (high - low + self.k) >= self.min_words or is_long[np.searchsorted(lasts, low)]
             if is_promising and not is_settled[low : high + 1].all():
                 chains.append(self._excerpts(runs))

@@ -106,3 +106,32 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark):
     assert in_order(cut.drop("removed_chars")) == in_order((n, changed.get(n, text), "mine") for n, text in given)
     assert cut_passages(table(spark, []), find_passages(table(spark, []))).collect() == []
     assert find_passages(table(spark, [(1, "short"), (2, None)])).collect() == []
+
+
+def replaced(original, places):
+    return [f"{word}!" if at in places else word for at, word in enumerate(original)]
+
+
+def assert_as_similar_as_reported(rows, texts):
+    for row in rows:
+        own = texts[row.doc_id][row.start : row.end].split()
+        source = texts[row.source_doc_id][row.source_start : row.source_end].split()
+        assert row.source_doc_id < row.doc_id and row.n_words >= 50
+        assert own == texts[row.doc_id].split()[row.first_word : row.first_word + row.n_words]
+        assert 0.8 <= row.identity <= 1 - plain_distance(own, source) / max(len(own), len(source))
+
+
+def test_short_passages_are_found_with_up_to_a_fifth_of_their_words_changed(spark):
+    random, pairs = Random(8), []
+    for length, edits in [(50, 5), (50, 10), (60, 3), (60, 6), (60, 9), (60, 12), (100, 10), (100, 20)]:
+        for _ in range(10):
+            one, two, three = (words(random, length) for _ in range(3))
+            pairs.append((one, replaced(one, random.sample(range(1, length - 1), edits))))
+            pairs.append((two, replaced(two, range(random.randint(1, 3), length, length // edits))))
+            pairs.append((three, [three[0], *edited(random, three[1:-1], edits), three[-1]]))
+    pairs = [(a, b) for a, b in pairs if len(b) >= 50 and 5 * plain_distance(a, b) <= max(len(a), len(b))]
+    texts = [" ".join([*words(random, 40), *each, *words(random, 40)]) for pair in pairs for each in pair]
+    rows = find_passages(table(spark, [*enumerate(texts)])).collect()
+    found = {(row.doc_id, row.source_doc_id) for row in rows}
+    assert found == {(n + 1, n) for n in range(0, len(texts), 2)}, f"{len(found)} of {len(pairs)}"
+    assert_as_similar_as_reported(rows, texts)
