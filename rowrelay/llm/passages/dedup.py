@@ -97,6 +97,10 @@ def _with_edited(found: DataFrame, texts: DataFrame, search: Search) -> DataFram
     sources = gaps.frame.join(wanting.select("gap").distinct(), "gap")
     added = _aligned_gaps(pair_gaps(wanting, earliest_holders(sources), search), _known(found), texts, search)
     found = found.unionByName(added)
+
+    # The earliest holders may have mere pieces of a passage. Only what they leave open meets all later holders.
+    wanting = wanting.join(_known(added), "digest", "left").where(is_uncovered(F.col("word"), F.col("end")))
+    found = found.unionByName(_aligned_gaps(pair_gaps(wanting, gaps.frame, search), _known(found), texts, search))
     gaps.discard()
     return found
 

@@ -135,3 +135,22 @@ def test_short_passages_are_found_with_up_to_a_fifth_of_their_words_changed(spar
     found = {(row.doc_id, row.source_doc_id) for row in rows}
     assert found == {(n + 1, n) for n in range(0, len(texts), 2)}, f"{len(found)} of {len(pairs)}"
     assert_as_similar_as_reported(rows, texts)
+
+
+def test_an_edited_copy_is_found_though_earlier_documents_hold_all_its_phrases(spark):
+    random, versions, copies = Random(9), [], []
+    for step in (40, 10, 6):
+        whole = words(random, 120)
+        versions += [*(whole[max(at, 0) : at + 39] for at in range(-30, 116)), whole]
+        copies.append(len(versions))
+        versions.append(replaced(whole, range(step - 1, 115, step)))
+    # Here the only edit, with both its sides, lies within an earlier piece.
+    whole = words(random, 60)
+    versions += [whole[:35], whole[15:45], whole[25:], whole, replaced(whole, [30])]
+    copies.append(len(versions) - 1)
+    texts = [*map(" ".join, versions)]
+    rows = find_passages(table(spark, [*enumerate(texts)])).collect()
+    covered = {(row.doc_id, row.source_doc_id, row.first_word + step) for row in rows for step in range(row.n_words)}
+    expected = {(n, n - 1, at) for n in copies for at in range(len(versions[n]))}
+    assert covered == expected, f"{len(covered)} of {len(expected)}"
+    assert_as_similar_as_reported(rows, texts)
