@@ -61,18 +61,24 @@ def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
     return _outermost(_with_edited(_from_earliest_holders(texts, search), texts, search))
 
 
-def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
+def cut_passages(documents: DataFrame, passages: DataFrame, with_spans: bool = False) -> DataFrame:
     """Every row, with the given result of `find_passages` cut out of ``text``. Adds ``removed_chars``.
 
     The earliest copy of a passage stays. Rows without passages, null texts among them, are unchanged.
+    ``with_spans`` also adds ``spans``, the row's passages in order.
     """
     cuts = passages.groupBy(F.struct("doc_id", "digest").alias("document"))
-    cuts = cuts.agg(F.collect_list(F.struct("start", "end", F.lit("").alias("insert"))).alias("cuts"))
+    span = F.struct("start", "end", *passages.drop("doc_id", "digest", "start", "end").columns)
+    cuts = cuts.agg(
+        F.collect_list(F.struct("start", "end", F.lit("").alias("insert"))).alias("cuts"),
+        F.sort_array(F.collect_list(span)).alias("spans"),
+    )
     document = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), document_key()["digest"].alias("digest"))
     rows = packed(documents, document=document).join(cuts.hint("shuffle_hash"), "document", "left")
     rows = rows.withColumn("text", spliced(documents.sparkSession, F.col("row.text"), F.col("cuts")))
     rows = rows.withColumn("removed_chars", F.expr("coalesce(length(row.text) - length(text), 0)"))
-    return unpacked(rows, "text", "removed_chars")
+    rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
+    return unpacked(rows, "text", "removed_chars", *(["spans"] if with_spans else []))
 
 
 def _from_earliest_holders(texts: DataFrame, search: Search) -> DataFrame:

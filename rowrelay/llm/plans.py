@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rowrelay.llm import bpe, mixing, quality
 from rowrelay.llm.embeddings import embedding_components
 from rowrelay.llm.lines.dedup import dedup_lines
-from rowrelay.llm.passages.dedup import find_passages
+from rowrelay.llm.passages.dedup import cut_passages, find_passages
 from rowrelay.llm.pii.bootstrap import bootstrap_examples
 from rowrelay.llm.pii.detection import find_personal_data
 from rowrelay.llm.pii.patterns import RULES
@@ -86,8 +86,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each passage of 50 words or more that an earlier document has too, with up to a fifth of its words changed."""
-    return find_passages(read_documents(spark, folder)).drop("digest")
+    """Cut each passage of 50 words or more that an earlier document has too, with up to a fifth of its words changed.
+
+    Gives every document's ``spans``, its ``removed_chars`` and a digest of the text that is left.
+    """
+    documents = read_documents(spark, folder).select("doc_id", "text")
+    cut = cut_passages(documents, find_passages(documents), with_spans=True)
+    return cut.select("doc_id", "spans", "removed_chars", F.sha2("text", 256).alias("cleaned_sha256"))
 
 
 def token_digests(documents: DataFrame) -> DataFrame:

@@ -56,6 +56,18 @@ def test_the_mix_reports_every_row_once(spark, folder):
     assert rows[0][4] in (5, 10) and rows[1][4] == 0 and rows[2][4] == rows[3][4] in (0, 2)
 
 
+def test_repeated_passages_are_cut_and_every_document_is_reported(spark, tmp_path):
+    shared = prose(Random(1), 60)
+    table(spark, [(1, shared), (2, f"é {shared} end"), (3, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    cut = plans.repeated_passages(spark, str(tmp_path))
+    cut = cut.select("doc_id", "spans.start", "spans.end", "spans.source_doc_id", "removed_chars", "cleaned_sha256")
+    assert in_order(cut) == [
+        (1, [], [], [], 0, digest(shared)),
+        (2, [2], [2 + len(shared)], [1], len(shared), digest("é  end")),
+        (3, [], [], [], 0, None),
+    ]
+
+
 def test_token_digests(spark, folder, tokenizer_folder):
     found = tuples(plans.bpe_round_trip(spark, folder))
     assert found[1:] == [(2, 0, digest(""), digest("")), *[(3, 2, digest("15496,995"), digest("Hello world"))] * 2]
