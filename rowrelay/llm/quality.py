@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
+from types import MappingProxyType
 from typing import NamedTuple
 
 import numpy as np
@@ -27,12 +28,23 @@ from rowrelay.llm.documents import packed, unpacked, whole_text, with_fields
 from rowrelay.operators.skew import fits_broadcast, lookup
 from rowrelay.support.scratch import stage
 
-# Words in other scripts, or without letters, count as "Other".
+# Words in other scripts count as "Unlisted", and those without letters as "Other".
 SCRIPTS = (
     "Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Han", "Hiragana", "Katakana", "Hangul", "Devanagari",
     "Bengali", "Tamil", "Telugu", "Thai", "Georgian", "Armenian", "Ethiopic",
 )
 
+# The fewest characters per token and the greatest fallback share, for scripts with too few documents to fit a band.
+# Text without letters is held to what prose reaches. Prose in unlisted scripts can be all raw bytes, so has no entry.
+_FIXED_EDGES = {
+    "Latin": (1.0, 0.4), "Cyrillic": (0.8, 0.4), "Greek": (0.7, 0.5), "Arabic": (0.7, 0.5), "Hebrew": (0.7, 0.5),
+    "Han": (0.55, 0.8), "Hiragana": (0.7, 0.4), "Katakana": (0.6, 0.5), "Hangul": (0.7, 0.7),
+    "Devanagari": (0.6, 0.5), "Bengali": (0.4, 0.6), "Tamil": (0.75, 0.6), "Telugu": (0.4, 0.8), "Thai": (0.75, 0.4),
+    "Georgian": (0.35, 0.5), "Armenian": (0.6, 0.5), "Ethiopic": (0.36, 0.92), "Other": (2.5, 0.15),
+}
+_LEAST_CHARS, _MOST_FALLBACK = (dict(zip(_FIXED_EDGES, edges)) for edges in zip(*_FIXED_EDGES.values()))
+_SCRIPT_NAMES = ("Other", *SCRIPTS, "Unlisted")
+
 # The word pattern that goes with byte-level rank files.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECE_CHARS = 1024
@@ -55,7 +67,8 @@ class Vocabularies(NamedTuple):
 class Limit(NamedTuple):
     """One edge of a band: above the group's median if ``side`` is 1, below if -1.
 
-    It is at least ``margin`` plus ``ratio`` times the median away. ``otherwise`` holds where no group is large enough.
+    It is at least ``margin`` plus ``ratio`` times the median away. Where no group is large enough, the script's entry
+    in ``by_script`` holds, or else ``otherwise``.
     """
 
     reason: str
@@ -64,6 +77,7 @@ class Limit(NamedTuple):
     otherwise: float
     margin: float = 0.0
     ratio: float = 0.0
+    by_script: Mapping[str, float] = MappingProxyType({})
 
 
 @dataclass(frozen=True)
@@ -75,9 +89,9 @@ class Rules:
     deviations: float = 4.0
     min_group: int = 20
     limits: Sequence[Limit] = (
-        Limit("short_tokens", "chars_per_token", -1, otherwise=0.3, ratio=0.2),
+        Limit("short_tokens", "chars_per_token", -1, otherwise=0.3, ratio=0.2, by_script=_LEAST_CHARS),
         Limit("long_tokens", "chars_per_token", 1, otherwise=12.0, ratio=1.5),
-        Limit("byte_fallback", "fallback_share", 1, otherwise=1.0, margin=0.15),
+        Limit("byte_fallback", "fallback_share", 1, otherwise=1.0, margin=0.15, by_script=_MOST_FALLBACK),
         Limit("low_entropy", "token_entropy", -1, otherwise=3.0, margin=1.25),
     )
 
@@ -128,7 +142,7 @@ def judge_quality(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     for group in ("language", "script"):
         rows = lookup(rows, bands.frame.toDF(group, f"{group}_edges"), [group], "row.chars_per_token", small)
 
-    edges = F.coalesce("language_edges", "script_edges", F.lit([limit.otherwise for limit in rules.limits]))
+    edges = F.coalesce("language_edges", "script_edges", F.array(*map(_fixed_edge, rules.limits)))
     beyond = [
         F.when(limit.side * (F.col("row")[limit.measure] - edges[at]) > 0, limit.reason)
         for at, limit in enumerate(rules.limits)
@@ -137,6 +151,11 @@ def judge_quality(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return unpacked(rows.withColumn("kept", F.size("reasons") == 0), "base_failed", "kept", "reasons")
 
 
+def _fixed_edge(limit: Limit) -> Column:
+    own = (F.when(F.col("row.script") == script, edge) for script, edge in limit.by_script.items())
+    return F.coalesce(*own, F.lit(limit.otherwise))
+
+
 def _bands(rows: DataFrame, rules: Rules) -> DataFrame:
     """``group, edges``. Quartiles are exact on values rounded to hundredths, which bounds each task's histogram."""
 
@@ -158,7 +177,7 @@ class Meter:
         self.bytes = tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.is_fallback = [self.pieces.is_byte(piece) for piece in range(len(self.pieces))]
-        self.first_letter = regex.compile("|".join(rf"(\p{{{script}}})" for script in SCRIPTS))
+        self.first_letter = regex.compile("|".join(rf"(\p{{{script}}})" for script in (*SCRIPTS, "Letter")))
         self.known = Memo(self._describe)
 
     def measure(self, texts: pa.Array) -> pa.StructArray:
@@ -173,8 +192,8 @@ class Meter:
         chars = pc.utf8_length(coded.dictionary).to_numpy()[words]
         (scripts, pieces, fallbacks), tokens = self._look_up(coded)
         token_counts = tokens.value_lengths().to_numpy()
-        by_script = np.bincount(text_of * (len(SCRIPTS) + 1) + scripts, chars, len(texts) * (len(SCRIPTS) + 1))
-        script = np.array(["Other", *SCRIPTS])[by_script.reshape(len(texts), -1).argmax(axis=1)]
+        by_script = np.bincount(text_of * len(_SCRIPT_NAMES) + scripts, chars, len(texts) * len(_SCRIPT_NAMES))
+        script = np.array(_SCRIPT_NAMES)[by_script.reshape(len(texts), -1).argmax(axis=1)]
         entropy = _collision_entropy(np.repeat(text_of, token_counts), tokens.flatten().to_numpy(), len(texts))
         n_words, word_chars, encoded = per_text(), per_text(chars), texts.cast(pa.binary()).to_pylist()
         counts = {
