@@ -46,7 +46,7 @@ def possible_edits(words: list[bytes], source: list[bytes], min_words: int, min_
     An edit spoils at most ``q`` of a passage's runs of ``q`` words, and all others are shared (Ukkonen, 1992).
     """
     tolerance, longest = 1 - min_identity, max(len(words), len(source))
-    for q in (2, 3):
+    for q in (2, 3, 1):
         if q * tolerance < 1:
             own, other = (Counter(zip(*(text[step:] for step in range(q)))) for text in (words, source))
             shared = sum(min(own[gram], other[gram]) for gram in own.keys() & other.keys())

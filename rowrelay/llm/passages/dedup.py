@@ -100,15 +100,17 @@ def _with_edited(found: DataFrame, texts: DataFrame, search: Search) -> DataFram
     """Add the edited passages that have seeds outside the found ones."""
     gaps = find_gaps(texts, _known(found), search)
     wanting = gaps.frame.where("is_open")
-    sources = gaps.frame.join(wanting.select("gap").distinct(), "gap")
-    added = _aligned_gaps(pair_gaps(wanting, earliest_holders(sources), search), _known(found), texts, search)
+    earliest = stage(earliest_holders(sift_keys(gaps.frame, wanting, "gap", words=FIXED_WORDS).candidates), "fillings")
+    added = _aligned_gaps(pair_gaps(wanting, earliest.frame, earliest.frame, search), _known(found), texts, search)
     found = found.unionByName(added)
 
     # The earliest holders may have mere pieces of a passage. Only what they leave open meets all later holders.
     wanting = wanting.join(_known(added), "digest", "left").where(is_uncovered(F.col("word"), F.col("end")))
-    found = found.unionByName(_aligned_gaps(pair_gaps(wanting, gaps.frame, search), _known(found), texts, search))
-    gaps.discard()
-    return found
+    left = stage(wanting.drop("covered", "exact"), "open-gaps")
+    added = _aligned_gaps(pair_gaps(left.frame, gaps.frame, earliest.frame, search), _known(found), texts, search)
+    for staged in (gaps, earliest, left):
+        staged.discard()
+    return found.unionByName(added)
 
 
 def _aligned_gaps(pairs: DataFrame, known: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
@@ -122,8 +124,10 @@ def _aligned_gaps(pairs: DataFrame, known: DataFrame, texts: DataFrame, search:
     sources = map_batches(sources, partial(_source_excerpts, search), from_arrow_schema(_SOURCES))
     own = texts_of("digest").join(known.select("digest", "covered"), "digest", "left")
     # Each document is followed by its sources, earliest first, so any number of them can stream past it.
-    rows = own.unionByName(sources, allowMissingColumns=True).repartition("digest")
-    rows = rows.sortWithinPartitions(*_SOURCE_PLACES)
+    rows = own.unionByName(sources, allowMissingColumns=True)
+    # Aligning costs far more than the rows' size suggests, so the partitions must not be merged.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(partitions, "digest").sortWithinPartitions(*_SOURCE_PLACES)
     return stage(map_batches(rows, partial(_align_gaps, search), from_arrow_schema(_PASSAGES)), "passages").frame
 
 

@@ -84,18 +84,18 @@ def earliest_holders(gaps: DataFrame) -> DataFrame:
     return first.select(*_FILLING, "first.*")
 
 
-def pair_gaps(wanting: DataFrame, sources: DataFrame, search: Search) -> DataFrame:
+def pair_gaps(wanting: DataFrame, sources: DataFrame, earliest: DataFrame, search: Search) -> DataFrame:
     """Words ``word`` to ``end`` of a ``digest`` that have gaps in common with an earlier one, named ``source_``.
 
-    Fillings are paired before their holders are, so that the many holders of one filling never meet each other.
+    Fillings are chosen by their ``earliest`` holders, so that the many holders of one filling never meet each other.
     """
-    wanting, sources = (rows.withColumn("filling", F.xxhash64(*_FILLING)) for rows in (wanting, sources))
-    differing = _with_sources(*(rows.select("filling", *_FILLING).distinct() for rows in (wanting, sources)), ["gap"])
-    differing = differing.where("after IS NULL OR after != source_after AND before != source_before")
-    wanting = wanting.join(differing.select("filling", "source_filling"), "filling")
-    wanting = wanting.selectExpr("rank", "digest", "word", "end", "source_filling AS filling")
-    pairs = _with_sources(wanting, sources, ["filling"])
-    pairs = pairs.where("source_rank < rank OR source_rank = rank AND source_digest < digest")
+    is_earlier = "source_rank < rank OR source_rank = rank AND source_digest < digest"
+    differing = _with_sources(wanting, sift_keys(earliest, wanting, "gap", words=FIXED_WORDS).candidates, ["gap"])
+    differing = differing.where("after IS NULL OR after != source_after AND before != source_before").where(is_earlier)
+    filling = F.xxhash64("gap", "source_after", "source_before").alias("filling")
+    wanting = stage(differing.select("rank", "digest", "word", "end", filling), "wanted-fillings").frame
+    sources = sift_keys(sources.withColumn("filling", F.xxhash64(*_FILLING)), wanting, "filling", words=FIXED_WORDS)
+    pairs = _with_sources(wanting, sources.candidates, ["filling"]).where(is_earlier)
     blocks = [F.expr(f"{side}word div {search.min_words} AS {side}block") for side in _SIDES]
     extents = [F.expr(f"{most}({side}{edge}) AS {side}{edge}") for side in _SIDES for edge, most in _EXTENT.items()]
     return pairs.groupBy("digest", "source_digest", *blocks).agg(*extents).drop("block", "source_block")
