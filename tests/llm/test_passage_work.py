@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 
 from rowrelay.llm.passages import dedup
 from rowrelay.llm.passages.alignment import align_through, equal_runs
@@ -64,3 +65,48 @@ def test_skipping_by_word_counts_gives_the_passages_of_aligning_every_run():
         assert passages_between(own, source, *near) == expected
         with_passages += bool(expected)
     assert 100 < with_passages < 280
+
+
+def test_a_periodic_source_offers_each_excerpt_to_a_gap_once():
+    text = " ".join([f"w{n:02}" for n in range(25)] * 200)
+    places = [{"source_word": at, "source_end": at + 20} for at in range(4800, 50, -50)]
+    gaps = [{"digest": 2, "word": word, "end": word + 20} | place for word in (0, 50) for place in places]
+    batch = pa.RecordBatch.from_pylist([{"rank": 1, "digest": 1, "doc_id": 1, "text": text, "gaps": gaps}])
+    rows = pa.Table.from_batches(dedup._source_excerpts(Search(), [batch])).to_pylist()
+    assert len(rows) == 2
+    assert [(row["word"], row["source_start"], row["source_word"]) for row in rows] == [(0, 0, 100), (50, 0, 100)]
+
+
+def test_the_many_runs_of_repeated_words_are_not_aligned_one_by_one(monkeypatch):
+    tried = []
+    monkeypatch.setattr(dedup, "align_through", lambda *arguments: tried.append(arguments))
+    own, source = ([word for word in ("of", "the") * 2 for _ in range(times)] for times in (18, 60))
+    assert passages_between(own, source, range(10, 60), range(40, 90)) == []
+    assert len(tried) == 0
+
+
+def test_stock_phrases_side_by_side_in_one_document_only_give_no_gap(spark):
+    phrases = [" ".join(f"phrase{n}-{at}" for at in range(4)) for n in range(8)]
+    rows = [(n, n, text) for n, text in enumerate([*phrases, " and ".join(phrases)])]
+    texts = table(spark, rows, "rank bigint, digest bigint, text string")
+    assert find_gaps(texts, table(spark, [], "digest bigint, covered array<array<bigint>>"), Search()).rows == 0
+
+
+def test_sifting_pairs_in_bulk_keeps_every_pair_with_a_passage():
+    random, rows, with_passages, unrelated = Random(12), [], set(), set()
+    gap = {"word": 8, "end": 40, "source_word": 8, "source_end": 40}
+    for pair in range(400):
+        shared = words(random, random.randint(45, 60))
+        other = edited(random, shared, random.randrange(14)) if pair % 4 else [*shared[:12], *words(random, 45)]
+        own, source = ([*words(random, random.randrange(9)), *each] for each in random.sample([shared, other], 2))
+        rows += [{"pair": None, "text": " ".join(own), "source_text": None} | dict.fromkeys(gap)]
+        rows += [{"pair": pair, "text": None, "source_text": " ".join(source)} | gap]
+        if not pair % 4:
+            unrelated.add(pair)
+        elif passages_between(own, source, range(8, 40), range(8, 40)):
+            with_passages.add(pair)
+    assert len(with_passages) > 100
+    for batch_rows in (1, 7, 800):
+        batches = pa.Table.from_pylist(rows).to_batches(batch_rows)
+        kept = {*pa.Table.from_batches(dedup._without_hopeless_pairs(Search(), batches))["pair"].to_pylist()}
+        assert with_passages <= kept and not kept & unrelated
