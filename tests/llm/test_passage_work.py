@@ -9,7 +9,8 @@ from rowrelay.llm.passages import dedup
 from rowrelay.llm.passages.alignment import align_through, equal_runs
 from rowrelay.llm.passages.gaps import find_gaps
 from rowrelay.llm.passages.search import Search
-from tests.llm.making import edited, table, words
+from rowrelay.support.scratch import stage
+from tests.llm.making import edited, in_order, table, words
 
 
 def passages_between(own, source, near, source_near):
@@ -110,3 +111,55 @@ def test_sifting_pairs_in_bulk_keeps_every_pair_with_a_passage():
         batches = pa.Table.from_pylist(rows).to_batches(batch_rows)
         kept = {*pa.Table.from_batches(dedup._without_hopeless_pairs(Search(), batches))["pair"].to_pylist()}
         assert with_passages <= kept and not kept & unrelated
+
+
+def test_near_copies_meet_few_sources_and_lose_no_passage(spark, monkeypatch):
+    random, pairs, align = Random(13), [], dedup._aligned_gaps
+    original, tail = words(random, 150), words(random, 20)
+    versions = [original]
+    for n in range(1, 200):
+        places = {random.randrange(4, 9), random.randrange(9, 50), random.randrange(120, 145)}
+        versions.append([f"edit{n}" if at in places else word for at, word in enumerate(original)])
+    # The last copy has its tail from the one before, in a run that begins where the original covers it.
+    versions += [[*original[:130], edit, *original[131:], *tail] for edit in ("one!", "two!")]
+    rows = [(n, n, n, " ".join(each)) for n, each in enumerate(versions)]
+    texts = table(spark, rows, "rank bigint, digest bigint, doc_id bigint, text string")
+    known = [{"doc_id": n, "digest": n, "first_word": 50, "n_words": 70} for n in range(1, len(versions))]
+    known = spark.createDataFrame(pa.Table.from_pylist(known, dedup._PASSAGES))
+
+    def counted(chosen, *arguments):
+        chosen = stage(chosen, "pairs")
+        pairs.append(chosen.rows)
+        return align(chosen.frame, *arguments)
+
+    monkeypatch.setattr(dedup, "_aligned_gaps", counted)
+    found = dedup._with_edited(known, texts, Search()).collect()
+    # Two blocks of each copy meet the original. Only the two of the last copy meet the other copies too.
+    assert sum(pairs) <= 4 * len(versions)
+    covered = {(row.doc_id, row.first_word + step) for row in found for step in range(row.n_words)}
+    assert covered == {(n, at) for n in range(1, 202) for at in range(170 if n == 201 else 150)}
+
+    monkeypatch.setattr(dedup, "unsettled", lambda wanting, *_: wanting)
+    monkeypatch.setattr(dedup, "pair_with_first_source", lambda *given: dedup.pair_with_earliest(*given).limit(0))
+    assert in_order(found) == in_order(dedup._with_edited(known, texts, Search()))
+
+
+def test_holders_of_one_filling_share_rows_and_short_texts_only_give(spark):
+    random = Random(14)
+    original, phrases = words(random, 49), [words(random, 4) for _ in range(15)]
+    short = [*original[:20], "edit!", *original[21:]]
+    mosaic = [word for phrase in phrases for word in (*phrase, "and")]
+    versions = [*[original] * 300, short, [*short, "more"], *phrases, mosaic]
+    rows = [(n, n, " ".join(each)) for n, each in enumerate(versions)]
+    texts = table(spark, rows, "rank bigint, digest bigint, text string")
+    gaps = find_gaps(texts, table(spark, [], "digest bigint, covered array<array<bigint>>"), Search()).frame.collect()
+    assert len(gaps) < 30
+    assert [row.rank for row in gaps if row.is_open] == [301]
+    assert sorted(each.rank for row in gaps for each in (row, *row.others)) == [*range(300), 301]
+
+
+def test_a_source_needs_four_fifths_of_the_words_of_a_passage():
+    gaps = [{"digest": 99, "word": 0, "end": 9, "source_word": 0, "source_end": 9}]
+    rows = [dict(rank=n, digest=n, doc_id=n, text=" ".join(words(Random(15), n)), gaps=gaps) for n in (39, 40)]
+    excerpts = pa.Table.from_batches(dedup._source_excerpts(Search(), [pa.RecordBatch.from_pylist(rows)]))
+    assert excerpts["source_doc_id"].to_pylist() == [40]
